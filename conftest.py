@@ -1,0 +1,62 @@
+"""Fixtures for every test: one Spark session and the data folders."""
+
+import os
+
+import pytest
+from pyspark.sql import SparkSession
+
+from runsieve.session import build_session
+from tests import awkward
+from tests.support import settings
+
+# Limits so low that a few hundred rows take the paths meant for billions.
+SPLIT_EVERYTHING = {
+    "spark.runsieve.minSplitRows": "8",
+    "spark.runsieve.maxBroadcastBytes": "0",
+    "spark.runsieve.maxSegmentRows": "120",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> SparkSession:
+    session = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            # A zone with daylight saving, which no result may depend on.
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def split_everything(spark):
+    with settings(spark, SPLIT_EVERYTHING):
+        yield
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return awkward.write_folder(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return awkward.write_folder(tmp_path_factory.mktemp("empty"), {})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import MEASURES, RUN_SCORECARD, distinct_runs, scored_distinct_runs
 from runsieve.functions.logic import all_matches, count_holding
-from runsieve.operators.baseline import group_statistics
+from runsieve.operators.baseline import group_quantiles
 from runsieve.operators.frames import finite_only
 from runsieve.operators.joins import Lookup, join_on
 from runsieve.sources.scratch import materialize
@@ -53,7 +53,7 @@ def cost_of_failures(runs: DataFrame) -> DataFrame:
         distinct_runs(with_likely_cause(runs), "model_name", "framework", "cost_usd", "likely_cause")
     )
     sound = labelled.where("likely_cause IS NULL")
-    medians = group_statistics(sound, ["model_name"], "cost_usd", [0.5])
+    medians = group_quantiles(sound, ["model_name"], "cost_usd", [0.5])
     usual = Lookup(medians.select("model_name", F.col("p50").alias("usual_cost")), ["model_name"])
     faulty = usual.join(labelled.where("likely_cause IS NOT NULL"), "left")
     excess = F.greatest(F.col("cost_usd") - F.col("usual_cost"), F.lit(0.0))

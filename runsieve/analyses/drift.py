@@ -15,7 +15,7 @@ from runsieve.analyses.runs import (
 )
 from runsieve.functions.logic import any_of, holds
 from runsieve.functions.times import UNKNOWN_MONTH, month_of, parse_time, week_start
-from runsieve.operators.baseline import group_statistics
+from runsieve.operators.baseline import group_quantiles
 from runsieve.operators.detectors import Z_THRESHOLD
 from runsieve.operators.drift import DRIFT_THRESHOLD, change, drift_flag, with_previous
 from runsieve.operators.frames import finite_only, metric_values
@@ -130,7 +130,7 @@ def low_accuracy_episodes(runs: DataFrame, min_runs: int = 3) -> DataFrame:
     The runs of a stretch are the low ones that have the same number of good runs before them.
     """
     measured = materialize(_measured_runs(runs))
-    medians = group_statistics(measured, SERIES_BY, "accuracy", [0.5])
+    medians = group_quantiles(measured, SERIES_BY, "accuracy", [0.5])
     usual = Lookup(medians.select(*SERIES_BY, F.col("p50").alias("usual_accuracy")), SERIES_BY)
     low = F.col("usual_accuracy") - F.col("accuracy") > DRIFT_THRESHOLD
     good = (~low).cast("int")
@@ -172,7 +172,7 @@ def weekly_medians(runs: DataFrame) -> DataFrame:
     """Each model's median accuracy per week, compared with its last week that had runs."""
     dated = runs.withColumn("week_start", week_start(parse_time("run_timestamp")))
     weekly = materialize(distinct_runs(dated, "model_name", "week_start", "accuracy").drop("run_id"))
-    medians = group_statistics(
+    medians = group_quantiles(
         weekly.dropna(subset="week_start"), ["model_name", "week_start"], "accuracy", [0.5]
     )
     # One row per week is left of a model, however many runs it has.

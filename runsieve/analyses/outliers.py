@@ -7,7 +7,7 @@ from runsieve.analyses.runs import FENCED_METRICS, MEASURES, distinct_runs
 from runsieve.functions.logic import all_of
 from runsieve.functions.times import parse_time
 from runsieve.operators import detectors
-from runsieve.operators.baseline import QUARTILES, MetricStats, fit_baseline, group_statistics
+from runsieve.operators.baseline import QUARTILES, MetricStats, fit_baseline, group_quantiles
 from runsieve.operators.covariance import Covariance
 from runsieve.operators.detectors import Z_THRESHOLD, side_of
 from runsieve.operators.frames import metric_values
@@ -48,7 +48,7 @@ def model_fence_outliers(runs: DataFrame) -> DataFrame:
     distinct = materialize(distinct_runs(runs, "model_name", *FENCED_METRICS))
     values = metric_values(distinct, ["run_id", "model_name"], FENCED_METRICS)
     lower, upper = MetricStats.in_columns(QUARTILES).fences()
-    fences = group_statistics(values, _MODEL_METRIC, "metric_value", QUARTILES).select(
+    fences = group_quantiles(values, _MODEL_METRIC, "metric_value", QUARTILES).select(
         *_MODEL_METRIC, lower.alias("lower_fence"), upper.alias("upper_fence")
     )
     side = side_of("metric_value", F.col("lower_fence"), F.col("upper_fence"))
@@ -65,7 +65,7 @@ def hourly_cost_outliers(runs: DataFrame) -> DataFrame:
         .where("cost_usd IS NOT NULL AND training_hours > 0")
         .select("run_id", *peers, F.try_divide("cost_usd", "training_hours").alias("hourly_cost"))
     )
-    statistics = Lookup(group_statistics(rates, peers, "hourly_cost", probabilities), peers)
+    statistics = Lookup(group_quantiles(rates, peers, "hourly_cost", probabilities), peers)
     peer = MetricStats.in_columns(probabilities)
     tested = statistics.join(rates).select(
         *rates.columns,

@@ -20,7 +20,7 @@ from runsieve.analyses.runs import (
 from runsieve.functions.logic import yes_no
 from runsieve.operators import detectors, drift
 from runsieve.operators.baseline import Baseline, fit_baseline
-from runsieve.operators.frames import sort_rows, top_rows
+from runsieve.operators.frames import sort_findings, top_rows
 from runsieve.schema import KEY_METRICS
 from runsieve.sources.scratch import materialize
 from runsieve.sources.tables import small_table
@@ -75,7 +75,7 @@ def _zscore_rows(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame
 
 def zscore_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame:
     """Rows over three deviations from the mean on a key metric, the most unusual cost first."""
-    return sort_rows(_zscore_rows(runs, baseline), F.desc_nulls_last("cost_zscore"), "run_id")
+    return sort_findings(_zscore_rows(runs, baseline), F.desc_nulls_last("cost_zscore"), "run_id")
 
 
 def fence_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame:
@@ -83,20 +83,20 @@ def fence_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame
     flags = [yes_no(F.col(f"{m}_outlier")).alias(f"{_FLAG_NAMES[m]}_outlier") for m in FENCED_METRICS]
     outliers = detectors.iqr_outliers(runs, FENCED_METRICS, baseline=baseline)
     report = outliers.select(*_IDENTITY, *FENCED_METRICS, *flags)
-    return sort_rows(report, F.desc_nulls_last("cost_usd"), "run_id")
+    return sort_findings(report, F.desc_nulls_last("cost_usd"), "run_id")
 
 
 def tail_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame:
     """Rows in the lowest or highest one percent of a key metric, by run id."""
     flags = [yes_no(F.col(f"{m}_extreme")).alias(f"{_FLAG_NAMES[m]}_extreme") for m in KEY_METRICS]
     outliers = detectors.percentile_outliers(runs, KEY_METRICS, baseline=baseline)
-    return sort_rows(outliers.select(*_IDENTITY, *KEY_METRICS, *flags), "run_id")
+    return sort_findings(outliers.select(*_IDENTITY, *KEY_METRICS, *flags), "run_id")
 
 
 def combined_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame:
     """Rows with at least two signals and their likely cause, the highest score first."""
     alerts = RUN_SCORECARD.alerts(runs.select(*_IDENTITY, *MEASURES), baseline)
-    return sort_rows(alerts, F.desc("outlier_score"), "run_id")
+    return sort_findings(alerts, F.desc("outlier_score"), "run_id")
 
 
 def drift_history_report(runs: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def drift_alert_report(runs: DataFrame) -> DataFrame:
         numbers[metric] = F.col(metric)
         numbers[f"prev_{metric}"] = F.col(f"prev_{metric}")
         numbers[f"{metric}_delta"] = drift.change(metric)
-    ordered = _drifting_rows(runs).orderBy(F.abs(drift.change("accuracy")).desc(), "run_id")
+    ordered = sort_findings(_drifting_rows(runs), F.abs(drift.change("accuracy")).desc(), "run_id")
     return ordered.select(
         *_IDENTITY,
         "run_timestamp",

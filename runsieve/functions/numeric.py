@@ -7,6 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_finite(value: Column | str) -> Column:
+    """Whether the value is a number other than NaN and the infinities."""
+    value = F.col(value) if isinstance(value, str) else value
+    return value.between(-sys.float_info.max, sys.float_info.max)
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite.
 
@@ -14,7 +20,7 @@ def finite(value: Column | str) -> Column:
     upper threshold.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
+    return F.when(is_finite(value), value)
 
 
 def sample_stddev(value: Column | str) -> Column:

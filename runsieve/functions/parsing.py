@@ -29,3 +29,12 @@ def without_carriage_return(line: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only spaces."""
     return F.trim(text) == ""
+
+
+def computed_once(*columns: Column) -> Column:
+    """The named columns, for a ``select``, shielded from being inlined.
+
+    The optimiser copies a column's expression into every filter that mentions it, and would parse
+    a field anew for each mention. It does not look through a generator, even one of a single row.
+    """
+    return F.inline(F.array(F.struct(*columns)))

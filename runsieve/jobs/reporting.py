@@ -25,6 +25,11 @@ RUN_LOG = "run_log"
 _OUTCOME_SCHEMA = "report string, status string, row_count bigint, seconds double, reason string"
 
 
+def columnar_copy(runs: DataFrame) -> DataFrame:
+    """The columns that the standard reports read, stored once so that text is parsed only once."""
+    return materialize(runs.select("run_id", "run_timestamp", "model_name", *MEASURES))
+
+
 def standard_analyses(runs: DataFrame) -> dict[str, Analysis]:
     """The six standard reports. They share one baseline, fitted when the first of them runs."""
     baseline = cache(partial(reports.standard_baseline, runs))
@@ -92,12 +97,11 @@ def run_analyses(spark: SparkSession, analyses: Mapping[str, Analysis], output:
 def report_on_files(spark: SparkSession, folder: str, database: str, output: str) -> DataFrame:
     """From raw run files to the registered table and stored reports. Returns the combined one.
 
-    The files are parsed once, and every report reads that columnar copy. Each step replaces what
-    it made before, so after a stop the job is simply started again.
+    Each step is skipped or supersedes what it made before, so after a stop the job is simply
+    started again.
     """
     registered = set_up_runs_table(spark, database, folder).row_count
-    columns = ("run_id", "run_timestamp", "model_name", *MEASURES)
-    runs = materialize(read_run_files(spark, folder).select(*columns))
+    runs = columnar_copy(read_run_files(spark, folder))
     if (parsed := runs.count()) != registered:
         log.warning("the table had %d rows, but %d were read from %s", registered, parsed, folder)
     outcomes = run_analyses(spark, standard_analyses(runs), output)

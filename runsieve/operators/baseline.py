@@ -6,10 +6,11 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsieve.functions.numeric import as_fraction, finite, quantile_name
+from runsieve.functions.logic import any_of
+from runsieve.functions.numeric import as_fraction, is_finite, quantile_name
 from runsieve.operators.frames import metric_values
 from runsieve.operators.histogram import Histogram, Moments
-from runsieve.operators.joins import Lookup
+from runsieve.operators.joins import Lookup, join_on
 from runsieve.operators.profile import profile
 from runsieve.operators.series import Series
 
@@ -34,7 +35,7 @@ class MetricStats:
 
     @classmethod
     def in_columns(cls, probabilities: Sequence[float] = (), prefix: str = "") -> "MetricStats":
-        """The statistics as they stand in the columns of ``group_statistics``."""
+        """The statistics as they stand in the columns of ``profile`` and ``group_quantiles``."""
         names = ("cnt", "mean", "stddev", "min_val", "max_val")
         quantiles = {p: F.col(prefix + quantile_name(p)) for p in probabilities}
         return cls(*[F.col(prefix + name) for name in names], quantiles)
@@ -76,35 +77,33 @@ def fit_baseline(
     }
 
 
-def group_statistics(
+def group_quantiles(
     df: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float]
 ) -> DataFrame:
-    """Moments and exact nearest-rank quantiles (``p25``, ...) of each group's finite values.
+    """``cnt`` and exact nearest-rank quantiles (``p25``, ...) of each group's finite values.
 
     Equal values are counted before the shuffle, and large groups are ranked in blocks, so groups
     may be of any number and any size.
     """
     values = df.select(*by, F.col(value).cast("double").alias("_value"))
-    values = values.where(finite("_value").isNotNull())
+    values = values.where(is_finite("_value"))
     counts = values.groupBy(*by, "_value").agg(F.count("*").alias("_copies"))
-    x, copies, total = F.col("_value"), F.col("_copies"), F.col("_rank_total")
-    ranked = Series(values, by, ["_value"]).running_sums(
-        counts, {"_rank": copies, "_sum": copies * x}, totals=True
-    )
-    mean = F.col("_sum_total") / total
-    squares = F.when(F.min(x) == F.max(x), 0.0).otherwise(F.sum(copies * (x - mean) * (x - mean)))
-    quantiles = []
+    series = Series(values, by, ["_value"])
+    ranked = series.running_sums(counts, {"_rank": F.col("_copies")}, totals=True)
+    holders = {}
     for probability in probabilities:
         share = as_fraction(probability)
-        reached = F.col("_rank") * share.denominator >= total * share.numerator
-        quantiles.append(F.min(F.when(reached, x)).alias(quantile_name(probability)))
-    return ranked.groupBy(*by).agg(
-        F.sum(copies).alias("cnt"),
-        F.max(mean).alias("mean"),
-        F.sqrt(F.try_divide(squares, F.sum(copies) - 1)).alias("stddev"),
-        F.min(x).alias("min_val"),
-        F.max(x).alias("max_val"),
-        *quantiles,
+        wanted = f"(_rank_total * {share.numerator} - 1) DIV {share.denominator} + 1"
+        holders[quantile_name(probability)] = F.expr(
+            f"greatest({wanted}, 1) BETWEEN _rank - _copies + 1 AND _rank"
+        )
+    return (
+        ranked.where(any_of(holders.values()))
+        .groupBy(*by)
+        .agg(
+            F.max("_rank_total").alias("cnt"),
+            *[F.max(F.when(holds, F.col("_value"))).alias(name) for name, holds in holders.items()],
+        )
     )
 
 
@@ -112,9 +111,10 @@ def attach_group_baseline(
     df: DataFrame, by: Sequence[str], metrics: Sequence[str], probabilities: Sequence[float]
 ) -> tuple[DataFrame, Baseline]:
     """``df`` with its groups' statistics in extra columns, and a baseline that points to them."""
-    values = metric_values(df, by, metrics)
-    statistics = group_statistics(values, [*by, "metric"], "metric_value", probabilities)
-    packed = F.struct(*statistics.drop(*by, "metric").columns)
+    keys = [*by, "metric"]
+    quantiles = group_quantiles(metric_values(df, by, metrics), keys, "metric_value", probabilities)
+    statistics = join_on(profile(df, metrics, by), quantiles.drop("cnt"), keys)
+    packed = F.struct(*statistics.drop(*keys).columns)
     per_group = statistics.groupBy(*by).agg(
         *[F.max(F.when(F.col("metric") == m, packed)).alias(f"_{m}_stats") for m in metrics]
     )

@@ -1,11 +1,14 @@
-"""Drift from one row of a series to the next."""
+"""Drift from one row of a series to the next.
+
+Rows of a group that agree in ``order`` are taken to be copies, so end it with the table's key.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsieve.operators.frames import finite_only, repeat_rows
+from runsieve.operators.frames import finite_only
 from runsieve.operators.series import Series
 
 # The largest change of the watched metric that still counts as stable.
@@ -26,7 +29,7 @@ def with_previous(
     df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The distinct rows, each with ``prev_<column>`` from the one just before it in its series."""
-    return Series(df, by, order).previous(finite_only(df).distinct(), columns)
+    return Series(finite_only(df), by, order).with_previous(columns)
 
 
 def drift_alerts(
@@ -49,19 +52,6 @@ def drift_history(
     watch: str,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
-    """Every row in series order with its predecessor's ``columns`` and a ``drift_flag``.
-
-    A repeated row follows its twin. Copies are counted first and restored afterwards, so even a
-    row repeated by the million passes through the window once.
-    """
-    counted = finite_only(df).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    originals = Series(df, by, order).previous(counted, columns).withColumn("copy_no", F.lit(0))
-    copies = repeat_rows(counted, F.col("_copies") - 1).withColumns(
-        {f"prev_{name}": F.col(name) for name in columns}
-    )
-    return (
-        originals.unionByName(copies)
-        .orderBy(*map(F.asc_nulls_last, [*by, *order, "copy_no"]))
-        .drop("_copies", "copy_no")
-        .withColumn("drift_flag", drift_flag(change(watch), threshold))
-    )
+    """Every row in series order with its predecessor's ``columns`` and a ``drift_flag``."""
+    history = Series(finite_only(df), by, order).history(columns)
+    return history.withColumn("drift_flag", drift_flag(change(watch), threshold))

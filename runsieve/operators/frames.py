@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runsieve.functions.numeric import finite
+from runsieve.functions.numeric import finite, is_finite
 from runsieve.settings import MIN_SPLIT_ROWS, SHUFFLE_PARTITIONS
 
 
@@ -19,7 +19,7 @@ def metric_values(df: DataFrame, keep: Sequence[str], metrics: Sequence[str]) ->
     """One row per finite measurement: the ``keep`` columns, ``metric`` and ``metric_value``."""
     values = df.unpivot(list(keep), list(metrics), "metric", "metric_value")
     values = values.withColumn("metric_value", F.col("metric_value").cast("double"))
-    return values.where(finite("metric_value").isNotNull())
+    return values.where(is_finite("metric_value"))
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,7 +30,18 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
     """``orderBy`` that can spread a great many equal rows over several tasks."""
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    traced = df.withColumn("_origin", F.spark_partition_id())
+    return traced.orderBy(*order, "_origin").drop("_origin")
+
+
+def sort_findings(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``sort_rows`` for rows that are few but costly to find.
+
+    A sort computes its input twice, first to sample it. Shuffling the findings once more is much
+    cheaper than searching the whole table again.
+    """
+    held = df.withColumn("_origin", F.spark_partition_id()).repartition("_origin")
+    return held.orderBy(*order, "_origin").drop("_origin")
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

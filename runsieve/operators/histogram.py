@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsieve.functions.numeric import as_fraction, finite
+from runsieve.functions.numeric import as_fraction, is_finite
 from runsieve.sources.tables import small_table
 
 # First cells hold the doubles that agree in their leading bits: at most 2**19 cells per metric.
@@ -66,7 +66,7 @@ class Histogram:
         self.metrics = list(metrics)
         measured = F.array(*[F.col(metric).cast("double") for metric in metrics])
         values = df.select(F.posexplode(measured).alias("metric_no", "value"))
-        self._values = values.where(finite("value").isNotNull()).withColumn(
+        self._values = values.where(is_finite("value")).withColumn(
             "bucket", _leading_bits(F.col("value"))
         )
         self._cells = self._count(self._values)

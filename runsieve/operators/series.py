@@ -1,57 +1,80 @@
 """Ordered computations per group that never put a whole large group into one task.
 
 ``Window.partitionBy(group)`` sends each group to a single task, which stalls a job when one group
-holds a third of the table. Here a long group is cut into consecutive blocks at keys drawn from a
-sample. Windows run inside the blocks, and what a block needs from its predecessors comes from a
-summary with one row per block. The sample only balances the work; results never depend on it.
+holds a third of the table. Here a long group is cut into consecutive blocks at rows drawn from a
+sample. Windows run inside the blocks, and the little that a block needs from its predecessors is
+handed over to it. The sample only balances the work; results never depend on it.
 """
 
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
+from runsieve.functions.logic import all_of
+from runsieve.operators.frames import repeat_rows
 from runsieve.operators.joins import join_on, key_is_among
 from runsieve.settings import MIN_SPLIT_ROWS, SHUFFLE_PARTITIONS
 
 # Bounds the sample, the list of cuts and the broadcast summaries, whatever the size of the table.
-MAX_CUTS = 32_768
+MAX_BLOCKS = 32_768
 
 _BLOCKS_PER_PARTITION = 8
 _SAMPLED_ROWS_PER_BLOCK = 16
 
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 class Series:
     """The groups ``by`` of a table, each in ascending ``order`` with nulls last.
 
-    ``like`` is read twice to choose the cuts. It only has to resemble the DataFrames passed to the
-    methods, so pass the cheapest one, such as the table before it is deduplicated. In those
-    DataFrames ``order`` must tell the rows of a group apart.
+    ``rows`` is counted and sampled to choose the cuts, so it should be cheap to read. The methods
+    that take a DataFrame accept any that resembles it, such as the same table filtered and without
+    its repeats. There, ``order`` must tell the rows of a group apart.
     """
 
-    def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         self.by = list(by)
         self.order = list(order)
+        self._rows = rows
         self._sort = [F.asc_nulls_last(name) for name in order]
-        self._key = self._sort_key()
-        keys = like.select(self._key.alias("key"))
-        cuts = self._choose_cuts(keys)
-        self._is_cut = key_is_among(by, {cut.key.group for cut in cuts}) if cuts else None
+        self._key = _sort_key(by, order)
+        key_type = rows.select(self._key).schema[0].dataType
+        cuts, self._has_crowded_key = _choose_cuts(rows, self._key, key_type)
+        self._is_cut = None
         if cuts:
-            key_type = ArrayType(keys.schema["key"].dataType)
-            bounds = F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), key_type)
-            self._block = F.when(self._is_cut, _count_below(bounds, len(cuts), self._key))
+            listed = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
+            self._cuts = F.from_json(listed, ArrayType(key_type), _EXACT_JSON)
+            self._is_cut = key_is_among(by, {cut.group for cut in cuts})
+            self._block = F.when(self._is_cut, _count_below(self._cuts, len(cuts), self._key))
         self._block_columns = [*by, "_block"] if cuts else self.by
         self._within_block = Window.partitionBy(*self._block_columns).orderBy(*self._sort)
         self._across_blocks = Window.partitionBy(*by).orderBy("_block")
 
-    def previous(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``prev_<column>`` from the row just before, even if it is null there."""
-        lagged = self.latest_before(df, F.struct(*columns), "_previous")
-        fields = {f"prev_{name}": F.col("_previous")[name] for name in columns}
-        return lagged.withColumns(fields).drop("_previous")
+    def with_previous(self, columns: Sequence[str]) -> DataFrame:
+        """The distinct rows, each with ``prev_<column>`` from the one just before, null or not."""
+        rows = self._rows.distinct() if self._has_crowded_key else self._rows
+        return self._lag(rows, columns, in_order=False).where("NOT _is_copy").drop("_is_copy")
+
+    def history(self, columns: Sequence[str]) -> DataFrame:
+        """All rows by group and in order, with ``prev_<column>``. A copy follows its twin."""
+        if not self._has_crowded_key:
+            return self._lag(self._rows, columns, in_order=True).drop("_is_copy")
+        # Copies that would swamp a block are counted first and restored afterwards.
+        counted = self._rows.groupBy(*self._rows.columns).agg(F.count("*").alias("_copies"))
+        originals = self._lag(counted, columns, in_order=False).drop("_is_copy")
+        copies = repeat_rows(counted, F.col("_copies") - 1)
+        return (
+            originals.withColumn("copy_no", F.lit(0))
+            .unionByName(copies.withColumns({f"prev_{name}": F.col(name) for name in columns}))
+            .orderBy(*map(F.asc_nulls_last, self.by), *self._sort, "copy_no")
+            .drop("_copies", "copy_no")
+        )
 
     def latest_before(self, df: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the last non-null ``value`` among the earlier rows of the group."""
@@ -73,29 +96,21 @@ class Series:
         """
         blocks = self._with_block(df)
         so_far = self._within_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local, carried = {}, {}
+        local, carried, combined = {}, [], {}
         for name, term in terms.items():
             local[name] = F.sum(term).over(so_far)
-            carried[name] = F.sum(name).over(_earlier(self._across_blocks))
+            carried.append(F.sum(name).over(_earlier(self._across_blocks)).alias(f"_before{name}"))
+            combined[name] = F.col(name) + F.coalesce(f"_before{name}", F.lit(0))
             if totals:
                 local[f"{name}_total"] = F.sum(term).over(_whole(self._within_block))
-                carried[f"{name}_total"] = F.sum(name).over(_whole(self._across_blocks))
+                carried.append(F.sum(name).over(_whole(self._across_blocks)).alias(f"_all{name}"))
+                combined[f"{name}_total"] = F.coalesce(f"_all{name}", f"{name}_total")
         summed = blocks.withColumns(local)
         if self._is_cut is None:
             return summed
-        joined = self._carry(
-            summed,
-            blocks,
-            [F.sum(term).alias(name) for name, term in terms.items()],
-            [value.alias(f"_carried_{name}") for name, value in carried.items()],
-        )
-        results = {
-            name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0))
-            if name in terms
-            else F.coalesce(f"_carried_{name}", name)
-            for name in local
-        }
-        return joined.withColumns(results).select(*df.columns, *results)
+        block_sums = [F.sum(term).alias(name) for name, term in terms.items()]
+        joined = self._carry(summed, blocks, block_sums, carried)
+        return joined.withColumns(combined).select(*df.columns, *combined)
 
     def trailing(self, df: DataFrame, rows: int, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add aggregates over the up to ``rows`` rows just before each row."""
@@ -106,30 +121,38 @@ class Series:
         blocks = self._with_block(df)
         lead_in = self._lead_in(blocks, rows).withColumn("_borrowed", F.lit(True))
         padded = blocks.withColumn("_borrowed", F.lit(False)).unionByName(lead_in)
-        return padded.withColumns(results).where(~F.col("_borrowed")).drop("_block", "_borrowed")
-
-    def _sort_key(self) -> Column:
-        fields = [F.xxhash64(*self.by).alias("group")]
-        for i, name in enumerate(self.order):
-            fields += [F.isnull(name).alias(f"missing_{i}"), F.col(name).alias(f"value_{i}")]
-        return F.struct(*fields)
-
-    @staticmethod
-    def _choose_cuts(keys: DataFrame) -> list[Row]:
-        spark = keys.sparkSession
-        total = keys.count()
-        blocks = min(_BLOCKS_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_CUTS)
-        block_rows = max(total // blocks, MIN_SPLIT_ROWS.get(spark))
-        if total <= block_rows:
-            return []
-        stride = min(_SAMPLED_ROWS_PER_BLOCK, block_rows)
-        sample = keys.sample(stride / block_rows, seed=0).withColumn("json", F.to_json("key"))
-        groups = groupby(sorted(sample.collect()), lambda row: row.key.group)
-        return [cut for _, rows in groups for cut in list(rows)[stride::stride]][:MAX_CUTS]
+        return padded.withColumns(results).where("NOT _borrowed").drop("_block", "_borrowed")
 
     def _with_block(self, df: DataFrame) -> DataFrame:
         return df if self._is_cut is None else df.withColumn("_block", self._block)
 
+    def _lag(self, rows: DataFrame, columns: Sequence[str], in_order: bool) -> DataFrame:
+        """Lag in a single shuffle: every cut is a row, so it can also lead the block after it."""
+        padded = rows.withColumn("_borrowed", F.lit(0))
+        if self._is_cut is not None:
+            ends_block = self._is_cut & F.get(self._cuts, "_block").eqNullSafe(self._key)
+            places = F.when(ends_block, F.lit([0, 1])).otherwise(F.lit([0]))
+            padded = (
+                self._with_block(rows)
+                .withColumn("_borrowed", F.explode(places))
+                .withColumn("_block", F.col("_block") + F.col("_borrowed"))
+            )
+        block = self._block_columns
+        if in_order:
+            # Blocks laid out by range leave the window's output sorted, with no second shuffle.
+            missing = {f"_no_{name}": F.isnull(name) for name in self.by}
+            block = [*(name for pair in zip(missing, self.by) for name in pair), *block[len(missing) :]]
+            padded = padded.withColumns(missing).repartitionByRange(*block)
+        window = Window.partitionBy(*block).orderBy(*self._sort)
+        added = {f"prev_{name}": F.lag(name).over(window) for name in columns}
+        added["_is_copy"] = (F.row_number().over(window) > 1) & all_of(
+            F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order
+        )
+        lagged = padded.withColumns(added).where("_borrowed = 0")
+        if in_order:
+            lagged = lagged.orderBy(*block, *self._sort)
+        return lagged.select(*rows.columns, *added)
+
     def _carry(
         self, rows: DataFrame, blocks: DataFrame, summaries: list[Column], carried: list[Column]
     ) -> DataFrame:
@@ -153,17 +176,48 @@ class Series:
         return linked.where("opens_block").select(F.inline("before"), "_block")
 
 
-def _earlier(window):
+def _sort_key(by: Sequence[str], order: Sequence[str]) -> Column:
+    """A struct that keeps each group together and orders its rows like the series."""
+    fields = [F.xxhash64(*by).alias("group")]
+    for i, name in enumerate(order):
+        fields += [F.isnull(name).alias(f"missing_{i}"), F.col(name).alias(f"value_{i}")]
+    return F.struct(*fields)
+
+
+def _choose_cuts(rows: DataFrame, key: Column, key_type: DataType) -> tuple[list[Row], bool]:
+    """Distinct keys in order, a block apart, and whether one key's copies fill half a block."""
+    spark = rows.sparkSession
+    total = rows.count()
+    blocks = min(_BLOCKS_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_BLOCKS)
+    block_rows = max(total // blocks, MIN_SPLIT_ROWS.get(spark))
+    if total <= block_rows:
+        return [], False
+    stride = min(_SAMPLED_ROWS_PER_BLOCK, block_rows)
+    sample = (
+        rows.sample(stride / block_rows, seed=0)
+        .select(key.alias("key"))
+        .withColumn("json", F.to_json("key", _EXACT_JSON))
+        .where(F.from_json("json", key_type, _EXACT_JSON) == F.col("key"))
+        .orderBy("key")
+        .select("key.group", "json")
+        .head(2 * stride * blocks)
+    )
+    groups = groupby(sample, lambda row: row.group)
+    cuts = dict.fromkeys(cut for _, keys in groups for cut in list(keys)[stride::stride])
+    return list(cuts), any(a == b for a, b in zip(sample, sample[(stride + 1) // 2 :]))
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window):
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _count_below(bounds: Column, length: int, key: Column) -> Column:
     """How many entries of a sorted array are less than ``key``, by binary search."""
-    steps = F.array(*[F.lit(2**power) for power in reversed(range(length.bit_length()))])
+    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
 
     def advance(below: Column, step: Column) -> Column:
         return F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below)

@@ -1,5 +1,8 @@
 """Ready-made queries over a data folder that holds one Parquet table per name.
 
-Every query is a function of ``(spark, data_dir)``. Where SQL can state its result, a constant
-beside it does so in DuckDB's dialect, and the tests hold the query to that statement.
+Every query is a function of ``(spark, data_dir)``. One that stores tables also takes an ``output``
+folder for them; without it they go to the shared scratch folder and last for the application.
+
+Where SQL can state a query's result, a constant beside it does so in DuckDB's dialect, and the
+tests hold the query to that statement.
 """

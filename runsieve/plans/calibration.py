@@ -14,9 +14,9 @@ def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.plant_anomalies(read_runs(spark, data_dir))
 
 
-def outlier_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a planted table with the list of its anomalies, and return that list."""
-    return write_planted_runs(read_runs(spark, data_dir), scratch_path(spark, "planted"))
+    return write_planted_runs(read_runs(spark, data_dir), output or scratch_path(spark, "planted"))
 
 
 def planted_recall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from runsieve.sources.scratch import scratch_path
 from runsieve.sources.tables import read_runs
 
 
-def baseline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the moments, quartiles and fences that scoring needs, and return them as stored."""
-    return store_baseline(read_runs(spark, data_dir), scratch_path(spark, "baseline"))
+    return store_baseline(read_runs(spark, data_dir), output or scratch_path(spark, "baseline"))
 
 
 BASELINE_STATS_SQL = f"""
@@ -70,9 +70,9 @@ COLUMN_QUALITY_SQL = "UNION ALL".join(
 )
 
 
-def incremental_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The baseline after each month, combined from stored monthly summaries."""
-    summaries = MonthlyMoments(spark, scratch_path(spark, "monthly-moments"))
+    summaries = MonthlyMoments(spark, output or scratch_path(spark, "monthly-moments"))
     summaries.load(read_runs(spark, data_dir))
     return summaries.baselines()
 
@@ -147,9 +147,9 @@ def approx_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.drop("mean", "stddev", "min_val", "max_val")
 
 
-def quantile_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantile_summary_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly, quarterly and all-time cut-offs, estimated from stored monthly sketches."""
-    sketches = MonthlySketches(spark, scratch_path(spark, "monthly-sketches"))
+    sketches = MonthlySketches(spark, output or scratch_path(spark, "monthly-sketches"))
     sketches.load(read_runs(spark, data_dir))
     return sketches.cut_offs()
 

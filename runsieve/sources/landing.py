@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsieve.functions.logic import any_of, first_match
-from runsieve.functions.parsing import is_blank, parse_field, without_carriage_return
+from runsieve.functions.parsing import computed_once, is_blank, parse_field, without_carriage_return
 from runsieve.functions.times import parse_time
 from runsieve.schema import NUMERIC_COLUMNS, RUN_COLUMNS, RUN_TYPES
 from runsieve.sources import files
@@ -23,16 +23,18 @@ _WHOLE_LINES = {**TABLE_OPTIONS, "lineSep": "\n", "sep": "\n"}
 
 def _split(lines: DataFrame) -> DataFrame:
     text = without_carriage_return(F.col("line_text"))
-    return lines.where(~is_blank(text)).withColumn("fields", F.split(text, ","))
+    return lines.where(~is_blank(text)).select("*", computed_once(F.split(text, ",").alias("fields")))
 
 
 def _field(column: str) -> Column:
     return F.get("fields", RUN_COLUMNS.index(column))
 
 
-def run_columns() -> list[Column]:
+def run_columns() -> Column:
     """The typed columns of a run, by position in ``fields``. Missing fields are null."""
-    return [parse_field(_field(name), kind).alias(name) for name, kind in RUN_TYPES.items()]
+    return computed_once(
+        *[parse_field(_field(name), kind).alias(name) for name, kind in RUN_TYPES.items()]
+    )
 
 
 def rejection_reason() -> Column:
@@ -70,6 +72,5 @@ def stream_run_files(spark: SparkSession, folder: str, max_batch_bytes: int) ->
     """``read_run_files`` as a stream of the files that land, with each run's ``file_path``."""
     reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINES)
     lines = reader.option("maxBytesPerTrigger", max_batch_bytes).csv(folder)
-    return _split(lines.select("line_text", "_metadata.file_path")).select(
-        "file_path", *run_columns()
-    )
+    located = lines.select("line_text", "_metadata.file_path")
+    return _split(located).select("file_path", run_columns())

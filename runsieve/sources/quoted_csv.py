@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from runsieve.sources.catalog import create_external_table
+from runsieve.sources.catalog import create_external_table, qualified_name
 
 _DIALECT = {
     "header": "true",
@@ -26,7 +26,8 @@ def read_csv(spark: SparkSession, folder: str, schema: str | StructType) -> Data
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
 
 
-def register_inferred_csv(spark: SparkSession, table: str, folder: str) -> DataFrame:
+def register_inferred_csv(spark: SparkSession, database: str, name: str, folder: str) -> DataFrame:
     """Register a folder as a table, with names from the headers and types from all the values."""
     options = {**_READ_OPTIONS, "inferSchema": "true"}
+    table = qualified_name(database, name)
     return create_external_table(spark, table, folder, "csv", options=options)

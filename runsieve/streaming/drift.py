@@ -72,7 +72,7 @@ def _month_ends(runs: DataFrame) -> DataFrame:
 
 def _verdicts(runs: DataFrame) -> DataFrame:
     """Alerts of new runs, and the fate of each run after one. A null delta withdraws an alert."""
-    pairs = model_series(runs).previous(runs, ["run_id", "accuracy", "is_new"])
+    pairs = model_series(runs).with_previous(["run_id", "accuracy", "is_new"])
     drifts = F.abs(change("accuracy")) > DRIFT_THRESHOLD
     return pairs.where(F.when(F.col("is_new"), drifts).otherwise(F.col("prev_is_new"))).select(
         "run_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsieve.functions.logic import holds
-from runsieve.functions.numeric import finite
+from runsieve.functions.numeric import finite, is_finite
 from runsieve.functions.times import epoch_seconds, parse_time
 from runsieve.operators.joins import Lookup, salted_join
 from runsieve.sources.scratch import materialize
@@ -87,7 +87,7 @@ class ServingGapAlerts(TableUpdatingJob):
         )
         return (
             trained.unionByName(served, allowMissingColumns=True)
-            .where(F.isnotnull("run_id") & F.isnotnull("at") & finite("accuracy").isNotNull())
+            .where(F.isnotnull("run_id") & F.isnotnull("at") & is_finite("accuracy"))
             .withColumn("month", F.expr(_month_no("at")))
         )
 
