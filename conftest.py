@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from runsieve.session import build_session
 from tests import awkward
-from tests.support import settings
+from tests.support import run, settings, write_run_file
 
 # Limits so low that a few hundred rows take the paths meant for billions.
 SPLIT_EVERYTHING = {
@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Short-lived generated code gains nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
@@ -60,3 +62,11 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return awkward.write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def landing(tmp_path) -> str:
+    """Two uploaded files with thirty ordinary runs and a runaway bill."""
+    write_run_file(tmp_path / "landing/file_id=1.csv", map(run, range(30)))
+    write_run_file(tmp_path / "landing/file_id=2.csv", [run(30, cost_usd=4000.0, accuracy=0.6)])
+    return str(tmp_path / "landing")

@@ -20,16 +20,20 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def key_hash(on: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of the key, which may have no columns."""
+    return f"xxhash64({', '.join(f'`{name}`' for name in on) or 'NULL'})"
+
+
 def key_is_among(on: Sequence[str], hashes: Iterable[int]) -> Column:
-    """Whether the key's ``xxhash64`` is one of ``hashes``, which may number thousands."""
-    key = ", ".join(f"`{name}`" for name in on)
-    return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    """Whether the ``key_hash`` is one of ``hashes``, which may number thousands."""
+    return F.expr(f"{key_hash(on)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
     """The most frequent keys. Any other key holds less than a quarter of an average partition."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / MIN_SPLIT_ROWS.get(rows.sparkSession))
-    sample = rows.select(F.xxhash64(*on).alias("key")).sample(fraction, seed=0)
+    sample = rows.select(F.expr(key_hash(on)).alias("key")).sample(fraction, seed=0)
     frequent = sample.groupBy("key").count().where(F.col("count") >= _SAMPLED_ROWS_PER_HOT_KEY)
     return [row.key for row in frequent.orderBy(F.desc("count")).head(4 * partitions)]
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from runsieve.functions.logic import all_of
 from runsieve.operators.frames import repeat_rows
-from runsieve.operators.joins import join_on, key_is_among
+from runsieve.operators.joins import join_on, key_hash, key_is_among
 from runsieve.settings import MIN_SPLIT_ROWS, SHUFFLE_PARTITIONS
 
 # Bounds the sample, the list of cuts and the broadcast summaries, whatever the size of the table.
@@ -178,7 +178,7 @@ class Series:
 
 def _sort_key(by: Sequence[str], order: Sequence[str]) -> Column:
     """A struct that keeps each group together and orders its rows like the series."""
-    fields = [F.xxhash64(*by).alias("group")]
+    fields = [F.expr(key_hash(by)).alias("group")]
     for i, name in enumerate(order):
         fields += [F.isnull(name).alias(f"missing_{i}"), F.col(name).alias(f"value_{i}")]
     return F.struct(*fields)

@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
+import csv
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from fractions import Fraction
@@ -9,9 +11,10 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runsieve.plans import sql
-from runsieve.schema import RUN_COLUMNS, RUN_SCHEMA
+from runsieve.schema import CSV_HEADER, RUN_COLUMNS, RUN_SCHEMA
 from runsieve.sources.tables import small_table
 
 ORDINARY_RUN = {
@@ -120,3 +123,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of the rows in the fullest partition of the last stage, without coalescing."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def write_run_file(path: Path, runs: Iterable[Mapping]) -> None:
+    """Write runs the way a sender uploads them."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([CSV_HEADER, *([r[name] for name in RUN_COLUMNS] for r in runs)])
