@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runsieve.analyses.runs import MEASURES, RUN_SCORECARD, distinct_runs, scored_distinct_runs
+from runsieve.analyses.runs import (
+    MEASURES,
+    RUN_SCORECARD,
+    distinct_runs,
+    scored_distinct_runs,
+    with_likely_cause,
+)
 from runsieve.functions.logic import all_matches, count_holding
 from runsieve.operators.baseline import group_quantiles
-from runsieve.operators.frames import finite_only
 from runsieve.operators.joins import Lookup, join_on
 from runsieve.sources.scratch import materialize
 
 RISK_FACTORS = ("model_name", "framework", "gpu_memory_gb", "batch_size")
 
 
-def with_likely_cause(runs: DataFrame) -> DataFrame:
-    """Add ``likely_cause``, which needs no statistics."""
-    return finite_only(runs).withColumn("likely_cause", RUN_SCORECARD.likely_cause())
-
-
 def rule_breakers(runs: DataFrame) -> DataFrame:
     """Runs that break a domain rule. Leaks and tiny datasets often earn no second point."""
     score = count_holding(RUN_SCORECARD.rule_signals().values())

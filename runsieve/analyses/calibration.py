@@ -1,13 +1,15 @@
 """How good the detectors are, measured against each other, planted faults and verdicts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import (
     FENCED_METRICS,
     RUN_SCORECARD,
+    distinct_runs,
     latest_verdicts,
     scored_distinct_runs,
+    with_likely_cause,
 )
 from runsieve.functions.logic import any_of, holds
 from runsieve.operators import planting
@@ -102,3 +104,12 @@ def threshold_sweep(runs: DataFrame, reviews: DataFrame) -> DataFrame:
         F.try_divide(hits, hits + F.col("false_alerts")).alias("alert_precision"),
         F.try_divide(hits, hits + F.col("missed_faults")).alias("alert_recall"),
     )
+
+
+def causes_against_verdicts(runs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each verdict, how its runs divide among the causes that the rules give them."""
+    labelled = distinct_runs(with_likely_cause(runs), "likely_cause")
+    judged = labelled.join(latest_verdicts(reviews), "run_id")
+    counts = judged.groupBy("verdict", "likely_cause").agg(F.count("*").alias("run_count"))
+    share = F.col("run_count") / F.sum("run_count").over(Window.partitionBy("verdict"))
+    return counts.withColumn("share_of_verdict", share)

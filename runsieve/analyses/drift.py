@@ -34,6 +34,16 @@ def _measured_runs(runs: DataFrame) -> DataFrame:
     return distinct_runs(runs, "model_name", "run_timestamp", "accuracy").dropna(subset="accuracy")
 
 
+def _plausible_runs(runs: DataFrame) -> DataFrame:
+    return _measured_runs(runs).where("accuracy >= 0 AND accuracy < 0.999")
+
+
+def _with_usual_accuracy(runs: DataFrame) -> DataFrame:
+    medians = group_quantiles(runs, SERIES_BY, "accuracy", [0.5])
+    usual = medians.select(*SERIES_BY, F.col("p50").alias("usual_accuracy"))
+    return Lookup(usual, SERIES_BY).join(runs)
+
+
 def instability_by_model(runs: DataFrame) -> DataFrame:
     """Per model, how often accuracy jumps between consecutive runs, and its worst change."""
     series = runs.select(*SERIES_BY, *SERIES_ORDER, "accuracy")
@@ -130,12 +140,10 @@ def low_accuracy_episodes(runs: DataFrame, min_runs: int = 3) -> DataFrame:
     The runs of a stretch are the low ones that have the same number of good runs before them.
     """
     measured = materialize(_measured_runs(runs))
-    medians = group_quantiles(measured, SERIES_BY, "accuracy", [0.5])
-    usual = Lookup(medians.select(*SERIES_BY, F.col("p50").alias("usual_accuracy")), SERIES_BY)
     low = F.col("usual_accuracy") - F.col("accuracy") > DRIFT_THRESHOLD
     good = (~low).cast("int")
     counted = model_series(measured).running_sums(
-        usual.join(measured), {"position": F.lit(1), "good_runs": good}, totals=True
+        _with_usual_accuracy(measured), {"position": F.lit(1), "good_runs": good}, totals=True
     )
     episodes = counted.where(low).groupBy("model_name", "usual_accuracy", "good_runs").agg(
         F.min_by("run_id", "position").alias("first_run_id"),
@@ -155,10 +163,39 @@ def low_accuracy_episodes(runs: DataFrame, min_runs: int = 3) -> DataFrame:
     )
 
 
+def slow_declines(runs: DataFrame, allowance: float = 0.02, limit: float = 0.5) -> DataFrame:
+    """Spells in which small shortfalls in accuracy added up, though no single run need stand out.
+
+    This is Page's (1954) cumulative sum. Each run adds how far it lies below its model's median,
+    less the ``allowance``, to a deficit that never falls under zero. A spell lasts while there is
+    a deficit, and is reported if that passes ``limit``. The deficit equals the running sum minus
+    its lowest point so far, which needs no sequential pass. Sums are kept in whole millionths, so
+    they do not depend on the order of adding.
+    """
+    plausible = materialize(_plausible_runs(runs))
+    series = model_series(plausible)
+    shortfall = F.col("usual_accuracy") - F.col("accuracy") - allowance
+    terms = {"position": F.lit(1), "total": F.rint(shortfall * 1e6).cast("bigint")}
+    summed = materialize(series.running_sums(_with_usual_accuracy(plausible), terms))
+    deficit = (F.col("total") - F.least("lowest", F.lit(0))) / 1e6
+    charted = materialize(series.running_min(summed, "total", "lowest").withColumn("deficit", deficit))
+    last_clear = F.when(F.col("deficit") == 0, F.col("position"))
+    in_deficit = series.latest_before(charted, last_clear, "spell").where("deficit > 0")
+    alarm = F.when(F.col("deficit") > limit, F.col("position"))
+    spells = in_deficit.groupBy("model_name", "usual_accuracy", "spell").agg(
+        F.min_by("run_id", "position").alias("first_run_id"),
+        F.min_by("run_id", alarm).alias("alarm_run_id"),
+        F.max_by("run_id", "position").alias("last_run_id"),
+        F.count("*").alias("run_count"),
+        F.max("deficit").alias("peak_deficit"),
+    )
+    return spells.dropna(subset="alarm_run_id").drop("spell")
+
+
 def accuracy_segments(runs: DataFrame, rule: CutRule = CutRule()) -> DataFrame:
     """Each model's plausible accuracies, split into stretches with a steady mean."""
-    plausible = _measured_runs(runs).where("accuracy >= 0 AND accuracy < 0.999")
-    return steady_segments(plausible, model_series(runs), "run_id", "accuracy", rule).select(
+    segments = steady_segments(_plausible_runs(runs), model_series(runs), "run_id", "accuracy", rule)
+    return segments.select(
         "model_name",
         F.col("segment_no").cast("int"),
         F.col("first_key").alias("first_run_id"),

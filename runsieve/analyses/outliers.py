@@ -1,6 +1,6 @@
 """Outliers that whole-table, one-metric tests miss. Every run counts once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import FENCED_METRICS, MEASURES, distinct_runs
@@ -130,3 +130,30 @@ def violated_limits(runs: DataFrame, limits: DataFrame) -> DataFrame:
         .select("run_id", "limit_id", "model_name", "metric", "metric_value", side.alias("side"))
         .distinct()
     )
+
+
+def spend_spikes(runs: DataFrame, days: int = 28, min_days: int = 7) -> DataFrame:
+    """Days on which a framework's total cost lay far above that of its previous ``days``.
+
+    A flood of ordinary runs shows here though none of them is an outlier. Days without a priced
+    run are not part of the history, which must hold at least ``min_days``.
+    """
+    dated = runs.withColumn("run_day", parse_time("run_timestamp").cast("date"))
+    daily = (
+        distinct_runs(dated, "framework", "run_day", "cost_usd")
+        .dropna(subset=["run_day", "cost_usd"])
+        .groupBy("framework", "run_day")
+        .agg(F.count("*").alias("run_count"), F.sum("cost_usd").alias("total_cost"))
+    )
+    # One row per day is left of a framework, however many runs it has.
+    before = Window.partitionBy("framework").orderBy(F.unix_date("run_day")).rangeBetween(-days, -1)
+    compared = daily.withColumns(
+        {
+            "history_days": F.count("*").over(before),
+            "usual_cost": F.avg("total_cost").over(before),
+            "spread": F.stddev_samp("total_cost").over(before),
+        }
+    )
+    zscore = F.try_divide(F.col("total_cost") - F.col("usual_cost"), "spread")
+    spikes = compared.where((F.col("history_days") >= min_days) & (zscore > Z_THRESHOLD))
+    return spikes.withColumn("zscore", zscore).drop("spread")

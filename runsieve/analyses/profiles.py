@@ -10,6 +10,7 @@ from runsieve.functions.parsing import is_blank
 from runsieve.functions.times import parse_time
 from runsieve.operators.baseline import fit_baseline
 from runsieve.operators.frames import finite_only
+from runsieve.operators.joins import salted_join
 from runsieve.operators.profile import cumulative_shares, profile_aggregate
 from runsieve.schema import KEY_METRICS, NUMERIC_COLUMNS, RUN_COLUMNS
 from runsieve.sources.scratch import materialize
@@ -78,3 +79,21 @@ def run_ranks(runs: DataFrame) -> DataFrame:
     ranked = cumulative_shares(materialize(distinct_runs(runs, *KEY_METRICS)), KEY_METRICS)
     ranks = [F.col(f"{m}_rank").alias(f"{SHORT_NAMES[m]}_rank") for m in KEY_METRICS]
     return ranked.select("run_id", *ranks)
+
+
+def misspelt_models(runs: DataFrame) -> DataFrame:
+    """Model names that differ from a more used one only in case or outer spaces.
+
+    Every analysis compares names exactly, so each such spelling takes runs out of their series.
+    """
+    folded = F.lower(F.trim("model_name")).alias("folded")
+    spellings = materialize(
+        distinct_runs(runs.dropna(subset="model_name"), "model_name")
+        .groupBy(folded, "model_name")
+        .agg(F.count("*").alias("run_count"))
+    )
+    usual = spellings.groupBy("folded").agg(
+        F.min_by("model_name", F.struct(-F.col("run_count"), "model_name")).alias("usual_name"),
+        F.max("run_count").alias("usual_run_count"),
+    )
+    return salted_join(spellings, usual, ["folded"]).where("model_name != usual_name").drop("folded")

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,21 @@ log = logging.getLogger(__name__)
 # The most classes that Spark's trees accept. Verdicts rarer than these are never predicted.
 MAX_CLASSES = 100
 
+# A tree splits on one feature at a time, so it is also given the relations that faults upset.
+_RELATIONS = (
+    "try_divide(cost_usd, training_hours)",
+    "try_divide(cost_usd, training_hours * sqrt(abs(double(gpu_memory_gb))))",
+    "try_divide(training_hours, dataset_size)",
+    "try_divide(training_hours * gpu_memory_gb, double(dataset_size) * num_epochs)",
+    "accuracy + loss",
+)
+
 
 def _features() -> Column:
-    """Each measure, and whether it is missing, so that the tree can tell missing from zero."""
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in NUMERIC_COLUMNS]
-    missing = [F.isnull(name).cast("double") for name in NUMERIC_COLUMNS]
-    return array_to_vector(F.array(*values, *missing)).alias("features")
+    """Measures and relations, with flags that let a tree tell a missing measure from zero."""
+    values = [f"coalesce(double({value}), 0)" for value in (*NUMERIC_COLUMNS, *_RELATIONS)]
+    missing = [f"double({name} IS NULL)" for name in NUMERIC_COLUMNS]
+    return array_to_vector(F.expr(f"array({', '.join(values + missing)})")).alias("features")
 
 
 def assign_roles(runs: DataFrame, reviews: DataFrame, test_from: str) -> DataFrame:
@@ -36,27 +45,34 @@ def assign_roles(runs: DataFrame, reviews: DataFrame, test_from: str) -> DataFra
 
 
 def train_classifier(training: DataFrame, model_root: str) -> None:
-    """Store a decision tree that predicts ``verdict``, as a new version under ``model_root``."""
+    """Store a random forest that predicts ``verdict``, as a new version under ``model_root``."""
     spark = training.sparkSession
     frequent = top_rows(training.groupBy("verdict").count(), [F.desc("count"), "verdict"], MAX_CLASSES)
     with new_version(spark, model_root) as folder:
         labels = frequent.select("verdict", (F.col("row_no") - 1.0).alias("label"))
         labelled = training.join(F.broadcast(store(labels, f"{folder}/labels")), "verdict")
-        # The tree samples rows for its split points, so a fixed layout makes it repeatable.
+        # The forest samples rows by their position, so a fixed layout makes it repeatable.
         laid_out = labelled.repartition(SHUFFLE_PARTITIONS.get(spark), "run_id")
         examples = laid_out.sortWithinPartitions("run_id").select("label", _features())
-        tree = DecisionTreeClassifier(maxDepth=10, maxBins=256, minInstancesPerNode=5, seed=42)
-        tree.fit(examples).save(f"{folder}/tree")
+        forest = RandomForestClassifier(
+            numTrees=15,
+            maxDepth=8,
+            maxBins=256,
+            minInstancesPerNode=2,
+            featureSubsetStrategy="0.6",
+            seed=42,
+        )
+        forest.fit(examples).save(f"{folder}/forest")
 
 
 def predict_causes(runs: DataFrame, model_root: str) -> DataFrame:
     """Add ``predicted_cause`` to runs with finite or null measures, by the newest stored model."""
     spark = runs.sparkSession
     folder = current_folder(spark, model_root)
-    tree = DecisionTreeClassificationModel.load(f"{folder}/tree")
-    tree.setProbabilityCol("").setRawPredictionCol("")
+    forest = RandomForestClassificationModel.load(f"{folder}/forest")
+    forest.setProbabilityCol("").setRawPredictionCol("")
     labels = spark.read.parquet(f"{folder}/labels").toDF("predicted_cause", "prediction")
-    predicted = tree.transform(runs.select("*", _features()))
+    predicted = forest.transform(runs.select("*", _features()))
     return predicted.join(F.broadcast(labels), "prediction", "left").select(
         *runs.columns, "predicted_cause"
     )

@@ -107,16 +107,27 @@ def group_quantiles(
     )
 
 
-def attach_group_baseline(
-    df: DataFrame, by: Sequence[str], metrics: Sequence[str], probabilities: Sequence[float]
+def attach_statistics(
+    df: DataFrame,
+    statistics: DataFrame,
+    by: Sequence[str],
+    metrics: Sequence[str],
+    probabilities: Sequence[float] = (),
 ) -> tuple[DataFrame, Baseline]:
-    """``df`` with its groups' statistics in extra columns, and a baseline that points to them."""
-    keys = [*by, "metric"]
-    quantiles = group_quantiles(metric_values(df, by, metrics), keys, "metric_value", probabilities)
-    statistics = join_on(profile(df, metrics, by), quantiles.drop("cnt"), keys)
-    packed = F.struct(*statistics.drop(*keys).columns)
+    """``df`` with ``statistics`` per group and metric joined on, and a baseline that reads them."""
+    packed = F.struct(*statistics.drop(*by, "metric").columns)
     per_group = statistics.groupBy(*by).agg(
         *[F.max(F.when(F.col("metric") == m, packed)).alias(f"_{m}_stats") for m in metrics]
     )
     baseline = {m: MetricStats.in_columns(probabilities, f"_{m}_stats.") for m in metrics}
     return Lookup(per_group, by).join(df, "left"), baseline
+
+
+def attach_group_baseline(
+    df: DataFrame, by: Sequence[str], metrics: Sequence[str], probabilities: Sequence[float]
+) -> tuple[DataFrame, Baseline]:
+    """``attach_statistics`` with the exact statistics of the groups of ``df`` itself."""
+    keys = [*by, "metric"]
+    quantiles = group_quantiles(metric_values(df, by, metrics), keys, "metric_value", probabilities)
+    statistics = join_on(profile(df, metrics, by), quantiles.drop("cnt"), keys)
+    return attach_statistics(df, statistics, by, metrics, probabilities)

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from runsieve.settings import MAX_BROADCAST_BYTES, MIN_SPLIT_ROWS, SHUFFLE_PARTITIONS
 from runsieve.sources import files
@@ -56,19 +57,32 @@ def salted_join(
     return join_on(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _bytes_in_memory(df: DataFrame) -> int:
+    """Roughly the size of the rows in a hash table, which compressed files can understate badly."""
+    variable = [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in df.schema
+        if isinstance(field.dataType, StringType | StructType | ArrayType)
+    ]
+    per_row = " + ".join([str(8 * (len(df.columns) + 4)), *variable])
+    return df.coalesce(1).selectExpr(f"coalesce(sum({per_row}), 0)").first()[0]
+
+
 class Lookup:
     """A table with few rows per key, such as statistics per group, to attach to a large one.
 
-    It is computed and stored once, which also measures it: a small one is broadcast, and one that
-    has grown with the data is joined by a salted shuffle.
+    It is computed and stored once, and then measured: a small one is broadcast, and one that has
+    grown with the data is joined by a salted shuffle.
     """
 
     def __init__(self, df: DataFrame, on: Sequence[str]):
         spark = df.sparkSession
-        path = scratch_path(spark, "lookup")
+        path, limit = scratch_path(spark, "lookup"), MAX_BROADCAST_BYTES.get(spark)
         self.on = on
         self.rows = store(df, path)
-        self.is_small = files.size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES.get(spark)
+        self.is_small = (
+            files.size_in_bytes(spark, path) <= limit and _bytes_in_memory(self.rows) <= limit
+        )
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with this table."""

@@ -7,7 +7,7 @@ handed over to it. The sample only balances the work; results never depend on it
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -46,13 +46,13 @@ class Series:
         self._key = _sort_key(by, order)
         key_type = rows.select(self._key).schema[0].dataType
         cuts, self._has_crowded_key = _choose_cuts(rows, self._key, key_type)
-        self._is_cut = None
+        self._is_cut, self._block = None, F.lit(0)
         if cuts:
             listed = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
             self._cuts = F.from_json(listed, ArrayType(key_type), _EXACT_JSON)
             self._is_cut = key_is_among(by, {cut.group for cut in cuts})
             self._block = F.when(self._is_cut, _count_below(self._cuts, len(cuts), self._key))
-        self._block_columns = [*by, "_block"] if cuts else self.by
+        self._block_columns = [*by, "_block"]
         self._within_block = Window.partitionBy(*self._block_columns).orderBy(*self._sort)
         self._across_blocks = Window.partitionBy(*by).orderBy("_block")
 
@@ -81,7 +81,7 @@ class Series:
         blocks = self._with_block(df)
         local = blocks.withColumn(name, F.last(value, True).over(_earlier(self._within_block)))
         if self._is_cut is None:
-            return local
+            return local.drop("_block")
         last_value = F.max_by(value, F.when(value.isNotNull(), self._key)).alias("_last")
         carried = F.last("_last", True).over(_earlier(self._across_blocks)).alias("_carried")
         joined = self._carry(local, blocks, [last_value], [carried])
@@ -95,10 +95,9 @@ class Series:
         With ``totals``, also add its sum over the whole group as ``<name>_total``.
         """
         blocks = self._with_block(df)
-        so_far = self._within_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local, carried, combined = {}, [], {}
         for name, term in terms.items():
-            local[name] = F.sum(term).over(so_far)
+            local[name] = F.sum(term).over(_so_far(self._within_block))
             carried.append(F.sum(name).over(_earlier(self._across_blocks)).alias(f"_before{name}"))
             combined[name] = F.col(name) + F.coalesce(f"_before{name}", F.lit(0))
             if totals:
@@ -107,42 +106,49 @@ class Series:
                 combined[f"{name}_total"] = F.coalesce(f"_all{name}", f"{name}_total")
         summed = blocks.withColumns(local)
         if self._is_cut is None:
-            return summed
+            return summed.drop("_block")
         block_sums = [F.sum(term).alias(name) for name, term in terms.items()]
         joined = self._carry(summed, blocks, block_sums, carried)
         return joined.withColumns(combined).select(*df.columns, *combined)
 
+    def running_min(self, df: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the least ``value`` up to and including the row."""
+        blocks = self._with_block(df)
+        local = blocks.withColumn(name, F.min(value).over(_so_far(self._within_block)))
+        if self._is_cut is None:
+            return local.drop("_block")
+        carried = F.min("_least").over(_earlier(self._across_blocks)).alias("_carried")
+        joined = self._carry(local, blocks, [F.min(value).alias("_least")], [carried])
+        return joined.select(*df.columns, F.least(name, "_carried").alias(name))
+
     def trailing(self, df: DataFrame, rows: int, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add aggregates over the up to ``rows`` rows just before each row."""
         frame = self._within_block.rowsBetween(-rows, -1)
         results = {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
-        if self._is_cut is None:
-            return df.withColumns(results)
         blocks = self._with_block(df)
+        if self._is_cut is None:
+            return blocks.withColumns(results).drop("_block")
         lead_in = self._lead_in(blocks, rows).withColumn("_borrowed", F.lit(True))
         padded = blocks.withColumn("_borrowed", F.lit(False)).unionByName(lead_in)
         return padded.withColumns(results).where("NOT _borrowed").drop("_block", "_borrowed")
 
     def _with_block(self, df: DataFrame) -> DataFrame:
-        return df if self._is_cut is None else df.withColumn("_block", self._block)
+        return df.withColumn("_block", self._block)
 
     def _lag(self, rows: DataFrame, columns: Sequence[str], in_order: bool) -> DataFrame:
         """Lag in a single shuffle: every cut is a row, so it can also lead the block after it."""
-        padded = rows.withColumn("_borrowed", F.lit(0))
+        padded = self._with_block(rows).withColumn("_borrowed", F.lit(0))
         if self._is_cut is not None:
             ends_block = self._is_cut & F.get(self._cuts, "_block").eqNullSafe(self._key)
             places = F.when(ends_block, F.lit([0, 1])).otherwise(F.lit([0]))
-            padded = (
-                self._with_block(rows)
-                .withColumn("_borrowed", F.explode(places))
-                .withColumn("_block", F.col("_block") + F.col("_borrowed"))
-            )
+            padded = padded.withColumn("_borrowed", F.explode(places))
+            padded = padded.withColumn("_block", F.col("_block") + F.col("_borrowed"))
         block = self._block_columns
         if in_order:
             # Blocks laid out by range leave the window's output sorted, with no second shuffle.
-            missing = {f"_no_{name}": F.isnull(name) for name in self.by}
-            block = [*(name for pair in zip(missing, self.by) for name in pair), *block[len(missing) :]]
-            padded = padded.withColumns(missing).repartitionByRange(*block)
+            nulls_last = {f"_no_{name}": F.isnull(name) for name in self.by}
+            block = [*chain.from_iterable(zip(nulls_last, self.by)), "_block"]
+            padded = padded.withColumns(nulls_last).repartitionByRange(*block)
         window = Window.partitionBy(*block).orderBy(*self._sort)
         added = {f"prev_{name}": F.lag(name).over(window) for name in columns}
         added["_is_copy"] = (F.row_number().over(window) > 1) & all_of(
@@ -211,6 +217,10 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runsieve.analyses import alerts
 from runsieve.analyses.runs import MEASURES, distinct_runs
 from runsieve.jobs.backfill import MonthlyReports
-from runsieve.jobs.maintenance import apply_corrections
+from runsieve.jobs.maintenance import Corrections
 from runsieve.plans import sql
 from runsieve.sources.scratch import materialize, scratch_path
 from runsieve.sources.tables import read_runs, read_table
@@ -90,8 +90,8 @@ QUALIFY run_count >= 30 AND likely_cause IS NOT NULL
 def alert_changes_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the corrections open, close or rescore."""
     before = materialize(distinct_runs(read_runs(spark, data_dir), *MEASURES))
-    after = materialize(apply_corrections(before, read_table(spark, data_dir, "run_corrections")))
-    return alerts.alert_changes(before, after)
+    corrections = Corrections(read_table(spark, data_dir, "run_corrections"), before.columns)
+    return alerts.alert_changes(before, materialize(corrections.apply_to(before)))
 
 
 ALERT_CHANGES_AFTER_CORRECTIONS_SQL = f"""

@@ -80,3 +80,17 @@ SELECT min_score::INT AS min_score,
 FROM range(1, 10) thresholds(min_score) LEFT JOIN judged ON true
 GROUP BY thresholds.min_score
 """
+
+
+def cause_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the rules' likely cause agrees with the verdicts, and which faults the rules miss."""
+    reviews = read_table(spark, data_dir, "run_reviews")
+    return calibration.causes_against_verdicts(read_runs(spark, data_dir), reviews)
+
+
+CAUSE_CONFUSION_SQL = f"""
+SELECT verdict, likely_cause, count(*) AS run_count,
+       run_count / sum(run_count) OVER (PARTITION BY verdict) AS share_of_verdict
+FROM {sql.DISTINCT_RUNS} JOIN {sql.VERDICTS} USING (run_id)
+GROUP BY verdict, likely_cause
+"""

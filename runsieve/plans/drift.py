@@ -85,6 +85,11 @@ FROM low GROUP BY model_name, usual_accuracy, episode HAVING run_count >= 3
 """
 
 
+def slow_accuracy_declines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of slightly low accuracy that add up, and the run at which each became an alarm."""
+    return drift.slow_declines(read_runs(spark, data_dir))
+
+
 def accuracy_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's history cut where its mean accuracy shifted for good."""
     return drift.accuracy_segments(read_runs(spark, data_dir))

@@ -59,6 +59,26 @@ WHERE hourly_cost NOT BETWEEN q[1] - 1.5 * (q[3] - q[1]) AND q[3] + 1.5 * (q[3]
 """
 
 
+def daily_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a framework cost far more in total than over the four weeks before."""
+    return outliers.spend_spikes(read_runs(spark, data_dir))
+
+
+DAILY_SPEND_SPIKES_SQL = f"""
+SELECT *, count(*) OVER before AS history_days, avg(total_cost) OVER before AS usual_cost,
+       (total_cost - usual_cost) / nullif(stddev_samp(total_cost) OVER before, 0) AS zscore
+FROM (
+    SELECT framework, run_time::DATE AS run_day, count(*) AS run_count, sum(cost_usd) AS total_cost
+    FROM {sql.DISTINCT_RUNS} WHERE run_time IS NOT NULL AND cost_usd IS NOT NULL GROUP BY ALL
+)
+WINDOW before AS (
+    PARTITION BY framework ORDER BY run_day
+    RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
+)
+QUALIFY history_days >= 7 AND zscore > 3
+"""
+
+
 def mad_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements far from the median, by a spread that the outliers cannot inflate."""
     return outliers.robust_outliers(read_runs(spark, data_dir))

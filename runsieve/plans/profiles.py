@@ -70,6 +70,20 @@ COLUMN_QUALITY_SQL = "UNION ALL".join(
 )
 
 
+def model_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of a model's name, which split its series, beside the usual one."""
+    return profiles.misspelt_models(read_runs(spark, data_dir))
+
+
+MODEL_NAME_VARIANTS_SQL = """
+SELECT model_name, count(DISTINCT run_id) AS run_count,
+       first(model_name) OVER alike AS usual_name, first(run_count) OVER alike AS usual_run_count
+FROM training_runs GROUP BY model_name
+WINDOW alike AS (PARTITION BY lower(trim(model_name, ' ')) ORDER BY run_count DESC, model_name)
+QUALIFY model_name <> usual_name
+"""
+
+
 def incremental_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The baseline after each month, combined from stored monthly summaries."""
     summaries = MonthlyMoments(spark, output or scratch_path(spark, "monthly-moments"))

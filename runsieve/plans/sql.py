@@ -123,7 +123,8 @@ EVALUATIONS = f"""(
 )"""
 
 VERDICTS = """(
-    SELECT run_id, verdict <> 'normal' AS is_fault FROM run_reviews WHERE verdict IS NOT NULL
+    SELECT run_id, verdict, verdict <> 'normal' AS is_fault
+    FROM run_reviews WHERE verdict IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY reviewed_at DESC, review_id DESC) = 1
 )"""
 

@@ -19,8 +19,8 @@ class Setting:
 # A group or join key with fewer rows than this is not worth spreading over several tasks.
 MIN_SPLIT_ROWS = Setting("spark.runsieve.minSplitRows", 25_000)
 
-# A lookup table is broadcast only if its Parquet files are at most this large.
-MAX_BROADCAST_BYTES = Setting("spark.runsieve.maxBroadcastBytes", 8 * 1024 * 1024)
+# A lookup table is broadcast only if it is at most this large, on disk and in memory.
+MAX_BROADCAST_BYTES = Setting("spark.runsieve.maxBroadcastBytes", 64 * 1024 * 1024)
 
 # The longest stretch of a series that one task searches for change points on its own.
 MAX_SEGMENT_ROWS = Setting("spark.runsieve.maxSegmentRows", 250_000)

@@ -21,7 +21,8 @@ TABLE_OPTIONS = {"header": "true", "quote": "", "recursiveFileLookup": "true"}
 _WHOLE_LINES = {**TABLE_OPTIONS, "lineSep": "\n", "sep": "\n"}
 
 
-def _split(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose ``line_text`` is not blank, with its ``fields``."""
     text = without_carriage_return(F.col("line_text"))
     return lines.where(~is_blank(text)).select("*", computed_once(F.split(text, ",").alias("fields")))
 
@@ -55,17 +56,11 @@ def rejection_reason() -> Column:
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Rows of ``file_id, line_no, line_text`` that are neither first nor blank, with ``fields``."""
-    headers = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    return _split(lines.join(headers, ["file_id", "line_no"], "left_anti"))
-
-
 def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """One typed run for every data line of the files under ``folder``."""
     files.require(spark, folder, "the folder of run files")
     lines = spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
-    return _split(lines).select(run_columns())
+    return split_lines(lines).select(run_columns())
 
 
 def stream_run_files(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
@@ -73,4 +68,4 @@ def stream_run_files(spark: SparkSession, folder: str, max_batch_bytes: int) ->
     reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINES)
     lines = reader.option("maxBytesPerTrigger", max_batch_bytes).csv(folder)
     located = lines.select("line_text", "_metadata.file_path")
-    return _split(located).select("file_path", run_columns())
+    return split_lines(located).select("file_path", run_columns())

@@ -61,7 +61,8 @@ def new_version(
 class StoredTable:
     """A table kept as numbered Parquet folders under ``root``. Files are never overwritten.
 
-    With a ``key``, an appended row takes the place of any earlier row with the same key.
+    With a ``key``, which each write must hold at most once, an appended row takes the place of
+    any earlier row with the same key.
     """
 
     spark: SparkSession
@@ -124,5 +125,5 @@ class StoredTable:
         columns = [name for name in rows.columns if name != "version"]
         if not self.key:
             return rows.select(columns)
-        newest = F.max_by(F.struct(*columns), "version").alias("newest")
-        return rows.groupBy(*self.key).agg(newest).select("newest.*")
+        newest = [F.max_by(name, "version").alias(name) for name in columns if name not in self.key]
+        return rows.groupBy(*self.key).agg(*newest).select(columns)

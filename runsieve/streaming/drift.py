@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from runsieve.analyses.runs import SERIES_ORDER, model_series
 from runsieve.functions.numeric import finite
 from runsieve.operators.drift import DRIFT_THRESHOLD, change
-from runsieve.operators.joins import Lookup
+from runsieve.operators.joins import Lookup, join_on
 from runsieve.sources.scratch import materialize
 from runsieve.streaming.base import TableUpdatingJob
 
@@ -53,8 +53,8 @@ class DriftAlerts(TableUpdatingJob):
         touched = Lookup(batch.select(*_MODEL_MONTH, "shelf").distinct(), _MODEL_MONTH)
         shelves = touched.rows.agg(F.collect_set("shelf")).first()[0]
         nearby = touched.join(self._history.read().where(F.col("shelf").isin(shelves)), "left_semi")
-        ends = self._ends.read().select(*_MODEL_MONTH, F.inline("ends"))
-        return nearby.drop("shelf").unionByName(ends)
+        ends = join_on(self._ends.read(), touched.rows, ["model_name"], "left_semi")
+        return nearby.drop("shelf").unionByName(ends.select(*_MODEL_MONTH, F.inline("ends")))
 
     def result(self) -> DataFrame:
         return self._alerts.read().dropna(subset="accuracy_delta")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runsieve.analyses.alerts import with_likely_cause
+from runsieve.analyses.runs import with_likely_cause
 from runsieve.functions.times import epoch_seconds, parse_time
 from runsieve.operators.joins import Lookup
 from runsieve.streaming.base import TableUpdatingJob, first_arrivals

@@ -1,17 +1,18 @@
 """Per-model statistics that keep learning as runs arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsieve.analyses.alerts import with_likely_cause
-from runsieve.analyses.runs import RUN_SCORECARD
+from runsieve.analyses.runs import RUN_SCORECARD, with_likely_cause
 from runsieve.functions.logic import count_holding
+from runsieve.functions.times import month_of
+from runsieve.operators.baseline import attach_statistics
 from runsieve.operators.detectors import Z_THRESHOLD
-from runsieve.operators.joins import Lookup
 from runsieve.operators.profile import profile
 from runsieve.operators.summaries import accumulate_profiles
 from runsieve.schema import KEY_METRICS
-from runsieve.streaming.base import TableUpdatingJob, first_arrivals
+from runsieve.sources.scratch import materialize
+from runsieve.streaming.base import TableUpdatingJob
 
 _MODEL_METRIC = ("model_name", "metric")
 
@@ -38,49 +39,54 @@ class AdaptiveScoring(TableUpdatingJob):
 
     A run earns a point for every domain rule it breaks, and for every key metric over three
     deviations from its model's mean once the model has ``min_history`` values of it. Runs that
-    break a rule are not learned from, so a burst of faults cannot make faults look normal.
+    break a rule are not learned from, so a burst of faults cannot make faults look normal. A
+    repeated run is recognised by the stored scores of its month.
     """
 
     def __init__(self, spark: SparkSession, output: str, min_history: int = 10):
         super().__init__(spark, output)
         self._min_history = min_history
-        self._scores = self._table("scores")
+        self._scores = self._table("scores", partition_by=["run_month"])
         self._baselines = self._table("baselines", key=_MODEL_METRIC)
 
     def _prepare(self, runs: DataFrame) -> DataFrame:
-        rule_score = count_holding(RUN_SCORECARD.rule_signals().values()).alias("rule_score")
-        screened = with_likely_cause(runs)
-        return first_arrivals(
-            screened.select("run_id", "model_name", *KEY_METRICS, rule_score, "likely_cause")
+        return with_likely_cause(runs).select(
+            "run_id",
+            "model_name",
+            *KEY_METRICS,
+            count_holding(RUN_SCORECARD.rule_signals().values()).alias("rule_score"),
+            "likely_cause",
+            month_of("run_timestamp").alias("run_month"),
         )
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        learned = profile(batch.where("rule_score = 0"), KEY_METRICS, ["model_name"])
+        runs = materialize(self._unseen(batch, batch_no).distinct())
+        learned = profile(runs.where("rule_score = 0"), KEY_METRICS, ["model_name"])
         known = self._baselines.read_or_empty(learned)
         # Scores are committed first: a replay then never sees a baseline that includes its batch.
-        self._scores.append(self._score(batch, known, batch_no), batch_no)
+        scores = self._score(runs, known).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        self._scores.append(scores.hint("rebalance", "run_month"), batch_no)
         steps = known.withColumn("step", F.lit(0)).unionByName(learned.withColumn("step", F.lit(1)))
         merged = accumulate_profiles(steps, _MODEL_METRIC, "step")
         self._baselines.append(merged.where("step = 1").drop("step"), batch_no)
 
-    def _score(self, batch: DataFrame, known: DataFrame, batch_no: int) -> DataFrame:
-        def statistic(metric: str, name: str) -> Column:
-            trusted = (F.col("metric") == metric) & (F.col("cnt") >= self._min_history)
-            return F.max(F.when(trusted, F.col(name))).alias(f"{metric}_{name}")
-
-        per_model = known.groupBy("model_name").agg(
-            F.max("cnt").alias("history_count"),
-            *[statistic(metric, name) for metric in KEY_METRICS for name in ("mean", "stddev")],
-        )
-        zscores = [
-            F.abs(F.try_divide(F.col(m) - F.col(f"{m}_mean"), f"{m}_stddev")) for m in KEY_METRICS
-        ]
+    def _unseen(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        if batch_no == 0:
+            return batch
+        months = batch.agg(F.collect_set("run_month")).first()[0]
+        earlier = F.col("run_month").isin(months) & (F.col("batch_no") < batch_no)
+        return batch.join(self._scores.read().where(earlier), "run_id", "left_anti")
+
+    def _score(self, runs: DataFrame, known: DataFrame) -> DataFrame:
+        trusted = known.where(F.col("cnt") >= self._min_history)
+        rows, baseline = attach_statistics(runs, trusted, ["model_name"], KEY_METRICS)
+        zscores = [F.abs(stats.zscore(F.col(metric))) for metric, stats in baseline.items()]
         score = F.col("rule_score") + count_holding(z > Z_THRESHOLD for z in zscores)
-        return Lookup(per_model, ["model_name"]).join(batch, "left").select(
+        return rows.select(
             "run_id",
             "model_name",
-            F.lit(batch_no).cast("bigint").alias("batch_no"),
-            F.coalesce("history_count", F.lit(0)).alias("history_count"),
+            "run_month",
+            F.greatest(F.lit(0), *[stats.cnt for stats in baseline.values()]).alias("history_count"),
             F.greatest(*zscores).alias("max_zscore"),
             score.alias("outlier_score"),
             "likely_cause",

@@ -1,6 +1,7 @@
 """Queries that SQL cannot state, against direct computations on the whole table in memory."""
 
 from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -75,6 +76,21 @@ def test_smoothed_accuracy(spark, data_dir):
     assert_same_rows(QUERIES["smoothed_accuracy_drift"](spark, data_dir), expected)
 
 
+def test_slow_accuracy_declines(spark, data_dir):
+    expected = []
+    for model, series in by_model(distinct_runs_of(data_dir).query("0 <= accuracy < 0.999")):
+        usual, deficit, chart = nearest_rank(series.accuracy, 0.5), 0, []
+        for run_id, accuracy in zip(series.run_id, series.accuracy):
+            deficit = max(0, deficit + round((usual - accuracy - 0.02) * 1e6))
+            chart.append((run_id, deficit / 1e6))
+        for _, spell in groupby(chart, lambda point: point[1] > 0):
+            ids, deficits = zip(*spell)
+            if alarms := [run_id for run_id, level in zip(ids, deficits) if level > 0.5]:
+                expected.append((model, usual, ids[0], alarms[0], ids[-1], len(ids), max(deficits)))
+    assert expected
+    assert_same_rows(QUERIES["slow_accuracy_declines"](spark, data_dir), expected)
+
+
 def segments_by_brute_force(series: pd.DataFrame) -> list[pd.DataFrame]:
     x, n = series.accuracy.to_numpy(), len(series)
     shifts = {cut: abs(x[:cut].mean() - x[cut:].mean()) for cut in range(20, n - 19)}

@@ -13,10 +13,10 @@ from tests.support import assert_same_rows, duck, rows_of, run, runs_frame
 
 
 def test_every_data_line_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
-    quarantine = validate_lines(read_table(spark, awkward_dir, "run_csv_lines"), str(tmp_path))
+    landed = read_table(spark, awkward_dir, "run_csv_lines")
+    accepted, quarantine = validate_lines(landed, str(tmp_path))
     rejected = {(row.file_id, row.line_no): row.reason for row in quarantine.collect()}
     lines = duck(awkward_dir).sql(f"SELECT file_id, line_no, {sql.RUN_COLUMNS} FROM {sql.PARSED_LINES}")
-    accepted = StoredTable(spark, f"{tmp_path}/accepted").read()
     assert_same_rows(accepted, [line for line in lines.fetchall() if line[:2] not in rejected])
     assert len(set(rejected.values())) == 5
 
