@@ -13,7 +13,7 @@ from runsieve.jobs import database, reporting
 from runsieve.jobs.baselines import load_baseline
 from runsieve.plans.registry import QUERIES
 from runsieve.schema import CORRECTION_SCHEMA, EVALUATION_SCHEMA, RUN_SCHEMA, RUNS_TABLE
-from runsieve.session import build_session
+from runsieve.session import build_session, stream_defaults
 from runsieve.sources.catalog import create_database, qualified_name
 from runsieve.sources.json_lines import register_inferred_json
 from runsieve.sources.landing import stream_run_files
@@ -127,7 +127,8 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
         else stream_run_files(spark, folder, args.batch_bytes)
         for folder, schema in zip(args.landing, schemas)
     ]
-    _stream_job(spark, args).start(*streams, interval=args.interval).awaitTermination()
+    with stream_defaults(spark):
+        _stream_job(spark, args).start(*streams, interval=args.interval).awaitTermination()
 
 
 _OPTION_HELP = {

@@ -23,20 +23,20 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), value)
 
 
-def sample_stddev(value: Column | str) -> Column:
+def sample_stddev(name: str) -> Column:
     """The sample standard deviation, exactly 0 for equal values however they are partitioned."""
-    constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(constant, 0.0).otherwise(F.stddev_samp(value))
+    x = f"`{name}`"
+    return F.expr(f"IF(count({x}) > 1 AND min({x}) = max({x}), 0D, stddev_samp({x}))")
 
 
-def moments(value: Column | str) -> list[Column]:
+def moments(name: str) -> list[Column]:
     """The aggregates ``cnt``, ``mean``, ``stddev``, ``min_val`` and ``max_val``."""
     return [
-        F.count(value).alias("cnt"),
-        F.avg(value).alias("mean"),
-        sample_stddev(value).alias("stddev"),
-        F.min(value).cast("double").alias("min_val"),
-        F.max(value).cast("double").alias("max_val"),
+        F.count(name).alias("cnt"),
+        F.avg(name).alias("mean"),
+        sample_stddev(name).alias("stddev"),
+        F.min(name).cast("double").alias("min_val"),
+        F.max(name).cast("double").alias("max_val"),
     ]
 
 

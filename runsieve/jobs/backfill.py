@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import MEASURES, RUN_SCORECARD, distinct_runs
-from runsieve.functions.times import month_of
+from runsieve.functions.times import UNKNOWN_MONTH, month_of
 from runsieve.operators.baseline import QUARTILES, attach_group_baseline
 from runsieve.sources.scratch import materialize
 from runsieve.sources.stored import StoredTable
@@ -36,7 +36,9 @@ class MonthlyReports:
         return sorted(month for (month,) in self._runs.select("run_month").distinct().collect())
 
     def unfinished_months(self) -> list[str]:
-        finished = {row.run_month for row in self._ledger.read().collect()} if self._ledger.exists() else ()
+        if not self._ledger.exists():
+            return self.months
+        finished = {row.run_month for row in self._ledger.read().collect()}
         return [month for month in self.months if month not in finished]
 
     def backfill(self, max_months: int | None = None) -> list[str]:
@@ -49,6 +51,9 @@ class MonthlyReports:
     def build(self, months: Sequence[str]) -> None:
         """Build or rebuild these months in one pass, without touching any other."""
         chosen = self._runs.where(F.col("run_month").isin(list(months)))
+        if months and UNKNOWN_MONTH not in months:
+            # Unlike the derived month, a range of the stored text lets the scan skip row groups.
+            chosen = chosen.where(F.col("run_timestamp").between(min(months), f"{max(months)}-32"))
         distinct = materialize(distinct_runs(chosen, "run_month", "model_name", *MEASURES))
         rows, baseline = attach_group_baseline(
             distinct, ["run_month"], RUN_SCORECARD.metrics, QUARTILES

@@ -40,7 +40,7 @@ def sort_findings(df: DataFrame, *order: Column | str) -> DataFrame:
     A sort computes its input twice, first to sample it. Shuffling the findings once more is much
     cheaper than searching the whole table again.
     """
-    held = df.withColumn("_origin", F.spark_partition_id()).repartition("_origin")
+    held = df.withColumn("_origin", F.spark_partition_id()).repartition("_origin", *df.columns)
     return held.orderBy(*order, "_origin").drop("_origin")
 
 

@@ -13,6 +13,9 @@ from runsieve.sources.scratch import scratch_path, store
 # A key counts as hot once this many of its rows turn up in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 
+# Files this many times smaller than the broadcast limit need not be unpacked to be measured.
+_WORST_COMPRESSION = 100
+
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal or both-null keys, keeping the left side's key columns."""
@@ -80,8 +83,9 @@ class Lookup:
         path, limit = scratch_path(spark, "lookup"), MAX_BROADCAST_BYTES.get(spark)
         self.on = on
         self.rows = store(df, path)
-        self.is_small = (
-            files.size_in_bytes(spark, path) <= limit and _bytes_in_memory(self.rows) <= limit
+        on_disk = files.size_in_bytes(spark, path)
+        self.is_small = on_disk * _WORST_COMPRESSION <= limit or (
+            on_disk <= limit and _bytes_in_memory(self.rows) <= limit
         )
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,19 +1,29 @@
-"""The Spark session that the command line uses. Library functions accept any session."""
+"""Spark settings that suit this library. Its functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_CONFIG = {
+SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many short steps repeat their generated code, but not within the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+STREAM_DEFAULTS = {
     # Streams that accept arbitrarily late rows keep state for good, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for a watermark, so old state can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Otherwise each batch starts a task for every one of its files, just to look the file up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
@@ -24,4 +34,17 @@ def build_session(
     builder = SparkSession.builder.appName("runsieve")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_CONFIG, **(config or {})}).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """For the duration of a block, apply those stream settings that the user has not chosen."""
+    unset = STREAM_DEFAULTS.keys() - spark.conf.getAll.keys()
+    for key in unset:
+        spark.conf.set(key, STREAM_DEFAULTS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

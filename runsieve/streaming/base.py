@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from runsieve.session import stream_defaults
+from runsieve.sources.scratch import materialize
 from runsieve.sources.stored import StoredTable
 
 # A backlog is worked off in batches of about this many bytes of files.
@@ -32,6 +34,14 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where(F.col("_first_seen") == F.current_timestamp()).drop("_first_seen")
 
 
+def merge_arrivals(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The distinct rows of both, computed once, with ``is_new`` for those not among the stored."""
+    rows = batch.withColumn("is_new", F.lit(True))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
+    return materialize(rows.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new")))
+
+
 class StreamJob(ABC):
     """A job that keeps its progress and its tables under ``output``.
 
@@ -46,11 +56,13 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, or without one, work off what has landed and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.output}/progress")
-        return writer.trigger(**trigger).start()
+        with stream_defaults(self.spark):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Work off everything that has landed since the last run."""
-        self.start(*streams).awaitTermination()
+        with stream_defaults(self.spark):
+            self.start(*streams).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -1,14 +1,13 @@
 """Drift alerts that stay right when runs arrive late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import SERIES_ORDER, model_series
 from runsieve.functions.numeric import finite
 from runsieve.operators.drift import DRIFT_THRESHOLD, change
 from runsieve.operators.joins import Lookup, join_on
-from runsieve.sources.scratch import materialize
-from runsieve.streaming.base import TableUpdatingJob
+from runsieve.streaming.base import TableUpdatingJob, merge_arrivals
 
 _MODEL_MONTH = ("model_name", "month")
 _RUN = ("run_id", "run_timestamp", "accuracy")
@@ -34,24 +33,21 @@ class DriftAlerts(TableUpdatingJob):
 
     def _prepare(self, runs: DataFrame) -> DataFrame:
         month = F.substring("run_timestamp", 1, 7)
-        shelf = F.coalesce(F.pmod(F.replace(month, F.lit("-")).try_cast("int"), _SHELVES), F.lit(0))
-        filed = runs.withColumns({"accuracy": finite("accuracy"), "month": month, "shelf": shelf})
-        return filed.select(*_MODEL_MONTH, *_RUN, "shelf")
+        dated = runs.withColumns({"accuracy": finite("accuracy"), "month": month})
+        return dated.select(*_MODEL_MONTH, *_RUN)
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        runs = batch.drop("shelf").withColumn("is_new", F.lit(True))
-        if batch_no > 0:
-            runs = runs.unionByName(self._surroundings(batch).withColumn("is_new", F.lit(False)))
-        runs = materialize(runs.groupBy(*_MODEL_MONTH, *_RUN).agg(F.min("is_new").alias("is_new")))
+        runs = merge_arrivals(batch, self._surroundings(batch) if batch_no > 0 else None)
         # The history is committed last: to a replay, the runs in it would not look new.
         self._alerts.append(_verdicts(runs), batch_no)
         self._ends.append(_month_ends(runs), batch_no)
-        self._history.append(batch.hint("rebalance", "shelf"), batch_no)
+        arrivals = runs.where("is_new").select(*batch.columns, _shelf().alias("shelf"))
+        self._history.append(arrivals.hint("rebalance", "shelf"), batch_no)
 
     def _surroundings(self, batch: DataFrame) -> DataFrame:
         """Stored runs that include every neighbour of the batch's runs."""
-        touched = Lookup(batch.select(*_MODEL_MONTH, "shelf").distinct(), _MODEL_MONTH)
-        shelves = touched.rows.agg(F.collect_set("shelf")).first()[0]
+        touched = Lookup(batch.select(*_MODEL_MONTH).distinct(), _MODEL_MONTH)
+        shelves = touched.rows.agg(F.collect_set(_shelf())).first()[0]
         nearby = touched.join(self._history.read().where(F.col("shelf").isin(shelves)), "left_semi")
         ends = join_on(self._ends.read(), touched.rows, ["model_name"], "left_semi")
         return nearby.drop("shelf").unionByName(ends.select(*_MODEL_MONTH, F.inline("ends")))
@@ -60,6 +56,10 @@ class DriftAlerts(TableUpdatingJob):
         return self._alerts.read().dropna(subset="accuracy_delta")
 
 
+def _shelf() -> Column:
+    return F.expr(f"coalesce(pmod(try_cast(replace(month, '-') AS INT), {_SHELVES}), 0)")
+
+
 def _month_ends(runs: DataFrame) -> DataFrame:
     """The first and last run of each model's month that has a new run."""
     run, order = F.struct(*_RUN), F.struct(*SERIES_ORDER)

@@ -60,7 +60,7 @@ class AdaptiveScoring(TableUpdatingJob):
         )
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        runs = materialize(self._unseen(batch, batch_no).distinct())
+        runs = materialize(self._unseen(batch, batch_no))
         learned = profile(runs.where("rule_score = 0"), KEY_METRICS, ["model_name"])
         known = self._baselines.read_or_empty(learned)
         # Scores are committed first: a replay then never sees a baseline that includes its batch.
@@ -72,10 +72,10 @@ class AdaptiveScoring(TableUpdatingJob):
 
     def _unseen(self, batch: DataFrame, batch_no: int) -> DataFrame:
         if batch_no == 0:
-            return batch
+            return batch.distinct()
         months = batch.agg(F.collect_set("run_month")).first()[0]
         earlier = F.col("run_month").isin(months) & (F.col("batch_no") < batch_no)
-        return batch.join(self._scores.read().where(earlier), "run_id", "left_anti")
+        return batch.distinct().join(self._scores.read().where(earlier), "run_id", "left_anti")
 
     def _score(self, runs: DataFrame, known: DataFrame) -> DataFrame:
         trusted = known.where(F.col("cnt") >= self._min_history)

@@ -7,8 +7,7 @@ from runsieve.functions.logic import holds
 from runsieve.functions.numeric import finite, is_finite
 from runsieve.functions.times import epoch_seconds, parse_time
 from runsieve.operators.joins import Lookup, salted_join
-from runsieve.sources.scratch import materialize
-from runsieve.streaming.base import TableUpdatingJob, first_arrivals
+from runsieve.streaming.base import TableUpdatingJob, first_arrivals, merge_arrivals
 
 
 class EvaluationWindows(TableUpdatingJob):
@@ -92,13 +91,11 @@ class ServingGapAlerts(TableUpdatingJob):
         )
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        events = batch.withColumn("is_new", F.lit(True))
-        if batch_no > 0:
-            events = events.unionByName(self._related(batch).withColumn("is_new", F.lit(False)))
-        distinct = materialize(events.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new")))
-        # Alerts are committed first: to a replay, rows already in the history would look old.
-        self._alerts.append(self._new_alerts(distinct), batch_no)
-        self._history.append(batch.hint("rebalance", "month"), batch_no)
+        events = merge_arrivals(batch, self._related(batch) if batch_no > 0 else None)
+        # The history is committed last: to a replay, the rows in it would not look new.
+        self._alerts.append(self._new_alerts(events), batch_no)
+        arrivals = events.where("is_new").drop("is_new")
+        self._history.append(arrivals.hint("rebalance", "month"), batch_no)
 
     def _related(self, batch: DataFrame) -> DataFrame:
         """Stored rows that may be a partner or a copy of one in the batch."""
