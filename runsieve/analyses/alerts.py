@@ -49,9 +49,8 @@ def review_queues(runs: DataFrame, length: int = 3) -> DataFrame:
 
 def cost_of_failures(runs: DataFrame) -> DataFrame:
     """Per framework and cause, what faulty runs cost beyond their model's median sound run."""
-    labelled = materialize(
-        distinct_runs(with_likely_cause(runs), "model_name", "framework", "cost_usd", "likely_cause")
-    )
+    columns = ("model_name", "framework", "cost_usd", "likely_cause")
+    labelled = materialize(distinct_runs(with_likely_cause(runs), *columns))
     sound = labelled.where("likely_cause IS NULL")
     medians = group_quantiles(sound, ["model_name"], "cost_usd", [0.5])
     usual = Lookup(medians.select("model_name", F.col("p50").alias("usual_cost")), ["model_name"])
@@ -105,9 +104,7 @@ def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     scores = versions[0].unionByName(versions[1], allowMissingColumns=True)
     was_alert, is_alert = map(RUN_SCORECARD.is_alert, ("score_before", "score_after"))
     alerting = Lookup(scores.where(was_alert | is_alert).select("run_id"), ["run_id"])
-    change = (
-        F.when(was_alert & is_alert, "rescored").when(is_alert, "opened").otherwise("closed")
-    )
+    change = F.when(was_alert & is_alert, "rescored").when(is_alert, "opened").otherwise("closed")
     return (
         alerting.join(scores, "left_semi")
         .groupBy("run_id")

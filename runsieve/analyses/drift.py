@@ -122,7 +122,7 @@ def rolling_outliers(runs: DataFrame, history: int = 30, min_history: int = 10)
 
 
 def smoothed_accuracy(runs: DataFrame, alpha: float = 0.2) -> DataFrame:
-    """Every measured run with its model's smoothed accuracy, flagged if it left the level before."""
+    """Every measured run with its model's smoothed accuracy, flagged if it left the old level."""
     levels = exponential_smoothing(_measured_runs(runs), model_series(runs), "accuracy", alpha)
     gap = F.round(F.col("accuracy") - F.col("prev_smoothed"), 8)
     return levels.select(
@@ -178,7 +178,8 @@ def slow_declines(runs: DataFrame, allowance: float = 0.02, limit: float = 0.5)
     terms = {"position": F.lit(1), "total": F.rint(shortfall * 1e6).cast("bigint")}
     summed = materialize(series.running_sums(_with_usual_accuracy(plausible), terms))
     deficit = (F.col("total") - F.least("lowest", F.lit(0))) / 1e6
-    charted = materialize(series.running_min(summed, "total", "lowest").withColumn("deficit", deficit))
+    with_lowest = series.running_min(summed, "total", "lowest")
+    charted = materialize(with_lowest.withColumn("deficit", deficit))
     last_clear = F.when(F.col("deficit") == 0, F.col("position"))
     in_deficit = series.latest_before(charted, last_clear, "spell").where("deficit > 0")
     alarm = F.when(F.col("deficit") > limit, F.col("position"))
@@ -194,7 +195,8 @@ def slow_declines(runs: DataFrame, allowance: float = 0.02, limit: float = 0.5)
 
 def accuracy_segments(runs: DataFrame, rule: CutRule = CutRule()) -> DataFrame:
     """Each model's plausible accuracies, split into stretches with a steady mean."""
-    segments = steady_segments(_plausible_runs(runs), model_series(runs), "run_id", "accuracy", rule)
+    series = model_series(runs)
+    segments = steady_segments(_plausible_runs(runs), series, "run_id", "accuracy", rule)
     return segments.select(
         "model_name",
         F.col("segment_no").cast("int"),
@@ -208,7 +210,8 @@ def accuracy_segments(runs: DataFrame, rule: CutRule = CutRule()) -> DataFrame:
 def weekly_medians(runs: DataFrame) -> DataFrame:
     """Each model's median accuracy per week, compared with its last week that had runs."""
     dated = runs.withColumn("week_start", week_start(parse_time("run_timestamp")))
-    weekly = materialize(distinct_runs(dated, "model_name", "week_start", "accuracy").drop("run_id"))
+    distinct = distinct_runs(dated, "model_name", "week_start", "accuracy")
+    weekly = materialize(distinct.drop("run_id"))
     medians = group_quantiles(
         weekly.dropna(subset="week_start"), ["model_name", "week_start"], "accuracy", [0.5]
     )
@@ -229,7 +232,7 @@ def weekly_medians(runs: DataFrame) -> DataFrame:
 
 
 def monthly_stability(runs: DataFrame, first_month: str = "2025-04") -> DataFrame:
-    """Each key metric's stability index for every month from ``first_month``, against all before."""
+    """Each key metric's stability index per month from ``first_month``, against all before it."""
     dated = runs.withColumn("run_month", month_of("run_timestamp"))
     distinct = materialize(distinct_runs(dated, "run_month", *KEY_METRICS).drop("run_id"))
     month = F.col("run_month")
@@ -238,9 +241,10 @@ def monthly_stability(runs: DataFrame, first_month: str = "2025-04") -> DataFram
     )
 
 
-def shift_tests(runs: DataFrame, since: str = "2025-07-01 00:00:00", min_runs: int = 10) -> DataFrame:
+def shift_tests(runs: DataFrame, since: str = "2025-07-01", min_runs: int = 10) -> DataFrame:
     """Per model, whether accuracy and loss are distributed differently from ``since`` on."""
-    sided = runs.withColumn("is_after", parse_time("run_timestamp") >= F.lit(since).cast("timestamp_ntz"))
+    is_after = parse_time("run_timestamp") >= F.lit(since).cast("timestamp_ntz")
+    sided = runs.withColumn("is_after", is_after)
     metrics = ("accuracy", "loss")
     distinct = materialize(distinct_runs(sided, "model_name", "is_after", *metrics).drop("run_id"))
     values = metric_values(distinct.dropna(subset="is_after"), ["model_name", "is_after"], metrics)

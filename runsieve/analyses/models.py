@@ -10,6 +10,7 @@ from runsieve.analyses.runs import (
     RUN_SCORECARD,
     SHORT_NAMES,
     distinct_runs,
+    fully_measured_runs,
     latest_verdicts,
 )
 from runsieve.functions.logic import any_of, holds
@@ -87,13 +88,14 @@ def signal_odds(runs: DataFrame, reviews: DataFrame, penalty: float = 0.005) ->
 def anomaly_scores(runs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every run's ``anomaly_score``, learned without verdicts, beside its verdict if it has one."""
     distinct = materialize(distinct_runs(runs, *MEASURES))
-    scores = distinct.select("run_id", learn_anomaly_score(distinct, MEASURES).alias("anomaly_score"))
+    score = learn_anomaly_score(distinct, MEASURES)
+    scores = distinct.select("run_id", score.alias("anomaly_score"))
     return scores.join(latest_verdicts(reviews).select("run_id", "is_fault"), "run_id", "left")
 
 
 def failure_kinds(runs: DataFrame, kinds: int = 5) -> DataFrame:
     """The z-score outliers among fully measured runs, clustered by their signed scores."""
-    complete = materialize(distinct_runs(runs, *KEY_METRICS).dropna(subset=KEY_METRICS))
+    complete = fully_measured_runs(runs, KEY_METRICS)
     scores = {
         f"{SHORT_NAMES[metric]}_z": F.coalesce(stats.zscore(F.col(metric)), F.lit(0.0))
         for metric, stats in fit_baseline(complete, KEY_METRICS).items()

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runsieve.analyses.runs import FENCED_METRICS, MEASURES, distinct_runs
-from runsieve.functions.logic import all_of
+from runsieve.analyses.runs import FENCED_METRICS, MEASURES, distinct_runs, fully_measured_runs
 from runsieve.functions.times import parse_time
 from runsieve.operators import detectors
 from runsieve.operators.baseline import QUARTILES, MetricStats, fit_baseline, group_quantiles
@@ -26,7 +25,8 @@ _MEASUREMENT = ("run_id", "metric", "model_name", "metric_value")
 
 def model_zscore_outliers(runs: DataFrame) -> DataFrame:
     """One row per run and key metric over three deviations from its own model's mean."""
-    statistics = profile(distinct_runs(runs, "model_name", *KEY_METRICS), KEY_METRICS, ["model_name"])
+    distinct = distinct_runs(runs, "model_name", *KEY_METRICS)
+    statistics = profile(distinct, KEY_METRICS, ["model_name"])
     models = Lookup(statistics.select(*_MODEL_METRIC, "mean", "stddev"), _MODEL_METRIC)
     zscore = F.abs(MetricStats.in_columns().zscore(F.col("metric_value")))
     return (
@@ -84,7 +84,7 @@ def robust_outliers(runs: DataFrame) -> DataFrame:
 
 def implausible_combinations(runs: DataFrame) -> DataFrame:
     """Fully measured runs far from the rest by Mahalanobis distance, which heeds correlations."""
-    complete = materialize(distinct_runs(runs, "model_name", *MEASURES).dropna(subset=MEASURES))
+    complete = fully_measured_runs(runs, MEASURES)
     covariance = Covariance.fit(complete, MEASURES)
     distance = covariance.distance_squared() if covariance else F.lit(None).cast("double")
     measured = complete.select("run_id", "model_name", distance.alias("distance_squared"))
@@ -95,7 +95,7 @@ def runs_without_neighbours(
     runs: DataFrame, radius: float = 0.5, min_neighbours: int = 5
 ) -> DataFrame:
     """Fully measured runs with few others within ``radius`` standard deviations."""
-    complete = materialize(distinct_runs(runs, "model_name", *KEY_METRICS).dropna(subset=KEY_METRICS))
+    complete = fully_measured_runs(runs, KEY_METRICS)
     units = {
         metric: F.coalesce(stats.zscore(F.col(metric)), F.lit(0.0))
         for metric, stats in fit_baseline(complete, KEY_METRICS).items()
@@ -116,17 +116,13 @@ def violated_limits(runs: DataFrame, limits: DataFrame) -> DataFrame:
         "scope", F.explode(scopes)
     )
     values = metric_values(scoped, ["run_id", "model_name", "run_time", "scope"], MEASURES)
-    in_force = all_of(
-        [
-            F.expr("valid_from IS NULL OR valid_from <= run_time"),
-            F.expr("valid_to IS NULL OR run_time < valid_to"),
-        ]
-    )
     side = side_of("metric_value", F.col("lower_limit"), F.col("upper_limit"))
     return (
         Lookup(limits.withColumnRenamed("model_name", "scope"), ["scope", "metric"])
         .join(values)
-        .where(side.isNotNull() & in_force)
+        .where(side.isNotNull())
+        .where("valid_from IS NULL OR valid_from <= run_time")
+        .where("valid_to IS NULL OR run_time < valid_to")
         .select("run_id", "limit_id", "model_name", "metric", "metric_value", side.alias("side"))
         .distinct()
     )

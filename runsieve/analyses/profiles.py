@@ -47,9 +47,10 @@ def quality_counts(runs: DataFrame) -> DataFrame:
 
     text, number = F.col("text"), F.col("number")
     is_null = text.isNull() & number.isNull()
+    is_time = F.col("column_no") == RUN_COLUMNS.index("run_timestamp")
     usable = (
         F.when(text.isNull(), finite(number).isNotNull())
-        .when(F.col("column_no") == RUN_COLUMNS.index("run_timestamp"), parse_time(text).isNotNull())
+        .when(is_time, parse_time(text).isNotNull())
         .otherwise(~is_blank(text))
     )
     values = runs.select(F.inline(F.array(*map(cell, RUN_COLUMNS))))
@@ -60,7 +61,8 @@ def quality_counts(runs: DataFrame) -> DataFrame:
         rows_where(~is_null & ~F.col("usable")).alias("unusable_count"),
         F.count_if("usable").alias("distinct_count"),
     )
-    names = small_table(runs.sparkSession, enumerate(RUN_COLUMNS), "column_no int, column_name string")
+    schema = "column_no int, column_name string"
+    names = small_table(runs.sparkSession, enumerate(RUN_COLUMNS), schema)
     return names.join(per_column, "column_no", "left").drop("column_no").fillna(0)
 
 
@@ -96,4 +98,5 @@ def misspelt_models(runs: DataFrame) -> DataFrame:
         F.min_by("model_name", F.struct(-F.col("run_count"), "model_name")).alias("usual_name"),
         F.max("run_count").alias("usual_run_count"),
     )
-    return salted_join(spellings, usual, ["folded"]).where("model_name != usual_name").drop("folded")
+    paired = salted_join(spellings, usual, ["folded"])
+    return paired.where("model_name != usual_name").drop("folded")

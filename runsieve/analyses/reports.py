@@ -4,9 +4,9 @@ Statistics cover the whole table, with its outliers and repeated rows. Each repo
 it needs unless it is handed one, such as ``standard_baseline``, which serves them all.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import (
@@ -43,10 +43,12 @@ def _profile_report(
 ) -> DataFrame:
     baseline = baseline or fit_baseline(runs, KEY_METRICS, list(quantiles.values()))
     rows = [
-        (metric, s.cnt, s.mean, s.stddev, s.min_val, s.max_val, *map(s.quantiles.get, quantiles.values()))
+        (metric, s.cnt, s.mean, s.stddev, s.min_val, s.max_val)
+        + tuple(s.quantiles[probability] for probability in quantiles.values())
         for metric, s in baseline.items()
     ]
-    numbers = ", ".join(f"{name} double" for name in ("mean", "stddev", "min_val", "max_val", *quantiles))
+    names = ("mean", "stddev", "min_val", "max_val", *quantiles)
+    numbers = ", ".join(f"{name} double" for name in names)
     profile = small_table(runs.sparkSession, rows, f"metric string, cnt bigint, {numbers}")
     is_accuracy = F.col("metric") == "accuracy"
     return profile.withColumns(
@@ -78,9 +80,13 @@ def zscore_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFram
     return sort_findings(_zscore_rows(runs, baseline), F.desc_nulls_last("cost_zscore"), "run_id")
 
 
+def _flags(metrics: Sequence[str], suffix: str) -> list[Column]:
+    return [yes_no(F.col(f"{m}_{suffix}")).alias(f"{_FLAG_NAMES[m]}_{suffix}") for m in metrics]
+
+
 def fence_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame:
     """Rows outside the fences on cost, hours or dataset size, the most expensive first."""
-    flags = [yes_no(F.col(f"{m}_outlier")).alias(f"{_FLAG_NAMES[m]}_outlier") for m in FENCED_METRICS]
+    flags = _flags(FENCED_METRICS, "outlier")
     outliers = detectors.iqr_outliers(runs, FENCED_METRICS, baseline=baseline)
     report = outliers.select(*_IDENTITY, *FENCED_METRICS, *flags)
     return sort_findings(report, F.desc_nulls_last("cost_usd"), "run_id")
@@ -88,7 +94,7 @@ def fence_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame
 
 def tail_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame:
     """Rows in the lowest or highest one percent of a key metric, by run id."""
-    flags = [yes_no(F.col(f"{m}_extreme")).alias(f"{_FLAG_NAMES[m]}_extreme") for m in KEY_METRICS]
+    flags = _flags(KEY_METRICS, "extreme")
     outliers = detectors.percentile_outliers(runs, KEY_METRICS, baseline=baseline)
     return sort_findings(outliers.select(*_IDENTITY, *KEY_METRICS, *flags), "run_id")
 
@@ -133,7 +139,7 @@ def drift_alert_report(runs: DataFrame) -> DataFrame:
 def report_heads(runs: DataFrame, rows: int = 30) -> DataFrame:
     """The first rows of the z-score and drift reports, with the size of each whole report."""
 
-    def head(name: str, report: DataFrame, sort_value) -> DataFrame:
+    def head(name: str, report: DataFrame, sort_value: Column) -> DataFrame:
         entries = materialize(report.select(*_IDENTITY, sort_value.alias("sort_value")))
         return top_rows(entries, [F.desc_nulls_last("sort_value"), "run_id"], rows).select(
             F.lit(name).alias("report"),

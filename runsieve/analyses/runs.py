@@ -3,6 +3,8 @@
 Rows with the same ``run_id`` are copies of one run. NaN and infinities count as null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,12 @@ MEASURES = ("cost_usd", "accuracy", "loss", "training_hours", "dataset_size")
 FENCED_METRICS = ("cost_usd", "training_hours", "dataset_size")
 
 # How result columns abbreviate the key metrics.
-SHORT_NAMES = {"cost_usd": "cost", "accuracy": "acc", "training_hours": "hours", "dataset_size": "ds"}
+SHORT_NAMES = {
+    "cost_usd": "cost",
+    "accuracy": "acc",
+    "training_hours": "hours",
+    "dataset_size": "ds",
+}
 
 # A model's runs follow each other by their time as text, so a malformed time has a place too.
 SERIES_BY = ("model_name",)
@@ -50,6 +57,11 @@ def distinct_runs(runs: DataFrame, *columns: str) -> DataFrame:
     return finite_only(runs.select("run_id", *columns)).distinct()
 
 
+def fully_measured_runs(runs: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The distinct runs that have all of the metrics, with their model, stored for rereading."""
+    return materialize(distinct_runs(runs, "model_name", *metrics).dropna(subset=metrics))
+
+
 def with_likely_cause(runs: DataFrame) -> DataFrame:
     """Add ``likely_cause``, which needs no statistics."""
     return finite_only(runs).withColumn("likely_cause", RUN_SCORECARD.likely_cause())
@@ -67,6 +79,6 @@ def model_series(runs: DataFrame) -> Series:
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
     """Each reviewed run's last decided ``verdict``, with ``reviewed_at`` and ``is_fault``."""
-    decided = reviews.select("run_id", "reviewed_at", "review_id", "verdict").dropna(subset="verdict")
+    decided = reviews.select("run_id", "reviewed_at", "review_id", "verdict").dropna()
     latest = latest_per_key(decided, ["run_id"], ["reviewed_at", "review_id"])
     return latest.drop("review_id").withColumn("is_fault", F.col("verdict") != "normal")

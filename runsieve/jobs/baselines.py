@@ -40,7 +40,9 @@ def store_baseline(runs: DataFrame, path: str) -> DataFrame:
 def load_baseline(spark: SparkSession, path: str) -> Baseline:
     """The baseline that ``store_baseline`` left at ``path``: one row for each key metric."""
     return {
-        row.metric: MetricStats(row.cnt, row.mean, row.stddev, quantiles={0.25: row.q1, 0.75: row.q3})
+        row.metric: MetricStats(
+            row.cnt, row.mean, row.stddev, quantiles={0.25: row.q1, 0.75: row.q3}
+        )
         for row in StoredTable(spark, path).read().collect()
     }
 
@@ -82,7 +84,7 @@ class MonthlySketches(_MonthlySummaries):
         self._table.append(quantile_sketches(self._with_month(runs), KEY_METRICS, ["run_month"]))
 
     def cut_offs(self) -> DataFrame:
-        """Tails and quartiles of every month, every quarter and ``all``, from the sketches alone."""
+        """Tails and quartiles of each month, each quarter and ``all``, from the sketches alone."""
         month = F.col("run_month")
         periods = F.array_compact(F.array(month, quarter_of(month), F.lit("all")))
         sketches = self._table.read().withColumn("period_name", F.explode(periods))

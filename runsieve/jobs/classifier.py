@@ -47,7 +47,8 @@ def assign_roles(runs: DataFrame, reviews: DataFrame, test_from: str) -> DataFra
 def train_classifier(training: DataFrame, model_root: str) -> None:
     """Store a random forest that predicts ``verdict``, as a new version under ``model_root``."""
     spark = training.sparkSession
-    frequent = top_rows(training.groupBy("verdict").count(), [F.desc("count"), "verdict"], MAX_CLASSES)
+    counts = training.groupBy("verdict").count()
+    frequent = top_rows(counts, [F.desc("count"), "verdict"], MAX_CLASSES)
     with new_version(spark, model_root) as folder:
         labels = frequent.select("verdict", (F.col("row_no") - 1.0).alias("label"))
         labelled = training.join(F.broadcast(store(labels, f"{folder}/labels")), "verdict")

@@ -90,7 +90,7 @@ def percentile_outliers(
 
 
 def group_outliers(df: DataFrame, by: Sequence[str], metric: str) -> DataFrame:
-    """Rows that fail a test within their own group: ``by_zscore``, ``by_iqr``, ``by_percentile``."""
+    """Rows that stand out in their own group ``by_zscore``, ``by_iqr`` or ``by_percentile``."""
     rows, baseline = attach_group_baseline(df, by, [metric], QUARTILES + TAILS)
     flags = {
         "by_zscore": far_from_mean(metric, baseline[metric]),
@@ -119,6 +119,7 @@ def mad_outliers(
     return (
         metric_values(df, keep, metrics)
         .join(F.broadcast(yardsticks), "metric")
-        .select(*keep, "metric", "metric_value", "median_value", "mad", score.alias("robust_zscore"))
+        .select(*keep, "metric", "metric_value", "median_value", "mad")
+        .withColumn("robust_zscore", score)
         .where(F.abs("robust_zscore") > threshold)
     )

@@ -57,7 +57,8 @@ def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
     """
     spark = df.sparkSession
     lot = MIN_SPLIT_ROWS.get(spark)
-    lots = df.where(times > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(lot))))
+    firsts = F.sequence(F.lit(1), times, F.lit(lot))
+    lots = df.where(times > 0).withColumn("_first", F.explode(firsts))
     dealt = lots.repartition(SHUFFLE_PARTITIONS.get(spark), *lots.columns)
     numbers = F.sequence("_first", F.least(F.col("_first") + (lot - 1), times))
     return dealt.withColumn("copy_no", F.explode(numbers)).drop("_first")

@@ -73,7 +73,8 @@ class Histogram:
 
     def cells(self, metric: str) -> pd.DataFrame:
         """The metric's cells in order, with ``low``, ``high``, ``cnt``, ``mean``, ``variance``."""
-        return self._cells[self._cells["metric_no"] == self.metrics.index(metric)].sort_values("low")
+        is_own = self._cells["metric_no"] == self.metrics.index(metric)
+        return self._cells[is_own].sort_values("low")
 
     def split(self, labels: Iterable[int]) -> None:
         """Replace the cells with these index labels by finer ones, in one scan."""

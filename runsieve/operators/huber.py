@@ -1,98 +1,24 @@
-"""Robust linear regression for every group of a table at once."""
+"""Robust linear regression for every group of a table at once.
+
+Newton's step lands on the optimum of Huber's loss once it has the outliers right, but can
+overshoot before that. The step of iteratively reweighted least squares never raises the loss, but
+is slow. They differ only in how much curvature they credit to the outliers, so each pass tries
+both and one between them, and keeps the best.
+"""
 
 from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsieve.functions.algebra import Matrix, determinant, dot, solve
+from runsieve.functions.algebra import Matrix, Vector, determinant, dot, solve
 from runsieve.functions.logic import all_of
 from runsieve.operators.covariance import NEGLIGIBLE_VARIANCE
 from runsieve.operators.joins import Lookup
 
-
-def _symmetric(size: int, entry: Callable[[int, int], Column]) -> Matrix:
-    upper = {(i, j): entry(i, j) for i in range(size) for j in range(i, size)}
-    return [[upper[min(i, j), max(i, j)] for j in range(size)] for i in range(size)]
-
-
-def _least_squares(features: Sequence[str], target: str) -> Column:
-    """An aggregate: intercept and slopes, or null if the features are linearly dependent."""
-    spread = _symmetric(len(features), lambda i, j: F.covar_pop(features[i], features[j]))
-    slopes = solve(spread, [F.covar_pop(name, target) for name in features])
-    intercept = F.avg(target) - dot(slopes, [F.avg(name) for name in features])
-    unexplained = determinant(spread)
-    for i in range(len(features)):
-        unexplained = F.try_divide(unexplained, spread[i][i])
-    varying = all_of(F.min(name) < F.max(name) for name in features)
-    return F.when(varying & (unexplained > NEGLIGIBLE_VARIANCE), F.array(intercept, *slopes))
-
-
-class _Refinement:
-    """One pass over the rows: keep each group's best trial and propose the next ones.
-
-    Newton's step lands on the optimum once it has the outliers right, but can overshoot before
-    that. The step of iteratively reweighted least squares never raises the loss, but is slow.
-    Trying both, and one between them, is as safe as the one and as quick as the other.
-    """
-
-    _DAMPING = (0.0, 0.1, 1.0)
-
-    def __init__(self, features: Sequence[str], target: str, delta: float, tolerance: float):
-        x = [F.lit(1.0), *map(F.col, features)]
-        size = len(x)
-        coefficients = [F.col("coefficients")[i] for i in range(size)]
-        residual, weight = F.col("_residual"), F.col("_weight")
-        capped = F.least(F.abs(residual), F.lit(delta))
-        self._residual = F.col(target) - dot(x, coefficients)
-        self._weight = delta / F.greatest(F.abs(residual), F.lit(delta))
-        self._sums = [F.avg(capped * (F.abs(residual) - capped / 2)).alias("mean_loss")]
-        for i in range(size):
-            self._sums.append(F.sum(weight * residual * x[i]).alias(f"pull_{i}"))
-            for j in range(i, size):
-                product = x[i] * x[j]
-                self._sums += [
-                    F.sum(F.when(weight == 1, product).otherwise(0.0)).alias(f"inner_{i}_{j}"),
-                    F.sum(F.when(weight < 1, weight * product).otherwise(0.0)).alias(f"outer_{i}_{j}"),
-                ]
-
-        def step(damping: Column) -> Column:
-            curvature = _symmetric(
-                size, lambda i, j: F.col(f"inner_{i}_{j}") + damping * F.col(f"outer_{i}_{j}")
-            )
-            return F.array(*solve(curvature, [F.col(f"pull_{i}") for i in range(size)]))
-
-        steps = F.transform(F.lit(list(self._DAMPING)), step)
-        self._steps = F.filter(steps, lambda candidate: candidate[0].isNotNull())
-        safest = F.try_element_at("steps", F.lit(-1))
-        self._next_trials = F.when(
-            F.exists(safest, lambda change: F.abs(change) > tolerance),
-            F.transform("steps", lambda s: F.zip_with("coefficients", s, lambda a, b: a + b)),
-        )
-
-    def __call__(self, df: DataFrame, fits: Lookup) -> DataFrame:
-        by = fits.on
-        trials = (
-            fits.join(df)
-            .select(*df.columns, F.posexplode("trials").alias("trial_no", "coefficients"))
-            .withColumn("_residual", self._residual)
-            .withColumn("_weight", self._weight)
-            .groupBy(*by, "trial_no")
-            .agg(F.count("*").alias("cnt"), *self._sums, self._coefficients(df, by))
-        )
-        best = F.min_by(F.struct(*trials.columns), F.struct("mean_loss", "trial_no"))
-        return (
-            trials.groupBy(*by)
-            .agg(best.alias("best"))
-            .select("best.*")
-            .withColumn("steps", self._steps)
-            .select(*by, "cnt", "coefficients", "mean_loss", self._next_trials.alias("trials"))
-        )
-
-    @staticmethod
-    def _coefficients(df: DataFrame, by: Sequence[str]) -> Column:
-        size = len(df.columns) - len(by)
-        return F.array(*[F.first(F.col("coefficients")[i]) for i in range(size)]).alias("coefficients")
+# The share of the outliers' curvature in each trial step: 0 is Newton's, 1 the reweighted one.
+_DAMPING = [0.0, 0.1, 1.0]
 
 
 def huber_fit(
@@ -111,18 +37,83 @@ def huber_fit(
     to ``delta`` and linear beyond. They are null where the features are linearly dependent. Every
     pass aggregates ``df`` once, and the fits stay in a table, so groups may be huge or countless.
     """
-    df = df.select(*by, *features, target)
+    x = [F.lit(1.0), *map(F.col, features)]
+    trial = [F.col("trial")[i] for i in range(len(x))]
+    residual = (F.col(target) - dot(x, trial)).alias("residual")
+    measures = [F.array(*map(F.first, trial)).alias("coefficients"), *_loss_and_slopes(x, delta)]
+    steps = _steps(len(x))
+
+    def refine(fits: Lookup) -> DataFrame:
+        tried = (
+            fits.join(df)
+            .select(*by, *features, target, F.posexplode("trials").alias("trial_no", "trial"))
+            .select("*", residual)
+            .groupBy(*by, "trial_no")
+            .agg(F.count("*").alias("cnt"), *measures)
+        )
+        best = F.min_by(F.struct(*tried.columns), F.struct("mean_loss", "trial_no")).alias("best")
+        kept = tried.groupBy(*by).agg(best).select("best.*").withColumn("steps", steps)
+        return kept.select(*by, "cnt", "coefficients", "mean_loss", _next_trials(tolerance))
+
     start = (
         df.groupBy(*by)
         .agg(F.count("*").alias("cnt"), _least_squares(features, target).alias("coefficients"))
         .where(F.col("cnt") >= min_rows)
         .withColumn("mean_loss", F.lit(None).cast("double"))
-        .withColumn("trials", F.when(F.col("coefficients").isNotNull(), F.array("coefficients")))
+        .withColumn("trials", F.when(F.isnotnull("coefficients"), F.array("coefficients")))
     )
-    refine = _Refinement(features, target, delta, tolerance)
     fits = Lookup(start, by)
     for _ in range(max_passes):
-        if fits.rows.where("trials IS NOT NULL").isEmpty():
+        if not fits.rows.where("trials IS NOT NULL").count():
             return fits.rows.drop("trials")
-        fits = Lookup(refine(df, fits).unionByName(fits.rows.where("trials IS NULL")), by)
+        fits = Lookup(refine(fits).unionByName(fits.rows.where("trials IS NULL")), by)
     raise RuntimeError(f"the robust fit did not settle in {max_passes} passes")
+
+
+def _symmetric(size: int, entry: Callable[[int, int], Column]) -> Matrix:
+    upper = {pair: entry(*pair) for pair in combinations_with_replacement(range(size), 2)}
+    return [[upper[min(i, j), max(i, j)] for j in range(size)] for i in range(size)]
+
+
+def _least_squares(features: Sequence[str], target: str) -> Column:
+    """An aggregate: intercept and slopes, or null if the features are linearly dependent."""
+    spread = _symmetric(len(features), lambda i, j: F.covar_pop(features[i], features[j]))
+    slopes = solve(spread, [F.covar_pop(name, target) for name in features])
+    intercept = F.avg(target) - dot(slopes, [F.avg(name) for name in features])
+    unexplained = determinant(spread)
+    for i in range(len(features)):
+        unexplained = F.try_divide(unexplained, spread[i][i])
+    varying = all_of(F.min(name) < F.max(name) for name in features)
+    return F.when(varying & (unexplained > NEGLIGIBLE_VARIANCE), F.array(intercept, *slopes))
+
+
+def _loss_and_slopes(x: Vector, delta: float) -> list[Column]:
+    """Aggregates: the loss, the pull on each coefficient, and inliers' and outliers' curvature."""
+    residual, size = F.col("residual"), F.abs("residual")
+    capped = F.least(size, F.lit(delta))
+    inner, outer = (size <= delta).cast("double"), F.when(size > delta, delta / size).otherwise(0.0)
+    sums = [F.avg(capped * (size - capped / 2)).alias("mean_loss")]
+    sums += [F.sum(F.signum(residual) * capped * xi).alias(f"pull_{i}") for i, xi in enumerate(x)]
+    for i, j in combinations_with_replacement(range(len(x)), 2):
+        sums.append(F.sum(inner * x[i] * x[j]).alias(f"inner_{i}_{j}"))
+        sums.append(F.sum(outer * x[i] * x[j]).alias(f"outer_{i}_{j}"))
+    return sums
+
+
+def _steps(size: int) -> Column:
+    """The changes to the coefficients that are worth trying, the safest last."""
+
+    def step(damping: Column) -> Column:
+        curvature = _symmetric(
+            size, lambda i, j: F.col(f"inner_{i}_{j}") + damping * F.col(f"outer_{i}_{j}")
+        )
+        return F.array(*solve(curvature, [F.col(f"pull_{i}") for i in range(size)]))
+
+    return F.filter(F.transform(F.lit(_DAMPING), step), lambda change: change[0].isNotNull())
+
+
+def _next_trials(tolerance: float) -> Column:
+    """The coefficients to try next, or null once even the safest step is negligible."""
+    unsettled = F.exists(F.try_element_at("steps", F.lit(-1)), lambda d: F.abs(d) > tolerance)
+    moved = F.transform("steps", lambda step: F.zip_with("coefficients", step, lambda a, d: a + d))
+    return F.when(unsettled, moved).alias("trials")

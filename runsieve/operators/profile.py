@@ -77,6 +77,7 @@ def cumulative_shares(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     share = (F.col("reached") / F.col("reached_total")).alias("share")
     ranks = Lookup(reached.select("metric", "metric_value", share), ["metric", "metric_value"])
     for metric in metrics:
-        keyed = df.withColumns({"metric": F.lit(metric), "metric_value": F.col(metric).cast("double")})
+        value = F.col(metric).cast("double")
+        keyed = df.withColumns({"metric": F.lit(metric), "metric_value": value})
         df = ranks.join(keyed, "left").select(*df.columns, F.col("share").alias(f"{metric}_rank"))
     return df

@@ -66,7 +66,7 @@ def steady_segments(
 def _assign_pieces(points: DataFrame, by: list[str], rule: CutRule, task_rows: int) -> DataFrame:
     """Give each point the ``start`` and ``length`` of a segment that is short or cannot be cut."""
     columns = [*by, "start", "length", "position", "key", "value"]
-    uncut = points.withColumns({"start": F.lit(0).cast("bigint"), "length": F.col("position_total")})
+    uncut = points.selectExpr("*", "0L AS start", "position_total AS length")
     long_points = points.where(F.col("position_total") > task_rows)
     if long_points.isEmpty():
         return uncut.select(columns)
@@ -128,11 +128,12 @@ def _halves(task_rows: int) -> Column:
         names = ("start", "length", "base", "total", "pending")
         return F.struct(*[field.alias(name) for field, name in zip(fields, names)])
 
+    rest = length - rows
     uncut = F.array(segment(start, length, base, total, F.lit(False)))
     return F.when(rows.isNull(), uncut).otherwise(
         F.array(
             segment(start, rows, base, left, rows > task_rows),
-            segment(start + rows, length - rows, base + left, total - left, length - rows > task_rows),
+            segment(start + rows, rest, base + left, total - left, rest > task_rows),
         )
     )
 

@@ -29,7 +29,8 @@ def population_stability(
         "metric string, cuts array<double>",
     )
     bin_no = " + ".join(f"int(cuts[{i}] < metric_value)" for i in range(bins - 1))
-    periods = df.withColumns({"_is_baseline": is_baseline, period: F.when(~is_baseline, F.col(period))})
+    later_period = F.when(~is_baseline, F.col(period))
+    periods = df.withColumns({"_is_baseline": is_baseline, period: later_period})
     counts = (
         metric_values(periods, ["_is_baseline", period], metrics)
         .join(F.broadcast(cut_points), "metric")

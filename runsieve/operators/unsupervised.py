@@ -50,7 +50,9 @@ def learn_anomaly_score(df: DataFrame, metrics: Sequence[str]) -> Column:
     return 1 - 1 / (1 + F.sqrt(dot(distances, distances)))
 
 
-def cluster_rows(df: DataFrame, features: Sequence[str], clusters: int, seed: int = 42) -> DataFrame:
+def cluster_rows(
+    df: DataFrame, features: Sequence[str], clusters: int, seed: int = 42
+) -> DataFrame:
     """Add ``cluster_no`` by k-means, leaving no cluster empty if there are enough distinct points.
 
     ``df`` is read more than once.

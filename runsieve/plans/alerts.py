@@ -105,9 +105,12 @@ WHERE greatest(score_before, score_after) >= 2 AND score_before IS DISTINCT FROM
 """
 
 
-def monthly_report_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def monthly_report_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Backfill the monthly reports in two sittings, then redo the last month of the first."""
-    reports = MonthlyReports(read_runs(spark, data_dir), output or scratch_path(spark, "monthly-reports"))
+    output = output or scratch_path(spark, "monthly-reports")
+    reports = MonthlyReports(read_runs(spark, data_dir), output)
     first_sitting = reports.backfill(max_months=6)
     reports.backfill()
     reports.build(first_sitting[-1:])

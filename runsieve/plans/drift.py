@@ -50,7 +50,8 @@ SELECT run_id, model_name, accuracy, len(history)::INT AS history_count,
        list_avg(history) AS history_mean, list_stddev_samp(history) AS history_stddev,
        (accuracy - history_mean) / history_stddev AS zscore
 FROM (
-    SELECT *, list(accuracy) OVER ({sql.SERIES} ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS history
+    SELECT *,
+           list(accuracy) OVER ({sql.SERIES} ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS history
     FROM {sql.DISTINCT_RUNS} WHERE accuracy IS NOT NULL
 )
 WHERE history_count >= 10 AND list_min(history) < list_max(history) AND round(abs(zscore), 6) > 3
@@ -116,7 +117,7 @@ WINDOW weeks AS (PARTITION BY model_name ORDER BY week_start)
 
 
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key metric's population stability index per month, against the time before April 2025."""
+    """Each key metric's stability index per month, against the time before April 2025."""
     return drift.monthly_stability(read_runs(spark, data_dir))
 
 
@@ -127,7 +128,8 @@ WITH measured AS (
     WHERE run_time IS NOT NULL AND metric_value IS NOT NULL
 ),
 deciles AS (
-    SELECT metric, quantile_disc(metric_value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS cuts
+    SELECT metric,
+           quantile_disc(metric_value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS cuts
     FROM measured WHERE run_month = 'baseline' GROUP BY metric
 ),
 binned AS (
@@ -156,7 +158,8 @@ SELECT model_name, metric, m AS before_count, n AS after_count, max(gap) AS ks_d
        ks_distance > 1.358 * sqrt((m + n) / (m * n)) AS shifted
 FROM (
     SELECT model_name, metric, run_time >= '2025-07-01' AS is_after,
-           count(*) FILTER (NOT is_after) OVER whole AS m, count(*) FILTER (is_after) OVER whole AS n,
+           count(*) FILTER (NOT is_after) OVER whole AS m,
+           count(*) FILTER (is_after) OVER whole AS n,
            abs(count(*) FILTER (NOT is_after) OVER (whole ORDER BY metric_value) / m
                - count(*) FILTER (is_after) OVER (whole ORDER BY metric_value) / n) AS gap
     FROM {sql.measurements(sql.DISTINCT_RUNS, "accuracy, loss")}

@@ -27,7 +27,8 @@ def signal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def cause_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A cause for every run, predicted by a stored model that learned from earlier verdicts."""
     reviews = read_table(spark, data_dir, "run_reviews")
-    return classify_causes(read_runs(spark, data_dir), reviews, output or scratch_path(spark, "classifier"))
+    output = output or scratch_path(spark, "classifier")
+    return classify_causes(read_runs(spark, data_dir), reviews, output)
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

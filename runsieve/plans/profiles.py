@@ -84,7 +84,9 @@ QUALIFY model_name <> usual_name
 """
 
 
-def incremental_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_baseline(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The baseline after each month, combined from stored monthly summaries."""
     summaries = MonthlyMoments(spark, output or scratch_path(spark, "monthly-moments"))
     summaries.load(read_runs(spark, data_dir))
@@ -161,7 +163,9 @@ def approx_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.drop("mean", "stddev", "min_val", "max_val")
 
 
-def quantile_summary_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quantile_summary_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Monthly, quarterly and all-time cut-offs, estimated from stored monthly sketches."""
     sketches = MonthlySketches(spark, output or scratch_path(spark, "monthly-sketches"))
     sketches.load(read_runs(spark, data_dir))

@@ -18,7 +18,9 @@ SELECT metric, cnt, round(mean, digits) AS mean, round(stddev, digits) AS stddev
 FROM (
     SELECT metric, if(metric = 'accuracy', 4, 2) AS digits, {sql.moments()},
            quantile_disc(metric_value, [0.25, 0.5, 0.75]) AS q
-    FROM {sql.measurements(sql.ALL_ROWS)} GROUP BY metric
+    FROM unnest({sql.KEY_METRICS.split(", ")}) metrics(metric)
+    LEFT JOIN {sql.measurements(sql.ALL_ROWS)} USING (metric)
+    GROUP BY metric
 )
 """
 

@@ -58,7 +58,7 @@ def create_external_table(
         clauses.append(f"({schema if isinstance(schema, str) else schema.toNullable().toDDL()})")
     clauses.append(f"USING {_identifier(file_format)}")
     if options:
-        pairs = ", ".join(f"{sql_literal(key)} = {sql_literal(text)}" for key, text in options.items())
+        pairs = ", ".join(" = ".join(map(sql_literal, option)) for option in options.items())
         clauses.append(f"OPTIONS ({pairs})")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})")

@@ -24,7 +24,8 @@ _WHOLE_LINES = {**TABLE_OPTIONS, "lineSep": "\n", "sep": "\n"}
 def split_lines(lines: DataFrame) -> DataFrame:
     """The rows whose ``line_text`` is not blank, with its ``fields``."""
     text = without_carriage_return(F.col("line_text"))
-    return lines.where(~is_blank(text)).select("*", computed_once(F.split(text, ",").alias("fields")))
+    fields = computed_once(F.split(text, ",").alias("fields"))
+    return lines.where(~is_blank(text)).select("*", fields)
 
 
 def _field(column: str) -> Column:

@@ -23,7 +23,8 @@ class OutlierAlerts(TableUpdatingJob):
 
     def _prepare(self, runs: DataFrame) -> DataFrame:
         alerts = RUN_SCORECARD.alerts(runs, self._baseline)
-        return first_arrivals(alerts.select("run_id", "model_name", "outlier_score", "likely_cause"))
+        columns = ("run_id", "model_name", "outlier_score", "likely_cause")
+        return first_arrivals(alerts.select(*columns))
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
         self._alerts.append(batch, batch_no)
@@ -53,7 +54,7 @@ class OpenAlerts(TableUpdatingJob):
     def _prepare(self, corrections: DataFrame) -> DataFrame:
         if not self._alerts.exists():
             raise RuntimeError("open the initial alerts before following the corrections")
-        cause = F.when(F.col("change_kind") == "upsert", F.col("likely_cause")).alias("likely_cause")
+        cause = F.expr("IF(change_kind = 'upsert', likely_cause, NULL) AS likely_cause")
         changes = with_likely_cause(known_changes(corrections))
         outcomes = changes.select("run_id", "model_name", cause, *CHANGE_ORDER)
         latest = latest_per_key(outcomes, ["run_id"], CHANGE_ORDER)

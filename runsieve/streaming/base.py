@@ -18,8 +18,8 @@ def stream_parquet(
     spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ class Incidents(TableUpdatingJob):
         self._incidents = self._table("incidents", key=[*_KIND, "started_at"])
 
     def _prepare(self, runs: DataFrame) -> DataFrame:
-        timed = with_likely_cause(runs).select("run_id", *_KIND, parse_time("run_timestamp").alias("at"))
+        at = parse_time("run_timestamp").alias("at")
+        timed = with_likely_cause(runs).select("run_id", *_KIND, at)
         return first_arrivals(timed.dropna(subset=["likely_cause", "at"]))
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
@@ -49,13 +50,14 @@ class Incidents(TableUpdatingJob):
         reached = F.max("ended_at").over(along.rowsBetween(Window.unboundedPreceding, -1))
         pause = epoch_seconds(F.col("started_at")) - epoch_seconds(reached)
         incident = Window.partitionBy(*_KIND, "incident_no")
+        size = F.sum("run_count").over(incident)
         return (
             spans.withColumn("opens", F.coalesce(pause > self._gap_seconds, F.lit(True)))
             .withColumn("incident_no", F.count_if("opens").over(along))
             .withColumns(
                 {
                     "ended_at": F.max("ended_at").over(incident),
-                    "run_count": F.when(F.col("opens"), F.sum("run_count").over(incident)).otherwise(0),
+                    "run_count": F.when(F.col("opens"), size).otherwise(0),
                     "grew": F.max("is_new").over(incident),
                 }
             )

@@ -20,4 +20,5 @@ class RunIngest(StreamJob):
         return typed.writeStream.format("parquet").option("path", f"{self.output}/runs")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(f"file_id bigint, {RUN_SCHEMA}").parquet(f"{self.output}/runs")
+        reader = self.spark.read.schema(f"file_id bigint, {RUN_SCHEMA}")
+        return reader.parquet(f"{self.output}/runs")

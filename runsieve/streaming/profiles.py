@@ -86,7 +86,7 @@ class AdaptiveScoring(TableUpdatingJob):
             "run_id",
             "model_name",
             "run_month",
-            F.greatest(F.lit(0), *[stats.cnt for stats in baseline.values()]).alias("history_count"),
+            F.greatest(F.lit(0), *[s.cnt for s in baseline.values()]).alias("history_count"),
             F.greatest(*zscores).alias("max_zscore"),
             score.alias("outlier_score"),
             "likely_cause",

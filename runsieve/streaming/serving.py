@@ -28,7 +28,8 @@ class EvaluationWindows(TableUpdatingJob):
 
     def _prepare(self, evaluations: DataFrame) -> DataFrame:
         arrival = F.timestamp_seconds(epoch_seconds(F.col("received_at")))
-        watermarked = evaluations.withColumn("arrival", arrival).withWatermark("arrival", self._disorder)
+        timed = evaluations.withColumn("arrival", arrival)
+        watermarked = timed.withWatermark("arrival", self._disorder)
         return first_arrivals(watermarked).drop("arrival")
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:

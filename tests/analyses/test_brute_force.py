@@ -145,9 +145,10 @@ def huber_by_reweighting(group: pd.DataFrame) -> tuple:
 
 
 def assert_price_curves(actual, runs: pd.DataFrame) -> None:
-    positive = runs[(runs[["cost_usd", "training_hours", "gpu_memory_gb"]].fillna(0) > 0).all(axis=1)]
+    positive = runs[runs[["cost_usd", "training_hours", "gpu_memory_gb"]].fillna(0).min(axis=1) > 0]
     groups = [group for _, group in positive.groupby("framework", dropna=False) if len(group) >= 50]
-    expected = {fit[0]: pytest.approx(fit[1:], rel=1e-7) for fit in map(huber_by_reweighting, groups)}
+    fits = map(huber_by_reweighting, groups)
+    expected = {fit[0]: pytest.approx(fit[1:], rel=1e-7) for fit in fits}
     assert {row[0]: row[1:] for row in actual.collect()} == expected
 
 
@@ -182,8 +183,9 @@ def test_duration_residual_outliers(spark, data_dir):
     y, fitting = np.log(runs.training_hours), runs.training_hours <= 100
     fitted = x @ np.linalg.lstsq(x[fitting], y[fitting])[0]
     runs["expected"], runs["z"] = np.exp(fitted), (y - fitted) / (y - fitted)[fitting].std()
-    expected = runs.loc[runs.z.abs() > 3, ["run_id", "model_name", "training_hours", "expected", "z"]]
-    assert_same_rows(QUERIES["duration_residual_outliers"](spark, data_dir), expected.values.tolist())
+    columns = ["run_id", "model_name", "training_hours", "expected", "z"]
+    expected = runs.loc[runs.z.abs() > 3, columns].values.tolist()
+    assert_same_rows(QUERIES["duration_residual_outliers"](spark, data_dir), expected)
 
 
 def test_signal_weights_leave_no_gradient(spark, data_dir):
@@ -209,7 +211,8 @@ def assert_near_quantiles(row, values: pd.Series, tolerance: Fraction) -> None:
             assert estimate is None
         else:
             p = Fraction(percent, 100)
-            assert nearest_rank(values, p - tolerance) <= estimate <= nearest_rank(values, p + tolerance)
+            low, high = nearest_rank(values, p - tolerance), nearest_rank(values, p + tolerance)
+            assert low <= estimate <= high
 
 
 def test_approximate_quantiles_by_model(spark, data_dir):
@@ -222,7 +225,8 @@ def test_approximate_quantiles_by_model(spark, data_dir):
 
 def test_quantile_summary_rollup(spark, data_dir):
     periods = "unnest([run_month, year(run_time) || '-Q' || quarter(run_time), 'all']) AS period"
-    groups = dict(list(duck(data_dir).sql(f"SELECT *, {periods} FROM {sql.ALL_ROWS}").df().groupby("period")))
+    runs = duck(data_dir).sql(f"SELECT *, {periods} FROM {sql.ALL_ROWS}").df()
+    groups = dict(list(runs.groupby("period")))
     rows = QUERIES["quantile_summary_rollup"](spark, data_dir).collect()
     assert {row.period_name for row in rows} == set(groups)
     for row in rows:

@@ -54,13 +54,14 @@ def test_anomaly_scores_ignore_verdicts_and_are_never_null(spark, awkward_dir):
 
 def test_a_metric_that_is_nearly_always_zero_still_ranks(spark):
     df = column_frame(spark, [0] * 50 + [None, 1, -1e6])
-    *usual, rare, extreme = (score for (score,) in df.select(learn_anomaly_score(df, ["x"])).collect())
+    *usual, rare, extreme = (row[0] for row in df.select(learn_anomaly_score(df, ["x"])).collect())
     assert 0 == max(usual) < rare < extreme < 1
 
 
 def test_outliers_fall_into_five_tight_clusters(spark, medium_dir):
     result = QUERIES["outlier_clusters"](spark, medium_dir).toPandas()
-    runs = distinct_runs_of(medium_dir).set_index("run_id")[list(KEY_METRICS)].dropna().astype(float)
+    runs = distinct_runs_of(medium_dir).set_index("run_id")
+    runs = runs[list(KEY_METRICS)].dropna().astype(float)
     scores = (runs - runs.mean()) / runs.std()
     expected = scores[(scores.abs() > 3).any(axis=1)].reset_index()
     assert_same_rows(result.drop(columns="cluster_no").values.tolist(), expected.values.tolist())

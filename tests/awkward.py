@@ -24,7 +24,12 @@ _RUN = {name: _ARROW_TYPES[kind] for name, kind in RUN_TYPES.items()}
 SCHEMAS = {
     "training_runs": _RUN,
     "run_csv_lines": {"file_id": _LONG, "line_no": pa.int32(), "line_text": _TEXT},
-    "run_uploads": {"file_id": _LONG, "file_name": _TEXT, "uploaded_at": _TIME, "size_bytes": _LONG},
+    "run_uploads": {
+        "file_id": _LONG,
+        "file_name": _TEXT,
+        "uploaded_at": _TIME,
+        "size_bytes": _LONG,
+    },
     "run_corrections": {"change_id": _LONG, "changed_at": _TIME, "change_kind": _TEXT, **_RUN},
     "run_reviews": {"review_id": _LONG, "run_id": _TEXT, "reviewed_at": _TIME, "verdict": _TEXT},
     "model_metrics": {
@@ -204,7 +209,8 @@ def tables() -> dict[str, list[dict]]:
         {"event_id": i // 2, "event_type": rng.choice(["a", "A", None]), "value": rng.expovariate()}
         for i in range(600)
     ]
-    events += [{"event_id": 1, "event_type": "flat", "value": v} for v in (0.1, 0.1, math.nan, None)]
+    for value in (0.1, 0.1, math.nan, None):
+        events.append({"event_id": 1, "event_type": "flat", "value": value})
     sizes = {1: None, 2: 5, 6: len(",".join(CSV_HEADER)) + 1, 9: 100}
     made = {
         "training_runs": runs + rng.choices(runs, k=30) + [runs[5]] * 100,
@@ -217,14 +223,15 @@ def tables() -> dict[str, list[dict]]:
         "run_reviews": reviews,
         "model_metrics": evaluations + evaluations[:30],
         "metric_json_lines": [
-            {"line_id": i, "line_text": text} for i, text in enumerate(_json_lines(evaluations[:80]))
+            {"line_id": line_id, "line_text": text}
+            for line_id, text in enumerate(_json_lines(evaluations[:80]))
         ],
         "metric_limits": [
             dict(zip(SCHEMAS["metric_limits"], (i, *limit))) for i, limit in enumerate(limits)
         ],
         "events": events + events[:40],
         "orders": [
-            {"o_orderkey": 2**40 + i, "o_custkey": i or None, "o_orderstatus": s, "o_totalprice": i / 3}
+            dict(zip(SCHEMAS["orders"], (2**40 + i, i or None, s, i / 3)))
             for i, s in enumerate(MODELS)
         ],
     }

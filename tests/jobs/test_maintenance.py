@@ -16,7 +16,8 @@ def test_every_data_line_is_either_accepted_or_quarantined(spark, awkward_dir, t
     landed = read_table(spark, awkward_dir, "run_csv_lines")
     accepted, quarantine = validate_lines(landed, str(tmp_path))
     rejected = {(row.file_id, row.line_no): row.reason for row in quarantine.collect()}
-    lines = duck(awkward_dir).sql(f"SELECT file_id, line_no, {sql.RUN_COLUMNS} FROM {sql.PARSED_LINES}")
+    statement = f"SELECT file_id, line_no, {sql.RUN_COLUMNS} FROM {sql.PARSED_LINES}"
+    lines = duck(awkward_dir).sql(statement)
     assert_same_rows(accepted, [line for line in lines.fetchall() if line[:2] not in rejected])
     assert len(set(rejected.values())) == 5
 
@@ -44,7 +45,8 @@ def test_compacting_again_registers_the_same_rows(spark, awkward_dir, tmp_path):
 def test_clean_and_suspect_together_are_the_input(spark, awkward_dir, tmp_path):
     runs = read_runs(spark, awkward_dir)
     maintenance.split_suspects(runs, str(tmp_path))
-    clean, suspect = (StoredTable(spark, f"{tmp_path}/{side}").read() for side in ("clean", "suspect"))
+    clean = StoredTable(spark, f"{tmp_path}/clean").read()
+    suspect = StoredTable(spark, f"{tmp_path}/suspect").read()
     assert suspect.agg(F.min("outlier_score")).first()[0] == 2
     assert_same_rows(clean.union(suspect.drop("outlier_score")), rows_of(runs))
 
@@ -55,7 +57,8 @@ def monthly_runs(month: int, costs) -> list[dict]:
 
 
 def test_loading_a_month_again_replaces_its_summaries(spark, tmp_path):
-    moments, sketches = MonthlyMoments(spark, f"{tmp_path}/a"), MonthlySketches(spark, f"{tmp_path}/b")
+    moments = MonthlyMoments(spark, f"{tmp_path}/moments")
+    sketches = MonthlySketches(spark, f"{tmp_path}/sketches")
     for month, costs in ((2, [5.0]), (1, [100.0, 200.0, 300.0]), (1, [1.0, 3.0])):
         for summaries in (moments, sketches):
             summaries.load(runs_frame(spark, monthly_runs(month, costs)))
@@ -71,7 +74,8 @@ def test_loading_a_month_again_replaces_its_summaries(spark, tmp_path):
 
 def test_a_backfill_resumes_and_redoes_a_month_without_touching_others(spark, tmp_path):
     calm, spiked = [100.0] * 20, [100.0] * 20 + [4000.0]
-    runs = runs_frame(spark, monthly_runs(1, spiked) + monthly_runs(2, calm) + monthly_runs(3, spiked))
+    rows = monthly_runs(1, spiked) + monthly_runs(2, calm) + monthly_runs(3, spiked)
+    runs = runs_frame(spark, rows)
     assert MonthlyReports(runs, str(tmp_path)).backfill(max_months=2) == ["2025-01", "2025-02"]
     resumed = MonthlyReports(runs, str(tmp_path))
     assert (resumed.backfill(), resumed.backfill()) == (["2025-03"], [])

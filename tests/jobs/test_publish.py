@@ -52,4 +52,5 @@ def test_files_have_headers_and_follow_each_other_in_id_order(spark, tmp_path):
 def test_a_new_copy_replaces_the_previous_one(spark, tmp_path):
     for numbers in ([1, 2], [3]):
         publish_runs(runs_frame(spark, map(run, numbers)), str(tmp_path))
-    assert [row.run_id for row in read_published_runs(spark, str(tmp_path)).collect()] == ["run-00003"]
+    (row,) = read_published_runs(spark, str(tmp_path)).collect()
+    assert row.run_id == "run-00003"

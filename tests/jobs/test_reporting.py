@@ -16,7 +16,8 @@ def test_the_standard_reports_are_stored_whole(spark, awkward_dir, tmp_path):
         expected = duck(awkward_dir).sql(equivalent_sql(outcome.report)).fetchall()
         assert (outcome.status, outcome.row_count) == ("SUCCEEDED", len(expected))
         assert outcome.seconds > 0
-        assert_same_rows(reporting.report_table(spark, str(tmp_path), outcome.report).read(), expected)
+        stored = reporting.report_table(spark, str(tmp_path), outcome.report)
+        assert_same_rows(stored.read(), expected)
 
 
 def test_a_failure_is_recorded_leaves_no_files_and_stops_nothing(spark, tmp_path):
@@ -31,7 +32,8 @@ def test_a_failure_is_recorded_leaves_no_files_and_stops_nothing(spark, tmp_path
     assert [(row.status, row.row_count) for row in failed] == [("FAILED", None)] * 3
     assert "no_such_column" in failed[0].reason and "DIVIDE_BY_ZERO" in failed[1].reason
     assert (fine.status, fine.row_count, fine.reason) == ("SUCCEEDED", 100, None)
-    holding = {path.relative_to(tmp_path).parts[1] for path in tmp_path.rglob("*") if path.is_file()}
+    written = [path.relative_to(tmp_path) for path in tmp_path.rglob("*") if path.is_file()]
+    holding = {path.parts[1] for path in written}
     assert holding == {"fine", "run_log"}
 
 
@@ -49,7 +51,8 @@ def test_custom_sql_sees_the_database_but_cannot_change_it(spark, landing, tmp_p
         "harmful": "FAILED",
         "dearest": "SUCCEEDED",
     }
-    assert_same_rows(reporting.report_table(spark, str(tmp_path), "dearest").read(), [("run-00030",)])
+    dearest = reporting.report_table(spark, str(tmp_path), "dearest")
+    assert_same_rows(dearest.read(), [("run-00030",)])
     assert spark.catalog.currentDatabase() == "default"
 
 

@@ -48,7 +48,9 @@ def test_previous_values_cross_block_borders_without_skipping_nulls(rows):
 def test_history_keeps_copies_and_comes_in_order(rows, copies):
     extra = rows.where("id = 5").withColumn("n", F.explode(F.array_repeat("id", copies))).drop("n")
     repeated = rows.union(extra)
-    lagged = repeated.select("*", F.lag("id").over(plain()), F.row_number().over(plain()).alias("n"))
+    lagged = repeated.withColumns(
+        {"prev_id": F.lag("id").over(plain()), "n": F.row_number().over(plain())}
+    )
     expected = lagged.orderBy(F.asc_nulls_last("g"), "n").drop("n")
     history = Series(repeated, ["g"], ["t", "id"]).history(["id"])
     assert_same_rows(history, rows_of(expected), ordered=True)
@@ -70,7 +72,8 @@ def test_a_rare_value_is_carried_across_many_blocks(rows):
     rare = F.when(F.col("id") % 400 == 0, F.col("id"))
     earlier = plain().rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumn("seen", F.last(rare, True).over(earlier))
-    assert_same_rows(Series(rows, ["g"], ["t", "id"]).latest_before(rows, rare, "seen"), rows_of(expected))
+    carried = Series(rows, ["g"], ["t", "id"]).latest_before(rows, rare, "seen")
+    assert_same_rows(carried, rows_of(expected))
 
 
 @pytest.mark.parametrize("kept", ["true", "id % 25 = 0"])
@@ -85,7 +88,8 @@ def test_sums_and_trailing_windows_hold_when_blocks_are_nearly_empty(rows, kept)
 @pytest.mark.parametrize("alpha", [0.01, 0.2, 0.95])
 def test_smoothing_equals_the_recurrence_even_after_an_enormous_value(spark, alpha):
     rng = random.Random(2)
-    content = [(None if i % 10 else "short", i, 1e120 if i == 7 else rng.random()) for i in range(2000)]
+    values = [1e120 if i == 7 else rng.random() for i in range(2000)]
+    content = [(None if i % 10 else "short", i, x) for i, x in enumerate(values)]
     levels, expected = {}, []
     for group, i, x in content:
         before = levels.get(group)
@@ -106,7 +110,8 @@ def test_asof_join_finds_the_latest_row_at_or_before(spark):
     expected = []
     for group, time, i in left:
         known = group is not None and time is not None
-        offers = [(t, j) for g, t, j in right if known and g == group and t is not None and t <= time]
+        timed = [(t, j) for g, t, j in right if known and g == group and t is not None]
+        offers = [(t, j) for t, j in timed if t <= time]
         expected.append((i, max(offers)[1] if offers else None))
     frames = [small_table(spark, rows, "g string, t int, id int") for rows in (left, right)]
     assert_same_rows(asof_join(*frames, ["g"], "t", "id", "hit").select("id", "hit.id"), expected)

@@ -109,9 +109,12 @@ def test_accumulated_profiles_survive_gaps_and_a_large_offset(spark):
     expected = []
     for step in range(6):
         xs = [x for x in values[: 3 * step + 3] if x is not None]
-        mean, stddev = statistics.fmean(xs) if xs else None, statistics.stdev(xs) if xs[1:] else None
-        expected.append((step, "x", len(xs), mean, stddev, min(xs, default=None), max(xs, default=None)))
-    assert_same_rows(accumulate_profiles(profile(df, ["x"], ["step"]), ["metric"], "step"), expected)
+        mean = statistics.fmean(xs) if xs else None
+        stddev = statistics.stdev(xs) if len(xs) > 1 else None
+        extremes = min(xs, default=None), max(xs, default=None)
+        expected.append((step, "x", len(xs), mean, stddev, *extremes))
+    steps = profile(df, ["x"], ["step"])
+    assert_same_rows(accumulate_profiles(steps, ["metric"], "step"), expected)
 
 
 def test_estimated_quantiles_stay_close_in_rank_on_many_values(spark):

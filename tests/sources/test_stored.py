@@ -30,7 +30,8 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     table.replace(spark.range(3))
     before = {path for path in tmp_path.rglob("*") if path.is_file()}
     with pytest.raises(Exception, match="stopped midway"):
-        table.replace(spark.range(0, 9, 1, 1).select(F.expr("IF(id < 8, id, raise_error('stopped midway')) id")))
+        numbers = spark.range(9, numPartitions=1)
+        table.replace(numbers.selectExpr("IF(id < 8, id, raise_error('stopped midway')) AS id"))
     assert {path for path in tmp_path.rglob("*") if path.is_file()} == before
     assert table.read().count() == 3
 
@@ -51,7 +52,7 @@ def test_a_repeated_version_adds_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("key", "values"), [((), [0, 1, 2, 3, 4]), (["key"], [3, 4])])
-def test_many_appends_are_folded_without_changing_the_rows(spark, tmp_path, monkeypatch, key, values):
+def test_folding_many_appends_keeps_the_rows(spark, tmp_path, monkeypatch, key, values):
     monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 3)
     table = StoredTable(spark, str(tmp_path), key)
     for value in range(5):

@@ -63,14 +63,14 @@ def evaluations(spark, folder, lines):
 
 
 def test_only_lines_that_are_one_object_become_rows(spark, tmp_path):
-    broken = ['{"eval_id": 2', "", "WARN stalled", "[{}]", "null", "7", "{}{}", "{} x", "{'eval_id': 3}"]
+    broken = ['{"eval_id": 2', "", "WARN stalled", "[{}]", "null", "7", "{}{}", "{} x", "{'a': 3}"]
     lines = ['{"eval_id": 1}', "{}", ' {"eval_id": 1} ', *broken]
     assert evaluations(spark, tmp_path, lines) == [{"eval_id": 1}, {}, {"eval_id": 1}]
 
 
 def test_a_value_of_the_wrong_type_spoils_only_its_own_field(spark, tmp_path):
     lines = [
-        '{"eval_id": 9007199254740993, "metrics": {"accuracy": "0.81", "loss": ""}, "tag_list": []}',
+        '{"eval_id": 9007199254740993, "metrics": {"accuracy": "0.81", "loss": ""}, "tag_list":[]}',
         '{"metrics": {"latency_ms": 7, "accuracy": "pending"}, "eval_id": "2", "it\'s `odd`": 1}',
         '{"model_name": " \\u00e9 ", "metrics": "lost", "tag_list": "none", "sample_count": 12.0}',
         '{"evaluated_at": "2025-01-01 10:00:00", "tag_list": ["b", "a"], "sample_count": 0.5}',

@@ -124,7 +124,10 @@ def test_a_late_run_withdraws_and_raises_alerts_in_other_months(spark, tmp_path,
     deliver(job, training_runs=[])
     assert_same_rows(
         job.result(),
-        [("run-00006", None, "run-00003", 0.9, 0.6, 0.3), ("run-00004", None, "run-00006", 0.6, 0.9, -0.3)],
+        [
+            ("run-00006", None, "run-00003", 0.9, 0.6, 0.3),
+            ("run-00004", None, "run-00006", 0.6, 0.9, -0.3),
+        ],
     )
 
 
@@ -214,8 +217,9 @@ def test_serving_gaps_are_found_whichever_side_comes_first(spark, tmp_path):
 
 def test_adaptive_scores_learn_from_earlier_sound_runs_only(spark, tmp_path):
     job = AdaptiveScoring(spark, str(tmp_path), min_history=3)
-    deliver(job, training_runs=[run(i, cost_usd=c) for i, c in enumerate([90.0, 100.0, 110.0, 5000.0])])
-    second = [run(0, cost_usd=90.0), run(4, cost_usd=140.0), run(5, model_name=None, cost_usd=140.0)]
+    first = [run(i, cost_usd=cost) for i, cost in enumerate([90.0, 100.0, 110.0, 5000.0])]
+    deliver(job, training_runs=first)
+    second = [first[0], run(4, cost_usd=140.0), run(5, model_name=None, cost_usd=140.0)]
     deliver(job, crash=True, training_runs=second)
     deliver(job, training_runs=[run(6, cost_usd=140.0)])
     scores = job.result().orderBy("run_id").select("history_count", "max_zscore", "outlier_score")

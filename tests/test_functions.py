@@ -55,8 +55,16 @@ def test_probabilities_are_taken_as_written():
     ("kind", "good", "bad"),
     [
         ("string", {" a ": " a "}, [""]),
-        ("int", {"+7": 7, "007": 7, "-2147483648": -(2**31)}, ["", "2147483648", "1.0", " 7", "7\n"]),
-        ("double", {"1e-05": 1e-5, "7.": 7.0, "-.5": -0.5}, ["NaN", "inf", "1e400", "1d", "0x1p3", "."]),
+        (
+            "int",
+            {"+7": 7, "007": 7, "-2147483648": -(2**31)},
+            ["", "2147483648", "1.0", " 7", "7\n"],
+        ),
+        (
+            "double",
+            {"1e-05": 1e-5, "7.": 7.0, "-.5": -0.5},
+            ["NaN", "inf", "1e400", "1d", "0x1p3", "."],
+        ),
     ],
 )
 def test_fields_are_parsed_strictly(spark, kind, good, bad):
