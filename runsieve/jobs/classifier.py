@@ -31,7 +31,7 @@ _RELATIONS = (
 
 def _features() -> Column:
     """Measures and relations, with flags that let a tree tell a missing measure from zero."""
-    values = [f"coalesce(double({value}), 0)" for value in (*NUMERIC_COLUMNS, *_RELATIONS)]
+    values = [f"IF(abs(double({x})) < 1e300, {x}, 0D)" for x in (*NUMERIC_COLUMNS, *_RELATIONS)]
     missing = [f"double({name} IS NULL)" for name in NUMERIC_COLUMNS]
     return array_to_vector(F.expr(f"array({', '.join(values + missing)})")).alias("features")
 
@@ -51,7 +51,10 @@ def train_classifier(training: DataFrame, model_root: str) -> None:
     frequent = top_rows(counts, [F.desc("count"), "verdict"], MAX_CLASSES)
     with new_version(spark, model_root) as folder:
         labels = frequent.select("verdict", (F.col("row_no") - 1.0).alias("label"))
-        labelled = training.join(F.broadcast(store(labels, f"{folder}/labels")), "verdict")
+        labels = store(labels, f"{folder}/labels")
+        # Declaring the classes spares a scan, and Spark insists on two even if only one occurs.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(labels.count(), 2)}}
+        labelled = training.join(F.broadcast(labels), "verdict").withMetadata("label", classes)
         # The forest samples rows by their position, so a fixed layout makes it repeatable.
         laid_out = labelled.repartition(SHUFFLE_PARTITIONS.get(spark), "run_id")
         examples = laid_out.sortWithinPartitions("run_id").select("label", _features())

@@ -2,10 +2,13 @@
 
 import logging
 import re
+import threading
 import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from runsieve.analyses import reports
@@ -24,6 +27,9 @@ RUN_LOG = "run_log"
 
 _OUTCOME_SCHEMA = "report string, status string, row_count bigint, seconds double, reason string"
 
+# Analyses are planned one at a time, as they may share a baseline or switch the current database.
+_PLANNING = threading.Lock()
+
 
 def columnar_copy(runs: DataFrame) -> DataFrame:
     """The columns that the standard reports read, stored once so that text is parsed only once."""
@@ -70,10 +76,12 @@ def report_table(spark: SparkSession, output: str, name: str) -> StoredTable:
 
 
 def _attempt(spark: SparkSession, output: str, name: str, analysis: Analysis) -> tuple:
-    started = time.monotonic()
     status, row_count, reason = "SUCCEEDED", None, None
     try:
-        row_count = report_table(spark, output, name).replace(analysis()).count()
+        with _PLANNING:
+            started = time.monotonic()
+            result = analysis()
+        row_count = report_table(spark, output, name).replace(result).count()
     except Exception as error:
         status, reason = "FAILED", str(error).strip().partition("\n")[0] or repr(error)
     seconds = time.monotonic() - started
@@ -81,17 +89,24 @@ def _attempt(spark: SparkSession, output: str, name: str, analysis: Analysis) ->
     return name, status, row_count, seconds, reason
 
 
-def run_analyses(spark: SparkSession, analyses: Mapping[str, Analysis], output: str) -> DataFrame:
+def run_analyses(
+    spark: SparkSession, analyses: Mapping[str, Analysis], output: str, at_once: int = 3
+) -> DataFrame:
     """Store each analysis's result in its own folder under ``output``, and say how each went.
 
-    A failed analysis stores nothing, so its last good result stays current. The outcomes, with
+    They start in order, a few ``at_once`` so that one's narrow stages leave no executors idle. A
+    failed analysis stores nothing, so its last good result stays current. The outcomes, with
     running times and reasons, are also kept there as ``run_log``.
     """
     if RUN_LOG in analyses:
         raise ValueError(f"the name {RUN_LOG} is taken by the record of the outcomes")
-    outcomes = [_attempt(spark, output, name, analysis) for name, analysis in analyses.items()]
-    record = small_table(spark, outcomes, _OUTCOME_SCHEMA).coalesce(1)
-    return report_table(spark, output, RUN_LOG).replace(record)
+    with ThreadPoolExecutor(at_once) as pool:
+        attempts = [
+            pool.submit(inheritable_thread_target(spark)(_attempt), spark, output, *named)
+            for named in analyses.items()
+        ]
+    record = small_table(spark, [attempt.result() for attempt in attempts], _OUTCOME_SCHEMA)
+    return report_table(spark, output, RUN_LOG).replace(record.coalesce(1))
 
 
 def report_on_files(spark: SparkSession, folder: str, database: str, output: str) -> DataFrame:

@@ -11,6 +11,9 @@ from runsieve.operators.frames import metric_values
 # Sketches of this size take some 100 kB and miss a rank by under 0.1% of the values, as a rule.
 SKETCH_SIZE = 4096
 
+# Sketches are merged in two steps, so that no task receives one from every input partition.
+_LANES = 256
+
 
 def accumulate_profiles(profiles: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Turn each row of ``profile`` into the profile of itself and all before it in ``order``.
@@ -44,18 +47,22 @@ def accumulate_profiles(profiles: DataFrame, by: Sequence[str], order: str) -> D
 
 def quantile_sketches(df: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and metric, ``cnt`` and a mergeable KLL ``sketch`` of the finite values."""
-    groups = metric_values(df, by, metrics).groupBy(*by, "metric")
-    sketch = F.kll_sketch_agg_double("metric_value", SKETCH_SIZE)
-    return groups.agg(F.count("*").alias("cnt"), sketch.alias("sketch"))
+    values = metric_values(df, by, metrics).withColumn("_lane", F.spark_partition_id() % _LANES)
+    sketch = F.kll_sketch_agg_double("metric_value", SKETCH_SIZE).alias("sketch")
+    return _merge(values.groupBy(*by, "metric", "_lane").agg(F.count("*").alias("cnt"), sketch), by)
+
+
+def _merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    return sketches.groupBy(*by, "metric").agg(
+        F.sum("cnt").alias("cnt"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    )
 
 
 def merged_quantiles(
     sketches: DataFrame, by: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
     """Per group and metric, ``cnt`` and the quantiles of all its sketches together."""
-    merged = sketches.groupBy(*by, "metric").agg(
-        F.sum("cnt").alias("cnt"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
-    )
+    merged = _merge(sketches, by)
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(probabilities)))
     return merged.withColumn("estimates", estimates).select(
         *by,

@@ -60,15 +60,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def new_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """A folder with a fresh name under ``parent``, removed again if the block fails."""
+def new_folder(spark: SparkSession, parent: str, prefix: str, keep: bool = True) -> Iterator[str]:
+    """A freshly named folder under ``parent``, which stays if ``keep`` and the block succeeds."""
     folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    stays = False
     try:
         yield folder
-    except BaseException:
-        system, location = _locate(spark, folder)
-        system.delete(location, True)
-        raise
+        stays = keep
+    finally:
+        if not stays:
+            system, location = _locate(spark, folder)
+            system.delete(location, True)
 
 
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

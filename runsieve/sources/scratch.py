@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runsieve.sources import files
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,8 +32,21 @@ def _application_folder(parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts for this application."""
-    return f"{_application_folder(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which lasts for the application or the current scope."""
+    parent = _scope_folder.get() or _application_folder(shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's own scratch tables when it ends, so a stream does not pile them up."""
+    parent = _application_folder(shared_folder(spark))
+    with files.new_folder(spark, parent, "scope-", keep=False) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

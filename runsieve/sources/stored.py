@@ -13,29 +13,33 @@ from pyspark.sql.types import StructType
 
 from runsieve.sources import files
 
-# After this many versions in a row, an append rewrites the table so that reads stay cheap.
-MAX_LIVE_VERSIONS = 64
+# So many appends are folded into one folder, then so many of those, and so on. Reads stay cheap,
+# and a row is rewritten only a few times in the life of a stream.
+FOLD = 16
 
-_MARKER = re.compile(r"(.*/version=(\d+)/attempt=\w+)/_COMMITTED_(WHOLE|PART)")
+_MARKER = re.compile(r"(.*/version=(\d+)/attempt=\w+)/_COMMITTED_SINCE_(\d+)")
 
 
 class Version(NamedTuple):
-    """A finished write. A ``whole`` one supersedes everything before it."""
+    """A finished write, which supersedes the earlier ones from number ``since`` on."""
 
     number: int
+    since: int
     folder: str
-    whole: bool
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[Version]:
-    """The finished writes under ``root``, oldest first."""
+def live_versions(spark: SparkSession, root: str) -> list[Version]:
+    """The finished writes under ``root`` that are not superseded, oldest first."""
     markers = map(_MARKER.fullmatch, files.find(spark, root, "version=*/attempt=*/_COMMITTED_*"))
-    return sorted(Version(int(m[2]), m[1], m[3] == "WHOLE") for m in markers)
+    live: list[Version] = []
+    for version in sorted(Version(int(m[2]), int(m[3]), m[1]) for m in markers):
+        live = [*(earlier for earlier in live if earlier.number < version.since), version]
+    return live
 
 
 def current_folder(spark: SparkSession, root: str) -> str:
     """The folder of the newest finished write under ``root``."""
-    versions = committed_versions(spark, root)
+    versions = live_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"nothing has been stored at {root}")
     return versions[-1].folder
@@ -43,18 +47,26 @@ def current_folder(spark: SparkSession, root: str) -> str:
 
 @contextmanager
 def new_version(
-    spark: SparkSession, root: str, number: int | None = None, whole: bool = True
+    spark: SparkSession, root: str, number: int | None = None, since: int = 0
 ) -> Iterator[str]:
     """A fresh folder to write to, which readers see only once the block has succeeded.
 
-    The commit is one empty marker file, so it is atomic on object stores too. There may be one
-    writer per ``root`` at a time.
+    By default it takes the place of everything before it. The commit is one empty marker file, so
+    it is atomic on object stores too. There may be one writer per ``root`` at a time.
     """
     if number is None:
-        number = max((v.number + 1 for v in committed_versions(spark, root)), default=0)
+        number = max((version.number + 1 for version in live_versions(spark, root)), default=0)
     with files.new_folder(spark, f"{root}/version={number}", "attempt=") as folder:
         yield folder
-        files.write_text(spark, f"{folder}/_COMMITTED_{'WHOLE' if whole else 'PART'}", "")
+        files.write_text(spark, f"{folder}/_COMMITTED_SINCE_{since}", "")
+
+
+def _start_of_fold(last: int, version: int) -> int:
+    """The first number of the largest full block of ``FOLD ** k`` that ``version`` completes."""
+    span = 1
+    while (version + 1) // (span * FOLD) > (last + 1) // (span * FOLD):
+        span *= FOLD
+    return (last + 1) // span * span
 
 
 @dataclass(frozen=True)
@@ -71,15 +83,17 @@ class StoredTable:
     partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return bool(committed_versions(self.spark, self.root))
+        return bool(live_versions(self.spark, self.root))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        versions = self._live_versions()
+        versions = live_versions(self.spark, self.root)
         if not versions:
             raise FileNotFoundError(f"nothing has been stored at {self.root}")
-        rows = self._scan(versions)
-        return self._newest_per_key(rows) if len(versions) > 1 else rows.drop("version")
+        if len(versions) > 1:
+            return self._newest_per_key(self._scan(versions))
+        schema = self._schema(versions[0])
+        return self.spark.read.schema(schema).parquet(versions[0].folder).to(schema)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows, or no rows with the columns of ``like`` if nothing is stored yet."""
@@ -87,35 +101,35 @@ class StoredTable:
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole content of the table, and return it as stored."""
-        return self._write(df, None, whole=True)
+        with new_version(self.spark, self.root) as folder:
+            self._write(df, folder)
+        return self.read()
 
     def append(self, df: DataFrame, version: int | None = None) -> None:
         """Add rows. Repeating a ``version``, as a replayed stream batch does, adds nothing."""
-        live = self._live_versions()
-        following = live[-1].number + 1 if live else 0
-        version = following if version is None else version
-        if version < following:
+        live = live_versions(self.spark, self.root)
+        last = live[-1].number if live else -1
+        version = last + 1 if version is None else version
+        if version <= last:
             return
-        if len(live) < MAX_LIVE_VERSIONS:
-            self._write(df, version, whole=not live)
-        else:
-            everything = self._scan(live).unionByName(df.withColumn("version", F.lit(version)))
-            self._write(self._newest_per_key(everything), version, whole=True)
-
-    def _live_versions(self) -> list[Version]:
-        versions = committed_versions(self.spark, self.root)
-        base = max((v.number for v in versions if v.whole), default=0)
-        return [v for v in versions if v.number >= base]
-
-    def _write(self, df: DataFrame, version: int | None, whole: bool) -> DataFrame:
-        with new_version(self.spark, self.root, version, whole) as folder:
-            df.write.partitionBy(*self.partition_by).parquet(folder)
-            files.write_text(self.spark, f"{folder}/_schema.json", df.schema.json())
-        return self.spark.read.schema(df.schema).parquet(folder).select(df.columns)
+        start = _start_of_fold(last, version)
+        if folded := [earlier for earlier in live if earlier.since >= start]:
+            rows = self._scan(folded).unionByName(df.withColumn("version", F.lit(version)))
+            df = self._newest_per_key(rows)
+        since = folded[0].since if folded else version
+        with new_version(self.spark, self.root, version, since) as folder:
+            self._write(df, folder)
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        df.write.partitionBy(*self.partition_by).parquet(folder)
+        files.write_text(self.spark, f"{folder}/_schema.json", df.schema.json())
+
+    def _schema(self, version: Version) -> StructType:
+        declared = files.read_text(self.spark, f"{version.folder}/_schema.json")
+        return StructType.fromJson(json.loads(declared)).toNullable()
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        declared = files.read_text(self.spark, f"{versions[-1].folder}/_schema.json")
-        schema = StructType.fromJson(json.loads(declared)).add("version", "long")
+        schema = self._schema(versions[-1]).add("version", "long")
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add("attempt", "string"))
         rows = reader.option("basePath", self.root).parquet(*[v.folder for v in versions])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from runsieve.session import stream_defaults
-from runsieve.sources.scratch import materialize
+from runsieve.sources.scratch import materialize, scratch_scope
 from runsieve.sources.stored import StoredTable
 
 # A backlog is worked off in batches of about this many bytes of files.
@@ -87,7 +87,8 @@ class TableUpdatingJob(StreamJob):
         batch.persist()
         try:
             if batch.count() or batch_no == 0:
-                self._update(batch, batch_no)
+                with scratch_scope(self.spark):
+                    self._update(batch, batch_no)
         finally:
             batch.unpersist()
 

@@ -1,5 +1,7 @@
 """Learned results, judged on verdicts that they did not see or by their own geometry."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from runsieve.operators.unsupervised import cluster_rows, learn_anomaly_score
 from runsieve.plans.registry import QUERIES
 from runsieve.schema import KEY_METRICS
 from runsieve.sources.stored import StoredTable
-from runsieve.sources.tables import read_runs, read_table
-from tests.support import assert_same_rows, column_frame, distinct_runs_of, rows_of
+from runsieve.sources.tables import read_runs, read_table, small_table
+from tests.support import assert_same_rows, column_frame, distinct_runs_of, rows_of, run, runs_frame
 
 
 def test_the_classifier_is_accurate_on_held_out_verdicts(spark, medium_dir, tmp_path):
@@ -38,6 +40,19 @@ def test_held_out_verdicts_do_not_change_predictions(spark, awkward_dir, tmp_pat
     assert_same_rows(first, second)
 
 
+def test_a_single_verdict_is_enough_to_predict_for_any_run(spark, tmp_path):
+    runs = runs_frame(spark, [run(1), run(2, cost_usd=1e308, training_hours=1e-9, loss=None)])
+    reviews = small_table(
+        spark,
+        [(1, "run-00001", datetime(2025, 1, 1), "normal")],
+        "review_id bigint, run_id string, reviewed_at timestamp_ntz, verdict string",
+    )
+    assert_same_rows(
+        classify_causes(runs, reviews, str(tmp_path)),
+        [("run-00001", "train", "normal", "normal"), ("run-00002", "unlabelled", None, "normal")],
+    )
+
+
 def test_faulty_runs_outscore_normal_ones(spark, medium_dir):
     result = QUERIES["learned_anomaly_scores"](spark, medium_dir).toPandas()
     faulty, normal = (result.anomaly_score[result.is_fault == x].to_numpy() for x in (True, False))

@@ -1,10 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from runsieve.sources import stored
-from runsieve.sources.scratch import materialize, shared_folder
+from runsieve.sources.scratch import materialize, scratch_scope, shared_folder
 from runsieve.sources.stored import StoredTable
 from runsieve.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan
@@ -51,14 +53,26 @@ def test_a_repeated_version_adds_nothing(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 0), ("a", 10)])
 
 
-@pytest.mark.parametrize(("key", "values"), [((), [0, 1, 2, 3, 4]), (["key"], [3, 4])])
-def test_folding_many_appends_keeps_the_rows(spark, tmp_path, monkeypatch, key, values):
-    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 3)
-    table = StoredTable(spark, str(tmp_path), key)
-    for value in range(5):
-        table.append(pairs(spark, ("odd" if value % 2 else None, value)))
-    assert sorted(row.value for row in table.read().collect()) == values
-    assert not any("version=2" in path for path in table.read().inputFiles())
+@pytest.mark.parametrize(
+    ("versions", "live"),
+    [([0, 1, 2, 3, 4, 5], [(3, 0), (5, 4)]), ([0, 2, 5, 6], [(5, 0), (6, 6)])],
+)
+def test_appends_are_folded_in_tiers(spark, tmp_path, monkeypatch, versions, live):
+    monkeypatch.setattr(stored, "FOLD", 2)
+    log = StoredTable(spark, f"{tmp_path}/log")
+    latest = StoredTable(spark, f"{tmp_path}/latest", key=["key"])
+    rows = [("odd" if version % 2 else None, version) for version in versions]
+    for row in rows:
+        for table in (log, latest):
+            table.append(pairs(spark, row), version=row[1])
+    assert_same_rows(log.read(), rows)
+    assert_same_rows(latest.read(), rows[-2:])
+    assert [version[:2] for version in stored.live_versions(spark, log.root)] == live
+
+
+def test_any_column_names_can_be_stored(spark, tmp_path):
+    odd = spark.range(1).selectExpr("id AS version", "id AS `avg(metrics.loss)`")
+    assert StoredTable(spark, str(tmp_path)).replace(odd).collect() == odd.collect()
 
 
 def test_partitions_keep_their_type_and_are_pruned(spark, tmp_path):
@@ -76,6 +90,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_intermediate_tables_made_in_it(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        passing = [Path(urlparse(uri).path) for uri in materialize(kept).inputFiles()]
+        assert all(path.exists() for path in passing)
+    assert not any(path.exists() for path in passing)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
