@@ -90,7 +90,8 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
 def find_table(spark: SparkSession, database: str, keywords: Sequence[str]) -> str | None:
     """The first table in name order whose name contains one of the keywords, in any case."""
     matches = any_of(F.lower("table_name").contains(keyword.lower()) for keyword in keywords)
-    return list_tables(spark, database).where(matches).agg(F.min("table_name")).first()[0]
+    first = list_tables(spark, database).where(matches).orderBy("table_name").first()
+    return first.table_name if first else None
 
 
 def preview_table(spark: SparkSession, table: str, rows: int = 5) -> DataFrame:

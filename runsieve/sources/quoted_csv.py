@@ -12,9 +12,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A quoted field may hold a line break, so a task reads a file from its start.
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
-
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write one file per partition into a new folder."""
@@ -22,12 +19,17 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """Read a folder of files, matching their fields to the schema by position."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
+    """Read back what ``write_csv`` wrote, matching fields to the schema by position."""
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
+
 
+def register_inferred_csv(
+    spark: SparkSession, database: str, name: str, folder: str, multi_line: bool = False
+) -> DataFrame:
+    """Register a folder as a table, with names from the headers and types from all the values.
 
-def register_inferred_csv(spark: SparkSession, database: str, name: str, folder: str) -> DataFrame:
-    """Register a folder as a table, with names from the headers and types from all the values."""
-    options = {**_READ_OPTIONS, "inferSchema": "true"}
+    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
+    """
+    options = {**_DIALECT, "inferSchema": "true", "multiLine": str(multi_line)}
     table = qualified_name(database, name)
     return create_external_table(spark, table, folder, "csv", options=options)

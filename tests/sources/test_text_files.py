@@ -50,7 +50,8 @@ def test_a_missing_folder_is_named(spark, tmp_path):
 def test_csv_types_are_inferred_from_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,price,note\n1,2," two\nlines"\n')
     (tmp_path / "b.csv").write_text("id,price,note\n5000000000,2.5,\n")
-    table = register_inferred_csv(spark, scratch_database(spark), "sales", str(tmp_path))
+    database = scratch_database(spark)
+    table = register_inferred_csv(spark, database, "sales", str(tmp_path), multi_line=True)
     assert table.dtypes == [("id", "bigint"), ("price", "double"), ("note", "string")]
     assert_same_rows(table, [(1, 2.0, " two\nlines"), (5_000_000_000, 2.5, None)])
 
