@@ -141,10 +141,9 @@ def low_accuracy_episodes(runs: DataFrame, min_runs: int = 3) -> DataFrame:
     """
     measured = materialize(_measured_runs(runs))
     low = F.col("usual_accuracy") - F.col("accuracy") > DRIFT_THRESHOLD
-    good = (~low).cast("int")
-    counted = model_series(measured).running_sums(
-        _with_usual_accuracy(measured), {"position": F.lit(1), "good_runs": good}, totals=True
-    )
+    terms = {"position": F.lit(1), "good_runs": (~low).cast("int")}
+    series = model_series(measured)
+    counted = series.running_sums(_with_usual_accuracy(measured), terms, totals=["position"])
     episodes = counted.where(low).groupBy("model_name", "usual_accuracy", "good_runs").agg(
         F.min_by("run_id", "position").alias("first_run_id"),
         F.max_by("run_id", "position").alias("last_run_id"),

@@ -73,7 +73,7 @@ def cumulative_shares(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     values = metric_values(df, [], metrics)
     counts = values.groupBy("metric", "metric_value").count()
     series = Series(values, ["metric"], ["metric_value"])
-    reached = series.running_sums(counts, {"reached": F.col("count")}, totals=True)
+    reached = series.running_sums(counts, {"reached": F.col("count")}, totals=["reached"])
     share = (F.col("reached") / F.col("reached_total")).alias("share")
     ranks = Lookup(reached.select("metric", "metric_value", share), ["metric", "metric_value"])
     for metric in metrics:

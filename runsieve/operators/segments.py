@@ -39,7 +39,8 @@ def steady_segments(
     """
     by = series.by
     task_rows = MAX_SEGMENT_ROWS.get(df.sparkSession)
-    sums = series.running_sums(df, {"position": F.lit(1), "prefix": F.col(value)}, totals=True)
+    terms = {"position": F.lit(1), "prefix": F.col(value)}
+    sums = series.running_sums(df, terms, totals=terms)
     points = materialize(
         sums.withColumnsRenamed({key: "key", value: "value"}).select(
             *by, "key", "value", "position", "prefix", "position_total", "prefix_total"

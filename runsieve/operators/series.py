@@ -6,7 +6,7 @@ sample. Windows run inside the blocks, and the little that a block needs from it
 handed over to it. The sample only balances the work; results never depend on it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -88,11 +88,11 @@ class Series:
         return joined.select(*df.columns, F.coalesce(name, "_carried").alias(name))
 
     def running_sums(
-        self, df: DataFrame, terms: Mapping[str, Column], totals: bool = False
+        self, df: DataFrame, terms: Mapping[str, Column], totals: Collection[str] = ()
     ) -> DataFrame:
         """Add each non-null term's sum up to and including the row, under the term's name.
 
-        With ``totals``, also add its sum over the whole group as ``<name>_total``.
+        For the terms named in ``totals``, also add the whole group's sum as ``<name>_total``.
         """
         blocks = self._with_block(df)
         local, carried, combined = {}, [], {}
@@ -100,7 +100,7 @@ class Series:
             local[name] = F.sum(term).over(_so_far(self._within_block))
             carried.append(F.sum(name).over(_earlier(self._across_blocks)).alias(f"_before{name}"))
             combined[name] = F.col(name) + F.coalesce(f"_before{name}", F.lit(0))
-            if totals:
+            if name in totals:
                 local[f"{name}_total"] = F.sum(term).over(_whole(self._within_block))
                 carried.append(F.sum(name).over(_whole(self._across_blocks)).alias(f"_all{name}"))
                 combined[f"{name}_total"] = F.coalesce(f"_all{name}", f"{name}_total")
@@ -162,7 +162,10 @@ class Series:
     def _carry(
         self, rows: DataFrame, blocks: DataFrame, summaries: list[Column], carried: list[Column]
     ) -> DataFrame:
-        """Give each row the ``carried`` windows over its group's block ``summaries``."""
+        """Give each row the ``carried`` windows over its group's block ``summaries``.
+
+        Only groups that are cut have summaries, so at most two per cut are broadcast.
+        """
         per_block = blocks.where(self._is_cut).groupBy(*self._block_columns).agg(*summaries)
         carries = F.broadcast(per_block.select(*self._block_columns, *carried))
         return join_on(rows, carries, self._block_columns, "left")

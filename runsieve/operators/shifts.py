@@ -58,7 +58,7 @@ def ks_distances(df: DataFrame, by: Sequence[str], value: str, is_after: Column)
         F.count_if(~is_after).alias("_before"), F.count_if(is_after).alias("_after")
     )
     reached = Series(df, by, [value]).running_sums(
-        counts, {"before": F.col("_before"), "after": F.col("_after")}, totals=True
+        counts, {"before": F.col("_before"), "after": F.col("_after")}, totals=["before", "after"]
     )
     gap = F.abs(F.try_divide("before", "before_total") - F.try_divide("after", "after_total"))
     return reached.groupBy(*by).agg(

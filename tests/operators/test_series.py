@@ -80,7 +80,7 @@ def test_a_rare_value_is_carried_across_many_blocks(rows):
 def test_sums_and_trailing_windows_hold_when_blocks_are_nearly_empty(rows, kept):
     series, subset = Series(rows, ["g"], ["t", "id"]), rows.where(kept)
     sums = subset.select("*", F.sum("id").over(plain()), F.sum("id").over(Window.partitionBy("g")))
-    assert_same_rows(series.running_sums(subset, {"s": F.col("id")}, totals=True), rows_of(sums))
+    assert_same_rows(series.running_sums(subset, {"s": F.col("id")}, totals=["s"]), rows_of(sums))
     trailing = subset.select("*", F.sum("id").over(plain().rowsBetween(-30, -1)))
     assert_same_rows(series.trailing(subset, 30, {"s": F.sum("id")}), rows_of(trailing))
 
