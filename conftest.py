@@ -17,6 +17,9 @@ SPLIT_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Short-lived generated code gains nothing from the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -24,8 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Short-lived generated code gains nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",

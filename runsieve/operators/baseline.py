@@ -89,7 +89,7 @@ def group_quantiles(
     values = values.where(is_finite("_value"))
     counts = values.groupBy(*by, "_value").agg(F.count("*").alias("_copies"))
     series = Series(values, by, ["_value"])
-    ranked = series.running_sums(counts, {"_rank": F.col("_copies")}, totals=True)
+    ranked = series.running_sums(counts, {"_rank": F.col("_copies")}, totals=["_rank"])
     holders = {}
     for probability in probabilities:
         share = as_fraction(probability)

@@ -33,9 +33,9 @@ _EXACT_JSON = {
 class Series:
     """The groups ``by`` of a table, each in ascending ``order`` with nulls last.
 
-    ``rows`` is counted and sampled to choose the cuts, so it should be cheap to read. The methods
-    that take a DataFrame accept any that resembles it, such as the same table filtered and without
-    its repeats. There, ``order`` must tell the rows of a group apart.
+    ``rows`` is counted and sampled to choose the cuts, so it should be cheap to read and must not
+    change. The methods that take a DataFrame accept any that resembles it, such as the same table
+    filtered and without its repeats. There, ``order`` must tell the rows of a group apart.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
