@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runsieve.analyses.calibration import SEED, plant_anomalies
 from runsieve.operators.frames import sort_rows
 from runsieve.operators.planting import outlier_manifest
-from runsieve.schema import CSV_HEADER, RUN_COLUMNS, RUN_SCHEMA
+from runsieve.schema import CSV_HEADER, CSV_SCHEMA, RUN_COLUMNS
 from runsieve.sources import files
 from runsieve.sources.quoted_csv import read_csv, write_csv
 from runsieve.sources.stored import StoredTable, current_folder, new_version
@@ -34,7 +34,7 @@ def publish_runs(runs: DataFrame, target: str) -> Publication:
     spark = runs.sparkSession
     with new_version(spark, target) as folder:
         write_csv(sort_rows(runs.select(*RUN_COLUMNS), "run_id").toDF(*CSV_HEADER), folder)
-        arrived = read_csv(spark, folder, RUN_SCHEMA)
+        arrived = read_csv(spark, folder, CSV_SCHEMA)
         publication = Publication(
             folder, len(arrived.inputFiles()), files.size_in_bytes(spark, folder), arrived.count()
         )
@@ -47,7 +47,7 @@ def publish_runs(runs: DataFrame, target: str) -> Publication:
 
 def read_published_runs(spark: SparkSession, target: str) -> DataFrame:
     """The rows of the current copy under ``target``."""
-    return read_csv(spark, current_folder(spark, target), RUN_SCHEMA)
+    return read_csv(spark, current_folder(spark, target), CSV_SCHEMA).toDF(*RUN_COLUMNS)
 
 
 def write_planted_runs(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsieve.functions.logic import any_of
-from runsieve.functions.numeric import as_fraction, is_finite, quantile_name
+from runsieve.functions.numeric import as_fraction, finite, is_finite, quantile_name
 from runsieve.operators.frames import metric_values
 from runsieve.operators.histogram import Histogram, Moments
 from runsieve.operators.joins import Lookup, join_on
@@ -41,8 +41,8 @@ class MetricStats:
         return cls(*[F.col(prefix + name) for name in names], quantiles)
 
     def zscore(self, value: Column) -> Column:
-        """The signed distance from the mean in deviations; null if there is no deviation."""
-        return F.try_divide(value - _double(self.mean), _double(self.stddev))
+        """The signed distance from the mean in deviations; null without a usable deviation."""
+        return F.try_divide(value - _double(self.mean), finite(_double(self.stddev)))
 
     def quantile(self, probability: float) -> Column:
         return _double(self.quantiles[probability])

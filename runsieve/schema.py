@@ -25,6 +25,7 @@ RUNS_TABLE = "ml_training_runs"
 KEY_METRICS = ("cost_usd", "accuracy", "training_hours", "dataset_size")
 
 RUN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RUN_TYPES.items())
+CSV_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in zip(CSV_HEADER, RUN_TYPES.values()))
 CORRECTION_SCHEMA = f"change_id bigint, changed_at timestamp_ntz, change_kind string, {RUN_SCHEMA}"
 EVALUATION_SCHEMA = (
     "eval_id bigint, model_name string, run_id string, environment string, "

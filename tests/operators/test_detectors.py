@@ -20,7 +20,10 @@ def test_the_smallest_sample_with_a_zscore_outlier(spark):
     assert (row.x, round(row.x_zscore, 2)) == (1, 3.02)
 
 
-@pytest.mark.parametrize("values", [[0] * 9 + [1], [0.1] * 1000, [5], [1, 2, math.nan, math.inf]])
+@pytest.mark.parametrize(
+    "values",
+    [[0] * 9 + [1], [0.1] * 1000, [5], [1, 2, math.nan, math.inf], [1.7e308, -1.7e308, 1.7e308, 1]],
+)
 def test_no_zscore_outliers_in_short_constant_or_spoiled_samples(spark, values):
     assert detectors.zscore_outliers(column_frame(spark, values), ["x"]).isEmpty()
 
