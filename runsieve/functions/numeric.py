@@ -6,11 +6,14 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LARGEST = sys.float_info.max
+
 
 def is_finite(value: Column | str) -> Column:
     """Whether the value is a number other than NaN and the infinities."""
-    value = F.col(value) if isinstance(value, str) else value
-    return value.between(-sys.float_info.max, sys.float_info.max)
+    if isinstance(value, str):
+        return F.expr(f"`{value}` >= -{_LARGEST}D AND `{value}` <= {_LARGEST}D")
+    return value.between(-_LARGEST, _LARGEST)
 
 
 def finite(value: Column | str) -> Column:
@@ -19,8 +22,7 @@ def finite(value: Column | str) -> Column:
     Spark orders NaN above every number, so one NaN would otherwise spoil a mean and pass every
     upper threshold.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(is_finite(value), value)
+    return F.when(is_finite(value), F.col(value) if isinstance(value, str) else value)
 
 
 def sample_stddev(name: str) -> Column:

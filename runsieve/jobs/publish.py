@@ -10,7 +10,7 @@ from runsieve.operators.frames import sort_rows
 from runsieve.operators.planting import outlier_manifest
 from runsieve.schema import CSV_HEADER, CSV_SCHEMA, RUN_COLUMNS
 from runsieve.sources import files
-from runsieve.sources.quoted_csv import read_csv, write_csv
+from runsieve.sources.quoted_csv import read_csv, register_csv, write_csv
 from runsieve.sources.stored import StoredTable, current_folder, new_version
 
 log = logging.getLogger(__name__)
@@ -26,10 +26,11 @@ class Publication:
     row_count: int
 
 
-def publish_runs(runs: DataFrame, target: str) -> Publication:
+def publish_runs(runs: DataFrame, target: str, table: str | None = None) -> Publication:
     """Write the runs in id order as CSV files, and make them the current copy under ``target``.
 
-    The new copy takes the place of the previous one only after its rows have been counted.
+    The new copy takes the place of the previous one only after its rows have been counted. A
+    ``table`` in the catalog is moved along with it, for readers who know the copy by name.
     """
     spark = runs.sparkSession
     with new_version(spark, target) as folder:
@@ -41,6 +42,8 @@ def publish_runs(runs: DataFrame, target: str) -> Publication:
         sent = runs.count()
         if not publication.file_count or publication.row_count != sent:
             raise RuntimeError(f"sent {sent} rows, but found {publication}")
+    if table:
+        register_csv(spark, table, folder, CSV_SCHEMA)
     log.info("published %s", publication)
     return publication
 

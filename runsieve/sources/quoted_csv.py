@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from runsieve.sources.catalog import create_external_table, qualified_name
+from runsieve.sources.catalog import create_external_table, drop_table, qualified_name
 
 _DIALECT = {
     "header": "true",
@@ -23,6 +23,12 @@ def read_csv(spark: SparkSession, folder: str, schema: str | StructType) -> Data
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
 
 
+def register_csv(spark: SparkSession, table: str, folder: str, schema: str) -> None:
+    """Make a qualified name stand for what ``write_csv`` wrote, instead of any earlier folder."""
+    drop_table(spark, table)
+    create_external_table(spark, table, folder, "csv", schema, {**_DIALECT, "multiLine": "true"})
+
+
 def register_inferred_csv(
     spark: SparkSession, database: str, name: str, folder: str, multi_line: bool = False
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from runsieve.jobs.publish import publish_runs, read_published_runs
 from runsieve.schema import CSV_HEADER
+from runsieve.sources.catalog import scratch_database
 from tests.support import run, runs_frame, settings
 
 NAMES = [
@@ -50,7 +51,9 @@ def test_files_have_headers_and_follow_each_other_in_id_order(spark, tmp_path):
 
 
 def test_a_new_copy_replaces_the_previous_one(spark, tmp_path):
+    table = f"{scratch_database(spark)}.published"
     for numbers in ([1, 2], [3]):
-        publish_runs(runs_frame(spark, map(run, numbers)), str(tmp_path))
+        publish_runs(runs_frame(spark, map(run, numbers)), str(tmp_path), table)
+        assert spark.table(table).count() == len(numbers)
     (row,) = read_published_runs(spark, str(tmp_path)).collect()
     assert row.run_id == "run-00003"
