@@ -176,11 +176,14 @@ def slow_declines(runs: DataFrame, allowance: float = 0.02, limit: float = 0.5)
     shortfall = F.col("usual_accuracy") - F.col("accuracy") - allowance
     terms = {"position": F.lit(1), "total": F.rint(shortfall * 1e6).cast("bigint")}
     summed = materialize(series.running_sums(_with_usual_accuracy(plausible), terms))
-    deficit = (F.col("total") - F.least("lowest", F.lit(0))) / 1e6
-    with_lowest = series.running_min(summed, "total", "lowest")
-    charted = materialize(with_lowest.withColumn("deficit", deficit))
-    last_clear = F.when(F.col("deficit") == 0, F.col("position"))
-    in_deficit = series.latest_before(charted, last_clear, "spell").where("deficit > 0")
+    # Of equally low points the latest counts, so it also names the spell that follows it.
+    points = summed.withColumn("point", F.expr("struct(total, -position AS age)"))
+    trough = F.expr("least(lowest, struct(0L AS total, 0L AS age))")
+    in_deficit = (
+        series.running_min(points, "point", "lowest")
+        .withColumns({"deficit": (F.col("total") - trough["total"]) / 1e6, "spell": trough["age"]})
+        .where("deficit > 0")
+    )
     alarm = F.when(F.col("deficit") > limit, F.col("position"))
     spells = in_deficit.groupBy("model_name", "usual_accuracy", "spell").agg(
         F.min_by("run_id", "position").alias("first_run_id"),

@@ -68,7 +68,7 @@ def _bytes_in_memory(df: DataFrame) -> int:
         if isinstance(field.dataType, StringType | StructType | ArrayType)
     ]
     per_row = " + ".join([str(8 * (len(df.columns) + 4)), *variable])
-    return df.coalesce(1).selectExpr(f"coalesce(sum({per_row}), 0)").first()[0]
+    return df.selectExpr(f"coalesce(sum({per_row}), 0)").first()[0]
 
 
 class Lookup:
