@@ -10,7 +10,7 @@ from runsieve.analyses.runs import (
     scored_distinct_runs,
     with_likely_cause,
 )
-from runsieve.functions.logic import all_matches, count_holding
+from runsieve.functions.logic import all_matches, count_holding, first_match
 from runsieve.operators.baseline import group_quantiles
 from runsieve.operators.joins import Lookup, join_on
 from runsieve.sources.scratch import materialize
@@ -94,21 +94,19 @@ def risk_factors(runs: DataFrame, min_runs: int = 30) -> DataFrame:
 def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Alerts that open, close or change score between two tables with one row per run.
 
-    Each version is scored against its own statistics, so untouched runs can change too. Only runs
-    that alert in either version are shuffled and compared.
+    Each version is scored against its own statistics, so untouched runs can change too.
     """
-    versions = [
+    old, new = (
         RUN_SCORECARD.score(runs).select("run_id", F.col("outlier_score").alias(name))
         for name, runs in (("score_before", before), ("score_after", after))
-    ]
-    scores = versions[0].unionByName(versions[1], allowMissingColumns=True)
+    )
     was_alert, is_alert = map(RUN_SCORECARD.is_alert, ("score_before", "score_after"))
-    alerting = Lookup(scores.where(was_alert | is_alert).select("run_id"), ["run_id"])
-    change = F.when(was_alert & is_alert, "rescored").when(is_alert, "opened").otherwise("closed")
+    change = first_match(
+        {"rescored": was_alert & is_alert, "opened": is_alert, "closed": was_alert}
+    )
     return (
-        alerting.join(scores, "left_semi")
-        .groupBy("run_id")
-        .agg(*[F.max(name).alias(name) for name in ("score_before", "score_after")])
+        old.join(new, "run_id", "full")
         .where("score_before IS DISTINCT FROM score_after")
         .withColumn("alert_change", change)
+        .dropna(subset="alert_change")
     )

@@ -43,15 +43,20 @@ def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join for ``rows`` with hot keys and a ``lookup`` with few rows per key.
 
     The rows of a hot key stay as spread out as they are in the input, and only that key's lookup
-    rows are copied to meet them. ``how`` is an inner, left, semi or anti join.
+    rows are copied to meet them. ``how`` is an inner, left, semi or anti join. Hot keys are found
+    in a sample of ``rows``, or of ``keys`` if that is a cheaper way to the same keys.
     """
     partitions = SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    hashes = _hot_key_hashes(rows, on, partitions)
+    hashes = _hot_key_hashes(rows if keys is None else keys, on, partitions)
     if not hashes:
         return join_on(rows, lookup, on, how)
     salts = F.when(key_is_among(on, hashes), min(4 * partitions, 1024)).otherwise(1)
@@ -88,8 +93,8 @@ class Lookup:
             on_disk <= limit and _bytes_in_memory(self.rows) <= limit
         )
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined with this table."""
+    def join(self, rows: DataFrame, how: str = "inner", keys: DataFrame | None = None) -> DataFrame:
+        """``rows`` joined with this table. The arguments are those of ``salted_join``."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.rows), self.on, how)
-        return salted_join(rows, self.rows, self.on, how)
+        return salted_join(rows, self.rows, self.on, how, keys)

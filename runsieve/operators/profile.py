@@ -76,8 +76,13 @@ def cumulative_shares(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     reached = series.running_sums(counts, {"reached": F.col("count")}, totals=["reached"])
     share = (F.col("reached") / F.col("reached_total")).alias("share")
     ranks = Lookup(reached.select("metric", "metric_value", share), ["metric", "metric_value"])
+    ranked = df
     for metric in metrics:
-        value = F.col(metric).cast("double")
-        keyed = df.withColumns({"metric": F.lit(metric), "metric_value": value})
-        df = ranks.join(keyed, "left").select(*df.columns, F.col("share").alias(f"{metric}_rank"))
-    return df
+        own = ranks
+        if not ranks.is_small:
+            # Measured apart, only the metrics with very many values cost a shuffle.
+            own = Lookup(ranks.rows.where(F.col("metric") == metric), ranks.on)
+        key = {"metric": F.lit(metric), "metric_value": F.col(metric).cast("double")}
+        joined = own.join(ranked.withColumns(key), "left", keys=df.withColumns(key))
+        ranked = joined.select(*ranked.columns, F.col("share").alias(f"{metric}_rank"))
+    return ranked
