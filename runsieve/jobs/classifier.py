@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 # The most classes that Spark's trees accept. Verdicts rarer than these are never predicted.
 MAX_CLASSES = 100
 
+# Every task of a training step reports on all possible splits, so tiny tasks are wasteful.
+_EXAMPLES_PER_TASK = 20_000
+
 # A tree splits on one feature at a time, so it is also given the relations that faults upset.
 _RELATIONS = (
     "try_divide(cost_usd, training_hours)",
@@ -56,7 +59,8 @@ def train_classifier(training: DataFrame, model_root: str) -> None:
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(labels.count(), 2)}}
         labelled = training.join(F.broadcast(labels), "verdict").withMetadata("label", classes)
         # The forest samples rows by their position, so a fixed layout makes it repeatable.
-        laid_out = labelled.repartition(SHUFFLE_PARTITIONS.get(spark), "run_id")
+        tasks = min(SHUFFLE_PARTITIONS.get(spark), 1 + training.count() // _EXAMPLES_PER_TASK)
+        laid_out = labelled.repartition(tasks, "run_id")
         examples = laid_out.sortWithinPartitions("run_id").select("label", _features())
         forest = RandomForestClassifier(
             numTrees=15,
