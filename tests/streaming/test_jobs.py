@@ -231,3 +231,19 @@ def test_adaptive_scores_learn_from_earlier_sound_runs_only(spark, tmp_path):
     )
     learned = job.baselines().where("model_name = 'ranker' AND metric = 'cost_usd'").first()
     assert (learned.cnt, learned.mean) == (5, 116.0)
+
+
+def test_a_job_left_running_picks_up_files_as_they_land(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    job = Incidents(spark, f"{tmp_path}/job")
+    query = job.start(stream_parquet(spark, str(folder), RUN_SCHEMA), interval="100 milliseconds")
+    try:
+        for count in (1, 2):
+            runs = [run(number, dataset_size=5) for number in range(count)]
+            awkward.write_table(folder / ".incomplete", "training_runs", runs)
+            (folder / ".incomplete").rename(folder / f"{count}.parquet")
+            query.processAllAvailable()
+            assert job.result().first().run_count == count
+    finally:
+        query.stop()
