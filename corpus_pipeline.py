@@ -42,7 +42,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     redacted = redact_secrets(boxed(docs, F.col("text")))
     renewed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        renewed = renewed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        renewed = renewed.withField("n_chars", length)
     row = F.when(F.col("text") != F.col("row.text"), renewed).otherwise(F.col("row"))
     return redacted.select(row.alias("row")).select("row.*")
 

@@ -40,7 +40,7 @@ def to_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def from_binary(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``to_binary``: all values of a column without nulls, and their number by row."""
+    """The inverse of ``to_binary``: all values of a column, and their number in each row."""
     sizes, width = byte_lengths(column), np.dtype(dtype).itemsize
     if not sizes.any():
         return np.empty(0, dtype), sizes

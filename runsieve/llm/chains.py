@@ -58,7 +58,9 @@ class Chains:
             states[before] *= beta
         return states, moves * transition, scales
 
-    def viterbi(self, initial: np.ndarray, transition: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    def viterbi(
+        self, initial: np.ndarray, transition: np.ndarray, scores: np.ndarray
+    ) -> np.ndarray:
         """The states of each sequence's heaviest path. The arguments are logarithms of weights."""
         best = scores.T.copy()
         best[:, self.first] += initial[:, None]

@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field that tags tokens as outside, beginning or inside a span."""
+"""A linear-chain conditional random field with the tags outside, begin and inside."""
 
 from collections import deque
 from collections.abc import Callable, Sequence

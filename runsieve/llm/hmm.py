@@ -24,17 +24,18 @@ _FIRST_STAY = 0.95
 
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities ``initial[state]``, ``transition[state, next]``, ``emission[symbol, state]``."""
+    """The tables ``initial[state]``, ``transition[state, next]``, ``emission[symbol, state]``."""
 
     initial: np.ndarray
     transition: np.ndarray
     emission: np.ndarray
 
     def log10_likelihoods(self, sequences: pa.Array) -> np.ndarray:
-        """The exact probability of each sequence, over all paths, by the scaled forward recursion."""
+        """Each sequence's exact probability over all paths, by the scaled forward recursion."""
         result = np.empty(len(sequences))
         for rows, chains, symbols in _by_length(sequences):
-            _, scales = chains.forward(self.initial, self.transition, self.emission.take(symbols, 0))
+            emitted = self.emission.take(symbols, 0)
+            _, scales = chains.forward(self.initial, self.transition, emitted)
             result[rows] = np.bincount(chains.sequence, np.log10(scales))
         return result
 

@@ -135,7 +135,8 @@ def _count_tokens(texts: DataFrame, settings: ModelSettings) -> _Vocabulary:
 
 def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     """Store each text's symbols, sums of log10(count + 1) over its head tokens, and its tail."""
-    shared, rare_symbol = texts.sparkSession.sparkContext.broadcast(vocabulary.head), vocabulary.symbols
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary.head)
+    rare_symbol = vocabulary.symbols
 
     def encode(batches: Batches) -> Batches:
         head = shared.value

@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, without repeating any source more than a set number of times."""
+"""Mixing sources to target weights, with a limit on how often a source is repeated."""
 
 import math
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from runsieve.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``volume`` times the corpus's words, and a source at most ``max_epochs`` times."""
+    """The mix holds ``volume`` times the corpus's words, and no source over ``max_epochs``."""
 
     volume: float = 1.0
     max_epochs: int = 3
@@ -129,4 +129,5 @@ def _quotas(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Look
 
 
 def _copies() -> Column:
-    return (F.col("epochs") + holds(F.col("draw") <= F.col("last_draw")).cast("int")).alias("copies")
+    one_more = holds(F.col("draw") <= F.col("last_draw")).cast("int")
+    return (F.col("epochs") + one_more).alias("copies")

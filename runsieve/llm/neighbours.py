@@ -1,8 +1,8 @@
 """Approximate nearest neighbours from randomly rotated one-bit codes.
 
 A vector is kept as the signs of its rotated offset from a centre, with the offset's length and how
-well the signs align with it. These give an unbiased estimate of any inner product and a bound on its
-error, and only vectors that the bound cannot rule out are measured exactly. See Gao and Long,
+well the signs align with it. These give an unbiased estimate of any inner product and a bound on
+its error, and only vectors that the bound cannot rule out are measured exactly. See Gao and Long,
 "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound" (2024).
 """
 
@@ -144,8 +144,8 @@ def nearest_neighbours(
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
 
     tile = ["block", "shard"]
-    left = asked.select("*", one_of(blocks).alias("block")).withColumn("shard", each_of(shards))
-    right = index.rows.select("*", one_of(shards).alias("shard")).withColumn("block", each_of(blocks))
+    left = asked.withColumn("block", one_of(blocks)).withColumn("shard", each_of(shards))
+    right = index.rows.withColumn("shard", one_of(shards)).withColumn("block", each_of(blocks))
     tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
     found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

@@ -17,7 +17,7 @@ from runsieve.llm.tokens import TextEncoder
 
 
 def decompose(lengths: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each piece, the number of its document and its length; a document's longest come first."""
+    """The document number and the length of each piece. A document's longest come first."""
     sizes = max_length >> np.arange(max_length.bit_length())
     counts = lengths[:, None] // sizes
     counts[:, 1:] %= 2
@@ -67,9 +67,10 @@ def pack_documents(
                 }
             )
 
-    schema = (
-        "sequence_id bigint, length bigint, doc_id bigint, start bigint, doc_tokens bigint, ids binary"
-    )
+    schema = """
+        sequence_id bigint, length bigint, doc_id bigint, start bigint, doc_tokens bigint,
+        ids binary
+    """
     pieces = documents.select(*id_and_text(key, text)).mapInArrow(cut, schema)
     stored = materialize_bulk(pieces.withColumn("task", F.spark_partition_id()))
     numbered = continue_over_tasks(stored, "sequence_id", F.lit(1), ["length", "task"])

@@ -40,6 +40,25 @@ FEATURES = {
     "asin(sqrt(n_repeat_words / (n_words + 30)))": 0.12,
 }
 
+_WINDOW_HASH = " ^ ".join(f"shiftright(hashes[i + {n}], {7 * n})" for n in range(WINDOW_WORDS))
+_PLACE = "int(key & 2147483647)"
+_WINDOW_AT_PLACE = ", ".join(f"words[{_PLACE} + {n}]" for n in range(WINDOW_WORDS))
+
+# Repeated windows are found within the row. A key is a window's hash above its place, so sorting
+# plain numbers brings the suspects together, and only they are compared as text.
+_REPEAT_SEARCH = {
+    "hashes": "transform(words, word -> xxhash64(word))",
+    "keys": f"""sort_array(transform(
+        IF(size(hashes) > {WINDOW_WORDS}, sequence(0, size(hashes) - {WINDOW_WORDS}), array()),
+        i -> coalesce(shiftleft({_WINDOW_HASH}, 31) | i, 0)))""",
+    "suspects": f"""sort_array(transform(
+        filter(keys, (key, n) -> shiftright(key ^ get(keys, n - 1), 31) = 0
+                              OR shiftright(key ^ get(keys, n + 1), 31) = 0),
+        key -> struct(concat_ws(' ', {_WINDOW_AT_PLACE}) AS text, {_PLACE} AS i)))""",
+    "repeats": """filter(
+        suspects, (w, n) -> w.text IN (get(suspects, n - 1).text, get(suspects, n + 1).text))""",
+}
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -67,9 +86,10 @@ def text_statistics(texts: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(SYMBOL)).alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_capitals"),
     )
-    split = texts.select(*others, parts).select("*", computed_once(_sorted_windows()))
-    twice = "(w, i) -> w.phrase IN (get(windows, i - 1).phrase, get(windows, i + 1).phrase)"
-    covered = f"transform(filter(windows, {twice}), w -> sequence(w.i, w.i + {WINDOW_WORDS - 1}))"
+    split = texts.select(*others, parts)
+    for name, step in _REPEAT_SEARCH.items():
+        split = split.select("*", computed_once(F.expr(step).alias(name)))
+    covered = f"transform(repeats, w -> sequence(w.i, w.i + {WINDOW_WORDS - 1}))"
     counted = split.withColumns(
         {
             "n_words": F.size("words"),
@@ -82,16 +102,6 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     return counted.select(*others, *[F.col(name).cast("bigint") for name in STATISTICS])
 
 
-def _sorted_windows() -> Column:
-    """All windows of ``words`` with their place, or none if their hashes prove them distinct."""
-    window = ", ".join(f"words[i + {offset}]" for offset in range(WINDOW_WORDS))
-    last = f"size(words) - {WINDOW_WORDS}"
-    hashes = f"transform(sequence(0, {last}), i -> xxhash64({window}))"
-    phrases = f"transform(sequence(0, {last}), i -> struct(concat_ws(' ', {window}) AS phrase, i))"
-    may_repeat = f"{last} > 0 AND size(array_distinct({hashes})) <= {last}"
-    return F.expr(f"IF({may_repeat}, sort_array({phrases}), array())").alias("windows")
-
-
 def assess_quality(
     documents: DataFrame,
     rules: QualityRules = QualityRules(),

@@ -98,7 +98,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     revisits = records.where("record_type = 'revisit'").drop("payload")
 
     link = ["refers_to_record"]
-    originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "payload")
+    originals = responses.select("record_id", "page_id", "payload")
+    originals = originals.toDF(*link, "refers_to", "payload")
     revisited = originals.join(revisits.select(link).distinct(), link, "left_semi").distinct()
     resolved = Lookup(revisited, link).join(revisits, "left")
     described = responses.unionByName(resolved, allowMissingColumns=True)

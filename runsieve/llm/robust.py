@@ -53,7 +53,7 @@ def fit_groups(
     tolerance: float = 0.01,
     max_steps: int = 30,
 ) -> DataFrame:
-    """``centre``, ``precision`` and ``log_det`` for each ``group`` with ``min_points`` arrays ``x``.
+    """``centre, precision, log_det`` for each ``group`` with ``min_points`` arrays ``x``.
 
     An estimate rests on the share ``support`` of its group. The squares of ``floors`` are added to
     the variances, so a coordinate that is constant on the support does not make them singular.

@@ -49,12 +49,13 @@ class Tokens:
         self.starts = np.flatnonzero(visible[1:] & parted) + 1
         self.ends = np.flatnonzero(visible[:-1] & parted) + 1
         self.text_starts = np.cumsum([len(text) + 1 for text in [_MARGIN, *texts[:-1]]])
-        self._per_text = np.diff(self.starts.searchsorted(self.text_starts), append=len(self.starts))
+        first_tokens = self.starts.searchsorted(self.text_starts)
+        self._per_text = np.diff(first_tokens, append=len(self.starts))
         per_line = np.diff(self.starts.searchsorted(np.flatnonzero(self._characters == ord("\n"))))
         self.line_lengths = per_line[per_line > 0]
 
     def features(self) -> list[np.ndarray]:
-        """Each token's shape and form, those of its neighbours, nearby words, and its file's look."""
+        """Shape and form of each token and its neighbours, nearby words, and its file's look."""
         shape, form = self._shapes_and_forms()
         is_word = self._classes[self.starts] > 0
         is_mixed = form % _MIXTURE_STEPS > 0
@@ -70,7 +71,7 @@ class Tokens:
         def at(values: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
             return np.append(values, 0)[neighbour]
 
-        shape_before, cue, cue_ending = at(shape, before), at(word, word_before), at(ending, word_before)
+        shape_before, cue_ending = at(shape, before), at(ending, word_before)
         assigns = np.isin(self._characters[self.starts], list(b":="))
         return [
             shape,
@@ -81,7 +82,7 @@ class Tokens:
             at(shape, after),
             at(form, before),
             at(form, after),
-            cue,
+            at(word, word_before),
             cue_ending ^ is_mixed,
             at(cue_ending, word_before),
             at(word, after),

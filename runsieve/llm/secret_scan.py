@@ -88,7 +88,7 @@ def bootstrap_tagger(
     for carrier in [*carriers, *[""] * 200]:
         planted, spans = with_planted_values(carrier, rng.randint(1, 5 if carrier else 14), rng)
         starts = {start for start, _ in spans}
-        matched = [(span.start, span.end) for span in rule_spans(planted) if span.start not in starts]
+        matched = [(start, end) for _, start, end in rule_spans(planted) if start not in starts]
         examples.append(Example(planted, [*spans, *matched]))
     return fit_tagger(examples)
 

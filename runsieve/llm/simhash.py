@@ -77,8 +77,9 @@ def close_pairs(
     )
     residents = placed.selectExpr("home AS anchor", "fingerprint AS resident")
 
-    loads = residents.groupBy("anchor").agg(F.ceil(F.count("*") / residents_per_task).alias("parts"))
-    crowded, parts = Lookup(loads.where("parts > 1"), ["anchor"]), F.coalesce("parts", F.lit(1))
+    needed = F.ceil(F.count("*") / residents_per_task).alias("parts")
+    crowded = Lookup(residents.groupBy("anchor").agg(needed).where("parts > 1"), ["anchor"])
+    parts = F.coalesce("parts", F.lit(1))
     own_part, every_part = F.pmod(F.xxhash64("resident"), parts), F.sequence(F.lit(0), parts - 1)
     residents = crowded.join(residents, "left").withColumn("part", own_part)
     visitors = crowded.join(visitors, "left").withColumn("part", F.explode(every_part))

@@ -111,7 +111,8 @@ def write_token_files(
 
     def tokenize(batches: Batches) -> Batches:
         for doc_ids, ids, lengths in encoder.encode(batches):
-            yield pa.record_batch({"doc_id": doc_ids, "ids": to_binary(ids.astype(narrow), lengths)})
+            packed = to_binary(ids.astype(narrow), lengths)
+            yield pa.record_batch({"doc_id": doc_ids, "ids": packed})
 
     texts = documents.select(*id_and_text(key, text))
     tokenized = materialize_bulk(texts.mapInArrow(tokenize, "doc_id bigint, ids binary"))
@@ -142,8 +143,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             with open_file(f"{folder}/{checkpoint['file']}") as file:
                 block = file.read_at(checkpoint["length"], checkpoint["offset"])
             doc_ids, ids, lengths = block_format.unpack(block)
-            starts = checkpoint["first_token"] + starts_of(lengths)
-            yield pa.record_batch([doc_ids, starts, to_binary(ids, lengths)], ["doc_id", "start", "ids"])
+            starts, packed = checkpoint["first_token"] + starts_of(lengths), to_binary(ids, lengths)
+            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": packed})
 
     checkpoints = spark.read.parquet(f"{folder}/checkpoints")
     tokens = checkpoints.agg(F.sum("n_tokens")).first()[0] or 1

@@ -40,7 +40,8 @@ class TextEncoder:
         self.end_id = end_id
         self.id_count = max(tokenizer.get_vocab_size(), end_id + 1)
 
-        # Special tokens are case-sensitive, and so is the composition of combining marks.
+        # Special tokens are case-sensitive, and so is the composition of combining marks. The
+        # empty pattern matches every text.
         special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         self._needs_whole_text = "|".join([r"[\x{300}-\x{36F}]", *special]) if by_word else ""
         if by_word:
@@ -52,15 +53,16 @@ class TextEncoder:
         self._shared = spark.sparkContext.broadcast({"definition": definition, "words": {}})
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For lots of ``doc_id`` and ``text``: the documents, all their ids, and how many each has."""
+        """For lots of ``doc_id, text``: the documents, all their ids, and how many each has."""
         state = self._shared.value
         if "tokenizer" not in state:
             state["tokenizer"] = _load(state["definition"])
+        tokenizer = state["tokenizer"]
         for batch in small_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
             texts = batch["text"]
             whole = pc.match_substring_regex(texts, self._needs_whole_text)
-            encoded = _encode_by_word(state["tokenizer"], state["words"], pc.if_else(whole, "", texts))
-            if others := _encode(state["tokenizer"], texts.filter(whole).to_pylist()):
+            encoded = _encode_by_word(tokenizer, state["words"], pc.if_else(whole, "", texts))
+            if others := _encode(tokenizer, texts.filter(whole).to_pylist()):
                 encoded = pc.replace_with_mask(encoded, whole, pa.array(others, pa.binary()))
             ids, lengths = from_binary(encoded, ID_TYPE)
             yield batch["doc_id"], np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1

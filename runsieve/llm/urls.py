@@ -28,7 +28,7 @@ _WEAKEST, _UNKNOWN, _STRONGEST = 2.0, 10.0, 200.0
 
 @dataclass(frozen=True)
 class ReputationSettings:
-    """A host is blocked if, with ``confidence``, more than ``max_bad_rate`` of its pages are bad."""
+    """A host is blocked if, with ``confidence``, over ``max_bad_rate`` of its pages are bad."""
 
     max_bad_rate: float = 0.5
     confidence: float = 0.95
@@ -104,8 +104,9 @@ def judge_urls(
     result, and no outcomes allow whatever no rule blocks. Other columns are ignored.
     """
     urls = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"))
-    seen = outcomes.select("url", "is_bad").unionByName(urls.select("url"), allowMissingColumns=True)
-    hosts = materialize(host_reputation(seen, settings).select("host", "bad_rate", "bad_rate_bound"))
+    seen = outcomes.select("url", "is_bad").union(urls.select("url", F.lit(None)))
+    reputation = host_reputation(seen, settings)
+    hosts = materialize(reputation.select("host", "bad_rate", "bad_rate_bound"))
     known = hosts.join(_rules_by_host(hosts, rules), "host", "left")
 
     split = urls.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
@@ -122,7 +123,7 @@ def judge_urls(
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rules`` of each host and of the domains above it, as structs that sort by precedence."""
+    """The ``rules`` of each host and the domains above it, as structs that sort by precedence."""
     complete = rules.dropna(subset=["host", "verdict"]).fillna({"path": ""})
     name = F.concat("host", "path")
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")

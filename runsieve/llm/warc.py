@@ -34,7 +34,9 @@ _SKIPPABLE_FRAME = "<II"
 _DICTIONARY_MAGIC = 0x184D2A5D
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BYTES_AT_ONCE = 4 * 1024**2
 
 _INDEX = pa.schema(
@@ -186,9 +188,11 @@ def _train_dictionary(pages: DataFrame, settings: ArchiveSettings, date: str) ->
     records = [_record(page, date) for page in sample.to_pylist()]
     size = min(settings.dictionary_bytes, sum(map(len, records)) // 10)
     try:
-        return zstandard.train_dictionary(size, records, k=1024, d=8, level=settings.level).as_bytes()
+        trained = zstandard.train_dictionary(size, records, k=1024, d=8, level=settings.level)
     except zstandard.ZstdError:
+        # There are too few records to learn from.
         return b""
+    return trained.as_bytes()
 
 
 def _digest(payload: bytes) -> str:
