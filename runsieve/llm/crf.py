@@ -71,8 +71,8 @@ class Likelihood:
         tags, moved, scales = self._chains.expectations(moves[OUTSIDE], moves, np.exp(scores))
         moved[OUTSIDE] += tags[self._chains.first].sum(axis=0)
 
-        observed = np.vdot(scores, self._truth) + np.vdot(transition, self._true_moves)
-        loss = np.log(scales).sum() - observed + self._penalty / 2 * np.vdot(point, point)
+        observed = _dot(scores, self._truth) + _dot(transition, self._true_moves)
+        loss = np.log(scales).sum() - observed + self._penalty / 2 * _dot(point, point)
         excess = [
             np.bincount(self._rows.ravel(), np.tile(column, len(self._rows)))
             for column in (tags - self._truth).T
@@ -104,21 +104,26 @@ def _minimize(objective: Callable, point: np.ndarray, max_steps: int) -> np.ndar
     """Limited-memory BFGS with backtracking, for a strictly convex objective."""
     loss, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
-    scale = 1 / max(np.linalg.norm(gradient), 1)
+    scale = 1 / max(_dot(gradient, gradient) ** 0.5, 1)
     for _ in range(max_steps):
-        if np.linalg.norm(gradient) < 1e-3:
+        if _dot(gradient, gradient) < 1e-6:
             break
         step, shares = -gradient, []
         for moved, bent in reversed(history):
-            shares.append(np.vdot(moved, step) / np.vdot(moved, bent))
+            shares.append(_dot(moved, step) / _dot(moved, bent))
             step -= shares[-1] * bent
         step *= scale
         for (moved, bent), share in zip(history, reversed(shares)):
-            step += (share - np.vdot(bent, step) / np.vdot(moved, bent)) * moved
-        while not (tried := objective(point + step))[0] <= loss + 1e-4 * np.vdot(gradient, step):
+            step += (share - _dot(bent, step) / _dot(moved, bent)) * moved
+        while not (tried := objective(point + step))[0] <= loss + 1e-4 * _dot(gradient, step):
             step /= 2
         bent = tried[1] - gradient
         history.append((step, bent))
-        scale = np.vdot(step, bent) / np.vdot(bent, bent)
+        scale = _dot(step, bent) / _dot(bent, bent)
         point, (loss, gradient) = point + step, tried
     return point
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """An inner product without BLAS, whose threads only wait for each other on a busy machine."""
+    return (left * right).sum()

@@ -74,12 +74,16 @@ def _word(rng: random.Random) -> str:
     return _string(rng, string.ascii_lowercase, 3, 9)
 
 
+def _nickname(rng: random.Random) -> str:
+    return _word(rng).title() + _string(rng, string.digits, 1, 4) + _word(rng)
+
+
 def _secret(rng: random.Random) -> tuple[str, str]:
     """A way to use a secret, and its value. A short password is secret only by its context."""
     if rng.random() < 0.3:
         passwords = (
             _string(rng, _ALPHANUMERIC, 8, 16),
-            _word(rng).title() + _string(rng, string.digits, 1, 4) + _word(rng),
+            _nickname(rng),
             _word(rng) + _string(rng, string.digits, 1, 4),
             rng.choice("!#$%&*@").join(_string(rng, _ALPHANUMERIC, 3, 8) for _ in range(2)),
         )
@@ -106,6 +110,7 @@ def _look_alike(rng: random.Random) -> tuple[str, str]:
         _word(rng) + "".join(_word(rng).title() for _ in range(number(1, 3))),
         rng.choice("_-").join(_word(rng) for _ in range(number(2, 4))),
         f"{_word(rng)}{number(1, 999)}",
+        _nickname(rng),
         f"{_word(rng)}.{number(1, 99)}@{_word(rng)}{number(1, 9)}.example.com",
         f"{_word(rng)}.{number(1, 99)}@{_word(rng)}{number(1, 9)}.example.org".upper(),
         f"https://example.org/{_word(rng)}/{number(1, 9999)}",

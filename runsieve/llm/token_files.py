@@ -102,9 +102,9 @@ def write_token_files(
     """Tokenize the documents, write them to a new folder in id order, and return the checkpoints.
 
     A null or empty text is a lone end id. Texts of any length are encoded whole; a long one makes
-    its block longer than ``block_tokens``. Rows with the same id are all written, ordered by the
-    checksum of their ids, and null ids come last. An empty table gives a folder without blocks.
-    Other columns are ignored.
+    its block longer than ``block_tokens``. Rows with the same id are all written, the shorter
+    first, and null ids come last. An empty table gives a folder without blocks. Other columns are
+    ignored.
     """
     folder = files.qualified(documents.sparkSession, folder)
     narrow = np.dtype("<u2" if encoder.id_count <= 2**16 else ID_TYPE)
@@ -125,7 +125,7 @@ def write_token_files(
         if (first := next(blocks, None)) is not None:
             yield _write_file(folder, chain([first], blocks), BlockFormat(frequencies), narrow)
 
-    ordered = in_order(tokenized, F.asc_nulls_last("doc_id"), F.crc32("ids"))
+    ordered = in_order(tokenized, F.asc_nulls_last("doc_id"), F.length("ids"), F.crc32("ids"))
     written = materialize(ordered.mapInArrow(write, from_arrow_schema(_CHECKPOINTS)))
     checkpoints = continue_over_tasks(written, "first_token", F.col("n_tokens")).drop("task")
     return store(checkpoints, f"{folder}/checkpoints")

@@ -1,4 +1,3 @@
-import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -56,7 +55,7 @@ def test_documents_come_back_in_id_order_from_many_files_and_blocks(spark, tmp_p
     # What a lost executor might leave behind.
     (tmp_path / "tokens-0000000-lost.rans").write_bytes(b"half a file")
     wanted = [(row[0], np.array([*plain_ids(row[1]), 2], "<u4").tobytes()) for row in rows]
-    wanted.sort(key=lambda row: (row[0] is None, row[0] or 0, zlib.crc32(row[1])))
+    wanted.sort(key=lambda row: (row[0] is None, row[0] or 0, len(row[1])))
     starts = accumulate((len(ids) // 4 for _, ids in wanted), initial=0)
     placed = [(key, start, ids) for (key, ids), start in zip(wanted, starts)]
     assert_same_rows(read_token_files(spark, str(tmp_path)), placed)
