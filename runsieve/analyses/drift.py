@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runsieve.analyses.runs import (
     RUN_SCORECARD,
     SERIES_BY,
-    SERIES_ORDER,
+    SERIES_TIME,
     distinct_runs,
     model_series,
 )
@@ -46,12 +46,12 @@ def _with_usual_accuracy(runs: DataFrame) -> DataFrame:
 
 def instability_by_model(runs: DataFrame) -> DataFrame:
     """Per model, how often accuracy jumps between consecutive runs, and its worst change."""
-    series = runs.select(*SERIES_BY, *SERIES_ORDER, "accuracy")
+    series = runs.select(*SERIES_BY, *SERIES_TIME, "run_id", "accuracy")
     step = change("accuracy")
     worst = F.min(F.when(step.isNotNull(), F.struct(step.alias("change"), "run_id")))
     drops, gains = F.count_if(step < -DRIFT_THRESHOLD), F.count_if(step > DRIFT_THRESHOLD)
     return (
-        with_previous(series, SERIES_BY, SERIES_ORDER, ["accuracy"])
+        with_previous(series, SERIES_BY, SERIES_TIME, "run_id", ["accuracy"])
         .groupBy("model_name")
         .agg(
             F.count("*").alias("run_count"),
@@ -74,9 +74,8 @@ def sound_run_drift(runs: DataFrame) -> DataFrame:
     breaks_rule = holds(any_of(RUN_SCORECARD.rule_signals().values()))
     trusted = finite_only(runs).withColumn("accuracy", F.when(~breaks_rule, F.col("accuracy")))
     sound = F.when(F.col("accuracy").isNotNull(), F.struct("run_id", "accuracy"))
-    linked = model_series(runs).latest_before(
-        distinct_runs(trusted, "model_name", "run_timestamp", "accuracy"), sound, "anchor"
-    )
+    distinct = materialize(distinct_runs(trusted, "model_name", "run_timestamp", "accuracy"))
+    linked = model_series(distinct).latest_before(distinct, sound, "anchor")
     anchor = [F.col("anchor")[name].alias(f"prev_{name}") for name in ("run_id", "accuracy")]
     pairs = linked.groupBy("model_name", *anchor).agg(
         F.max(sound).alias("sound"), (F.count("*") - 1).alias("skipped_runs")
@@ -99,8 +98,9 @@ def sound_run_drift(runs: DataFrame) -> DataFrame:
 
 def rolling_outliers(runs: DataFrame, history: int = 30, min_history: int = 10) -> DataFrame:
     """Runs whose accuracy is over three deviations from that of the runs just before them."""
-    recent = model_series(runs).trailing(
-        _measured_runs(runs),
+    measured = materialize(_measured_runs(runs))
+    recent = model_series(measured).trailing(
+        measured,
         history,
         {
             "history_count": F.count("accuracy"),

@@ -128,11 +128,14 @@ def violated_limits(runs: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def spend_spikes(runs: DataFrame, days: int = 28, min_days: int = 7) -> DataFrame:
+def spend_spikes(
+    runs: DataFrame, days: int = 28, min_days: int = 7, flat_ratio: float = 1.5
+) -> DataFrame:
     """Days on which a framework's total cost lay far above that of its previous ``days``.
 
     A flood of ordinary runs shows here though none of them is an outlier. Days without a priced
-    run are not part of the history, which must hold at least ``min_days``.
+    run are not part of the history, which must hold at least ``min_days``. After a history
+    without any spread, ``zscore`` is null and a spike is over ``flat_ratio`` times the usual cost.
     """
     dated = runs.withColumn("run_day", parse_time("run_timestamp").cast("date"))
     daily = (
@@ -150,6 +153,9 @@ def spend_spikes(runs: DataFrame, days: int = 28, min_days: int = 7) -> DataFram
             "spread": F.stddev_samp("total_cost").over(before),
         }
     )
-    zscore = F.try_divide(F.col("total_cost") - F.col("usual_cost"), "spread")
-    spikes = compared.where((F.col("history_days") >= min_days) & (zscore > Z_THRESHOLD))
+    excess, usual = F.col("total_cost") - F.col("usual_cost"), F.abs("usual_cost")
+    # Equal totals can differ in their last bits, depending on the order they were added in.
+    zscore = F.when(F.col("spread") > 1e-9 * usual, excess / F.col("spread"))
+    stands_out = F.coalesce(zscore > Z_THRESHOLD, excess > (flat_ratio - 1) * usual)
+    spikes = compared.where((F.col("history_days") >= min_days) & stands_out)
     return spikes.withColumn("zscore", zscore).drop("spread")

@@ -14,7 +14,7 @@ from runsieve.analyses.runs import (
     MEASURES,
     RUN_SCORECARD,
     SERIES_BY,
-    SERIES_ORDER,
+    SERIES_TIME,
     SHORT_NAMES,
 )
 from runsieve.functions.logic import yes_no
@@ -108,7 +108,7 @@ def combined_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFr
 def drift_history_report(runs: DataFrame) -> DataFrame:
     """Every row beside the previous one of its model, in series order."""
     history = drift.drift_history(
-        runs.select(*_DRIFT_COLUMNS), SERIES_BY, SERIES_ORDER, _DRIFT_METRICS, "accuracy"
+        runs.select(*_DRIFT_COLUMNS), SERIES_BY, SERIES_TIME, "run_id", _DRIFT_METRICS, "accuracy"
     )
     deltas = [F.round(drift.change(m), 4).alias(f"{m}_delta") for m in _DRIFT_METRICS]
     return history.select(*_DRIFT_COLUMNS, "prev_accuracy", "prev_loss", *deltas, "drift_flag")
@@ -116,24 +116,29 @@ def drift_history_report(runs: DataFrame) -> DataFrame:
 
 def _drifting_rows(runs: DataFrame) -> DataFrame:
     return drift.drift_alerts(
-        runs.select(*_DRIFT_COLUMNS), SERIES_BY, SERIES_ORDER, _DRIFT_METRICS, "accuracy"
+        runs.select(*_DRIFT_COLUMNS), SERIES_BY, SERIES_TIME, "run_id", _DRIFT_METRICS, "accuracy"
     )
 
 
-def drift_alert_report(runs: DataFrame) -> DataFrame:
-    """Runs whose accuracy is over 0.1 from their model's previous run, the largest change first."""
+def drift_alert_report(runs: DataFrame, with_change_size: bool = False) -> DataFrame:
+    """Runs whose accuracy is over 0.1 from their model's previous run, the largest change first.
+
+    A stored report needs the unrounded ``change_size`` to be put in this order again.
+    """
     numbers = {}
     for metric in _DRIFT_METRICS:
         numbers[metric] = F.col(metric)
         numbers[f"prev_{metric}"] = F.col(f"prev_{metric}")
         numbers[f"{metric}_delta"] = drift.change(metric)
-    ordered = sort_findings(_drifting_rows(runs), F.abs(drift.change("accuracy")).desc(), "run_id")
-    return ordered.select(
+    size = F.abs(drift.change("accuracy"))
+    report = sort_findings(_drifting_rows(runs), size.desc(), "run_id").select(
         *_IDENTITY,
         "run_timestamp",
         *[F.round(number, 4).alias(name) for name, number in numbers.items()],
         F.lit("DRIFT").alias("drift_flag"),
+        size.alias("change_size"),
     )
+    return report if with_change_size else report.drop("change_size")
 
 
 def report_heads(runs: DataFrame, rows: int = 30) -> DataFrame:

@@ -49,7 +49,11 @@ SHORT_NAMES = {
 
 # A model's runs follow each other by their time as text, so a malformed time has a place too.
 SERIES_BY = ("model_name",)
-SERIES_ORDER = ("run_timestamp", "run_id")
+SERIES_TIME = ("run_timestamp",)
+SERIES_ORDER = (*SERIES_TIME, "run_id")
+
+# Of a run's changes, the last in this order decides.
+CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def distinct_runs(runs: DataFrame, *columns: str) -> DataFrame:
@@ -82,3 +86,8 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     decided = reviews.select("run_id", "reviewed_at", "review_id", "verdict").dropna()
     latest = latest_per_key(decided, ["run_id"], ["reviewed_at", "review_id"])
     return latest.drop("review_id").withColumn("is_fault", F.col("verdict") != "normal")
+
+
+def known_changes(corrections: DataFrame) -> DataFrame:
+    """The upserts and deletes; a change of any other kind is ignored."""
+    return corrections.where(F.col("change_kind").isin("upsert", "delete"))

@@ -3,23 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsieve.analyses.runs import distinct_runs
+from runsieve.analyses.runs import (
+    CHANGE_ORDER,
+    distinct_runs,
+    known_changes,
+    latest_verdicts,
+    with_likely_cause,
+)
 from runsieve.functions.logic import first_match
 from runsieve.functions.numeric import finite
-from runsieve.functions.times import parse_time
+from runsieve.functions.times import parse_time, week_start
 from runsieve.operators.asof import asof_join
+from runsieve.operators.baseline import group_quantiles
 from runsieve.operators.drift import change, drift_alerts, drift_flag
-from runsieve.operators.joins import salted_join
+from runsieve.operators.frames import latest_per_key
+from runsieve.operators.joins import Lookup, salted_join
 from runsieve.sources.scratch import materialize
 
+DEPLOYMENT = ("model_name", "environment")
+
 
 def evaluation_alerts(evaluations: DataFrame) -> DataFrame:
     """Evaluations whose accuracy is over 0.1 from the previous of their model and environment."""
-    by, order = ("model_name", "environment"), ("evaluated_at", "eval_id")
-    flat = evaluations.select(*by, *order, "metrics.accuracy", "metrics.loss")
-    return drift_alerts(flat, by, order, ["eval_id", "accuracy", "loss"], "accuracy").select(
+    order, compared = ["evaluated_at"], ["eval_id", "accuracy", "loss"]
+    flat = evaluations.select(*DEPLOYMENT, *order, "eval_id", "metrics.accuracy", "metrics.loss")
+    return drift_alerts(flat, DEPLOYMENT, order, "eval_id", compared, "accuracy").select(
         "eval_id",
-        *by,
+        *DEPLOYMENT,
         "prev_eval_id",
         "accuracy",
         "prev_accuracy",
@@ -62,3 +72,79 @@ def serving_gaps(evaluations: DataFrame, runs: DataFrame) -> DataFrame:
         trained_accuracy.alias("trained_accuracy"),
         F.when(gap.isNull(), "unknown").otherwise(drift_flag(gap)).alias("drift_flag"),
     )
+
+
+def weekly_latency(
+    evaluations: DataFrame, history_weeks: int = 4, min_count: int = 5, max_ratio: float = 1.5
+) -> DataFrame:
+    """Each deployment's weekly latency beside that of the weeks just before, with a flag.
+
+    It is a ``REGRESSION`` if the median is over ``max_ratio`` times the earlier one, and
+    ``unknown`` if either rests on fewer than ``min_count`` evaluations.
+    """
+    latency = finite("metrics.latency_ms").alias("latency")
+    week = week_start(F.col("evaluated_at")).alias("week")
+    measured = evaluations.select("eval_id", *DEPLOYMENT, week, latency)
+    measured = materialize(measured.where("week IS NOT NULL AND latency >= 0").distinct())
+
+    # An evaluation counts in its own week, and in the history of each of the following ones.
+    ages = measured.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(history_weeks))))
+    roles = {"week_start": F.expr("date_add(week, 7 * age)"), "is_history": F.expr("age > 0")}
+    weeks = [*DEPLOYMENT, "week_start"]
+    pools = group_quantiles(ages.withColumns(roles), [*weeks, "is_history"], "latency", [0.5, 0.95])
+    paired = pools.groupBy(*weeks).agg(
+        F.expr("max(struct(cnt, p50, p95)) FILTER (WHERE NOT is_history) AS own"),
+        F.expr("max(struct(cnt, p50, p95)) FILTER (WHERE is_history) AS history"),
+    )
+    history_count = F.coalesce("history.cnt", F.lit(0))
+    flag = first_match(
+        {
+            "unknown": F.least("own.cnt", history_count) < min_count,
+            "REGRESSION": F.col("own.p50") > max_ratio * F.col("history.p50"),
+            "stable": F.lit(True),
+        }
+    )
+    return paired.where("own IS NOT NULL").select(
+        *weeks,
+        F.col("own.cnt").alias("eval_count"),
+        F.col("own.p50").alias("median_ms"),
+        F.col("own.p95").alias("p95_ms"),
+        history_count.alias("history_count"),
+        F.col("history.p50").alias("history_median_ms"),
+        F.col("history.p95").alias("history_p95_ms"),
+        flag.alias("latency_flag"),
+    )
+
+
+def risky_deployments(
+    evaluations: DataFrame, runs: DataFrame, corrections: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Deployments whose latest evaluation was of a withdrawn, unknown or faulty run.
+
+    Runs are taken as corrected. A person's verdict outranks the rules: it makes a fault
+    ``confirmed`` or clears the run, and without one a likely cause makes it ``suspected``.
+    """
+    order = ["evaluated_at", "eval_id"]
+    named = evaluations.select(*DEPLOYMENT, "run_id", *order).dropna(subset=["run_id", *order])
+    serving = materialize(latest_per_key(named, DEPLOYMENT, order).drop(*order))
+    served = Lookup(serving.select("run_id").distinct(), ["run_id"])
+
+    # A logged run is its own first version: null sorts before the time of any change.
+    versions = runs.unionByName(known_changes(corrections), allowMissingColumns=True)
+    versions = with_likely_cause(served.join(versions, "left_semi")).select(
+        "run_id", *CHANGE_ORDER, "likely_cause", F.expr("change_kind <=> 'delete' AS is_withdrawn")
+    )
+    verdicts = latest_verdicts(served.join(reviews, "left_semi"))
+    states = latest_per_key(versions, ["run_id"], CHANGE_ORDER).join(verdicts, "run_id", "full")
+
+    cause = F.when(~F.col("is_withdrawn"), F.col("likely_cause")).alias("likely_cause")
+    risk = first_match(
+        {
+            "withdrawn": F.col("is_withdrawn"),
+            "unknown_run": F.isnull("is_withdrawn"),
+            "confirmed": F.col("is_fault"),
+            "suspected": F.isnotnull("likely_cause") & F.isnull("verdict"),
+        }
+    )
+    judged = Lookup(states, ["run_id"]).join(serving, "left").withColumn("risk", risk)
+    return judged.dropna(subset="risk").select(*DEPLOYMENT, "run_id", cause, "verdict", "risk")

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runsieve.jobs import database, reporting
 from runsieve.jobs.baselines import load_baseline
+from runsieve.jobs.previews import preview_reports
+from runsieve.jobs.publish import publish_runs
+from runsieve.jobs.screening import screen_database
+from runsieve.jobs.time_limit import DEFAULT_SECONDS
 from runsieve.plans.registry import QUERIES
-from runsieve.schema import CORRECTION_SCHEMA, EVALUATION_SCHEMA, RUN_SCHEMA, RUNS_TABLE
+from runsieve.schema import CORRECTION_SCHEMA, EVALUATION_SCHEMA, RUN_SCHEMA
 from runsieve.session import build_session, stream_defaults
-from runsieve.sources.catalog import create_database, qualified_name
+from runsieve.sources.catalog import create_database
 from runsieve.sources.json_lines import register_inferred_json
 from runsieve.sources.landing import stream_run_files
 from runsieve.sources.quoted_csv import register_inferred_csv
@@ -62,8 +66,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(result, args)
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a data folder's runs as CSV files, in place of the previous copy."""
+    publish_runs(read_runs(spark, args.data), args.folder)
+
+
 def setup(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Register a folder of run files as the database's run table."""
+    """Register a folder of raw or published run files as the database's run table."""
     database.set_up_runs_table(spark, args.database, args.folder)
 
 
@@ -79,16 +88,24 @@ def register(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the standard reports on the registered run table, and one for each SQL file."""
-    runs = spark.table(qualified_name(args.database, RUNS_TABLE))
+    runs = database.read_runs_table(spark, args.database)
     statements = {path.stem: path.read_text() for path in args.sql}
     standard = reporting.standard_analyses(reporting.columnar_copy(runs))
-    custom = reporting.sql_analyses(spark, args.database, statements)
-    outcomes = reporting.run_analyses(spark, standard | custom, args.output)
+    analyses = standard | reporting.sql_analyses(spark, args.database, statements)
+    limits = dict.fromkeys(analyses, args.time_limit) if args.time_limit else None
+    outcomes = reporting.run_analyses(spark, analyses, args.output, time_limits=limits)
     _show(outcomes, args)
     if failures := outcomes.where("status = 'FAILED'").count():
         raise RuntimeError(f"{failures} of the analyses failed")
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the first rows and the size of each stored standard report."""
+    for name, preview in preview_reports(spark, args.output, args.rows).items():
+        print(name)
+        _show(preview, args)
+
+
 def from_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from a folder of run files to the stored reports in one step."""
     _show(reporting.report_on_files(spark, args.folder, args.database, args.output), args)
@@ -99,6 +116,11 @@ def explore(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(database.explore_database(spark, args.database), args)
 
 
+def screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the outliers in every numeric column of every table in a database."""
+    _show(screen_database(spark, args.database), args)
+
+
 def teardown(spark: SparkSession, args: argparse.Namespace) -> None:
     """Unregister the run table, keeping its files and the database."""
     database.tear_down_runs_table(spark, args.database)
@@ -159,10 +181,22 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("query", choices=QUERIES, metavar="QUERY")
     running.add_argument("--output", help=_OPTION_HELP["output"])
     add(from_files, "folder", "database", "output")
+    add(publish, "data", "folder")
     add(setup, "folder", "database")
     add(register, "folder", "database", "table").add_argument("format", choices=["csv", "json"])
-    add(report, "database", "output").add_argument("sql", nargs="*", type=Path, metavar="FILE.sql")
+    reports = add(report, "database", "output")
+    reports.add_argument("sql", nargs="*", type=Path, metavar="FILE.sql")
+    reports.add_argument(
+        "--time-limit",
+        nargs="?",
+        type=float,
+        const=DEFAULT_SECONDS,
+        metavar="SECONDS",
+        help="cancel an analysis after so long; %(const)g seconds if no number follows",
+    )
+    add(show, "output")
     add(explore, "database")
+    add(screen, "database")
     add(teardown, "database")
     following = add(follow, "output")
     following.add_argument("job", choices=STREAM_JOBS)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from runsieve.functions.numeric import finite
 
 # Spark's casts also take padded text, "NaN", "1d" and hexadecimal floats; these patterns do not.
-_WHOLE_NUMBER = r"\A[+-]?\d+\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+WHOLE_NUMBER = r"\A[+-]?\d+\z"
+DECIMAL_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def parse_field(text: Column, kind: str) -> Column:
@@ -15,9 +15,9 @@ def parse_field(text: Column, kind: str) -> Column:
     if kind == "string":
         return F.when(text != "", text)
     if kind == "int":
-        return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
+        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("int"))
     if kind == "double":
-        return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+        return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
     raise ValueError(f"cannot parse fields of type {kind!r}")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import distinct_runs, latest_verdicts
-from runsieve.operators.frames import top_rows
+from runsieve.operators.joins import Lookup
+from runsieve.operators.series import Series
 from runsieve.schema import NUMERIC_COLUMNS
 from runsieve.settings import SHUFFLE_PARTITIONS
 from runsieve.sources.scratch import materialize, store
@@ -16,9 +17,6 @@ from runsieve.sources.stored import StoredTable, current_folder, new_version
 
 log = logging.getLogger(__name__)
 
-# The most classes that Spark's trees accept. Verdicts rarer than these are never predicted.
-MAX_CLASSES = 100
-
 # Every task of a training step reports on all possible splits, so tiny tasks are wasteful.
 _EXAMPLES_PER_TASK = 20_000
 
@@ -50,14 +48,13 @@ def assign_roles(runs: DataFrame, reviews: DataFrame, test_from: str) -> DataFra
 def train_classifier(training: DataFrame, model_root: str) -> None:
     """Store a random forest that predicts ``verdict``, as a new version under ``model_root``."""
     spark = training.sparkSession
-    counts = training.groupBy("verdict").count()
-    frequent = top_rows(counts, [F.desc("count"), "verdict"], MAX_CLASSES)
+    verdicts = materialize(training.groupBy("verdict").agg((-F.count("*")).alias("rarity")))
+    ranked = Series(verdicts, [], ["rarity", "verdict"]).running_sums(verdicts, {"rank": F.lit(1)})
     with new_version(spark, model_root) as folder:
-        labels = frequent.select("verdict", (F.col("row_no") - 1.0).alias("label"))
-        labels = store(labels, f"{folder}/labels")
-        # Declaring the classes spares a scan, and Spark insists on two even if only one occurs.
+        labels = store(ranked.selectExpr("verdict", "rank - 1D AS label"), f"{folder}/labels")
+        # Spark takes any number of classes once they are declared, but insists on at least two.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(labels.count(), 2)}}
-        labelled = training.join(F.broadcast(labels), "verdict").withMetadata("label", classes)
+        labelled = Lookup(labels, ["verdict"]).join(training).withMetadata("label", classes)
         # The forest samples rows by their position, so a fixed layout makes it repeatable.
         tasks = min(SHUFFLE_PARTITIONS.get(spark), 1 + training.count() // _EXAMPLES_PER_TASK)
         laid_out = labelled.repartition(tasks, "run_id")
@@ -81,9 +78,7 @@ def predict_causes(runs: DataFrame, model_root: str) -> DataFrame:
     forest.setProbabilityCol("").setRawPredictionCol("")
     labels = spark.read.parquet(f"{folder}/labels").toDF("predicted_cause", "prediction")
     predicted = forest.transform(runs.select("*", _features()))
-    return predicted.join(F.broadcast(labels), "prediction", "left").select(
-        *runs.columns, "predicted_cause"
-    )
+    return Lookup(labels, ["prediction"]).join(predicted, "left").drop("features", "prediction")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from runsieve.schema import RUN_SCHEMA, RUNS_TABLE
-from runsieve.sources import catalog
-from runsieve.sources.landing import TABLE_OPTIONS
+from runsieve.sources import catalog, files, landing, line_format, published, quoted_csv
 from runsieve.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -26,20 +25,65 @@ class Registration(NamedTuple):
 
 
 def set_up_runs_table(spark: SparkSession, database: str, folder: str) -> Registration:
-    """Register a folder of run files as the database's run table, and count its rows.
+    """Register raw run files, or a location that runs were published to, as the run table.
 
-    Every step is skipped if it is already done, so running again completes a broken-off setup.
+    The rows are then counted afresh through the table's name, and must be as many as the files
+    hold. Every step is skipped if it is already done, so running again completes a broken-off
+    setup, sees files that have landed since, and follows a new publication.
     """
-    table = catalog.qualified_name(database, RUNS_TABLE)
+    table, folder = catalog.qualified_name(database, RUNS_TABLE), files.qualified(spark, folder)
     catalog.create_database(spark, database)
-    runs = catalog.create_external_table(spark, table, folder, "csv", RUN_SCHEMA, TABLE_OPTIONS)
-    registration = Registration(runs.count(), len(runs.columns), catalog.is_external(spark, table))
+    files.require(spark, folder, f"the data of table {table}")
+    if copy := published.current_copy(spark, folder):
+        expected = published.recorded_row_count(spark, copy)
+        runs = _register(spark, table, folder, copy, "csv", quoted_csv.READ_OPTIONS)
+    else:
+        expected, suits_csv_source = landing.count_lines(spark, folder)
+        file_format = "csv" if suits_csv_source else line_format.register(spark, folder)
+        runs = _register(spark, table, folder, folder, file_format, landing.TABLE_OPTIONS)
+
+    found = runs.count()
+    # More rows are in order if their files have landed between the two counts.
+    most = expected if copy or found == expected else landing.count_lines(spark, folder).data_lines
+    if not expected <= found <= most:
+        raise RuntimeError(f"{table} has {found} rows, but {folder} holds {expected}")
+    is_external = catalog.storage_of(spark, table).is_external
+    registration = Registration(found, len(runs.columns), is_external)
     log.info("%s: %s", table, registration)
     return registration
 
 
+def _register(
+    spark: SparkSession, table: str, home: str, folder: str, file_format: str, options: Mapping
+) -> DataFrame:
+    """Make the table read ``folder``, unless it is already in use for data outside ``home``."""
+    if old := catalog.storage_of(spark, table):
+        if not f"{old.folder}/".startswith(f"{home}/"):
+            raise ValueError(f"{table} already stands for {old.folder}; tear it down first")
+        if (old.file_format, old.folder) == (file_format, folder):
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
+        catalog.drop_table(spark, table)
+    return catalog.create_external_table(spark, table, folder, file_format, RUN_SCHEMA, options)
+
+
+def open_database(spark: SparkSession, database: str) -> None:
+    """Give the session the format of the database's run table, should that be a special one."""
+    if spark.catalog.databaseExists(database):
+        storage = catalog.storage_of(spark, catalog.qualified_name(database, RUNS_TABLE))
+        if storage and storage.file_format.startswith(line_format.PREFIX):
+            line_format.register(spark, storage.folder)
+
+
+def read_runs_table(spark: SparkSession, database: str) -> DataFrame:
+    """The database's run table, which may have been set up by another session."""
+    open_database(spark, database)
+    return spark.table(catalog.qualified_name(database, RUNS_TABLE))
+
+
 def tear_down_runs_table(spark: SparkSession, database: str) -> None:
     """Unregister the run table. Its files, the database and every other table stay."""
+    open_database(spark, database)
     catalog.drop_table(spark, catalog.qualified_name(database, RUNS_TABLE))
 
 
@@ -50,6 +94,7 @@ def explore_database(
     preview_rows: int = 5,
 ) -> DataFrame:
     """List and count the database's tables, and log a preview of the one each search finds."""
+    open_database(spark, database)
     chosen: dict[str, str] = {}
     for label, keywords in searches.items():
         if name := catalog.find_table(spark, database, keywords):

@@ -3,15 +3,15 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from runsieve.analyses.calibration import SEED, plant_anomalies
 from runsieve.operators.frames import sort_rows
 from runsieve.operators.planting import outlier_manifest
 from runsieve.schema import CSV_HEADER, CSV_SCHEMA, RUN_COLUMNS
-from runsieve.sources import files
-from runsieve.sources.quoted_csv import read_csv, register_csv, write_csv
-from runsieve.sources.stored import StoredTable, current_folder, new_version
+from runsieve.sources import files, published
+from runsieve.sources.quoted_csv import read_csv, write_csv
+from runsieve.sources.stored import StoredTable, new_version
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +26,14 @@ class Publication:
     row_count: int
 
 
-def publish_runs(runs: DataFrame, target: str, table: str | None = None) -> Publication:
+def publish_runs(runs: DataFrame, target: str) -> Publication:
     """Write the runs in id order as CSV files, and make them the current copy under ``target``.
 
-    The new copy takes the place of the previous one only after its rows have been counted. A
-    ``table`` in the catalog is moved along with it, for readers who know the copy by name.
+    The new copy takes the place of the previous one only after its rows have been counted. Given
+    ``target``, ``read_run_files`` reads the current copy and ``set_up_runs_table`` registers it.
     """
     spark = runs.sparkSession
-    with new_version(spark, target) as folder:
+    with new_version(spark, published.copies_root(target)) as folder:
         write_csv(sort_rows(runs.select(*RUN_COLUMNS), "run_id").toDF(*CSV_HEADER), folder)
         arrived = read_csv(spark, folder, CSV_SCHEMA)
         publication = Publication(
@@ -42,17 +42,11 @@ def publish_runs(runs: DataFrame, target: str, table: str | None = None) -> Publ
         sent = runs.count()
         if not publication.file_count or publication.row_count != sent:
             raise RuntimeError(f"sent {sent} rows, but found {publication}")
-    if table:
-        register_csv(spark, table, folder, CSV_SCHEMA)
+        published.record_row_count(spark, folder, sent)
     log.info("published %s", publication)
     return publication
 
 
-def read_published_runs(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of the current copy under ``target``."""
-    return read_csv(spark, current_folder(spark, target), CSV_SCHEMA).toDF(*RUN_COLUMNS)
-
-
 def write_planted_runs(
     runs: DataFrame, output: str, per_class: int = 5, seed: int = SEED
 ) -> DataFrame:

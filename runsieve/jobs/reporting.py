@@ -6,6 +6,7 @@ import threading
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from functools import cache, partial
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runsieve.analyses import reports
 from runsieve.analyses.runs import MEASURES
 from runsieve.jobs.database import set_up_runs_table
+from runsieve.jobs.time_limit import time_limit
 from runsieve.sources.landing import read_run_files
 from runsieve.sources.scratch import materialize
 from runsieve.sources.stored import StoredTable
@@ -23,9 +25,14 @@ log = logging.getLogger(__name__)
 
 Analysis = Callable[[], DataFrame]
 
+# Seconds by analysis; None asks for the default limit.
+TimeLimits = Mapping[str, float | None]
+
 RUN_LOG = "run_log"
 
-_OUTCOME_SCHEMA = "report string, status string, row_count bigint, seconds double, reason string"
+_OUTCOME_SCHEMA = """
+    report string, status string, timed_out boolean, row_count bigint, seconds double, reason string
+"""
 
 # Analyses are planned one at a time, as they may share a baseline or switch the current database.
 _PLANNING = threading.Lock()
@@ -45,7 +52,7 @@ def standard_analyses(runs: DataFrame) -> dict[str, Analysis]:
         "iqr_outliers": lambda: reports.fence_report(runs, baseline()),
         "percentile_outliers": lambda: reports.tail_report(runs, baseline()),
         "combined_outliers": lambda: reports.combined_report(runs, baseline()),
-        "drift_alerts": lambda: reports.drift_alert_report(runs),
+        "drift_alerts": lambda: reports.drift_alert_report(runs, with_change_size=True),
     }
 
 
@@ -75,34 +82,49 @@ def report_table(spark: SparkSession, output: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{output}/{name}")
 
 
-def _attempt(spark: SparkSession, output: str, name: str, analysis: Analysis) -> tuple:
-    status, row_count, reason = "SUCCEEDED", None, None
+def _attempt(
+    spark: SparkSession, output: str, limits: TimeLimits, name: str, analysis: Analysis
+) -> tuple:
+    status, timed_out, row_count, reason = "SUCCEEDED", False, None, None
+    # Waiting for its turn is no part of an analysis's time.
+    _PLANNING.acquire()
+    started = time.monotonic()
     try:
-        with _PLANNING:
-            started = time.monotonic()
-            result = analysis()
-        row_count = report_table(spark, output, name).replace(result).count()
+        with time_limit(spark, limits[name]) if name in limits else nullcontext():
+            try:
+                result = analysis()
+            finally:
+                _PLANNING.release()
+            stored = report_table(spark, output, name).replace(result)
+        row_count = stored.count()
     except Exception as error:
-        status, reason = "FAILED", str(error).strip().partition("\n")[0] or repr(error)
+        status, timed_out = "FAILED", isinstance(error, TimeoutError)
+        reason = str(error).strip().partition("\n")[0] or repr(error)
     seconds = time.monotonic() - started
     log.info("%s %s in %.1f s: %s", name, status, seconds, reason or f"{row_count} rows")
-    return name, status, row_count, seconds, reason
+    return name, status, timed_out, row_count, seconds, reason
 
 
 def run_analyses(
-    spark: SparkSession, analyses: Mapping[str, Analysis], output: str, at_once: int = 3
+    spark: SparkSession,
+    analyses: Mapping[str, Analysis],
+    output: str,
+    at_once: int = 3,
+    time_limits: TimeLimits | None = None,
 ) -> DataFrame:
     """Store each analysis's result in its own folder under ``output``, and say how each went.
 
-    They start in order, a few ``at_once`` so that one's narrow stages leave no executors idle. A
-    failed analysis stores nothing, so its last good result stays current. The outcomes, with
-    running times and reasons, are also kept there as ``run_log``.
+    They start in order, a few ``at_once`` so that one's narrow stages leave no executors idle. One
+    that is named in ``time_limits`` is cancelled so long after its own start. A failed or cancelled
+    analysis stores nothing, so its last good result stays current. The outcomes, with running times
+    and reasons, are also kept there as ``run_log``.
     """
     if RUN_LOG in analyses:
         raise ValueError(f"the name {RUN_LOG} is taken by the record of the outcomes")
+    attempt = partial(_attempt, spark, output, time_limits or {})
     with ThreadPoolExecutor(at_once) as pool:
         attempts = [
-            pool.submit(inheritable_thread_target(spark)(_attempt), spark, output, *named)
+            pool.submit(inheritable_thread_target(spark)(attempt), *named)
             for named in analyses.items()
         ]
     record = small_table(spark, [attempt.result() for attempt in attempts], _OUTCOME_SCHEMA)
@@ -110,15 +132,13 @@ def run_analyses(
 
 
 def report_on_files(spark: SparkSession, folder: str, database: str, output: str) -> DataFrame:
-    """From raw run files to the registered table and stored reports. Returns the combined one.
+    """From raw or published run files to the verified table and the stored reports.
 
-    Each step is skipped or supersedes what it made before, so after a stop the job is simply
-    started again.
+    Returns the combined report. Each step is skipped or supersedes what it made before, so after a
+    stop the job is simply started again.
     """
-    registered = set_up_runs_table(spark, database, folder).row_count
+    set_up_runs_table(spark, database, folder)
     runs = columnar_copy(read_run_files(spark, folder))
-    if (parsed := runs.count()) != registered:
-        log.warning("the table had %d rows, but %d were read from %s", registered, parsed, folder)
     outcomes = run_analyses(spark, standard_analyses(runs), output)
     if failure := outcomes.where("report = 'combined_outliers' AND status = 'FAILED'").first():
         raise RuntimeError(f"the combined report failed: {failure.reason}")

@@ -1,6 +1,7 @@
 """Drift from one row of a series to the next.
 
-Rows of a group that agree in ``order`` are taken to be copies, so end it with the table's key.
+A series is a group ``by``, in ascending ``order``. The table's ``key`` decides between rows that
+tie in it, and rows with the same key are copies.
 """
 
 from collections.abc import Sequence
@@ -26,32 +27,34 @@ def drift_flag(difference: Column, threshold: float = DRIFT_THRESHOLD) -> Column
 
 
 def with_previous(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    df: DataFrame, by: Sequence[str], order: Sequence[str], key: str, columns: Sequence[str]
 ) -> DataFrame:
     """The distinct rows, each with ``prev_<column>`` from the one just before it in its series."""
-    return Series(finite_only(df), by, order).with_previous(columns)
+    return Series(finite_only(df), by, [*order, key]).with_previous(columns)
 
 
 def drift_alerts(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
+    key: str,
     columns: Sequence[str],
     watch: str,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """The rows of ``with_previous`` whose ``watch`` column moved by more than the threshold."""
-    return with_previous(df, by, order, columns).where(F.abs(change(watch)) > threshold)
+    return with_previous(df, by, order, key, columns).where(F.abs(change(watch)) > threshold)
 
 
 def drift_history(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
+    key: str,
     columns: Sequence[str],
     watch: str,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """Every row in series order with its predecessor's ``columns`` and a ``drift_flag``."""
-    history = Series(finite_only(df), by, order).history(columns)
+    history = Series(finite_only(df), by, [*order, key]).history(columns)
     return history.withColumn("drift_flag", drift_flag(change(watch), threshold))

@@ -40,7 +40,7 @@ def label_exactly(
     wanted = per_class * len(labels)
     if not 0 < wanted <= MAX_EXACT_DRAW:
         raise ValueError(f"an exact draw takes 1 to {MAX_EXACT_DRAW} rows; use label_by_percent")
-    drawn = top_rows(df.select(key), [F.xxhash64(F.lit(seed), key), key], wanted)
+    drawn = top_rows(df.select(key).distinct(), [F.xxhash64(F.lit(seed), key), key], wanted)
     class_no = F.floor((F.col("row_no") - 1) / per_class).cast("int")
     labelled = drawn.select(key, F.get(F.lit(list(labels)), class_no).alias("planted_class"))
     return df.join(F.broadcast(labelled), key, "left").select(*df.columns, "planted_class")

@@ -5,40 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runsieve.functions.numeric import moments, quantile_name
+from runsieve.functions.numeric import moments
 from runsieve.operators.frames import finite_only, metric_values
 from runsieve.operators.joins import Lookup
 from runsieve.operators.series import Series
 from runsieve.sources.tables import small_table
 
-# Approximate quantiles are off by at most one rank in this many values.
-SKETCH_ACCURACY = 4000
 
-
-def profile_aggregate(metrics: Sequence[str], probabilities: Sequence[float] = ()) -> Column:
+def profile_aggregate(metrics: Sequence[str]) -> Column:
     """An aggregate over finite values that yields one struct of statistics per metric."""
-    structs = []
-    for metric in metrics:
-        fields = [F.lit(metric).alias("metric"), *moments(metric)]
-        if probabilities:
-            value = F.col(metric).cast("double")
-            sketch = F.percentile_approx(value, list(probabilities), SKETCH_ACCURACY)
-            fields += [sketch[i].alias(quantile_name(p)) for i, p in enumerate(probabilities)]
-        structs.append(F.struct(*fields))
-    return F.array(*structs)
+    return F.array(*[F.struct(F.lit(name).alias("metric"), *moments(name)) for name in metrics])
 
 
-def profile(
-    df: DataFrame,
-    metrics: Sequence[str],
-    by: Sequence[str] = (),
-    probabilities: Sequence[float] = (),
-) -> DataFrame:
-    """Count, mean, deviation, range and approximate quantiles per group and metric, in one scan.
+def profile(df: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, deviation and range per group and metric, in one scan.
 
-    Every task reduces its rows to one summary per group, so large groups cost nothing extra.
+    Every task reduces its rows to a few numbers per group, so large groups cost nothing extra.
     """
-    statistics = profile_aggregate(metrics, probabilities).alias("statistics")
+    statistics = profile_aggregate(metrics).alias("statistics")
     summaries = finite_only(df.select(*by, *metrics)).groupBy(*by).agg(statistics)
     return summaries.select(*by, F.inline("statistics"))
 

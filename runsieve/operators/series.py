@@ -44,15 +44,11 @@ class Series:
         self._rows = rows
         self._sort = [F.asc_nulls_last(name) for name in order]
         self._key = _sort_key(by, order)
-        key_type = rows.select(self._key).schema[0].dataType
-        cuts, self._has_crowded_key = _choose_cuts(rows, self._key, key_type)
-        self._is_cut, self._block = None, F.lit(0)
-        if cuts:
-            listed = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
-            self._cuts = F.from_json(listed, ArrayType(key_type), _EXACT_JSON)
-            self._is_cut = key_is_among(by, {cut.group for cut in cuts})
-            self._block = F.when(self._is_cut, _count_below(self._cuts, len(cuts), self._key))
-        self._block_columns = [*by, "_block"]
+        self._key_type = rows.select(self._key).schema[0].dataType
+        cuts, self._has_crowded_key = _choose_cuts(rows, self._key, self._key_type)
+        self._cuts = [cut.json for cut in cuts]
+        self._is_cut = key_is_among(by, {cut.group for cut in cuts}) if cuts else None
+        self._block_columns = [*by, "_block"] if cuts else self.by
         self._within_block = Window.partitionBy(*self._block_columns).orderBy(*self._sort)
         self._across_blocks = Window.partitionBy(*by).orderBy("_block")
 
@@ -133,21 +129,37 @@ class Series:
         return padded.withColumns(results).where("NOT _borrowed").drop("_block", "_borrowed")
 
     def _with_block(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_block", self._block)
+        """Add ``_block``, the number of cuts below the row, for the groups that are cut.
+
+        This is a binary search with one projection per step, which compiles to plain code.
+        """
+        if self._is_cut is None:
+            return df
+        block = F.col("_block")
+        rows = df.withColumns({"_key": self._key, "_block": F.when(self._is_cut, 0)})
+        for power in reversed(range(len(self._cuts).bit_length())):
+            step = 2**power
+            middles = self._constant(self._cuts[step - 1 :: 2 * step])
+            is_above = F.get(middles, F.shiftright(block, power + 1)) < F.col("_key")
+            rows = rows.withColumn("_block", F.when(is_above, block + step).otherwise(block))
+        return rows.drop("_key")
+
+    def _constant(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type), _EXACT_JSON)
 
     def _lag(self, rows: DataFrame, columns: Sequence[str], in_order: bool) -> DataFrame:
         """Lag in a single shuffle: every cut is a row, so it can also lead the block after it."""
         padded = self._with_block(rows).withColumn("_borrowed", F.lit(0))
         if self._is_cut is not None:
-            ends_block = self._is_cut & F.get(self._cuts, "_block").eqNullSafe(self._key)
+            ends_block = F.get(self._constant(self._cuts), "_block").eqNullSafe(self._key)
             places = F.when(ends_block, F.lit([0, 1])).otherwise(F.lit([0]))
             padded = padded.withColumn("_borrowed", F.explode(places))
             padded = padded.withColumn("_block", F.col("_block") + F.col("_borrowed"))
         block = self._block_columns
-        if in_order:
+        if in_order and block:
             # Blocks laid out by range leave the window's output sorted, with no second shuffle.
             nulls_last = {f"_no_{name}": F.isnull(name) for name in self.by}
-            block = [*chain.from_iterable(zip(nulls_last, self.by)), "_block"]
+            block = [*chain.from_iterable(zip(nulls_last, self.by)), *block[len(self.by) :]]
             padded = padded.withColumns(nulls_last).repartitionByRange(*block)
         window = Window.partitionBy(*block).orderBy(*self._sort)
         added = {f"prev_{name}": F.lag(name).over(window) for name in columns}
@@ -226,13 +238,3 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _count_below(bounds: Column, length: int, key: Column) -> Column:
-    """How many entries of a sorted array are less than ``key``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runsieve.functions.numeric import quantile_name
+from runsieve.functions.numeric import finite, quantile_name
 from runsieve.operators.frames import metric_values
 
-# Sketches of this size take some 100 kB and miss a rank by under 0.1% of the values, as a rule.
-SKETCH_SIZE = 4096
+# Sketches of this size take up to 200 kB. They miss a rank by under 0.04% of the values 99 times
+# in 100, which leaves a wide margin to 0.1%.
+SKETCH_SIZE = 8192
 
 # Sketches are merged in two steps, so that no task receives one from every input partition.
 _LANES = 256
@@ -46,10 +47,26 @@ def accumulate_profiles(profiles: DataFrame, by: Sequence[str], order: str) -> D
 
 
 def quantile_sketches(df: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group and metric, ``cnt`` and a mergeable KLL ``sketch`` of the finite values."""
-    values = metric_values(df, by, metrics).withColumn("_lane", F.spark_partition_id() % _LANES)
+    """Per group and metric with finite values, ``cnt`` and a mergeable KLL ``sketch`` of them."""
+    return _merge(_lane_sketches(metric_values(df, by, metrics), by), by)
+
+
+def approximate_quantiles(
+    df: DataFrame, metrics: Sequence[str], by: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    """Per group and metric, ``cnt`` and estimated quantiles of the finite values, in one scan.
+
+    A group without any keeps its row, with nulls.
+    """
+    values = df.unpivot(list(by), list(metrics), "metric", "metric_value")
+    values = values.withColumn("metric_value", finite(F.col("metric_value").cast("double")))
+    return merged_quantiles(_lane_sketches(values, by), by, probabilities)
+
+
+def _lane_sketches(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    lanes = values.withColumn("_lane", F.spark_partition_id() % _LANES)
     sketch = F.kll_sketch_agg_double("metric_value", SKETCH_SIZE).alias("sketch")
-    return _merge(values.groupBy(*by, "metric", "_lane").agg(F.count("*").alias("cnt"), sketch), by)
+    return lanes.groupBy(*by, "metric", "_lane").agg(F.count("metric_value").alias("cnt"), sketch)
 
 
 def _merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -64,7 +81,7 @@ def merged_quantiles(
     """Per group and metric, ``cnt`` and the quantiles of all its sketches together."""
     merged = _merge(sketches, by)
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(probabilities)))
-    return merged.withColumn("estimates", estimates).select(
+    return merged.withColumn("estimates", F.when(F.col("cnt") > 0, estimates)).select(
         *by,
         "metric",
         "cnt",

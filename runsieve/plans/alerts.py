@@ -90,7 +90,8 @@ QUALIFY run_count >= 30 AND likely_cause IS NOT NULL
 def alert_changes_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the corrections open, close or rescore."""
     before = materialize(distinct_runs(read_runs(spark, data_dir), *MEASURES))
-    corrections = Corrections(read_table(spark, data_dir, "run_corrections"), before.columns)
+    feed = read_table(spark, data_dir, "run_corrections")
+    corrections = Corrections.from_feed(feed, before.columns)
     return alerts.alert_changes(before, materialize(corrections.apply_to(before)))
 
 

@@ -213,3 +213,61 @@ SELECT matched.*, accuracy AS trained_accuracy,
            WHEN true THEN 'DRIFT' WHEN false THEN 'stable' ELSE 'unknown' END AS drift_flag
 FROM matched LEFT JOIN runs ON matched_run_id = run_id
 """
+
+
+def latency_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployment's weekly latency against that of its four weeks before."""
+    return serving.weekly_latency(read_table(spark, data_dir, "model_metrics"))
+
+
+LATENCY_REGRESSIONS_SQL = """
+WITH measured AS (
+    SELECT DISTINCT eval_id, model_name, environment, metrics.latency_ms AS latency,
+           date_trunc('week', evaluated_at)::DATE AS week_start
+    FROM model_metrics WHERE evaluated_at IS NOT NULL AND isfinite(latency) AND latency >= 0
+),
+weeks AS (
+    SELECT model_name, environment, week_start, list(latency ORDER BY latency) AS own
+    FROM measured GROUP BY ALL
+),
+paired AS (
+    SELECT *, list_sort(flatten(coalesce(list(own) OVER before, []))) AS history
+    FROM weeks
+    WINDOW before AS (
+        PARTITION BY model_name, environment ORDER BY week_start
+        RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING
+    )
+)
+SELECT model_name, environment, week_start, len(own) AS eval_count,
+       own[(eval_count + 1) // 2] AS median_ms, own[(95 * eval_count + 99) // 100] AS p95_ms,
+       len(history) AS history_count, history[(history_count + 1) // 2] AS history_median_ms,
+       history[(95 * history_count + 99) // 100] AS history_p95_ms,
+       CASE WHEN least(eval_count, history_count) < 5 THEN 'unknown'
+            WHEN median_ms > 1.5 * history_median_ms THEN 'REGRESSION'
+            ELSE 'stable' END AS latency_flag
+FROM paired
+"""
+
+
+def deployments_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deployments that now serve a faulty, withdrawn or unknown training run."""
+    names = ("model_metrics", "training_runs", "run_corrections", "run_reviews")
+    return serving.risky_deployments(*[read_table(spark, data_dir, name) for name in names])
+
+
+DEPLOYMENTS_AT_RISK_SQL = f"""
+SELECT served.model_name, environment, run_id, likely_cause, verdict,
+       CASE WHEN run.run_id IS NULL AND deleted.run_id IS NOT NULL THEN 'withdrawn'
+            WHEN run.run_id IS NULL THEN 'unknown_run'
+            WHEN is_fault THEN 'confirmed'
+            WHEN likely_cause IS NOT NULL AND verdict IS NULL THEN 'suspected' END AS risk
+FROM (
+    SELECT model_name, environment, arg_max(run_id, (evaluated_at, eval_id)) AS run_id
+    FROM model_metrics WHERE run_id IS NOT NULL AND evaluated_at IS NOT NULL GROUP BY ALL
+) served
+LEFT JOIN {sql.cleaned(sql.CORRECTED_RUNS)} run USING (run_id)
+LEFT JOIN (SELECT DISTINCT run_id FROM run_corrections WHERE change_kind = 'delete') deleted
+    USING (run_id)
+LEFT JOIN {sql.VERDICTS} USING (run_id)
+WHERE risk IS NOT NULL
+"""

@@ -66,7 +66,8 @@ def daily_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_SPEND_SPIKES_SQL = f"""
 SELECT *, count(*) OVER before AS history_days, avg(total_cost) OVER before AS usual_cost,
-       (total_cost - usual_cost) / nullif(stddev_samp(total_cost) OVER before, 0) AS zscore
+       if(stddev_samp(total_cost) OVER before > 1e-9 * abs(usual_cost),
+          (total_cost - usual_cost) / stddev_samp(total_cost) OVER before, NULL) AS zscore
 FROM (
     SELECT framework, run_time::DATE AS run_day, count(*) AS run_count, sum(cost_usd) AS total_cost
     FROM {sql.DISTINCT_RUNS} WHERE run_time IS NOT NULL AND cost_usd IS NOT NULL GROUP BY ALL
@@ -75,7 +76,7 @@ WINDOW before AS (
     PARTITION BY framework ORDER BY run_day
     RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
 )
-QUALIFY history_days >= 7 AND zscore > 3
+QUALIFY history_days >= 7 AND coalesce(zscore > 3, total_cost - usual_cost > 0.5 * abs(usual_cost))
 """
 
 

@@ -6,7 +6,8 @@ from runsieve.analyses import profiles
 from runsieve.analyses.reports import STANDARD_QUANTILES
 from runsieve.jobs.baselines import MonthlyMoments, MonthlySketches, store_baseline
 from runsieve.operators.clipping import sigma_clip
-from runsieve.operators.profile import equal_width_histograms, profile
+from runsieve.operators.profile import equal_width_histograms
+from runsieve.operators.summaries import approximate_quantiles
 from runsieve.plans import sql
 from runsieve.schema import KEY_METRICS, NUMERIC_COLUMNS
 from runsieve.sources.scratch import scratch_path
@@ -159,8 +160,8 @@ GROUP BY run_id
 
 def approx_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's tail cut-offs and quartiles, estimated in a single scan."""
-    estimates = profile(read_runs(spark, data_dir), KEY_METRICS, ["model_name"], STANDARD_QUANTILES)
-    return estimates.drop("mean", "stddev", "min_val", "max_val")
+    runs = read_runs(spark, data_dir)
+    return approximate_quantiles(runs, KEY_METRICS, ["model_name"], STANDARD_QUANTILES)
 
 
 def quantile_summary_rollup(

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runsieve.analyses import reports
+from runsieve.jobs.previews import summarise_previews
+from runsieve.jobs.reporting import run_analyses, standard_analyses
 from runsieve.plans import sql
+from runsieve.sources.scratch import scratch_path
 from runsieve.sources.tables import read_runs
 
 
@@ -153,3 +156,32 @@ FROM (
 )
 QUALIFY row_no <= 30
 """
+
+
+def stored_report_previews(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the six standard reports, and return the first 30 rows and size of each as stored."""
+    output = output or scratch_path(spark, "reports")
+    run_analyses(spark, standard_analyses(read_runs(spark, data_dir)), output)
+    return summarise_previews(spark, output)
+
+
+STORED_REPORT_PREVIEWS_SQL = f"""
+SELECT report,
+       row_number() OVER (PARTITION BY report ORDER BY sort_value DESC NULLS LAST, item)::INT
+           AS row_no,
+       item, sort_value, count(*) OVER (PARTITION BY report) AS total_rows
+FROM (
+    SELECT 'profile_median' AS report, metric AS item, NULL::DOUBLE AS sort_value
+    FROM ({PROFILE_MEDIAN_SQL})
+    UNION ALL SELECT 'zscore_outliers', run_id, cost_zscore FROM ({ZSCORE_OUTLIERS_SQL})
+    UNION ALL SELECT 'iqr_outliers', run_id, cost_usd FROM ({IQR_OUTLIERS_SQL})
+    UNION ALL SELECT 'percentile_outliers', run_id, NULL FROM ({PERCENTILE_OUTLIERS_SQL})
+    UNION ALL SELECT 'combined_outliers', run_id, outlier_score FROM ({COMBINED_OUTLIERS_SQL})
+    UNION ALL
+    SELECT 'drift_alerts', run_id, abs(accuracy - prev_accuracy)
+    FROM ({DRIFT_HISTORY_SQL}) WHERE drift_flag = 'DRIFT'
+)
+QUALIFY row_no <= 30
+"""

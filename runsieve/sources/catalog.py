@@ -1,7 +1,11 @@
 """Databases and external tables in the session's catalog, which other teams may share."""
 
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +16,8 @@ from runsieve.sources import files
 from runsieve.sources.scratch import scratch_path
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """The name, quoted for use in SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -23,13 +28,13 @@ def sql_literal(text: str) -> str:
 
 def qualified_name(database: str, table: str) -> str:
     """``database.table``, quoted for use in SQL."""
-    return f"{_identifier(database)}.{_identifier(table)}"
+    return f"{identifier(database)}.{identifier(table)}"
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
     place = f"LOCATION {sql_literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {place}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {place}")
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -56,12 +61,12 @@ def create_external_table(
     clauses = [f"CREATE TABLE IF NOT EXISTS {table}"]
     if schema:
         clauses.append(f"({schema if isinstance(schema, str) else schema.toNullable().toDDL()})")
-    clauses.append(f"USING {_identifier(file_format)}")
+    clauses.append(f"USING {identifier(file_format)}")
     if options:
         pairs = ", ".join(" = ".join(map(sql_literal, option)) for option in options.items())
         clauses.append(f"OPTIONS ({pairs})")
     if partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})")
+        clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
     clauses.append(f"LOCATION {sql_literal(files.qualified(spark, folder))}")
     spark.sql(" ".join(clauses))
     if partition_by:
@@ -69,21 +74,36 @@ def create_external_table(
     return spark.table(table)
 
 
-def is_external(spark: SparkSession, table: str) -> bool:
-    """Whether the table's files belong to someone other than the catalog."""
-    return spark.catalog.getTable(table).tableType == "EXTERNAL"
+class Storage(NamedTuple):
+    """How and where a table is kept, and whether its files outlive its entry in the catalog."""
+
+    file_format: str
+    folder: str
+    is_external: bool
+
+
+def storage_of(spark: SparkSession, table: str) -> Storage | None:
+    """What the catalog says of a table, if it exists. The session need not know its format."""
+    *namespace, name = re.findall("`(?:[^`]|``)*`|[^.]+", table)
+    place = f"IN {'.'.join(namespace)}" if namespace else ""
+    listing = spark.sql(f"SHOW TABLE EXTENDED {place} LIKE {sql_literal(name.strip('`'))}")
+    for row in listing.collect():
+        if not row.isTemporary:
+            told = defaultdict(str, re.findall(r"^(\w+): (.*)", row.information, re.MULTILINE))
+            return Storage(told["Provider"], unquote(told["Location"]), told["Type"] == "EXTERNAL")
+    return None
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
     """Unregister an external table if it is there. Its files and its database stay."""
-    if spark.catalog.tableExists(table) and not is_external(spark, table):
+    if spark.catalog.tableExists(table) and not storage_of(spark, table).is_external:
         raise ValueError(f"{table} is not an external table; dropping it could delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """The ``table_name`` of everything in the database, without the session's temporary views."""
-    listing = spark.sql(f"SHOW TABLES IN {_identifier(database)}")
+    listing = spark.sql(f"SHOW TABLES IN {identifier(database)}")
     return listing.where("NOT isTemporary").select(F.col("tableName").alias("table_name"))
 
 

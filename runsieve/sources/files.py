@@ -9,14 +9,19 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Stop with a readable error if there is nothing at ``path``."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
+    if not exists(spark, path):
         raise FileNotFoundError(f"{what} not found at {path}")
 
 
@@ -30,7 +35,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
     system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    if not (statuses := system.globStatus(location)):
+        return []
+    # Joined in the JVM, as fetching the paths one by one takes several calls each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -49,6 +58,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """``write_text`` for a file that readers must never find half written."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

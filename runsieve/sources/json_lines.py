@@ -1,8 +1,11 @@
 """Logs with one JSON object per line, no declared schema and the odd broken line."""
 
+from collections.abc import Collection
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructField, StructType
 
 from runsieve.functions.numeric import finite
 from runsieve.functions.parsing import parse_field
@@ -10,6 +13,15 @@ from runsieve.sources.catalog import create_external_table, qualified_name, sql_
 
 _LOOKS_LIKE_AN_OBJECT = r'(?s)\A\s*\{\s*(?:".*)?\}\s*\z'
 
+_BROKEN_LINE = "_corrupt_record"
+
+# Spark accepts some things by default that are not JSON.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _BROKEN_LINE,
+}
+
 _EVALUATION_FIELDS = {
     "eval_id": "bigint",
     "model_name": "string",
@@ -28,24 +40,46 @@ def register_inferred_json(spark: SparkSession, database: str, name: str, folder
 
     The files become the external table ``<name>_lines``, and ``name`` is a view of the lines that
     are exactly one object. Spark's JSON source would also make rows of arrays and of objects with
-    other text after them, such as two log lines run together.
+    other text after them, such as two log lines run together. Of keys that differ only in case, the
+    one in small letters keeps its name and the others get a number.
     """
     lines, view = qualified_name(database, f"{name}_lines"), qualified_name(database, name)
     create_external_table(spark, lines, folder, "text", "raw_line string")
-    inferred = spark.read.json(folder, columnNameOfCorruptRecord="raw_line").drop("raw_line").schema
-    parsed = f", inline(array(from_json(raw_line, {sql_literal(inferred.toDDL())})))"
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    inferred = exact.read.options(**_STRICT).json(folder).drop(_BROKEN_LINE).schema
+
+    options = f"map({', '.join(map(sql_literal, chain.from_iterable(_STRICT.items())))})"
+    parsed = f"from_json(raw_line, {sql_literal(inferred.json())}, {options})"
+    named = f"CAST({parsed} AS STRUCT<{_with_distinct_names(inferred, {'raw_line'}).toDDL()}>)"
     spark.sql(
         f"""
         CREATE OR REPLACE VIEW {view} AS
-        SELECT raw_line {parsed if inferred.fields else ""}
+        SELECT raw_line {f", inline(array({named}))" if inferred.fields else ""}
         FROM {lines}
         WHERE raw_line RLIKE {sql_literal(_LOOKS_LIKE_AN_OBJECT)}
           AND json_array_length(concat('[', raw_line, ']')) = 1
+          AND from_json(raw_line, '{_BROKEN_LINE} string', {options}).{_BROKEN_LINE} IS NULL
         """
     )
     return spark.table(view)
 
 
+def _with_distinct_names(kind: DataType, reserved: Collection[str] = ()) -> DataType:
+    """The same type with fields that a session can tell apart without regard to case."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    given, taken, names = {name.lower() for name in kind.names}, set(reserved), {}
+    for name in sorted(kind.names, key=lambda name: name != name.lower()):
+        numbered = (f"{name}_{number}" for number in count(2))
+        choices = chain([name], (other for other in numbered if other.lower() not in given))
+        names[name] = next(choice for choice in choices if choice.lower() not in taken)
+        taken.add(names[name].lower())
+    return StructType([StructField(names[f.name], _with_distinct_names(f.dataType)) for f in kind])
+
+
 def _find(schema: StructType, path: str) -> tuple[Column, DataType]:
     value, kind = None, schema
     for name in path.split("."):

@@ -4,21 +4,34 @@ The format has no quoting, and a bad field becomes null without costing its line
 serves a folder of files, a stream of them, and a table with one row per landed line.
 """
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from runsieve.functions.logic import any_of, first_match
 from runsieve.functions.parsing import computed_once, is_blank, parse_field, without_carriage_return
 from runsieve.functions.times import parse_time
-from runsieve.schema import NUMERIC_COLUMNS, RUN_COLUMNS, RUN_TYPES
+from runsieve.schema import CSV_SCHEMA, NUMERIC_COLUMNS, RUN_COLUMNS, RUN_TYPES
 from runsieve.sources import files
+from runsieve.sources.published import current_copy
+from runsieve.sources.quoted_csv import read_csv
 
-# How the catalog reads a landing folder: an empty quote character turns quoting off.
+# How the CSV source reads a landing folder: an empty quote character turns quoting off.
 TABLE_OPTIONS = {"header": "true", "quote": "", "recursiveFileLookup": "true"}
 
-# Unlike the text source, the CSV source can skip a header in files that it splits over tasks.
-# With a separator that no line can contain, it delivers every line whole.
-_WHOLE_LINES = {**TABLE_OPTIONS, "lineSep": "\n", "sep": "\n"}
+# By default a stream passes over files a week older than the newest, such as restored ones.
+_ANY_FILE_AGE = "365000d"
+
+
+class LineCount(NamedTuple):
+    """The data lines of a folder, and whether Spark's CSV source would find the same ones."""
+
+    data_lines: int
+    suits_csv_source: bool
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -58,15 +71,61 @@ def rejection_reason() -> Column:
 
 
 def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed run for every data line of the files under ``folder``."""
-    files.require(spark, folder, "the folder of run files")
-    lines = spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
-    return split_lines(lines).select(run_columns())
+    """One typed run for every line under ``folder`` that is neither blank nor its file's first.
+
+    If runs were published to ``folder``, these are the rows of the current copy instead.
+    """
+    if copy := current_copy(spark, folder):
+        return read_csv(spark, copy, CSV_SCHEMA).toDF(*RUN_COLUMNS)
+    return split_lines(_read_lines(spark, folder).where("NOT is_first")).select(run_columns())
+
+
+def count_lines(spark: SparkSession, folder: str) -> LineCount:
+    """Count the runs in a folder of raw files, without parsing them."""
+    text, is_first = without_carriage_return(F.col("line_text")), F.col("is_first")
+    is_data = ~is_first & ~is_blank(text)
+    is_invisible = (is_first | is_data) & text.rlike(r"\A[\x00-\x20]*\z")
+    misread = is_invisible | text.contains("\r") | text.contains("\0")
+    counts = _read_lines(spark, folder).agg(F.count_if(is_data), F.count_if(misread) == 0)
+    return LineCount(*counts.first())
+
+
+def landing_reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    """A reader of every file that lands in a folder, however deep and however old."""
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=max_batch_bytes
+    )
 
 
 def stream_run_files(spark: SparkSession, folder: str, max_batch_bytes: int) -> DataFrame:
     """``read_run_files`` as a stream of the files that land, with each run's ``file_path``."""
-    reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINES)
-    lines = reader.option("maxBytesPerTrigger", max_batch_bytes).csv(folder)
-    located = lines.select("line_text", "_metadata.file_path")
-    return split_lines(located).select("file_path", run_columns())
+    if current_copy(spark, folder):
+        raise ValueError(f"{folder} holds a published copy, which cannot be followed as a stream")
+    text = landing_reader(spark, max_batch_bytes).text(folder, lineSep="\n")
+    lines = _mark_first_lines(text, "_metadata.file_path")
+    return split_lines(lines.where("NOT is_first")).select("file_path", run_columns())
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    files.require(spark, folder, "the folder of run files")
+    return _mark_first_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+
+
+def _mark_first_lines(text: DataFrame, *keep: str) -> DataFrame:
+    """A text scan as ``line_text`` and whether it ``is_first`` in its file, whatever it holds.
+
+    Spark's own header option looks for the first visible line instead. A task reads its pieces of
+    files one after another, so a first line is where a piece from the start of a file begins. Large
+    files are still split over tasks, and nothing is shuffled.
+    """
+
+    def mark(batches):
+        previous = 0
+        for batch in batches:
+            openings = np.append(previous, batch["opening"])
+            is_first, previous = (openings[1:] != openings[:-1]) & (openings[1:] != 0), openings[-1]
+            yield batch.drop_columns("opening").append_column("is_first", pa.array(is_first))
+
+    opening = F.expr("IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
+    lines = text.select(F.col("value").alias("line_text"), *keep, opening.alias("opening"))
+    return lines.mapInArrow(mark, f"{lines.drop('opening').schema.toDDL()}, is_first boolean")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from runsieve.sources.catalog import create_external_table, drop_table, qualified_name
+from runsieve.sources.catalog import create_external_table, qualified_name
+from runsieve.sources.published import current_copy
 
 _DIALECT = {
     "header": "true",
@@ -12,6 +13,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# How to read what ``write_csv`` wrote.
+READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
+
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write one file per partition into a new folder."""
@@ -20,13 +24,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote, matching fields to the schema by position."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
-
-
-def register_csv(spark: SparkSession, table: str, folder: str, schema: str) -> None:
-    """Make a qualified name stand for what ``write_csv`` wrote, instead of any earlier folder."""
-    drop_table(spark, table)
-    create_external_table(spark, table, folder, "csv", schema, {**_DIALECT, "multiLine": "true"})
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
 
 
 def register_inferred_csv(
@@ -34,8 +32,11 @@ def register_inferred_csv(
 ) -> DataFrame:
     """Register a folder as a table, with names from the headers and types from all the values.
 
-    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
+    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file. A
+    location that was published to stands for its current copy.
     """
+    if copy := current_copy(spark, folder):
+        folder, multi_line = copy, True
     options = {**_DIALECT, "inferSchema": "true", "multiLine": str(multi_line)}
     table = qualified_name(database, name)
     return create_external_table(spark, table, folder, "csv", options=options)

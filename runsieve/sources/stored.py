@@ -1,8 +1,8 @@
 """Parquet tables that jobs can replace, extend and update without ever breaking a reader."""
 
 import json
-import re
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,28 +13,46 @@ from pyspark.sql.types import StructType
 
 from runsieve.sources import files
 
-# So many appends are folded into one folder, then so many of those, and so on. Reads stay cheap,
-# and a row is rewritten only a few times in the life of a stream.
+# So many versions of like size are folded into one. Reads stay cheap, and a row is rewritten only a
+# few times in the life of a stream.
 FOLD = 16
 
-_MARKER = re.compile(r"(.*/version=(\d+)/attempt=\w+)/_COMMITTED_SINCE_(\d+)")
+# Versions are of like size if none holds more than this share of their bytes.
+LARGEST_FOLDED_SHARE = 0.25
 
 
 class Version(NamedTuple):
-    """A finished write, which supersedes the earlier ones from number ``since`` on."""
+    """A finished write, in the folder ``name`` under its table's root."""
 
     number: int
-    since: int
-    folder: str
+    name: str
+    size_bytes: int
 
 
-def live_versions(spark: SparkSession, root: str) -> list[Version]:
-    """The finished writes under ``root`` that are not superseded, oldest first."""
-    markers = map(_MARKER.fullmatch, files.find(spark, root, "version=*/attempt=*/_COMMITTED_*"))
-    live: list[Version] = []
-    for version in sorted(Version(int(m[2]), int(m[3]), m[1]) for m in markers):
-        live = [*(earlier for earlier in live if earlier.number < version.since), version]
-    return live
+def _commit_path(root: str, commit: int) -> str:
+    return f"{root}/_commits/{commit}.json"
+
+
+def _count_commits(spark: SparkSession, root: str) -> int:
+    """Commits are numbered without gaps, so a few probes find their end, without a listing."""
+
+    def is_missing(commit: int) -> bool:
+        return not files.exists(spark, _commit_path(root, commit))
+
+    known, beyond = 0, 0
+    while not is_missing(beyond):
+        known, beyond = beyond + 1, 32 * beyond + 1
+    return bisect_left(range(beyond), True, known, key=is_missing)
+
+
+def live_versions(spark: SparkSession, root: str, before: int | None = None) -> list[Version]:
+    """The writes that make up the table, oldest first: now, or ``before`` a version number."""
+    for commit in reversed(range(_count_commits(spark, root))):
+        listed = json.loads(files.read_text(spark, _commit_path(root, commit)))
+        live = [Version(**version) for version in listed]
+        if before is None or live[-1].number < before:
+            return live
+    return []
 
 
 def current_folder(spark: SparkSession, root: str) -> str:
@@ -42,31 +60,34 @@ def current_folder(spark: SparkSession, root: str) -> str:
     versions = live_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"nothing has been stored at {root}")
-    return versions[-1].folder
+    return f"{root}/{versions[-1].name}"
 
 
 @contextmanager
 def new_version(
-    spark: SparkSession, root: str, number: int | None = None, since: int = 0
+    spark: SparkSession, root: str, number: int | None = None, keep: Sequence[Version] = ()
 ) -> Iterator[str]:
     """A fresh folder to write to, which readers see only once the block has succeeded.
 
-    By default it takes the place of everything before it. The commit is one empty marker file, so
-    it is atomic on object stores too. There may be one writer per ``root`` at a time.
+    It takes the place of all versions but those in ``keep``. The commit is one small file that
+    lists them and appears at once. There may be one writer per ``root`` at a time.
     """
     if number is None:
         number = max((version.number + 1 for version in live_versions(spark, root)), default=0)
     with files.new_folder(spark, f"{root}/version={number}", "attempt=") as folder:
         yield folder
-        files.write_text(spark, f"{folder}/_COMMITTED_SINCE_{since}", "")
+    written = Version(number, folder.removeprefix(f"{root}/"), files.size_in_bytes(spark, folder))
+    listed = json.dumps([version._asdict() for version in [*keep, written]])
+    files.write_text_atomically(spark, _commit_path(root, _count_commits(spark, root)), listed)
 
 
-def _start_of_fold(last: int, version: int) -> int:
-    """The first number of the largest full block of ``FOLD ** k`` that ``version`` completes."""
-    span = 1
-    while (version + 1) // (span * FOLD) > (last + 1) // (span * FOLD):
-        span *= FOLD
-    return (last + 1) // span * span
+def _first_to_fold(live: Sequence[Version]) -> int | None:
+    """Where the longest run of enough recent versions of like size begins, if there is one."""
+    for first in range(len(live) - FOLD + 1):
+        sizes = [version.size_bytes for version in live[first:]]
+        if max(sizes) <= LARGEST_FOLDED_SHARE * sum(sizes):
+            return first
+    return None
 
 
 @dataclass(frozen=True)
@@ -83,21 +104,31 @@ class StoredTable:
     partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return bool(live_versions(self.spark, self.root))
+        return files.exists(self.spark, _commit_path(self.root, 0))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        versions = live_versions(self.spark, self.root)
-        if not versions:
-            raise FileNotFoundError(f"nothing has been stored at {self.root}")
+        versions = self._versions()
         if len(versions) > 1:
-            return self._newest_per_key(self._scan(versions))
+            return self._scan(versions)
         schema = self._schema(versions[0])
-        return self.spark.read.schema(schema).parquet(versions[0].folder).to(schema)
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The rows, or no rows with the columns of ``like`` if nothing is stored yet."""
-        return self.read() if self.exists() else like.limit(0)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{versions[0].name}").to(schema)
+
+    def read_partitions(self, values: Collection[str], before: int | None = None) -> DataFrame:
+        """The rows whose first partition column has one of these plain values.
+
+        The files of other partitions are not even listed. ``before`` leaves out that version and
+        all later ones, so a replayed stream batch sees what its first attempt saw.
+        """
+        versions, column = self._versions(before), self.partition_by[0]
+        wanted = {f"{column}={value}" for value in values}
+        folders = [
+            folder
+            for version in versions
+            for folder in files.find(self.spark, f"{self.root}/{version.name}", f"{column}=*")
+            if folder.rpartition("/")[2] in wanted
+        ]
+        return self._scan(versions, folders)
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole content of the table, and return it as stored."""
@@ -108,36 +139,38 @@ class StoredTable:
     def append(self, df: DataFrame, version: int | None = None) -> None:
         """Add rows. Repeating a ``version``, as a replayed stream batch does, adds nothing."""
         live = live_versions(self.spark, self.root)
-        last = live[-1].number if live else -1
-        version = last + 1 if version is None else version
-        if version <= last:
+        if version is not None and live and version <= live[-1].number:
             return
-        start = _start_of_fold(last, version)
-        if folded := [earlier for earlier in live if earlier.since >= start]:
-            rows = self._scan(folded).unionByName(df.withColumn("version", F.lit(version)))
-            df = self._newest_per_key(rows)
-        since = folded[0].since if folded else version
-        with new_version(self.spark, self.root, version, since) as folder:
+        with new_version(self.spark, self.root, version, live) as folder:
             self._write(df, folder)
+        live = self._versions()
+        if (first := _first_to_fold(live)) is not None:
+            with new_version(self.spark, self.root, live[-1].number, live[:first]) as folder:
+                self._write(self._scan(live[first:]).hint("rebalance", *self.partition_by), folder)
+
+    def _versions(self, before: int | None = None) -> list[Version]:
+        versions = live_versions(self.spark, self.root, before)
+        if not versions:
+            raise FileNotFoundError(f"nothing has been stored at {self.root}")
+        return versions
 
     def _write(self, df: DataFrame, folder: str) -> None:
         df.write.partitionBy(*self.partition_by).parquet(folder)
         files.write_text(self.spark, f"{folder}/_schema.json", df.schema.json())
 
     def _schema(self, version: Version) -> StructType:
-        declared = files.read_text(self.spark, f"{version.folder}/_schema.json")
+        declared = files.read_text(self.spark, f"{self.root}/{version.name}/_schema.json")
         return StructType.fromJson(json.loads(declared)).toNullable()
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = self._schema(versions[-1]).add("version", "long")
+    def _scan(self, versions: Sequence[Version], folders: Sequence[str] | None = None) -> DataFrame:
+        """The newest row per key in the versions, or in some of their partitions' ``folders``."""
+        schema = self._schema(versions[-1])
         columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add("attempt", "string"))
-        rows = reader.option("basePath", self.root).parquet(*[v.folder for v in versions])
+        if folders is None:
+            folders = [f"{self.root}/{version.name}" for version in versions]
+        reader = self.spark.read.schema(schema.add("version", "long").add("attempt", "string"))
+        rows = reader.option("basePath", self.root).parquet(*folders)
+        if self.key:
+            others = [name for name in columns if name not in self.key]
+            rows = rows.groupBy(*self.key).agg(*[F.max_by(n, "version").alias(n) for n in others])
         return rows.select(columns)
-
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "version"]
-        if not self.key:
-            return rows.select(columns)
-        newest = [F.max_by(name, "version").alias(name) for name in columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(*newest).select(columns)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsieve.analyses.runs import RUN_SCORECARD, with_likely_cause
-from runsieve.jobs.maintenance import CHANGE_ORDER, known_changes
+from runsieve.analyses.runs import CHANGE_ORDER, RUN_SCORECARD, known_changes, with_likely_cause
 from runsieve.operators.baseline import Baseline
 from runsieve.operators.frames import latest_per_key
 from runsieve.streaming.base import TableUpdatingJob, first_arrivals

@@ -1,14 +1,17 @@
 """What the streaming jobs share: file sources, saved progress and dropping repeats."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from runsieve.session import stream_defaults
+from runsieve.sources.landing import landing_reader
 from runsieve.sources.scratch import materialize, scratch_scope
 from runsieve.sources.stored import StoredTable
+from runsieve.streaming.shelves import ShelvedTable
 
 # A backlog is worked off in batches of about this many bytes of files.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -18,8 +21,7 @@ def stream_parquet(
     spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+    return landing_reader(spark, max_batch_bytes).schema(schema).parquet(folder)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate collapses them
     first, and a batch's timestamp, which a replay repeats, tells whether the row is new. State is
-    kept for good unless one of the columns has a watermark.
+    kept for good, so this suits rare rows.
     """
     stamped = stream.withColumn("_seen", F.current_timestamp())
     seen = stamped.groupBy(*stream.columns).agg(F.min("_seen").alias("_first_seen"))
@@ -75,8 +77,11 @@ class StreamJob(ABC):
 class TableUpdatingJob(StreamJob):
     """A job that commits each batch to stored tables, with the batch's number as their version."""
 
-    def _table(self, name: str, **layout) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/{name}", **layout)
+    def _table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output}/{name}", key)
+
+    def _shelved_table(self, name: str, key: Sequence[str] = ()) -> ShelvedTable:
+        return ShelvedTable(self.spark, f"{self.output}/{name}", key)
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         return self._prepare(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)

@@ -1,73 +1,64 @@
 """Drift alerts that stay right when runs arrive late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import SERIES_ORDER, model_series
 from runsieve.functions.numeric import finite
 from runsieve.operators.drift import DRIFT_THRESHOLD, change
-from runsieve.operators.joins import Lookup, join_on
+from runsieve.sources.scratch import materialize
 from runsieve.streaming.base import TableUpdatingJob, merge_arrivals
+from runsieve.streaming.shelves import periods_of, shelf_of
 
-_MODEL_MONTH = ("model_name", "month")
+_MODEL_PERIOD = ("model_name", "length", "period")
 _RUN = ("run_id", "run_timestamp", "accuracy")
 
-# The history is spread over this many folders by month, so that a batch reads only a few of them.
-_SHELVES = 64
-
 
 class DriftAlerts(TableUpdatingJob):
     """Keeps the alerts on run-to-run accuracy changes current, whatever order runs arrive in.
 
-    A new run affects only itself and the run after it. Its neighbours are either in its own
-    model's month, or the first or last run of another month. So a batch rereads just the months it
-    touches and a small table of every month's ends. A month here is the first seven characters of
-    the time, which is a consecutive stretch of the series even for malformed times.
+    A new run affects only itself and the run after it. Each of its neighbours lies in its own day,
+    or is the first or last run of a day in its month, of a month in its year, or of a year. So a
+    batch rereads just the days it touches, and those ends.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._history = self._table("history", partition_by=["shelf"])
-        self._ends = self._table("month_ends", key=_MODEL_MONTH)
+        self._history = self._shelved_table("history")
+        self._ends = self._shelved_table("ends", key=_MODEL_PERIOD)
         self._alerts = self._table("alerts", key=["run_id"])
 
     def _prepare(self, runs: DataFrame) -> DataFrame:
-        month = F.substring("run_timestamp", 1, 7)
-        dated = runs.withColumns({"accuracy": finite("accuracy"), "month": month})
-        return dated.select(*_MODEL_MONTH, *_RUN)
+        return runs.withColumn("accuracy", finite("accuracy")).select("model_name", *_RUN)
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        runs = merge_arrivals(batch, self._surroundings(batch) if batch_no > 0 else None)
-        # The history is committed last: to a replay, the runs in it would not look new.
+        runs = merge_arrivals(batch, self._surroundings(batch, batch_no) if batch_no > 0 else None)
+        arrivals = runs.where("is_new").select(*batch.columns, shelf_of("run_timestamp"))
         self._alerts.append(_verdicts(runs), batch_no)
-        self._ends.append(_month_ends(runs), batch_no)
-        arrivals = runs.where("is_new").select(*batch.columns, _shelf().alias("shelf"))
-        self._history.append(arrivals.hint("rebalance", "shelf"), batch_no)
+        self._ends.append(materialize(_period_ends(runs)), batch_no)
+        self._history.append(arrivals, batch_no)
 
-    def _surroundings(self, batch: DataFrame) -> DataFrame:
+    def _surroundings(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Stored runs that include every neighbour of the batch's runs."""
-        touched = Lookup(batch.select(*_MODEL_MONTH).distinct(), _MODEL_MONTH)
-        shelves = touched.rows.agg(F.collect_set(_shelf())).first()[0]
-        nearby = touched.join(self._history.read().where(F.col("shelf").isin(shelves)), "left_semi")
-        ends = join_on(self._ends.read(), touched.rows, ["model_name"], "left_semi")
-        return nearby.drop("shelf").unionByName(ends.select(*_MODEL_MONTH, F.inline("ends")))
+        days = batch.select("model_name", shelf_of("run_timestamp"))
+        periods = batch.select("model_name", periods_of("run_timestamp"))
+        ends = self._ends.matching(periods.select("model_name", "shelf"), batch_no)
+        nearby = self._history.matching(days, batch_no).drop("shelf")
+        return nearby.unionByName(ends.select("model_name", F.inline("ends")))
 
     def result(self) -> DataFrame:
         return self._alerts.read().dropna(subset="accuracy_delta")
 
 
-def _shelf() -> Column:
-    return F.expr(f"coalesce(pmod(try_cast(replace(month, '-') AS INT), {_SHELVES}), 0)")
-
-
-def _month_ends(runs: DataFrame) -> DataFrame:
-    """The first and last run of each model's month that has a new run."""
+def _period_ends(runs: DataFrame) -> DataFrame:
+    """The first and last run of each model's day, month and year that has a new run."""
     run, order = F.struct(*_RUN), F.struct(*SERIES_ORDER)
-    months = runs.groupBy(*_MODEL_MONTH).agg(
-        F.array(F.min_by(run, order), F.max_by(run, order)).alias("ends"),
+    periods = runs.select("*", periods_of("run_timestamp")).groupBy(*_MODEL_PERIOD, "shelf")
+    ends = periods.agg(
+        F.array_distinct(F.array(F.min_by(run, order), F.max_by(run, order))).alias("ends"),
         F.max("is_new").alias("is_touched"),
     )
-    return months.where("is_touched").drop("is_touched")
+    return ends.where("is_touched").drop("is_touched")
 
 
 def _verdicts(runs: DataFrame) -> DataFrame:

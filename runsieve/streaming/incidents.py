@@ -1,12 +1,13 @@
 """Bursts of faulty runs, reported as one incident each."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import with_likely_cause
 from runsieve.functions.times import epoch_seconds, parse_time
-from runsieve.operators.joins import Lookup
+from runsieve.sources.scratch import materialize
 from runsieve.streaming.base import TableUpdatingJob, first_arrivals
+from runsieve.streaming.shelves import ALL_TIME, DAY, MONTH, YEAR, shelf_of
 
 _KIND = ("model_name", "likely_cause")
 
@@ -18,12 +19,16 @@ class Incidents(TableUpdatingJob):
     only up to a watermark. A batch is first reduced to one span per slot of ``gap_hours``, within
     which no pause can be too long. A model then has at most two spans per slot to merge, however
     many runs it has.
+
+    An incident is shelved under the shortest calendar period that holds all of it. A batch reads
+    only the periods within the gap of its runs, and in the longer ones lie just the few incidents
+    that outlast a midnight.
     """
 
     def __init__(self, spark: SparkSession, output: str, gap_hours: int = 6):
         super().__init__(spark, output)
         self._gap_seconds = gap_hours * 3600
-        self._incidents = self._table("incidents", key=[*_KIND, "started_at"])
+        self._incidents = self._shelved_table("incidents", key=[*_KIND, "started_at"])
 
     def _prepare(self, runs: DataFrame) -> DataFrame:
         at = parse_time("run_timestamp").alias("at")
@@ -40,9 +45,17 @@ class Incidents(TableUpdatingJob):
         )
         spans = spans.drop("slot")
         if batch_no > 0:
-            stored = Lookup(batch.select(*_KIND).distinct(), _KIND).join(self.result(), "left_semi")
+            nearby = self._incidents.matching(self._shelves_in_reach(batch), batch_no)
+            stored = nearby.where("run_count > 0").drop("shelf")
             spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
-        self._incidents.append(self._merge(spans), batch_no)
+        self._incidents.append(materialize(self._merge(spans)), batch_no)
+
+    def _shelves_in_reach(self, batch: DataFrame) -> DataFrame:
+        gap = f"INTERVAL {self._gap_seconds:d} SECONDS"
+        days = F.explode(F.expr(f"sequence(date(at - {gap}), date(at + {gap}))")).alias("day")
+        shelves = [*(shelf_of("day", length) for length in (DAY, MONTH, YEAR)), F.lit(ALL_TIME)]
+        near = batch.select(*_KIND, days)
+        return near.select(*_KIND, F.explode(F.array(*shelves)).alias("shelf"))
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """The incidents that gained runs, and a count of 0 for each stored one they absorbed."""
@@ -50,20 +63,33 @@ class Incidents(TableUpdatingJob):
         reached = F.max("ended_at").over(along.rowsBetween(Window.unboundedPreceding, -1))
         pause = epoch_seconds(F.col("started_at")) - epoch_seconds(reached)
         incident = Window.partitionBy(*_KIND, "incident_no")
-        size = F.sum("run_count").over(incident)
+        whole = _incident(
+            F.min("started_at").over(incident),
+            F.max("ended_at").over(incident),
+            F.sum("run_count").over(incident),
+        )
+        absorbed = _incident(F.col("started_at"), F.col("ended_at"), F.lit(0).cast("bigint"))
+        changes = F.array(F.expr("IF(opens, whole, NULL)"), F.when(~F.col("is_new"), absorbed))
         return (
             spans.withColumn("opens", F.coalesce(pause > self._gap_seconds, F.lit(True)))
             .withColumn("incident_no", F.count_if("opens").over(along))
-            .withColumns(
-                {
-                    "ended_at": F.max("ended_at").over(incident),
-                    "run_count": F.when(F.col("opens"), size).otherwise(0),
-                    "grew": F.max("is_new").over(incident),
-                }
-            )
-            .where("grew AND (opens OR NOT is_new)")
-            .select(*_KIND, "started_at", "ended_at", "run_count")
+            .withColumns({"whole": whole, "grew": F.max("is_new").over(incident)})
+            .where("grew")
+            .select(F.inline(F.array_compact(changes)))
+            .groupBy(*_KIND, "started_at", _enclosing_shelf())
+            .agg(F.max("ended_at").alias("ended_at"), F.max("run_count").alias("run_count"))
         )
 
     def result(self) -> DataFrame:
         return self._incidents.read().where("run_count > 0")
+
+
+def _incident(start: Column, end: Column, size: Column) -> Column:
+    span = start.alias("started_at"), end.alias("ended_at")
+    return F.struct(*_KIND, *span, size.alias("run_count"))
+
+
+def _enclosing_shelf() -> Column:
+    ends = [(shelf_of("started_at", n), shelf_of("ended_at", n)) for n in (DAY, MONTH, YEAR)]
+    shared = [F.when(first == last, first) for first, last in ends]
+    return F.coalesce(*shared, F.lit(ALL_TIME)).alias("shelf")

@@ -1,11 +1,11 @@
 """Per-model statistics that keep learning as runs arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runsieve.analyses.runs import RUN_SCORECARD, with_likely_cause
 from runsieve.functions.logic import count_holding
-from runsieve.functions.times import month_of
+from runsieve.functions.times import parse_time
 from runsieve.operators.baseline import attach_statistics
 from runsieve.operators.detectors import Z_THRESHOLD
 from runsieve.operators.profile import profile
@@ -13,8 +13,10 @@ from runsieve.operators.summaries import accumulate_profiles
 from runsieve.schema import KEY_METRICS
 from runsieve.sources.scratch import materialize
 from runsieve.streaming.base import TableUpdatingJob
+from runsieve.streaming.shelves import DAY, periods_of, shelf_of
 
 _MODEL_METRIC = ("model_name", "metric")
+_PERIOD = ("length", "period")
 
 
 class RunningProfile(TableUpdatingJob):
@@ -35,66 +37,87 @@ class RunningProfile(TableUpdatingJob):
 
 
 class AdaptiveScoring(TableUpdatingJob):
-    """Scores each new run against its model's runs in all earlier batches, then learns from it.
+    """Scores each new run against its model's runs on all earlier days, then learns from it.
 
     A run earns a point for every domain rule it breaks, and for every key metric over three
     deviations from its model's mean once the model has ``min_history`` values of it. Runs that
-    break a rule are not learned from, so a burst of faults cannot make faults look normal. A
-    repeated run is recognised by the stored scores of its month.
+    break a rule are not learned from, so a burst of faults cannot make faults look normal.
+
+    Runs that arrive in the order of their days get the same scores however they are batched. A
+    late run is scored against the days before its own and counts for runs that arrive with or
+    after it, but stored scores are never revised. A run without a valid time is judged by the rules
+    alone, and a repeated run is recognised by the stored scores of its day.
     """
 
     def __init__(self, spark: SparkSession, output: str, min_history: int = 10):
         super().__init__(spark, output)
         self._min_history = min_history
-        self._scores = self._table("scores", partition_by=["run_month"])
-        self._baselines = self._table("baselines", key=_MODEL_METRIC)
+        self._scores = self._shelved_table("scores")
+        self._profiles = self._shelved_table("profiles", key=[*_MODEL_METRIC, *_PERIOD])
 
     def _prepare(self, runs: DataFrame) -> DataFrame:
+        day = parse_time("run_timestamp").cast("date").cast("string")
         return with_likely_cause(runs).select(
             "run_id",
             "model_name",
             *KEY_METRICS,
             count_holding(RUN_SCORECARD.rule_signals().values()).alias("rule_score"),
             "likely_cause",
-            month_of("run_timestamp").alias("run_month"),
+            day.alias("run_day"),
+            shelf_of(day),
         )
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        runs = materialize(self._unseen(batch, batch_no))
-        learned = profile(runs.where("rule_score = 0"), KEY_METRICS, ["model_name"])
-        known = self._baselines.read_or_empty(learned)
-        # Scores are committed first: a replay then never sees a baseline that includes its batch.
-        scores = self._score(runs, known).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        self._scores.append(scores.hint("rebalance", "run_month"), batch_no)
-        steps = known.withColumn("step", F.lit(0)).unionByName(learned.withColumn("step", F.lit(1)))
-        merged = accumulate_profiles(steps, _MODEL_METRIC, "step")
-        self._baselines.append(merged.where("step = 1").drop("step"), batch_no)
-
-    def _unseen(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        if batch_no == 0:
-            return batch.distinct()
-        months = batch.agg(F.collect_set("run_month")).first()[0]
-        earlier = F.col("run_month").isin(months) & (F.col("batch_no") < batch_no)
-        return batch.distinct().join(self._scores.read().where(earlier), "run_id", "left_anti")
-
-    def _score(self, runs: DataFrame, known: DataFrame) -> DataFrame:
-        trusted = known.where(F.col("cnt") >= self._min_history)
-        rows, baseline = attach_statistics(runs, trusted, ["model_name"], KEY_METRICS)
+        runs = self._scores.unseen(batch, "run_id", batch_no)
+        periods = runs.dropna(subset="run_day").drop("shelf").select("*", periods_of("run_day"))
+        sound = {metric: F.when(F.col("rule_score") == 0, F.col(metric)) for metric in KEY_METRICS}
+        parts = profile(periods.withColumns(sound), KEY_METRICS, ["model_name", *_PERIOD, "shelf"])
+        parts = parts.withColumn("is_new", F.lit(True))
+        if batch_no > 0:
+            known = self._profiles.matching(periods.select("model_name", "shelf"), batch_no)
+            parts = parts.unionByName(known.withColumn("is_new", F.lit(False)))
+        keys = [*_MODEL_METRIC, *_PERIOD, "shelf"]
+        is_latest = F.col("is_new") == F.max("is_new").over(Window.partitionBy(*keys))
+        merged = accumulate_profiles(parts, keys, "is_new").withColumn("is_latest", is_latest)
+        profiles = materialize(merged.where("is_latest").drop("is_latest"))
+        self._scores.append(materialize(self._score(runs, _days_before(profiles))), batch_no)
+        self._profiles.append(profiles.where("is_new").drop("is_new"), batch_no)
+
+    def _score(self, runs: DataFrame, baselines: DataFrame) -> DataFrame:
+        trusted = baselines.where(F.col("cnt") >= self._min_history)
+        rows, baseline = attach_statistics(runs, trusted, ["model_name", "run_day"], KEY_METRICS)
         zscores = [F.abs(stats.zscore(F.col(metric))) for metric, stats in baseline.items()]
         score = F.col("rule_score") + count_holding(z > Z_THRESHOLD for z in zscores)
         return rows.select(
             "run_id",
             "model_name",
-            "run_month",
+            F.col("run_day").cast("date"),
             F.greatest(F.lit(0), *[s.cnt for s in baseline.values()]).alias("history_count"),
             F.greatest(*zscores).alias("max_zscore"),
             score.alias("outlier_score"),
             "likely_cause",
+            "shelf",
         )
 
     def result(self) -> DataFrame:
         return self._scores.read()
 
     def baselines(self) -> DataFrame:
-        """What has been learned so far, per model and metric."""
-        return self._baselines.read()
+        """What has been learned so far, per model, metric and ``period``: day, month or year."""
+        return self._profiles.read().drop("length")
+
+
+def _days_before(profiles: DataFrame) -> DataFrame:
+    """For each model's day with new runs, the profile of all its earlier days.
+
+    A month or year with new runs has its days or months in ``profiles`` too, and is left out. What
+    remains covers the model's whole history exactly once.
+    """
+    disjoint = profiles.where(f"length = {DAY} OR NOT is_new")
+    placed = disjoint.withColumn("place", F.struct("period", "is_new"))
+    so_far = accumulate_profiles(placed, _MODEL_METRIC, "place")
+    along = Window.partitionBy(*_MODEL_METRIC).orderBy("place")
+    statistics = so_far.drop("place", *_MODEL_METRIC).columns
+    before = so_far.withColumns({name: F.lag(name).over(along) for name in statistics})
+    day = F.col("place.period").alias("run_day")
+    return before.where("place.is_new").select(*_MODEL_METRIC, day, *statistics)

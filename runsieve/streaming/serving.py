@@ -5,53 +5,54 @@ from pyspark.sql import functions as F
 
 from runsieve.functions.logic import holds
 from runsieve.functions.numeric import finite, is_finite
-from runsieve.functions.times import epoch_seconds, parse_time
-from runsieve.operators.joins import Lookup, salted_join
-from runsieve.streaming.base import TableUpdatingJob, first_arrivals, merge_arrivals
+from runsieve.functions.times import parse_time
+from runsieve.operators.joins import salted_join
+from runsieve.sources.scratch import materialize
+from runsieve.streaming.base import TableUpdatingJob, merge_arrivals
+from runsieve.streaming.shelves import MONTH, shelf_of
 
 
 class EvaluationWindows(TableUpdatingJob):
     """Accuracy per environment in 24-hour windows that start every six hours.
 
-    An evaluation without a time, or received more than a day after it, is stored apart. The stream
-    must come in ``received_at`` order, give or take ``disorder``. Copies share that time, so a
-    watermark on it bounds the state that recognises them.
+    An evaluation without a time, or received more than a day after it, is stored apart. No other is
+    left out, however late its file lands: there is no watermark. Copies share ``received_at``, so
+    they are recognised by the stored ids of that day.
     """
 
     _WINDOW = ("environment", "window_start")
 
-    def __init__(self, spark: SparkSession, output: str, disorder: str = "1 day"):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._disorder = disorder
-        self._windows = self._table("windows", key=self._WINDOW)
+        self._seen = self._shelved_table("seen")
+        self._windows = self._shelved_table("windows", key=self._WINDOW)
         self._set_aside = self._table("set_aside")
 
     def _prepare(self, evaluations: DataFrame) -> DataFrame:
-        arrival = F.timestamp_seconds(epoch_seconds(F.col("received_at")))
-        timed = evaluations.withColumn("arrival", arrival)
-        watermarked = timed.withWatermark("arrival", self._disorder)
-        return first_arrivals(watermarked).drop("arrival")
+        return evaluations.select("*", shelf_of("received_at"))
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
+        arrivals = self._seen.unseen(batch, "eval_id", batch_no)
         on_time = holds(F.expr("received_at <= evaluated_at + INTERVAL 24 HOURS"))
-        self._set_aside.append(batch.where(~on_time), batch_no)
-
         accuracy = finite("metrics.accuracy")
-        added = batch.where(on_time).select(
+        added = arrivals.where(on_time).select(
             "environment",
             F.window("evaluated_at", "24 hours", "6 hours")["start"].alias("window_start"),
             F.lit(1).cast("bigint").alias("eval_count"),
             accuracy.isNotNull().cast("bigint").alias("measured_count"),
             accuracy.alias("accuracy_sum"),
             accuracy.alias("min_accuracy"),
-            F.lit(batch_no).cast("bigint").alias("last_batch_no"),
         )
-        totals = self._windows.read_or_empty(added).unionByName(added).groupBy(*self._WINDOW).agg(
+        parts, window = added.select("*", shelf_of("window_start", MONTH)), [*self._WINDOW, "shelf"]
+        if batch_no > 0:
+            parts = parts.unionByName(self._windows.matching(parts.select(window), batch_no))
+        totals = parts.groupBy(window).agg(
             *[F.sum(name).alias(name) for name in ("eval_count", "measured_count", "accuracy_sum")],
             F.min("min_accuracy").alias("min_accuracy"),
-            F.max("last_batch_no").alias("last_batch_no"),
         )
-        self._windows.append(totals.where(F.col("last_batch_no") == batch_no), batch_no)
+        self._windows.append(materialize(totals), batch_no)
+        self._set_aside.append(arrivals.where(~on_time).drop("shelf"), batch_no)
+        self._seen.append(arrivals.select("eval_id", "shelf"), batch_no)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("accuracy_sum", "measured_count").alias("mean_accuracy")
@@ -67,15 +68,15 @@ class ServingGapAlerts(TableUpdatingJob):
     """Alerts when a run's model, within ``fresh_days``, serves over ``max_gap`` below its training.
 
     Either side of a pair may come arbitrarily late, so a stream-stream join could never release
-    its state. Both sides are kept in a table partitioned by month instead, and a batch looks up
-    its own run ids in just the months where a partner can lie.
+    its state. Both sides are kept in a table partitioned by day instead, and a batch looks up
+    its own run ids in just the days where a partner can lie.
     """
 
     def __init__(self, spark: SparkSession, output: str, fresh_days: int = 7, max_gap: float = 0.1):
         super().__init__(spark, output)
         self._fresh = f"INTERVAL {fresh_days:d} DAYS"
         self._max_gap = max_gap
-        self._history = self._table("history", partition_by=["month"])
+        self._history = self._shelved_table("history")
         self._alerts = self._table("alerts")
 
     def _prepare(self, runs: DataFrame, evaluations: DataFrame) -> DataFrame:
@@ -88,23 +89,20 @@ class ServingGapAlerts(TableUpdatingJob):
         return (
             trained.unionByName(served, allowMissingColumns=True)
             .where(F.isnotnull("run_id") & F.isnotnull("at") & is_finite("accuracy"))
-            .withColumn("month", F.expr(_month_no("at")))
+            .select("*", shelf_of("at"))
         )
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        events = merge_arrivals(batch, self._related(batch) if batch_no > 0 else None)
-        # The history is committed last: to a replay, the rows in it would not look new.
+        events = merge_arrivals(batch, self._related(batch, batch_no) if batch_no > 0 else None)
         self._alerts.append(self._new_alerts(events), batch_no)
-        arrivals = events.where("is_new").drop("is_new")
-        self._history.append(arrivals.hint("rebalance", "month"), batch_no)
+        self._history.append(events.where("is_new").drop("is_new"), batch_no)
 
-    def _related(self, batch: DataFrame) -> DataFrame:
+    def _related(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Stored rows that may be a partner or a copy of one in the batch."""
-        first, last = _month_no(f"at - {self._fresh}"), _month_no(f"at + {self._fresh}")
-        in_reach = batch.select(F.explode(F.expr(f"sequence({first}, {last})"))).distinct()
-        months = [month for (month,) in in_reach.collect()]
-        run_ids = Lookup(batch.select("run_id").distinct(), ["run_id"])
-        return run_ids.join(self._history.read().where(F.col("month").isin(months)), "left_semi")
+        farthest = f"IF(eval_id IS NULL, at + {self._fresh}, at - {self._fresh})"
+        days = F.explode(F.expr(f"sequence(date(at), date({farthest}))")).alias("day")
+        in_reach = batch.select("run_id", days).select("run_id", shelf_of("day"))
+        return self._history.matching(in_reach, batch_no)
 
     def _new_alerts(self, events: DataFrame) -> DataFrame:
         trained = events.where("eval_id IS NULL").select(
@@ -126,8 +124,3 @@ class ServingGapAlerts(TableUpdatingJob):
 
     def result(self) -> DataFrame:
         return self._alerts.read()
-
-
-def _month_no(time: str) -> str:
-    """SQL for the number of months from the year 0 to a time."""
-    return f"year({time}) * 12 + month({time}) - 1"

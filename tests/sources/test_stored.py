@@ -1,11 +1,13 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from runsieve.sources import stored
+from runsieve.sources import files, stored
 from runsieve.sources.scratch import materialize, scratch_scope, shared_folder
 from runsieve.sources.stored import StoredTable
 from runsieve.sources.tables import small_table
@@ -53,21 +55,45 @@ def test_a_repeated_version_adds_nothing(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 0), ("a", 10)])
 
 
-@pytest.mark.parametrize(
-    ("versions", "live"),
-    [([0, 1, 2, 3, 4, 5], [(3, 0), (5, 4)]), ([0, 2, 5, 6], [(5, 0), (6, 6)])],
-)
-def test_appends_are_folded_in_tiers(spark, tmp_path, monkeypatch, versions, live):
-    monkeypatch.setattr(stored, "FOLD", 2)
-    log = StoredTable(spark, f"{tmp_path}/log")
-    latest = StoredTable(spark, f"{tmp_path}/latest", key=["key"])
-    rows = [("odd" if version % 2 else None, version) for version in versions]
-    for row in rows:
-        for table in (log, latest):
+def test_versions_of_like_size_are_folded_and_a_large_one_is_left_alone(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored, "FOLD", 3)
+    monkeypatch.setattr(stored, "LARGEST_FOLDED_SHARE", 0.5)
+    base = [(f"row {number}", number) for number in range(5000)]
+    rows = [("odd" if version % 2 else None, version) for version in (1, 2, 5, 6)]
+    for key, expected in (([], rows), (["key"], rows[-2:])):
+        table = StoredTable(spark, f"{tmp_path}/{len(key)}", key)
+        table.replace(pairs(spark, *base))
+        (first,) = stored.live_versions(spark, table.root)
+        for row in rows:
             table.append(pairs(spark, row), version=row[1])
-    assert_same_rows(log.read(), rows)
-    assert_same_rows(latest.read(), rows[-2:])
-    assert [version[:2] for version in stored.live_versions(spark, log.root)] == live
+        assert_same_rows(table.read(), [*base, *expected])
+        untouched, *later = stored.live_versions(spark, table.root)
+        assert (untouched, [version.number for version in later]) == (first, [5, 6])
+
+
+def test_the_live_versions_are_found_in_a_few_probes_after_many_commits(
+    spark, tmp_path, monkeypatch
+):
+    (tmp_path / "_commits").mkdir()
+    for commit in range(3000):
+        listed = [{"number": commit, "name": "made up", "size_bytes": 0}]
+        (tmp_path / f"_commits/{commit}.json").write_text(json.dumps(listed))
+    probe = Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", probe)
+    monkeypatch.delattr(files, "find")
+    assert [version.number for version in stored.live_versions(spark, str(tmp_path))] == [2999]
+    assert probe.call_count <= 21
+
+
+def test_chosen_partitions_can_be_read_as_they_were_before_a_version(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), partition_by=["key"])
+    for version in (0, 1):
+        table.append(pairs(spark, ("a", version), ("b", version)), version)
+    assert_same_rows(table.read_partitions(["a", "c"]), [("a", 0), ("a", 1)])
+    assert_same_rows(table.read_partitions(["a"], before=1), [("a", 0)])
+    assert_same_rows(table.read_partitions([]), [])
 
 
 def test_any_column_names_can_be_stored(spark, tmp_path):

@@ -1,7 +1,9 @@
 """Each job is restarted for every delivery, and has to repeat its last batch as after a crash."""
 
 import math
+import os
 import random
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -44,11 +46,13 @@ def forget_last_commit(job: StreamJob) -> None:
 
 
 def deliver(job: StreamJob, crash: bool = False, **tables: list[dict]) -> None:
-    """Land one file of each table, and let a new query catch up."""
+    """Land one file of each table, a month older than the last, and let a new query catch up."""
     streams = []
     for name, rows in tables.items():
         folder = Path(job.output, "landing", name)
-        awkward.write_table(folder / f"{len(list(folder.glob('*')))}.parquet", name, rows)
+        number = len(list(folder.glob("*")))
+        awkward.write_table(folder / f"{number}.parquet", name, rows)
+        os.utime(folder / f"{number}.parquet", (time.time() - number * 30 * 86_400,) * 2)
         streams.append(stream_parquet(job.spark, str(folder), SCHEMAS[name]))
     job.catch_up(*streams)
     if crash:
@@ -153,6 +157,15 @@ def test_a_late_run_joins_two_incidents(spark, tmp_path):
     )
 
 
+def test_an_incident_grows_across_the_turn_of_a_year(spark, tmp_path):
+    job = Incidents(spark, str(tmp_path), gap_hours=30)
+    times = [datetime(2025, 12, 30, 12), datetime(2025, 12, 31, 12), datetime(2026, 1, 1, 12)]
+    for number, moment in enumerate([*times, datetime(2025, 12, 29, 6)]):
+        deliver(job, training_runs=[run(number, run_timestamp=str(moment), dataset_size=5)])
+    expected = ("ranker", "tiny_dataset", datetime(2025, 12, 29, 6), times[-1], 4)
+    assert_same_rows(job.result(), [expected])
+
+
 def test_an_older_upsert_never_revives_a_deleted_run(spark, tmp_path):
     def change(change_id, at, kind, number, **fields):
         details = {"change_id": change_id, "changed_at": hour(at), "change_kind": kind}
@@ -197,6 +210,15 @@ def test_windows_count_each_timely_evaluation_once(spark, tmp_path):
     assert sorted(row.eval_id for row in job.set_aside().collect()) == [4, 5]
 
 
+def test_an_evaluation_whose_file_lands_weeks_out_of_turn_still_counts_once(spark, tmp_path):
+    job, delayed = EvaluationWindows(spark, str(tmp_path)), evaluation(3, 1, 2, 0.7)
+    deliver(job, model_metrics=[evaluation(1, 0, 1, 0.5), evaluation(2, 900, 901, 0.5)])
+    for _ in range(2):
+        deliver(job, model_metrics=[delayed])
+    counts = job.result().groupBy("eval_count", "mean_accuracy").count()
+    assert_same_rows(counts, [(2, 0.6, 4), (1, 0.5, 4)])
+
+
 def test_serving_gaps_are_found_whichever_side_comes_first(spark, tmp_path):
     end_of_month = 22 * 24
     trained = [run(number, run_timestamp=str(hour(end_of_month))) for number in (1, 2)]
@@ -215,22 +237,45 @@ def test_serving_gaps_are_found_whichever_side_comes_first(spark, tmp_path):
     )
 
 
-def test_adaptive_scores_learn_from_earlier_sound_runs_only(spark, tmp_path):
+def dated(number: int, day: str, cost: float, **fields) -> dict:
+    return run(number, run_timestamp=f"{day} 12:00:00", cost_usd=cost, **fields)
+
+
+ADAPTIVE_RUNS = [
+    dated(0, "2024-06-01", 90.0),
+    dated(1, "2025-01-31", 100.0),
+    dated(2, "2025-02-01", 110.0),
+    dated(3, "2025-02-01", 5000.0),
+    dated(4, "2025-02-02", 140.0),
+    dated(5, "2025-02-02", 110.0),
+    dated(6, "2025-02-02", 140.0, model_name=None),
+    dated(7, "2025-02-30", 140.0),
+    dated(8, "2026-01-01", 140.0),
+]
+UNJUDGED = (0, None, 0)
+ADAPTIVE_SCORES = [*[UNJUDGED] * 3, (0, None, 1), (3, 4.0, 1), (3, 1.0, 0), *[UNJUDGED] * 2]
+ADAPTIVE_SCORES += [(5, 30 / math.sqrt(350), 0)]
+
+
+def adaptive_scores(job: AdaptiveScoring) -> list[tuple]:
+    scores = job.result().orderBy("run_id")
+    return rows_of(scores.select("history_count", "max_zscore", "outlier_score"))
+
+
+def test_adaptive_scores_are_the_same_in_five_deliveries_with_repeats(spark, tmp_path):
     job = AdaptiveScoring(spark, str(tmp_path), min_history=3)
-    first = [run(i, cost_usd=cost) for i, cost in enumerate([90.0, 100.0, 110.0, 5000.0])]
-    deliver(job, training_runs=first)
-    second = [first[0], run(4, cost_usd=140.0), run(5, model_name=None, cost_usd=140.0)]
-    deliver(job, crash=True, training_runs=second)
-    deliver(job, training_runs=[run(6, cost_usd=140.0)])
-    scores = job.result().orderBy("run_id").select("history_count", "max_zscore", "outlier_score")
-    unjudged = (0, None, 0)
-    assert_same_rows(
-        scores,
-        [*[unjudged] * 3, (0, None, 1), (3, 4.0, 1), unjudged, (4, 30 / math.sqrt(1400 / 3), 0)],
-        ordered=True,
-    )
-    learned = job.baselines().where("model_name = 'ranker' AND metric = 'cost_usd'").first()
-    assert (learned.cnt, learned.mean) == (5, 116.0)
+    for stop in (2, 3, 5, 8, 9):
+        deliver(job, crash=stop == 5, training_runs=ADAPTIVE_RUNS[:stop])
+    assert_same_rows(adaptive_scores(job), ADAPTIVE_SCORES, ordered=True)
+
+
+def test_adaptive_scores_learn_within_a_batch_and_a_late_run_revises_none(spark, tmp_path):
+    job = AdaptiveScoring(spark, str(tmp_path), min_history=3)
+    deliver(job, training_runs=ADAPTIVE_RUNS)
+    deliver(job, training_runs=[dated(9, "2025-02-02", 80.0)])
+    assert_same_rows(adaptive_scores(job), [*ADAPTIVE_SCORES, (3, 2.0, 0)], ordered=True)
+    learned = job.baselines().where("model_name = 'ranker' AND metric = 'cost_usd'")
+    assert_same_rows(learned.where("period = '2025'").select("cnt", "mean"), [(5, 108.0)])
 
 
 def test_a_job_left_running_picks_up_files_as_they_land(spark, tmp_path):
