@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runsieve.analyses.models import anomaly_scores
-from runsieve.jobs.classifier import classify_causes
+from runsieve.jobs.classifier import classify_causes, predict_causes, train_classifier
 from runsieve.operators.unsupervised import cluster_rows, learn_anomaly_score
 from runsieve.plans.registry import QUERIES
 from runsieve.schema import KEY_METRICS
@@ -96,3 +96,15 @@ def test_outliers_fall_into_five_tight_clusters(spark, medium_dir):
 def test_clusters_are_filled_as_far_as_distinct_points_allow(spark, values, clusters):
     clustered = cluster_rows(column_frame(spark, values), ["x"], 5)
     assert {row.cluster_no for row in clustered.collect()} == set(range(clusters))
+
+
+def test_more_than_a_hundred_verdicts_are_all_learned(spark, tmp_path):
+    settings = ["dataset_size", "gpu_memory_gb", "num_epochs", "batch_size", "loss", "accuracy"]
+    settings += ["learning_rate"]
+    # A verdict's number is spelled out in the binary digits of seven settings.
+    kinds = [{name: kind >> i & 1 for i, name in enumerate(settings)} for kind in range(120)]
+    runs = [run(n, framework=f"fault {n % 120}", **kinds[n % 120]) for n in range(1200)]
+    training = runs_frame(spark, runs).withColumnRenamed("framework", "verdict")
+    train_classifier(training, str(tmp_path))
+    right = predict_causes(training, str(tmp_path)).where("predicted_cause = verdict")
+    assert right.select("verdict").distinct().count() == 120

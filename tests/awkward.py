@@ -53,6 +53,11 @@ SCHEMAS = {
         "valid_to": _TIME,
     },
     "events": {"event_id": _LONG, "event_type": _TEXT, "value": _DOUBLE},
+    "lineitem": {
+        "l_orderkey": pa.int64(),
+        "l_linenumber": pa.int32(),
+        **dict.fromkeys(["l_quantity", "l_extendedprice", "l_discount", "l_tax"], pa.float64()),
+    },
     "orders": {
         "o_orderkey": _LONG,
         "o_custkey": _LONG,
@@ -230,6 +235,7 @@ def tables() -> dict[str, list[dict]]:
             dict(zip(SCHEMAS["metric_limits"], (i, *limit))) for i, limit in enumerate(limits)
         ],
         "events": events + events[:40],
+        "lineitem": [{"l_orderkey": i, "l_linenumber": i**4, "l_tax": 0.1} for i in range(30)],
         "orders": [
             dict(zip(SCHEMAS["orders"], (2**40 + i, i or None, s, i / 3)))
             for i, s in enumerate(MODELS)

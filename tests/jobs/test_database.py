@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from runsieve.jobs.database import explore_database, set_up_runs_table, tear_down_runs_table
+from runsieve.jobs.screening import screen_database
+from runsieve.schema import RUN_SCHEMA
 from runsieve.sources import catalog
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run, write_run_file
 
 
 def listed(spark, database):
@@ -23,6 +25,33 @@ def test_setup_stops_with_a_reason_and_is_completed_by_running_again(spark, land
     assert spark.table(f"{database}.ml_training_runs").where("cost_usd = 4000").count() == 1
 
 
+def test_a_second_setup_sees_files_that_have_landed_since(spark, landing, tmp_path):
+    database = catalog.scratch_database(spark)
+    assert set_up_runs_table(spark, database, landing).row_count == 31
+    write_run_file(Path(landing, "later.csv"), map(run, range(7)))
+    assert set_up_runs_table(spark, database, landing).row_count == 38
+    write_run_file(tmp_path / "elsewhere/runs.csv", [])
+    with pytest.raises(ValueError, match="tear it down first"):
+        set_up_runs_table(spark, database, f"{tmp_path}/elsewhere")
+
+
+def test_setup_fails_if_the_table_does_not_show_the_rows_of_its_files(spark, landing):
+    database = catalog.scratch_database(spark)
+    # Registered without the header option, it takes two headers for runs.
+    catalog.create_external_table(spark, f"{database}.ml_training_runs", landing, "csv", RUN_SCHEMA)
+    with pytest.raises(RuntimeError, match="has 33 rows, but .* holds 31"):
+        set_up_runs_table(spark, database, landing)
+
+
+def test_screening_finds_measures_in_structs_and_passes_over_the_rest(spark):
+    database = catalog.scratch_database(spark)
+    nested = "named_struct('a.b', IF(id = 0, 100.0, 0.0), 'sortkey', id) AS stats"
+    spark.range(16).selectExpr("id AS row_id", nested).write.saveAsTable(f"{database}.measures")
+    spark.range(3).selectExpr("string(id) AS name").write.saveAsTable(f"{database}.names")
+    expected = ("measures", "stats.a.b", 16, 6.25, 25.0, 0.0, 0.0, 0.0, 100.0, 1, 1, 0)
+    assert_same_rows(screen_database(spark, database), [expected])
+
+
 def test_teardown_keeps_files_database_and_neighbours(spark, landing):
     database = catalog.scratch_database(spark)
     set_up_runs_table(spark, database, landing)

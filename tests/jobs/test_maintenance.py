@@ -7,8 +7,8 @@ from runsieve.jobs.baselines import MonthlyMoments, MonthlySketches
 from runsieve.jobs.uploads import validate_lines
 from runsieve.plans import sql
 from runsieve.sources.catalog import scratch_database
-from runsieve.sources.stored import StoredTable
-from runsieve.sources.tables import read_runs, read_table
+from runsieve.sources.stored import StoredTable, live_versions
+from runsieve.sources.tables import read_runs, read_table, small_table
 from tests.support import assert_same_rows, duck, rows_of, run, runs_frame
 
 
@@ -32,6 +32,46 @@ def test_a_merge_that_stops_midway_leaves_the_old_table(spark, awkward_dir, tmp_
     assert_same_rows(table.read(), before)
 
 
+def upload_of(spark, *numbers):
+    texts = ["header", *(",".join(map(str, run(number).values())) for number in numbers)]
+    rows = [(1, line_no, text) for line_no, text in enumerate(texts, 1)]
+    return small_table(spark, rows, "file_id bigint, line_no int, line_text string")
+
+
+def changes_of(spark, kind, *numbers):
+    changed = runs_frame(spark, [run(number, loss=0.9) for number in numbers])
+    stamp = "7L AS change_id", "TIMESTAMP_NTZ '2025-01-01' AS changed_at"
+    return changed.selectExpr(*stamp, f"'{kind}' AS change_kind", "*")
+
+
+def test_small_changes_leave_the_base_untouched_and_repeats_commit_nothing(spark, tmp_path):
+    table = maintenance.open_run_table(runs_frame(spark, map(run, range(20_000))), str(tmp_path))
+    (base,) = live_versions(spark, table.rows.root)
+    template = table.read().limit(1)
+    for number in range(19):
+        table.rows.append(template.withColumn("run_id", F.lit(f"extra {number}")))
+
+    commits = []
+    for _ in range(2):
+        maintenance.append_unseen_runs(table, upload_of(spark, 5, 20_000))
+        maintenance.merge_corrections(table, changes_of(spark, "upsert", 6))
+        commits.append(len(list(tmp_path.glob("*/_commits/*.json"))))
+    assert commits[0] == commits[1]
+    first, *later = live_versions(spark, table.rows.root)
+    assert first == base and len(later) < 10
+    assert_same_rows(table.read().groupBy("loss").count(), [(0.2, 20_019), (0.9, 1)])
+
+
+def test_a_deleted_run_can_be_uploaded_again_and_many_changes_are_folded_in(spark, tmp_path):
+    table = maintenance.open_run_table(runs_frame(spark, map(run, range(9))), str(tmp_path))
+    assert maintenance.merge_corrections(table, changes_of(spark, "delete", 0, 1)).count() == 7
+    maintenance.append_unseen_runs(table, upload_of(spark, 0, 9))
+    merged = maintenance.merge_corrections(table, changes_of(spark, "delete", 2, 3, 4, 5, 6, 7))
+    expected = [("run-00000", 1), ("run-00008", None), ("run-00009", 1)]
+    for rows in (merged, table.rows.read()):
+        assert_same_rows(rows.select("run_id", "source_file_id"), expected)
+
+
 def test_compacting_again_registers_the_same_rows(spark, awkward_dir, tmp_path):
     runs, table = read_runs(spark, awkward_dir), f"{scratch_database(spark)}.runs"
     expected = duck(awkward_dir).sql("SELECT DISTINCT * FROM training_runs").fetchall()
@@ -45,10 +85,10 @@ def test_compacting_again_registers_the_same_rows(spark, awkward_dir, tmp_path):
 def test_clean_and_suspect_together_are_the_input(spark, awkward_dir, tmp_path):
     runs = read_runs(spark, awkward_dir)
     maintenance.split_suspects(runs, str(tmp_path))
-    clean = StoredTable(spark, f"{tmp_path}/clean").read()
-    suspect = StoredTable(spark, f"{tmp_path}/suspect").read()
-    assert suspect.agg(F.min("outlier_score")).first()[0] == 2
-    assert_same_rows(clean.union(suspect.drop("outlier_score")), rows_of(runs))
+    sides = StoredTable(spark, str(tmp_path)).read()
+    alerting = sides.selectExpr("side", "outlier_score >= 2").distinct()
+    assert_same_rows(alerting, [("clean", False), ("suspect", True)])
+    assert_same_rows(sides.drop("side", "outlier_score"), rows_of(runs))
 
 
 def monthly_runs(month: int, costs) -> list[dict]:

@@ -2,9 +2,12 @@ import csv
 import math
 from pathlib import Path
 
-from runsieve.jobs.publish import publish_runs, read_published_runs
-from runsieve.schema import CSV_HEADER
+from runsieve.jobs.database import read_runs_table, set_up_runs_table
+from runsieve.jobs.publish import publish_runs
+from runsieve.jobs.reporting import report_on_files
+from runsieve.schema import CSV_HEADER, CSV_SCHEMA
 from runsieve.sources.catalog import scratch_database
+from runsieve.sources.landing import read_run_files
 from tests.support import run, runs_frame, settings
 
 NAMES = [
@@ -30,7 +33,7 @@ def test_every_value_survives_publishing(spark, tmp_path):
     runs += [runs[0], run(0, run_id="#first")]
     publish_runs(runs_frame(spark, [*runs, run(999, model_name="")]), str(tmp_path))
     expected = [*runs, run(999, model_name=None)]
-    arrived = [row.asDict() for row in read_published_runs(spark, str(tmp_path)).collect()]
+    arrived = [row.asDict() for row in read_run_files(spark, str(tmp_path)).collect()]
     assert sorted(map(repr, arrived)) == sorted(map(repr, expected))
 
 
@@ -50,10 +53,16 @@ def test_files_have_headers_and_follow_each_other_in_id_order(spark, tmp_path):
     assert len(paths) > 1 and publication.size_bytes >= sum(path.stat().st_size for path in paths)
 
 
-def test_a_new_copy_replaces_the_previous_one(spark, tmp_path):
-    table = f"{scratch_database(spark)}.published"
+def test_a_new_copy_replaces_the_previous_one_for_every_reader(spark, tmp_path):
+    database, target = scratch_database(spark), f"{tmp_path}/published"
     for numbers in ([1, 2], [3]):
-        publish_runs(runs_frame(spark, map(run, numbers)), str(tmp_path), table)
-        assert spark.table(table).count() == len(numbers)
-    (row,) = read_published_runs(spark, str(tmp_path)).collect()
-    assert row.run_id == "run-00003"
+        runs = [run(n, model_name="a, b", cost_usd=2000.0, dataset_size=5) for n in numbers]
+        publish_runs(runs_frame(spark, runs), target)
+        assert set_up_runs_table(spark, database, target) == (len(runs), 13, True)
+        for table in (read_runs_table(spark, database), read_run_files(spark, target)):
+            assert [row.asDict() for row in sorted(table.collect())] == runs
+    report = report_on_files(spark, target, database, f"{tmp_path}/reports")
+    assert [row[:2] for row in report.collect()] == [("run-00003", "a, b")]
+    for recursive in (False, True):
+        plain = spark.read.csv(target, CSV_SCHEMA, header=True, recursiveFileLookup=recursive)
+        assert plain.where("run_id != 'run-00003'").isEmpty()

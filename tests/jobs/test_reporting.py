@@ -1,11 +1,14 @@
+import time
+
 from pyspark.sql import functions as F
 
 from runsieve.jobs import reporting
 from runsieve.jobs.database import set_up_runs_table
+from runsieve.jobs.previews import preview_reports
 from runsieve.plans.registry import equivalent_sql
 from runsieve.sources.catalog import scratch_database
 from runsieve.sources.tables import read_runs
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, run, runs_frame
 
 
 def test_the_standard_reports_are_stored_whole(spark, awkward_dir, tmp_path):
@@ -17,7 +20,7 @@ def test_the_standard_reports_are_stored_whole(spark, awkward_dir, tmp_path):
         assert (outcome.status, outcome.row_count) == ("SUCCEEDED", len(expected))
         assert outcome.seconds > 0
         stored = reporting.report_table(spark, str(tmp_path), outcome.report)
-        assert_same_rows(stored.read(), expected)
+        assert_same_rows(stored.read().drop("change_size"), expected)
 
 
 def test_a_failure_is_recorded_leaves_no_files_and_stops_nothing(spark, tmp_path):
@@ -63,3 +66,35 @@ def test_reporting_on_files_twice_doubles_nothing(spark, landing, tmp_path):
         assert_same_rows(
             report, [("run-00030", "ranker", 4000.0, 0.6, 0.2, 10.0, 100_000, 4, "runaway_cost")]
         )
+
+
+def test_an_endless_analysis_is_cancelled_and_the_others_finish(spark, tmp_path):
+    endless = spark.range(10**15, numPartitions=2).where("id = 0 OR xxhash64(id) = 0")
+    analyses = {"endless": lambda: endless, "beside": lambda: spark.range(3)}
+    analyses |= {"after": lambda: spark.range(4)}
+    limits = {"endless": 1.5, "beside": None}
+    outcomes = reporting.run_analyses(spark, analyses, str(tmp_path), 2, limits).collect()
+    assert [row[:4] for row in outcomes] == [
+        ("endless", "FAILED", True, None),
+        ("beside", "SUCCEEDED", False, 3),
+        ("after", "SUCCEEDED", False, 4),
+    ]
+    assert outcomes[0].seconds >= 1.5 and "time limit" in outcomes[0].reason
+    assert not reporting.report_table(spark, str(tmp_path), "endless").exists()
+
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos
+    deadline = time.monotonic() + 30
+    while any(executor.numRunningTasks() for executor in executors()):
+        assert time.monotonic() < deadline, "the cancelled tasks are still running"
+        time.sleep(0.1)
+
+
+def test_previews_have_all_columns_and_pass_over_empty_and_failed_reports(spark, tmp_path, caplog):
+    runs = runs_frame(spark, [run(n, cost_usd=100.0 if n > 2 else 2000.0 + n) for n in range(20)])
+    analyses = reporting.standard_analyses(runs) | {"profile_median": lambda: runs.select("oops")}
+    reporting.run_analyses(spark, analyses, str(tmp_path))
+    previews = preview_reports(spark, str(tmp_path), rows=2)
+    assert previews.keys() == {"iqr_outliers", "combined_outliers"}
+    fenced = previews["iqr_outliers"].select("row_no", "run_id", "cost_outlier", "total_rows")
+    assert_same_rows(fenced, [(1, "run-00002", "YES", 3), (2, "run-00001", "YES", 3)])
+    assert "profile_median failed" in caplog.text and "drift_alerts is empty" in caplog.text

@@ -62,6 +62,8 @@ def test_a_scorecard_works_on_any_table(spark):
     [([0.6, 0.7, 0.8], ["stable", "stable", "DRIFT"]), ([0.6, math.nan, 0.9], ["stable"] * 3)],
 )
 def test_drift_compares_raw_doubles_and_does_not_skip_gaps(spark, values, flags):
-    arguments = (column_frame(spark, values), [], ["id"], ["x"], "x")
+    # All rows tie in time, so the key decides their order.
+    tied = column_frame(spark, values).selectExpr("*", "'noon' AS time")
+    arguments = (tied, [], ["time"], "id", ["x"], "x")
     assert [row.drift_flag for row in drift_history(*arguments).collect()] == flags
     assert drift_alerts(*arguments).count() == flags.count("DRIFT")

@@ -12,7 +12,13 @@ from runsieve.operators.series import Series
 from runsieve.operators.smoothing import exponential_smoothing
 from runsieve.sources.scratch import materialize
 from runsieve.sources.tables import small_table
-from tests.support import assert_same_rows, largest_partition_share, physical_plan, rows_of
+from tests.support import (
+    assert_same_rows,
+    largest_partition_share,
+    physical_plan,
+    rows_of,
+    settings,
+)
 
 pytestmark = pytest.mark.usefixtures("split_everything")
 
@@ -57,8 +63,12 @@ def test_history_keeps_copies_and_comes_in_order(rows, copies):
     assert largest_partition_share(history) < 0.25
 
 
-def test_a_sorted_history_takes_a_single_shuffle(rows):
-    assert physical_plan(Series(rows, ["g"], ["t", "id"]).history(["x"])).count("Exchange") == 1
+@pytest.mark.parametrize("is_cut", [True, False])
+def test_a_sorted_history_takes_a_single_shuffle_and_no_interpreted_search(spark, rows, is_cut):
+    with settings(spark, {} if is_cut else {"spark.runsieve.minSplitRows": "100000"}):
+        plan = physical_plan(Series(rows, ["g"], ["t", "id"]).history(["x"]))
+    assert plan.count("Exchange") == 1
+    assert ("_block" in plan) == is_cut and "lambdafunction" not in plan
 
 
 def test_the_dominant_group_is_spread_over_tasks(rows):

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 
 import pytest
@@ -13,7 +14,12 @@ from runsieve.operators import histogram
 from runsieve.operators.baseline import MetricStats, fit_baseline, group_quantiles
 from runsieve.operators.clipping import sigma_clip
 from runsieve.operators.profile import equal_width_histograms, profile
-from runsieve.operators.summaries import accumulate_profiles, merged_quantiles, quantile_sketches
+from runsieve.operators.summaries import (
+    accumulate_profiles,
+    approximate_quantiles,
+    merged_quantiles,
+    quantile_sketches,
+)
 from tests.support import assert_same_rows, column_frame, nearest_rank, physical_plan
 
 PROBABILITIES = (0, 0.01, 0.07, 0.25, 0.5, 0.99, 1)
@@ -93,7 +99,7 @@ def test_sigma_clipping_equals_repeated_passes(spark, shape):
 
 def test_a_profile_reads_the_table_once_and_only_its_columns(spark, small_dir):
     runs = spark.read.parquet(f"{small_dir}/training_runs.parquet")
-    plan = physical_plan(profile(runs, ["accuracy", "cost_usd"], probabilities=[0.25, 0.75]))
+    plan = physical_plan(profile(runs, ["accuracy", "cost_usd"]))
     assert plan.count("FileScan") == 1
     assert "ReadSchema: struct<accuracy:double,cost_usd:double>" in plan
 
@@ -121,7 +127,19 @@ def test_estimated_quantiles_stay_close_in_rank_on_many_values(spark):
     count, probabilities = 300_000, (0.01, 0.25, 0.5, 0.99)
     df = spark.range(count).select(F.expr(f"id * 7919 % {count} AS x"), F.expr("id % 5 AS part"))
     sketched = merged_quantiles(quantile_sketches(df, ["x"], ["part"]), [], probabilities)
-    for estimates, tolerance in ((profile(df, ["x"], [], probabilities), 0.001), (sketched, 0.005)):
+    for estimates in (approximate_quantiles(df, ["x"], [], probabilities), sketched):
         row = estimates.first()
         assert row.cnt == count
-        assert [x / count for x in row[-4:]] == pytest.approx(probabilities, abs=tolerance)
+        assert [x / count for x in row[-4:]] == pytest.approx(probabilities, abs=0.001)
+
+
+def test_a_dominant_group_is_sketched_in_two_steps_and_an_empty_one_keeps_its_row(spark):
+    count = 600_000
+    df = spark.range(-10, count, numPartitions=24).selectExpr(
+        "id >= 0 AS is_busy", f"IF(id >= 0, id * 7919 % {count}, double('nan')) AS x"
+    )
+    estimates = approximate_quantiles(df, ["x"], ["is_busy"], (0.01, 0.5, 0.99))
+    assert re.search(r"hashpartitioning\(is_busy[^)]*_lane", physical_plan(estimates))
+    idle, busy = sorted(estimates.collect())
+    assert idle == (False, "x", 0, None, None, None)
+    assert [x / count for x in busy[2:]] == pytest.approx([1, 0.01, 0.5, 0.99], abs=0.001)

@@ -65,6 +65,7 @@ def evaluations(spark, folder, lines):
 
 def test_only_lines_that_are_one_object_become_rows(spark, tmp_path):
     broken = ['{"eval_id": 2', "", "WARN stalled", "[{}]", "null", "7", "{}{}", "{} x", "{'a': 3}"]
+    broken += ["""{"eval_id":1,"run_id":'x'}""", '{"a": {"b": NaN}}', '{"a": "raw\ttab"}']
     lines = ['{"eval_id": 1}', "{}", ' {"eval_id": 1} ', *broken]
     assert evaluations(spark, tmp_path, lines) == [{"eval_id": 1}, {}, {"eval_id": 1}]
 
@@ -86,3 +87,14 @@ def test_a_value_of_the_wrong_type_spoils_only_its_own_field(spark, tmp_path):
 
 def test_a_log_without_any_field_still_registers(spark, tmp_path):
     assert evaluations(spark, tmp_path, ["{}", "broken"]) == [{}]
+
+
+def test_keys_that_differ_only_in_case_get_columns_of_their_own(spark, tmp_path):
+    lines = [
+        '{"run_id": "a", "trace": 1, "metrics": {"Loss": 9, "loss": 0.5}, "trace_2": 0}',
+        '{"Run_ID": "b", "Trace": [{"x": 1, "X": 2}], "Eval_Id": 3, "raw_line": "c"}',
+    ]
+    assert evaluations(spark, tmp_path, lines) == [{"run_id": "a", "loss": 0.5}, {}]
+    table = register_inferred_json(spark, scratch_database(spark), "logs", str(tmp_path))
+    renamed = table.selectExpr("Run_ID_2", "Trace_3[0].X_2", "raw_line_2")
+    assert_same_rows(renamed, [(None, None, None), ("b", 2, "c")])

@@ -25,13 +25,15 @@ def test_the_life_of_a_run_table(spark, landing, tmp_path, capsys):
     for command in (
         ["setup", "--folder", landing],
         ["register", "csv", "--folder", landing, "--table", "raw_csv"],
-        ["report", str(query), "--output", f"{tmp_path}/reports"],
+        ["report", str(query), "--output", f"{tmp_path}/reports", "--time-limit"],
         ["teardown"],
     ):
         assert main([*command, *database], spark) == 0
     assert StoredTable(spark, f"{tmp_path}/reports/frameworks").read().first().framework == "loom"
     assert StoredTable(spark, f"{tmp_path}/reports/combined_outliers").read().count() == 1
     capsys.readouterr()
+    assert main(["show", "--output", f"{tmp_path}/reports"], spark) == 0
+    assert "runaway_cost" in capsys.readouterr().out
     assert main(["explore", *database], spark) == 0
     shown = capsys.readouterr().out
     assert "raw_csv" in shown and "ml_training_runs" not in shown
@@ -48,3 +50,11 @@ def test_ingested_runs_are_scored_against_a_stored_baseline(spark, small_dir, la
     assert RunIngest(spark, f"{tmp_path}/ingest").result().count() == 31
     (alert,) = StoredTable(spark, f"{tmp_path}/scoring/alerts").read().collect()
     assert (alert.run_id, alert.likely_cause) == ("run-00030", "runaway_cost")
+
+
+def test_published_runs_are_registered_and_screened(spark, small_dir, tmp_path, capsys):
+    folder, database = ["--folder", str(tmp_path)], ["--database", f"team_{uuid.uuid4().hex}"]
+    assert main(["publish", "--data", small_dir, *folder], spark) == 0
+    assert main(["setup", *folder, *database], spark) == 0
+    assert main(["screen", *database], spark) == 0
+    assert "learning_rate" in capsys.readouterr().out
