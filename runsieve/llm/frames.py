@@ -1,15 +1,15 @@
 """DataFrame steps that several operators share: bulky tables, samples and running totals."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsieve.llm.batches import Batches, starts_of
+from runsieve.operators.joins import Lookup
+from runsieve.operators.series import Series
 from runsieve.sources.scratch import materialize, scratch_path
-from runsieve.sources.tables import small_table
 
 # Token ids hardly shrink under the default codec, and small row groups keep a writer's buffer low.
 _BULK_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 1024**2}
@@ -25,13 +25,13 @@ def materialize_bulk(df: DataFrame) -> DataFrame:
 
 
 def bounded_sample(df: DataFrame, size: int, seed: int, total: int) -> pa.Table:
-    """At most ``size`` of about ``total`` rows, chosen by a hash of their values.
+    """At most ``size`` distinct rows out of about ``total``, chosen by a hash of their values.
 
     Rows are thinned out where they lie, so the final sort sees only a few times ``size`` of them.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(_DRAWS))
     share = min(1.0, 4 * size / max(total, 1))
-    return df.where(draw < int(share * _DRAWS)).orderBy(draw).limit(size).toArrow()
+    return df.where(draw < int(share * _DRAWS)).distinct().orderBy(draw).limit(size).toArrow()
 
 
 def in_order(df: DataFrame, *order: Column | str) -> DataFrame:
@@ -47,14 +47,11 @@ def continue_over_tasks(
 ) -> DataFrame:
     """Turn ``column``, a running total of ``amount`` within each part, into one over all parts.
 
-    ``parts`` are whole-number columns with a fixed number of values per task, which bounds the
-    totals that are collected and broadcast.
+    Only one total per part is ranked; the rows stay where they are unless those totals are many.
     """
-    totals = sorted(stored.groupBy(*parts).agg(F.sum(amount)).collect())
-    carried = accumulate((total[-1] for total in totals), initial=0)
-    rows = [(*total[:-1], carry) for total, carry in zip(totals, carried)]
-    schema = ", ".join(f"{name} bigint" for name in (*parts, "carry"))
-    joined = stored.join(F.broadcast(small_table(stored.sparkSession, rows, schema)), list(parts))
+    totals = materialize(stored.groupBy(*parts).agg(F.sum(amount).alias("total")))
+    reached = Series(totals, [], parts).running_sums(totals, {"reached": F.col("total")})
+    joined = Lookup(reached.selectExpr(*parts, "reached - total AS carry"), parts).join(stored)
     return joined.withColumn(column, F.col(column) + F.col("carry")).select(stored.columns)
 
 

@@ -7,6 +7,7 @@ by their add-one counts in the whole vocabulary, with one share for unseen words
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -119,14 +120,13 @@ def _count_tokens(texts: DataFrame, settings: ModelSettings) -> _Vocabulary:
 
     partial = texts.mapInArrow(count, "token string, n bigint")
     table = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")))
+    tokens, distinct = table.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
 
-    # Different counts that add up to N number less than the square root of 2N.
-    spectrum = sorted(table.groupBy("n").count().collect(), reverse=True)
-    tokens, distinct, cut_off = 0, 0, math.inf
-    for occurrences, words in spectrum:
-        tokens, distinct = tokens + occurrences * words, distinct + words
-        if distinct <= settings.broadcast_tokens:
-            cut_off = occurrences
+    # The head ends at a count, so that the vocabulary itself need not be sorted.
+    spectrum = table.groupBy("n").count().orderBy(F.desc("n")).head(settings.broadcast_tokens)
+    sizes = accumulate(words for _, words in spectrum)
+    fitting = (row.n for row, size in zip(spectrum, sizes) if size <= settings.broadcast_tokens)
+    cut_off = min(fitting, default=tokens + 1)
     head = table.where(F.col("n") >= cut_off).toArrow()
     head = head.sort_by([("n", "descending"), ("token", "ascending")]).combine_chunks()
     frequent = int((head["n"].to_numpy() >= settings.min_symbol_count).sum())

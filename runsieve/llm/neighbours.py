@@ -22,6 +22,9 @@ from runsieve.sources.scratch import materialize
 # A query is rounded to so many bits per coordinate, so that products with codes are bit counts.
 _QUERY_BITS = 4
 
+# Idle cores are given shards of their own, but of no fewer rows than this.
+_SMALLEST_SHARD = 1024
+
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -115,7 +118,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     error_width: float = 2.5,
-    tile_rows: int = 8192,
+    tile_bytes: int = 32 * 1024**2,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -123,7 +126,7 @@ def nearest_neighbours(
 
     The score is the exact Euclidean distance, and ties go to the smaller id. A true neighbour is
     missed only if its estimate is too high by over ``error_width`` standard errors. Queries and
-    index meet in tiles of about ``tile_rows`` each, so neither has to fit anywhere whole.
+    index meet in tiles with about ``tile_bytes`` of each, so neither has to fit anywhere whole.
 
     Queries take part under the rules of ``build_index``, and a repeated query id is answered once,
     for its least vector. Repeated rows of the index are neighbours each. If either side is empty,
@@ -132,7 +135,9 @@ def nearest_neighbours(
     quantizer, dimensions = index.quantizer, len(index.quantizer.centre)
     asked = _usable(queries, key, vector).where(F.size("vector") == dimensions)
     asked = materialize(asked.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    blocks, shards = (max(1, math.ceil(rows / tile_rows)) for rows in (asked.count(), index.size))
+    blocks, shards = (1 + 8 * dimensions * n // tile_bytes for n in (asked.count(), index.size))
+    cores_per_block = queries.sparkSession.sparkContext.defaultParallelism // blocks
+    shards = max(shards, min(cores_per_block, index.size // _SMALLEST_SHARD))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(quantizer, block, shard, k, error_width)
@@ -163,10 +168,9 @@ def _search_tile(
     codes = Codes(words, shard["radius"].to_numpy(), shard["alignment"].to_numpy())
 
     found = []
-    for query_id, query, *place in zip(
-        block["vec_id"].to_numpy(), queries, *quantizer.directions(queries)
-    ):
-        estimates, errors = codes.squared_distances(*place)
+    for query_id, query in zip(block["vec_id"].to_numpy(), queries):
+        (direction,), (radius,) = quantizer.directions(query[None])
+        estimates, errors = codes.squared_distances(direction, radius)
         rows = np.flatnonzero(ids != query_id)
         if len(rows) > k:
             # The true distances of the k best estimates are a limit that a neighbour has to beat.

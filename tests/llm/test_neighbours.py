@@ -32,7 +32,7 @@ def test_recall_over_several_tiles_against_brute_force(spark):
     vectors[::3] = vectors[0] + rng.normal(0, 0.01, (1000, 32))
     vectors = vectors.astype(np.float32).astype(np.float64)
     table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
-    found = nearest_neighbours(build_index(table), table.where("vec_id % 5 = 0"), tile_rows=500)
+    found = nearest_neighbours(build_index(table), table.where("vec_id % 5 = 0"), tile_bytes=2**17)
     found = np.array(sorted(found.collect())).reshape(600, 10, 4)
 
     hits = 0
