@@ -133,11 +133,10 @@ def test_excess_cost_is_what_lies_above_the_models_median_sound_run(answer):
     )
 
 
-def test_only_names_with_several_spellings_are_variants(answer):
+def test_other_spellings_are_listed_beside_the_most_used_one(answer):
     names = ["ranker", "ranker", "Ranker", " ranker", "rank er", "alone", None]
     result = answer("model_name_variants", [run(i, model_name=n) for i, n in enumerate(names)])
-    counts = result.select("model_name", "run_count")
-    assert_same_rows(counts, [("ranker", 2), ("Ranker", 1), (" ranker", 1)])
+    assert_same_rows(result, [("Ranker", 1, "ranker", 2), (" ranker", 1, "ranker", 2)])
 
 
 def test_causes_are_set_against_the_latest_decided_verdict(answer):

@@ -20,6 +20,7 @@ ROWS_WITHOUT_DATA = {
     "score_threshold_sweep": 9,
     "signal_weights": 11,
     "split_suspect_runs": 8,
+    "stored_report_previews": 4,
 }
 
 
