@@ -2,9 +2,9 @@
 
 import os
 import re
+import string
 from array import array
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,14 @@ from runsieve.llm.shared_files import open_file
 # Token ids are passed around as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-_TEXT_BYTES_AT_ONCE = 2 * 1024**2
+_TEXT_BYTES_AT_ONCE = 4 * 1024**2
 _REMEMBERED_WORDS = 600_000
 
+# The small letters of Latin-1.
+_SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.islower, map(chr, range(223, 256))))
+
 # A tokenizer that may be applied word by word gives the same ids for this text either way.
-_PROBE = "It's  MIXED\tCase,\r\nnaïve (x2y) ... don't-stop! 3.14 ΟΔΟΣ 漢字 "
+_PROBE = f"It's  MIXED\tCase,\r\nnaïve (x2y) ... don't-stop! 3.14 ΟΔΟΣ 漢字 {_SMALL_LETTERS} "
 
 
 class TextEncoder:
@@ -36,72 +39,82 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, path: str, end_id: int, by_word: bool = False):
         with open_file(path) as file:
             definition = file.read().decode()
-        tokenizer = _load(definition)
-        self.end_id = end_id
-        self.id_count = max(tokenizer.get_vocab_size(), end_id + 1)
-
-        # Special tokens are case-sensitive, and so is the composition of combining marks. The
-        # empty pattern matches every text.
-        special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-        self._needs_whole_text = "|".join([r"[\x{300}-\x{36F}]", *special]) if by_word else ""
-        if by_word:
-            word_wise = _encode_by_word(tokenizer, {}, pa.array([_PROBE])).to_pylist()
-            if word_wise != _encode(tokenizer, [_PROBE]):
-                raise ValueError(f"{path} cannot be applied word by word")
-
-        # A worker keeps a broadcast value between its tasks, and with it what they add to it.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        worker = _Worker(definition)
+        self.end_id, self._by_word = end_id, by_word
+        self.id_count = max(worker.tokenizer.get_vocab_size(), end_id + 1)
+        probe = pa.array([_PROBE])
+        if by_word and worker.encode_by_word(probe) != worker.encode_whole(probe):
+            raise ValueError(f"{path} cannot be applied word by word")
+        # A Python worker keeps a broadcast value between its tasks, with whatever they add to it.
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For lots of ``doc_id, text``: the documents, all their ids, and how many each has."""
         state = self._shared.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = _load(state["definition"])
-        tokenizer = state["tokenizer"]
+        if "worker" not in state:
+            state["worker"] = _Worker(state["definition"])
+        encode = state["worker"].encode_by_word if self._by_word else state["worker"].encode_whole
         for batch in small_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
-            texts = batch["text"]
-            whole = pc.match_substring_regex(texts, self._needs_whole_text)
-            encoded = _encode_by_word(tokenizer, state["words"], pc.if_else(whole, "", texts))
-            if others := _encode(tokenizer, texts.filter(whole).to_pylist()):
-                encoded = pc.replace_with_mask(encoded, whole, pa.array(others, pa.binary()))
-            ids, lengths = from_binary(encoded, ID_TYPE)
+            ids, lengths = from_binary(encode(batch["text"]), ID_TYPE)
             yield batch["doc_id"], np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
 
 
-def _load(definition: str) -> Tokenizer:
-    # Spark gives each task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
-    return [
-        array("I", encoding.ids).tobytes()
-        for lot in batched(texts, 256)
-        for encoding in tokenizer.encode_batch_fast(list(lot), add_special_tokens=False)
-    ]
-
-
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> pa.Array:
-    """Each text's ids as bytes. ``known`` remembers the ids of words between calls."""
-    words, word_counts = _split_words(texts)
-    numbered = words.dictionary_encode()
-    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-    found = list(map(known.get, distinct))
-    missing = [number for number, ids in enumerate(found) if ids is None]
-    if len(known) > _REMEMBERED_WORDS:
-        # The words met last are the rarest.
-        for _ in range(len(known) // 4):
-            known.popitem()
-    for number, ids in zip(missing, _encode(tokenizer, [distinct[number] for number in missing])):
-        found[number] = known[distinct[number]] = ids
-
-    ids, per_word = from_binary(pa.array(found, pa.binary()).take(numbered.indices), ID_TYPE)
-    ends = np.append(0, np.cumsum(per_word))[np.cumsum(word_counts)]
-    return to_binary(ids, np.diff(ends, prepend=0))
+class _Worker:
+    """A loaded tokenizer and the words it has met. Both ways to encode give each text's bytes."""
+
+    def __init__(self, definition: str):
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._known: dict[str, bytes] = {}
+        self._model = self.tokenizer.model
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _SMALL_LETTERS}
+
+        # Special tokens are case-sensitive, and so is the composition of combining marks.
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._needs_whole_text = "|".join([r"[\x{300}-\x{36F}]", *special])
+
+    def encode_whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._text_ids(text.as_py()) for text in texts], pa.binary())
+
+    def encode_by_word(self, texts: pa.Array) -> pa.Array:
+        whole = pc.match_substring_regex(texts, self._needs_whole_text)
+        words, word_counts = _split_words(pc.if_else(whole, "", texts))
+        numbered = words.dictionary_encode()
+        found = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, per_word = from_binary(pa.array(found, pa.binary()).take(numbered.indices), ID_TYPE)
+        ends = np.append(0, np.cumsum(per_word))[np.cumsum(word_counts)]
+        encoded = to_binary(ids, np.diff(ends, prepend=0))
+        return pc.replace_with_mask(encoded, whole, self.encode_whole(texts.filter(whole)))
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        if len(self._known) > _REMEMBERED_WORDS:
+            # The words met last are the rarest.
+            for _ in range(len(self._known) // 4):
+                self._known.popitem()
+        for number in [number for number, ids in enumerate(found) if ids is None]:
+            found[number] = self._known[words[number]] = self._word_ids(words[number])
+        return found
+
+    def _word_ids(self, word: str) -> bytes:
+        if word.strip(_SMALL_LETTERS):
+            return self._text_ids(word)
+        # Small letters need neither normalizing nor splitting, which take half of the time.
+        tokens = self._model.tokenize(word.translate(self._spellings))
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    def _text_ids(self, text: str) -> bytes:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _spelling(self, letter: str) -> str:
+        """The letter as the tokenizer's model sees it, such as one character for each byte."""
+        if (splitter := self.tokenizer.pre_tokenizer) is None:
+            return letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter))
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
