@@ -67,7 +67,8 @@ def plan_mix(
 
     Sizes are in words, and ``weights`` has ``source`` and ``weight``. Every document of a source
     gets its whole epochs. For the fraction, documents get one more copy in a seeded order until
-    the target is reached, so a source misses it by at most half a document, however it is stored.
+    the next would overshoot the target, and so does the one that best fills the remaining gap. A
+    source misses its target by at most half a document, however its rows are stored.
 
     A null or empty text has size 0, and texts of any length are counted whole. Null is a source of
     its own. A source without words or without a positive weight gets no copies; repeated weights
@@ -109,7 +110,7 @@ def _sized(rows: DataFrame) -> DataFrame:
 
 
 def _quotas(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Lookup:
-    """Each source's target, its whole ``epochs`` and the ``last_draw`` that gets one copy more."""
+    """Each source's target, its whole ``epochs``, and which draws get one copy more."""
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
     summed = usable.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
 
@@ -122,12 +123,19 @@ def _quotas(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Look
 
     epochs = F.expr("coalesce(int(floor(try_divide(target, source_size))), 0)")
     filled = water_fill(sources, settings.volume, settings.max_epochs).withColumn("epochs", epochs)
-    reached = "epochs * source_size + before - source_start + size / 2"
-    topped_up = Lookup(filled, ["source"]).join(lined_up).where(f"{reached} < target")
-    last_draws = topped_up.groupBy("source").agg(F.max("draw").alias("last_draw"))
-    return Lookup(join_on(filled, last_draws, ["source"], "left"), ["source"])
+    rows = Lookup(filled.where("target > epochs * source_size"), ["source"]).join(lined_up)
+    missing = F.expr("target - (epochs * source_size + before - source_start)")
+    overshoots = (missing >= 0) & (F.col("size") > missing)
+    stops = rows.where(overshoots).select("source", "draw", missing)
+    stops = Lookup(stops.toDF("source", "stop_draw", "gap"), ["source"])
+
+    helps = "draw >= stop_draw AND size > 0 AND size < 2 * gap"
+    best_fit = F.expr("min_by(draw, struct(abs(size - gap), draw)) AS filler_draw")
+    fillers = stops.join(lined_up).where(helps).groupBy("source").agg(best_fit)
+    drawn = join_on(stops.rows.select("source", "stop_draw"), fillers, ["source"], "left")
+    return Lookup(join_on(filled, drawn, ["source"], "left"), ["source"])
 
 
 def _copies() -> Column:
-    one_more = holds(F.col("draw") <= F.col("last_draw")).cast("int")
-    return (F.col("epochs") + one_more).alias("copies")
+    one_more = holds(F.expr("draw < stop_draw OR draw = filler_draw"))
+    return (F.col("epochs") + one_more.cast("int")).alias("copies")

@@ -53,6 +53,7 @@ def test_every_source_ends_within_half_a_document_of_its_target(plan):
         assert max(copies) <= min(3, min(copies) + 1)
         miss = abs(sum(row.size * row.copies for row in own) - target)
         assert miss <= max(row.size for row in own) / 2 + 1
+        assert miss <= target / 100 or any(row.size > target / 2 for row in own)
 
 
 def test_the_mix_follows_the_plan_however_rows_are_stored(spark, weights, plan, split_everything):
