@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsieve.llm import presets
+from runsieve.llm.frames import materialize_alone
 from runsieve.llm.mixing import cycling_weights, mix_sources
 from runsieve.llm.quality import drop_low_quality
 from runsieve.llm.secret_scan import redact_secrets
 from runsieve.llm.simhash import drop_near_duplicates
 from runsieve.llm.text import boxed
-from runsieve.sources.scratch import materialize
 from runsieve.sources.tables import read_table
 
 
@@ -74,8 +74,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a data folder's documents.
+
+    Each result is stored in the shared folder, and removed as soon as the next one is.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_alone(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

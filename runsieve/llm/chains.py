@@ -5,6 +5,9 @@ Hidden Markov models and linear-chain random fields share them. A path through a
 ``potentials[position, state]``.
 """
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 
 from runsieve.llm.batches import starts_of
@@ -24,10 +27,12 @@ class Chains:
         self.sequence = np.argsort(-lengths, kind="stable")[np.arange(len(step)) - bounds[step]]
         self.order = starts_of(lengths)[self.sequence] + step
         self.first = slice(0, len(lengths))
-        self._moves = [
-            (slice(before, before + width), slice(now, now + width))
-            for before, now, width in zip(bounds.tolist(), bounds[1:].tolist(), widths[1:].tolist())
-        ]
+        self._steps = np.stack([bounds[:-1], bounds[1:], widths[1:]])
+
+    def _moves(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For each step after the first, its positions' predecessors and those positions."""
+        for before, now, width in zip(*self._steps[:, :: -1 if backwards else 1].tolist()):
+            yield slice(before, before + width), slice(now, now + width)
 
     def forward(
         self, initial: np.ndarray, transition: np.ndarray, potentials: np.ndarray
@@ -38,7 +43,7 @@ class Chains:
         """
         alpha, scales = potentials.copy(), np.empty(len(potentials), potentials.dtype)
         ones = np.ones(len(initial), potentials.dtype)
-        for before, now in [(None, self.first), *self._moves]:
+        for before, now in chain([(None, self.first)], self._moves()):
             weights = alpha[now]
             weights *= initial if before is None else alpha[before] @ transition
             scales[now] = total = weights @ ones
@@ -51,7 +56,7 @@ class Chains:
         """Each position's state probabilities, the expected transition counts, and the scales."""
         states, scales = self.forward(initial, transition, potentials)
         ahead, moves = potentials / scales[:, None], np.zeros(transition.shape)
-        for before, now in reversed(self._moves):
+        for before, now in self._moves(backwards=True):
             moves += states[before].T @ ahead[now]
             beta = ahead[now] @ transition.T
             ahead[before] *= beta
@@ -64,8 +69,8 @@ class Chains:
         """The states of each sequence's heaviest path. The arguments are logarithms of weights."""
         best = scores.T.copy()
         best[:, self.first] += initial[:, None]
-        for before, now in self._moves:
+        for before, now in self._moves():
             best[:, now] += (best[:, None, before] + transition[:, :, None]).max(axis=0)
-        for before, now in reversed(self._moves):
+        for before, now in self._moves(backwards=True):
             best[:, before] += transition[:, best[:, now].argmax(axis=0)]
         return best.argmax(axis=0)

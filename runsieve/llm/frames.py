@@ -1,15 +1,15 @@
 """DataFrame steps that several operators share: bulky tables, samples and running totals."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsieve.llm.batches import Batches, starts_of
 from runsieve.operators.joins import Lookup
 from runsieve.operators.series import Series
-from runsieve.sources.scratch import materialize, scratch_path
+from runsieve.sources.scratch import materialize, scratch_path, scratch_scope, store
 
 # Token ids hardly shrink under the default codec, and small row groups keep a writer's buffer low.
 _BULK_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 1024**2}
@@ -24,6 +24,13 @@ def materialize_bulk(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` a result, and remove the scratch tables that were made on the way to it."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return store(compute(), path)
+
+
 def bounded_sample(df: DataFrame, size: int, seed: int, total: int) -> pa.Table:
     """At most ``size`` distinct rows out of about ``total``, chosen by a hash of their values.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from runsieve.functions.logic import holds
 from runsieve.llm.batches import Batches, small_batches, starts_of, to_binary
-from runsieve.llm.frames import materialize_bulk
+from runsieve.llm.frames import materialize_alone, materialize_bulk
 from runsieve.llm.hmm import SYMBOL_TYPE, HiddenMarkovModel, baum_welch_step, first_guess
 from runsieve.llm.text import id_and_text
 from runsieve.sources.scratch import materialize
@@ -26,6 +26,9 @@ from runsieve.sources.scratch import materialize
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 
+# Longer tokens are never broadcast, which bounds the broadcast in bytes too.
+_HEAD_TOKEN_BYTES = 128
+
 _TEXT_BYTES_AT_ONCE = 8 * 1024**2
 
 
@@ -34,8 +37,8 @@ class ModelSettings:
     """The size of the model and of its training.
 
     Up to ``max_symbols`` tokens seen ``min_symbol_count`` times get emissions of their own. The
-    counts of at most ``broadcast_tokens`` are sent to every task, and the others are found by a
-    join, which therefore has no hot key.
+    counts of the top ``broadcast_tokens`` are sent to every task, so that only rare words need a
+    join.
     """
 
     states: int = 8
@@ -84,6 +87,10 @@ def score_documents(
     """
     is_held_out = F.lit(False) if held_out is None else holds(held_out)
     texts = documents.select(*id_and_text(key, text), is_held_out.alias("held_out"))
+    return materialize_alone(documents.sparkSession, lambda: _learn_and_score(texts, settings))
+
+
+def _learn_and_score(texts: DataFrame, settings: ModelSettings) -> DataFrame:
     vocabulary = _count_tokens(texts.where("NOT held_out").select("text"), settings)
     encoded = _encode(texts, vocabulary)
 
@@ -127,7 +134,7 @@ def _count_tokens(texts: DataFrame, settings: ModelSettings) -> _Vocabulary:
     sizes = accumulate(words for _, words in spectrum)
     fitting = (row.n for row, size in zip(spectrum, sizes) if size <= settings.broadcast_tokens)
     cut_off = min(fitting, default=tokens + 1)
-    head = table.where(F.col("n") >= cut_off).toArrow()
+    head = table.where(f"n >= {cut_off} AND octet_length(token) <= {_HEAD_TOKEN_BYTES}").toArrow()
     head = head.sort_by([("n", "descending"), ("token", "ascending")]).combine_chunks()
     frequent = int((head["n"].to_numpy() >= settings.min_symbol_count).sum())
     return _Vocabulary(table, head, min(frequent, settings.max_symbols), tokens, distinct)

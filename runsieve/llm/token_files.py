@@ -30,7 +30,7 @@ from runsieve.llm.shared_files import attempt_file_name, create, open_file
 from runsieve.llm.text import id_and_text
 from runsieve.llm.tokens import ID_TYPE, TextEncoder
 from runsieve.sources import files
-from runsieve.sources.scratch import materialize, store
+from runsieve.sources.scratch import materialize, scratch_scope, store
 
 BLOCK_TOKENS = 2**20
 
@@ -106,7 +106,14 @@ def write_token_files(
     first, and null ids come last. An empty table gives a folder without blocks. Other columns are
     ignored.
     """
-    folder = files.qualified(documents.sparkSession, folder)
+    spark, texts = documents.sparkSession, documents.select(*id_and_text(key, text))
+    with scratch_scope(spark):
+        return _write_folder(texts, files.qualified(spark, folder), encoder, block_tokens)
+
+
+def _write_folder(
+    texts: DataFrame, folder: str, encoder: TextEncoder, block_tokens: int
+) -> DataFrame:
     narrow = np.dtype("<u2" if encoder.id_count <= 2**16 else ID_TYPE)
 
     def tokenize(batches: Batches) -> Batches:
@@ -114,7 +121,6 @@ def write_token_files(
             packed = to_binary(ids.astype(narrow), lengths)
             yield pa.record_batch({"doc_id": doc_ids, "ids": packed})
 
-    texts = documents.select(*id_and_text(key, text))
     tokenized = materialize_bulk(texts.mapInArrow(tokenize, "doc_id bigint, ids binary"))
     frequencies = scaled_frequencies(_count_ids(tokenized, narrow, encoder.id_count))
     with create(f"{folder}/frequencies.bin") as table:

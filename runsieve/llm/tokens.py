@@ -20,6 +20,7 @@ ID_TYPE = "<u4"
 
 _TEXT_BYTES_AT_ONCE = 4 * 1024**2
 _REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 32
 
 # The small letters of Latin-1.
 _SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.islower, map(chr, range(223, 256))))
@@ -96,7 +97,9 @@ class _Worker:
             for _ in range(len(self._known) // 4):
                 self._known.popitem()
         for number in [number for number, ids in enumerate(found) if ids is None]:
-            found[number] = self._known[words[number]] = self._word_ids(words[number])
+            found[number] = self._word_ids(word := words[number])
+            if len(word) <= _LONGEST_REMEMBERED:
+                self._known[word] = found[number]
         return found
 
     def _word_ids(self, word: str) -> bytes:

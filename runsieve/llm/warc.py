@@ -182,8 +182,8 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _train_dictionary(pages: DataFrame, settings: ArchiveSettings, date: str) -> bytes:
-    head, record_id = F.left("html", F.lit(settings.sample_chars)), _record_id("page_id", "url")
-    heads = pages.withColumns({"html": head, "record_id": record_id})
+    bounded = {name: F.left(name, F.lit(settings.sample_chars)) for name in ("url", "html")}
+    heads = pages.withColumns({**bounded, "record_id": _record_id("page_id", "url")})
     sample = bounded_sample(heads, settings.sample_size, 0, pages.count())
     records = [_record(page, date) for page in sample.to_pylist()]
     size = min(settings.dictionary_bytes, sum(map(len, records)) // 10)
