@@ -15,7 +15,7 @@ from runsieve.llm.urls import judge_urls, path_of
 from runsieve.llm.warc import read_archives, write_archives
 from runsieve.operators.joins import Lookup, salted_join
 from runsieve.sources.scratch import materialize, scratch_path
-from runsieve.sources.tables import read_table, small_table
+from runsieve.sources.tables import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = pages.select("url", shown.alias("doc_id")).dropna()
     labels = read_table(spark, data_dir, "labels")
     outcomes = labels.selectExpr("doc_id", "quality = 0 OR toxic = 1 AS is_bad")
-    rules = small_table(spark, presets.URL_RULES, "host string, path string, verdict string")
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in presets.URL_RULES])
+    rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
     return judge_urls(pages, rules, salted_join(linked, outcomes, ["doc_id"]))
 
 
