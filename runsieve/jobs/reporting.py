@@ -109,20 +109,22 @@ def run_analyses(
     spark: SparkSession,
     analyses: Mapping[str, Analysis],
     output: str,
-    at_once: int = 3,
+    at_once: int | None = None,
     time_limits: TimeLimits | None = None,
 ) -> DataFrame:
     """Store each analysis's result in its own folder under ``output``, and say how each went.
 
     They start in order, a few ``at_once`` so that one's narrow stages leave no executors idle. One
-    that is named in ``time_limits`` is cancelled so long after its own start. A failed or cancelled
-    analysis stores nothing, so its last good result stays current. The outcomes, with running times
-    and reasons, are also kept there as ``run_log``.
+    that is named in ``time_limits`` is cancelled so long after its own start. With limits they take
+    turns by default, so that none spends its time waiting for executors that another holds.
+
+    A failed or cancelled analysis stores nothing, so its last good result stays current. The
+    outcomes, with running times and reasons, are also kept there as ``run_log``.
     """
     if RUN_LOG in analyses:
         raise ValueError(f"the name {RUN_LOG} is taken by the record of the outcomes")
     attempt = partial(_attempt, spark, output, time_limits or {})
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(at_once or (1 if time_limits else 3)) as pool:
         attempts = [
             pool.submit(inheritable_thread_target(spark)(attempt), *named)
             for named in analyses.items()
