@@ -1,7 +1,7 @@
 """Spark settings that suit this library. Its functions accept any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,13 +39,18 @@ def build_session(
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """For the duration of a block, apply those stream settings that the user has not chosen."""
-    unset = STREAM_DEFAULTS.keys() - spark.conf.getAll.keys()
+def preferring(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the duration of a block, apply those of the settings that the user has not chosen."""
+    unset = defaults.keys() - spark.conf.getAll.keys()
     for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """``preferring`` the settings that suit the streaming jobs."""
+    return preferring(spark, STREAM_DEFAULTS)
