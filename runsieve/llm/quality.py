@@ -5,6 +5,7 @@ Everything here runs as built-in DataFrame functions.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +41,21 @@ FEATURES = {
     "asin(sqrt(n_repeat_words / (n_words + 30)))": 0.12,
 }
 
-_WINDOW_HASH = " ^ ".join(f"shiftright(hashes[i + {n}], {7 * n})" for n in range(WINDOW_WORDS))
+_WINDOW_COUNT = f"greatest(size(hashes) - {WINDOW_WORDS - 1}, 0)"
 _PLACE = "int(key & 2147483647)"
 _WINDOW_AT_PLACE = ", ".join(f"words[{_PLACE} + {n}]" for n in range(WINDOW_WORDS))
 
-# Repeated windows are found within the row. A key is a window's hash above its place, so sorting
-# plain numbers brings the suspects together, and only they are compared as text.
+# Repeated windows are found within the row, and most texts are cleared by their windows' hashes. In
+# the others a key is a window's hash above its place: sorting plain numbers brings the suspects
+# together, and only they are compared as text.
 _REPEAT_SEARCH = {
     "hashes": "transform(words, word -> xxhash64(word))",
-    "keys": f"""sort_array(transform(
-        IF(size(hashes) > {WINDOW_WORDS}, sequence(0, size(hashes) - {WINDOW_WORDS}), array()),
-        i -> coalesce(shiftleft({_WINDOW_HASH}, 31) | i, 0)))""",
+    "windows": reduce(
+        "zip_with({}, {}, (so_far, next) -> shiftleft(so_far, 3) ^ next)".format,
+        (f"slice(hashes, {start + 1}, {_WINDOW_COUNT})" for start in range(WINDOW_WORDS)),
+    ),
+    "doubtful": "IF(size(array_distinct(windows)) < size(windows), windows, array())",
+    "keys": "sort_array(transform(doubtful, (h, i) -> coalesce(shiftleft(h, 31) | i, 0)))",
     "suspects": f"""sort_array(transform(
         filter(keys, (key, n) -> shiftright(key ^ get(keys, n - 1), 31) = 0
                               OR shiftright(key ^ get(keys, n + 1), 31) = 0),
