@@ -29,7 +29,10 @@ def lots(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Batches:
     """The same rows in batches with about ``max_bytes`` in ``column``. No value is cut."""
     for batch in batches:
-        yield from (batch[lot] for lot in lots(byte_lengths(batch[column]), max_bytes))
+        for lot in lots(byte_lengths(batch[column]), max_bytes):
+            yield batch[lot]
+            # Arrow's allocator would otherwise keep what NumPy and Python then allocate again.
+            pa.default_memory_pool().release_unused()
 
 
 def to_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

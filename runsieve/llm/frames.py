@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 from runsieve.llm.batches import Batches, starts_of
 from runsieve.operators.joins import Lookup
 from runsieve.operators.series import Series
+from runsieve.session import preferring
 from runsieve.sources.scratch import materialize, scratch_path, scratch_scope, store
 
 # Token ids hardly shrink under the default codec, and small row groups keep a writer's buffer low.
 _BULK_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 1024**2}
 
+# A batch is held several times over, outside the heap and in the Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _DRAWS = 2**53
 
 
 def materialize_bulk(df: DataFrame) -> DataFrame:
     """``materialize`` for a table about as large as the corpus."""
     path = scratch_path(df.sparkSession, "bulk")
-    df.write.options(**_BULK_OPTIONS).parquet(path)
+    with preferring(df.sparkSession, _SMALL_BATCHES):
+        df.write.options(**_BULK_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,8 +18,8 @@ from runsieve.llm.shared_files import open_file
 # Token ids are passed around as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-_TEXT_BYTES_AT_ONCE = 4 * 1024**2
-_REMEMBERED_WORDS = 600_000
+_TEXT_BYTES_AT_ONCE = 2 * 1024**2
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 32
 
 # The small letters of Latin-1.
