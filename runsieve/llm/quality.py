@@ -70,8 +70,9 @@ class QualityRules:
     """Two fixed rules, and how the documents that pass them are compared with their peers.
 
     Peers are equal in the columns ``by``. A group with fewer than ``min_peers`` distinct vectors is
-    compared with all that share its leading columns, such as its whole language; failing that, its
-    documents are kept. ``tail`` is the share of a normal cloud that would be rejected.
+    compared with all that share its leading columns, such as its whole language. If even those
+    are too few for an estimate, its documents are kept. ``tail`` is the share of a normal cloud
+    that would be rejected.
     """
 
     min_words: int = 10
@@ -163,10 +164,11 @@ def _assess(texts: DataFrame, rules: QualityRules) -> DataFrame:
     )
     vectors = materialize(rows.where("NOT base_failed").select("groups", "x").distinct())
     points = vectors.select(F.explode("groups").alias("group"), "x")
-    estimates = robust.fit_groups(points, list(FEATURES.values()), rules.support, rules.min_peers)
+    estimates = robust.fit_groups(points, list(FEATURES.values()), rules.support)
 
     choices = rows.select("own_group", F.posexplode("groups").alias("width", "group")).distinct()
-    narrowest = F.min_by(F.struct("centre", "precision"), "width").alias("estimate")
+    preference = F.expr(f"struct(greatest({rules.min_peers} - size, 0), width)")
+    narrowest = F.min_by(F.struct("centre", "precision"), preference).alias("estimate")
     chosen = Lookup(estimates, ["group"]).join(choices).groupBy("own_group").agg(narrowest)
     compared = Lookup(chosen.select("own_group", "estimate.*"), ["own_group"]).join(rows, "left")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runsieve.operators.joins import Lookup
 
-_FIT = ["group", "start"]
+_FIT = ["group", "size", "start"]
 
 # Rings of distance are this narrow, relatively, at the last cut-off, and widen away from it.
 _FINEST_RING = 0.002
@@ -49,35 +49,35 @@ def fit_groups(
     points: DataFrame,
     floors: Sequence[float],
     support: float = 0.75,
-    min_points: int = 30,
     tolerance: float = 0.01,
     max_steps: int = 30,
 ) -> DataFrame:
-    """``centre, precision, log_det`` for each ``group`` with ``min_points`` arrays ``x``.
+    """``size, centre, precision, log_det`` of each ``group`` with two points ``x`` per dimension.
 
     An estimate rests on the share ``support`` of its group. The squares of ``floors`` are added to
     the variances, so a coordinate that is constant on the support does not make them singular.
     Every group starts from both its median and its mean, and the smaller determinant wins. Steps
     end once no log-determinant changes by ``tolerance``; each is one aggregation over all points.
     """
-    estimates = Lookup(_starts(points, floors, min_points), ["group"])
+    estimates = Lookup(_starts(points, floors), ["group"])
     for _ in range(max_steps):
         estimates = Lookup(_concentrate(estimates.join(points), floors, support), ["group"])
         if not estimates.rows.where(F.abs("gain") >= tolerance).count():
             break
     best = F.min(F.struct("log_det", "centre", "precision")).alias("best")
-    return estimates.rows.groupBy("group").agg(best).select("group", "best.*")
+    return estimates.rows.groupBy("group", "size").agg(best).select("group", "size", "best.*")
 
 
-def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> DataFrame:
+def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     # A median of values rounded to their floor needs only a short table of counts.
     medians = [f"median(rint(x[{i}] / {floor}D)) * {floor}D" for i, floor in enumerate(floors)]
     means = [f"avg(x[{i}])" for i in range(len(floors))]
     centres = F.expr(f"array(array({', '.join(medians)}), array({', '.join(means)}))")
     groups = points.groupBy("group").agg(centres.alias("centres"), F.count("*").alias("size"))
     diagonal = [(i == j) / floors[i] ** 2 for i, j in product(range(len(floors)), repeat=2)]
-    return groups.where(F.col("size") >= min_points).select(
+    return groups.where(F.col("size") >= 2 * len(floors)).select(
         "group",
+        "size",
         F.posexplode("centres").alias("start", "centre"),
         F.lit(diagonal).alias("precision"),
         F.lit(math.inf).alias("log_det"),

@@ -23,7 +23,8 @@ def plain_cuts(length: int, longest: int) -> list[tuple[int, int]]:
 
 @given(st.lists(st.integers(1, 10_000), min_size=1), st.sampled_from([64, 2048]))
 def test_pieces_are_the_binary_digits_of_the_length(lengths, longest):
-    wanted = [(n, size) for n, total in enumerate(lengths) for _, size in plain_cuts(total, longest)]
+    cuts = [plain_cuts(length, longest) for length in lengths]
+    wanted = [(number, size) for number, own in enumerate(cuts) for _, size in own]
     assert list(zip(*decompose(np.array(lengths), longest))) == wanted
 
 

@@ -89,8 +89,8 @@ def test_components_spread_over_many_tasks_are_joined(spark):
     chain, star = [(n, n + 1) for n in range(60)], [(-1, -n) for n in range(1, 200)]
     links = [*chain, *star, *((rng.randint(100, 400), rng.randint(100, 400)) for _ in range(150))]
     rng.shuffle(links)
-    found: dict[int, set] = {}
-    for node, root in rows_of(connected_components(small_table(spark, links, "a long, b long"), 90)):
+    table, found = small_table(spark, links, "a long, b long"), {}
+    for node, root in rows_of(connected_components(table, links_per_task=90)):
         found.setdefault(root, {root}).add(node)
     wanted = plain_components({node for link in links for node in link}, links)
     assert set(map(frozenset, found.values())) == {group for group in wanted if len(group) > 1}
