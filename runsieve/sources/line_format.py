@@ -44,6 +44,8 @@ def register(spark: SparkSession, folder: str, task_bytes: int = 128 * 1024**2)
         def reader(self, schema: StructType) -> DataSourceReader:
             return _Reader(folder, schema, task_bytes)
 
+    # Spark checks the name against the active session, which may be another one.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
     spark.dataSource.register(Format)
     return format_name
 
