@@ -13,6 +13,9 @@ from runsieve.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 
+# Storing and counting the links costs more than a pass, and a needless pass does no harm.
+_PASSES_PER_TABLE = 4
+
 _FOREST = "node bigint, parent bigint"
 
 # Multiplying by an odd number permutes the 64-bit integers. Ranking nodes by the product keeps
@@ -32,8 +35,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         size, nodes = forest.agg(F.count("*"), F.count_distinct("node")).first()
         if size == nodes:
             return _climb_to_roots(forest)
-        dealt = forest.repartition(math.ceil(size / links_per_task), "node")
-        forest = materialize(dealt.mapInArrow(_stars_of_task, _FOREST))
+        for _ in range(_PASSES_PER_TABLE):
+            dealt = forest.repartition(math.ceil(size / links_per_task), "node")
+            forest = dealt.mapInArrow(_stars_of_task, _FOREST)
+        forest = materialize(forest)
 
 
 def _stars_of_task(batches: Batches) -> Batches:
