@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash, with close fingerprints found through anchor points.
 
-The anchors are the words of the Hamming (31, 26) code, a covering code of radius 1. A fingerprint
-is folded to 31 bits, which never increases a distance, and is at home at the one anchor within the
+The anchors are the words of a Hamming code, a covering code of radius 1. A fingerprint is folded
+to the code's length, which never increases a distance, and is at home at the one anchor within the
 radius. Every fingerprint within ``d`` bits of it then lies within ``1 + d`` bits of that anchor.
 See Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Distances Using MapReduce" (2014).
 """
@@ -23,12 +23,16 @@ from runsieve.operators.joins import Lookup
 from runsieve.sources.scratch import materialize
 from runsieve.sources.tables import small_table
 
-CHECK_BITS = 5
-CODE_BITS = 2**CHECK_BITS - 1
+SHORT_CODE_BITS, LONG_CODE_BITS = 31, 63
 COVERING_RADIUS = 1
 
-# A fingerprint has 156 anchors in reach at distance 2 and 6,449 at 4; beyond, it is impractical.
-LARGEST_DISTANCE = 4
+# At distance 2, a fingerprint has 156 short or 652 long anchors in reach. These are the largest
+# distances at which it has under 10,000; beyond, it is impractical.
+LARGEST_DISTANCE = {SHORT_CODE_BITS: 4, LONG_CODE_BITS: 3}
+
+# So many fingerprints give each of the short code's 2**26 anchors 64 residents. With more, the
+# comparisons, which grow with the square, cost more than the long code's further visits.
+SHORT_CODE_CAPACITY = 2**32
 
 # An anchor that is home to more fingerprints than this shares them out among several tasks.
 RESIDENTS_PER_TASK = 512
@@ -53,8 +57,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > count), "little", signed=True)
 
 
+def code_length(fingerprints: int, max_distance: int) -> int:
+    """The length of the cheaper code for so many distinct values. Both find the same pairs."""
+    if fingerprints > SHORT_CODE_CAPACITY and max_distance <= LARGEST_DISTANCE[LONG_CODE_BITS]:
+        return LONG_CODE_BITS
+    return SHORT_CODE_BITS
+
+
 def close_pairs(
-    fingerprints: DataFrame, max_distance: int, residents_per_task: int = RESIDENTS_PER_TASK
+    fingerprints: DataFrame,
+    max_distance: int,
+    residents_per_task: int = RESIDENTS_PER_TASK,
+    code_bits: int = SHORT_CODE_BITS,
 ) -> DataFrame:
     """Every two distinct values of ``fingerprint`` at most ``max_distance`` bits apart.
 
@@ -62,14 +76,14 @@ def close_pairs(
     homes would meet at both, so only the visit to the larger anchor is made; two with the same home
     are listed both ways round. The input must hold each value once.
     """
-    if not 0 <= max_distance <= LARGEST_DISTANCE:
-        raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
+    if not 0 <= max_distance <= LARGEST_DISTANCE[code_bits]:
+        raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE[code_bits]}")
     placed = (
-        fingerprints.select("fingerprint", _folded(F.col("fingerprint")).alias("word"))
-        .withColumn("syndrome", _syndrome(F.col("word")))
-        .withColumn("home", F.expr("word ^ shiftright(shiftleft(1L, syndrome), 1)"))
+        fingerprints.select("fingerprint", _folded(F.col("fingerprint"), code_bits).alias("word"))
+        .withColumn("syndrome", _syndrome(F.col("word"), code_bits))
+        .withColumn("home", F.expr("word ^ shiftrightunsigned(shiftleft(1L, syndrome), 1)"))
     )
-    steps = _steps_to_anchors(fingerprints.sparkSession, COVERING_RADIUS + max_distance)
+    steps = _steps_to_anchors(fingerprints.sparkSession, COVERING_RADIUS + max_distance, code_bits)
     visitors = (
         placed.join(F.broadcast(steps), "syndrome")
         .where("(word ^ step) >= home")
@@ -152,7 +166,9 @@ def _grouped(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFra
     # Copies collapse here, before the shuffle, so everything below sees a fingerprint once.
     summary = F.min(_precedence()).alias("first"), F.count("*").alias("copies")
     distinct = materialize(rows.groupBy("fingerprint").agg(*summary))
-    roots = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "root")
+    code_bits = code_length(distinct.count(), max_distance)
+    links = close_pairs(distinct, max_distance, code_bits=code_bits)
+    roots = connected_components(links).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
@@ -167,26 +183,26 @@ def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY)
 
 
-def _folded(value: Column) -> Column:
-    """The exclusive or of a fingerprint's 31-bit pieces, so that all 64 bits spread the load."""
-    pieces = (F.shiftrightunsigned(value, shift) for shift in range(0, 64, CODE_BITS))
-    return reduce(lambda a, b: a.bitwiseXOR(b), pieces).bitwiseAND(2**CODE_BITS - 1)
+def _folded(value: Column, code_bits: int) -> Column:
+    """The exclusive or of a fingerprint's pieces, so that all 64 bits spread the load."""
+    pieces = (F.shiftrightunsigned(value, shift) for shift in range(0, 64, code_bits))
+    return reduce(lambda a, b: a.bitwiseXOR(b), pieces).bitwiseAND(2**code_bits - 1)
 
 
-def _syndrome(word: Column) -> Column:
+def _syndrome(word: Column, code_bits: int) -> Column:
     """The exclusive or of the set bits' positions, counted from 1. It is 0 for an anchor."""
     syndrome = F.lit(0)
-    for check in range(CHECK_BITS):
-        mask = sum(1 << bit for bit in range(CODE_BITS) if (bit + 1) >> check & 1)
+    for check in range(code_bits.bit_length()):
+        mask = sum(1 << bit for bit in range(code_bits) if (bit + 1) >> check & 1)
         syndrome += F.bit_count(word.bitwiseAND(mask)) % 2 * 2**check
     return syndrome
 
 
-def _steps_to_anchors(spark: SparkSession, reach: int) -> DataFrame:
+def _steps_to_anchors(spark: SparkSession, reach: int, code_bits: int) -> DataFrame:
     """Every way to flip up to ``reach`` bits, under the syndrome of the words it makes anchors."""
     rows = [
         (reduce(operator.xor, positions, 0), sum(1 << (position - 1) for position in positions))
         for flips in range(reach + 1)
-        for positions in combinations(range(1, CODE_BITS + 1), flips)
+        for positions in combinations(range(1, code_bits + 1), flips)
     ]
     return small_table(spark, rows, "syndrome int, step bigint")

@@ -5,7 +5,13 @@ import pytest
 import xxhash
 
 from runsieve.llm.components import connected_components
-from runsieve.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicates
+from runsieve.llm.simhash import (
+    close_pairs,
+    code_length,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicates,
+)
 from runsieve.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, documents, lower_words_in, ordinary_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -69,17 +75,26 @@ def test_exactly_one_row_of_each_component_stays(spark, expected):
     assert_same_rows(kept.select("doc_id"), [(key,) for key in [*named, 1008, None, None]])
 
 
+def test_the_long_code_gives_the_same_components(spark, expected, monkeypatch):
+    assert [code_length(10**9, 2), code_length(10**10, 2), code_length(10**10, 4)] == [31, 63, 31]
+    monkeypatch.setattr("runsieve.llm.simhash.SHORT_CODE_CAPACITY", 10)
+    assert_same_rows(near_duplicates(documents(spark, ROWS)), expected)
+
+
+@pytest.mark.parametrize("code_bits", [31, 63])
 @pytest.mark.parametrize("max_distance, residents_per_task", [(2, 2), (3, 512)])
-def test_anchors_bring_every_close_pair_together(spark, max_distance, residents_per_task):
+def test_anchors_bring_every_close_pair_together(
+    spark, max_distance, residents_per_task, code_bits
+):
     rng, values = random.Random(0), set()
     for centre in [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(10))]:
-        # Bits 0, 31 and 62 fold onto each other.
+        # Bits 0, 31 and 62 fold onto each other in the short code, 0 and 63 in the long one.
         shaky = [0, 31, 62, 63, *rng.sample(range(1, 62), 8)]
         for _ in range(60):
             flipped = {*rng.sample(shaky, rng.randint(0, 4))}
             values.add(signed(centre ^ sum(1 << bit for bit in flipped)))
     table = small_table(spark, [(value,) for value in values], "fingerprint bigint")
-    found = rows_of(close_pairs(table, max_distance, residents_per_task))
+    found = rows_of(close_pairs(table, max_distance, residents_per_task, code_bits))
     wanted = [pair for pair in combinations(values, 2) if distance(*pair) <= max_distance]
     assert set(map(frozenset, found)) == set(map(frozenset, wanted))
 
