@@ -67,7 +67,8 @@ class Chains:
         self, initial: np.ndarray, transition: np.ndarray, scores: np.ndarray
     ) -> np.ndarray:
         """The states of each sequence's heaviest path. The arguments are logarithms of weights."""
-        best = scores.T.copy()
+        # In single precision, the total of a long sequence would swallow the differences.
+        best = scores.T.astype(np.float64, order="C")
         best[:, self.first] += initial[:, None]
         for before, now in self._moves():
             best[:, now] += (best[:, None, before] + transition[:, :, None]).max(axis=0)

@@ -21,6 +21,7 @@ from runsieve.llm.batches import Batches, small_batches, starts_of, to_binary
 from runsieve.llm.frames import materialize_alone, materialize_bulk
 from runsieve.llm.hmm import SYMBOL_TYPE, HiddenMarkovModel, baum_welch_step, first_guess
 from runsieve.llm.text import id_and_text
+from runsieve.operators.joins import salted_join
 from runsieve.sources.scratch import materialize
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -179,9 +180,12 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
 
 
 def _tail_counts(encoded: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """For each row, how many of its tail tokens are known, and their sum of log10(count + 1)."""
+    """For each row, how many of its tail tokens are known, and their sum of log10(count + 1).
+
+    A tail token can still be hot, if it is too long for the head or common only in held-out texts.
+    """
     tokens = encoded.select("row", F.explode("tail").alias("token"))
-    known = tokens.join(vocabulary.table.hint("shuffle_hash"), "token")
+    known = salted_join(tokens, vocabulary.table.hint("shuffle_hash"), ["token"])
     logs = F.sum(F.log10(F.col("n") + 1)).alias("tail_logs")
     return known.groupBy("row").agg(F.count("*").alias("tail_known"), logs)
 

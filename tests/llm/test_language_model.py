@@ -61,6 +61,13 @@ def test_viterbi_finds_the_heaviest_path():
     assert states.tolist() == np.concatenate(best)[chains.order].tolist()
 
 
+def test_viterbi_tells_close_scores_apart_at_the_end_of_a_long_sequence():
+    wanted = np.arange(50_000) % 3
+    scores = (1000 + 0.25 * np.eye(3)[wanted]).astype(np.float32)
+    free = np.zeros((3, 3), np.float32)
+    assert np.array_equal(Chains(np.array([len(wanted)])).viterbi(free[0], free, scores), wanted)
+
+
 def test_a_step_raises_the_likelihood_however_rows_are_partitioned(spark):
     column = as_column(SEQUENCES * 40)
     table = small_table(spark, zip(column.to_pylist()), "symbols binary")
@@ -97,6 +104,18 @@ def test_counts_are_exact_and_the_model_beats_unigrams_on_held_out_text(spark):
     assert gain > 0.1
 
 
+def test_hot_tokens_outside_the_head_are_counted_exactly(spark, split_everything):
+    long_word = "x" * 200
+    trained = [(n, f"{long_word} " * 10, "en", "web") for n in range(30)]
+    held_out = [(100 + n, f"{long_word} unseen " * 10, "en", "web") for n in range(30)]
+    table = documents(spark, [*trained, *held_out])
+    scores = score_documents(table, F.col("doc_id") >= 100, ModelSettings(passes=1))
+
+    known = 10 * math.log10(301 / 333) + math.log10(31 / 333)
+    wanted = [(11, 11, known)] * 30 + [(21, 11, known + 10 * math.log10(1 / 333))] * 30
+    assert_same_rows(scores.select("n_tokens", "n_known", "base_score"), wanted)
+
+
 def test_without_symbols_of_its_own_the_model_is_the_unigram_model(spark):
     settings = ModelSettings(passes=1, max_symbols=0, broadcast_tokens=50)
     for row in score_documents(documents(spark, ordinary_rows(10)), None, settings).collect():
