@@ -54,8 +54,19 @@ class Tokens:
         per_line = np.diff(self.starts.searchsorted(np.flatnonzero(self._characters == ord("\n"))))
         self.line_lengths = per_line[per_line > 0]
 
-    def features(self) -> list[np.ndarray]:
-        """Shape and form of each token and its neighbours, nearby words, and its file's look."""
+    def tallies(self) -> np.ndarray:
+        """Three rows that count each text's tokens, its marks and its signs of assignment."""
+        first, bounds = self._characters[self.starts], np.cumsum(self._per_text)
+        kinds = _CLASSES.take(first) == 0, np.isin(first, list(b":="))
+        counts = [np.diff(np.flatnonzero(kind).searchsorted(bounds), prepend=0) for kind in kinds]
+        return np.stack([self._per_text, *counts])
+
+    def features(self, tallies: np.ndarray | None = None) -> list[np.ndarray]:
+        """Shape and form of each token and its neighbours, nearby words, and its file's look.
+
+        The look is how scarce marks and assignments are. For a text that is only a piece of its
+        file, pass the whole file's ``tallies``.
+        """
         shape, form = self._shapes_and_forms()
         is_word = self._classes[self.starts] > 0
         is_mixed = form % _MIXTURE_STEPS > 0
@@ -72,7 +83,8 @@ class Tokens:
             return np.append(values, 0)[neighbour]
 
         shape_before, cue_ending = at(shape, before), at(ending, word_before)
-        assigns = np.isin(self._characters[self.starts], list(b":="))
+        tallies = self.tallies() if tallies is None else tallies
+        rarities = np.log2((tallies[0] + 1) / (tallies[1:] + 1)).astype(np.intp).clip(max=6)
         return [
             shape,
             form,
@@ -86,8 +98,7 @@ class Tokens:
             cue_ending ^ is_mixed,
             at(cue_ending, word_before),
             at(word, after),
-            2 * self._rarity_in_text(~is_word) + is_mixed,
-            2 * self._rarity_in_text(assigns) + is_mixed,
+            *(2 * np.repeat(rarity, self._per_text) + is_mixed for rarity in rarities),
         ]
 
     def _shapes_and_forms(self) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +127,3 @@ class Tokens:
         endings = (words[self.ends - size] & np.uint64(256**size - 1)) >> (8 * missing)
         mixed = (endings * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
         return mixed.astype(np.intp) & (FEATURE_VALUES - 1)
-
-    def _rarity_in_text(self, flags: np.ndarray) -> np.ndarray:
-        """For each token, the binary logarithm of how scarce flagged tokens are in its text."""
-        flagged = np.diff(np.flatnonzero(flags).searchsorted(np.cumsum(self._per_text)), prepend=0)
-        rarity = np.log2((self._per_text + 1) / (flagged + 1)).astype(np.intp).clip(max=6)
-        return np.repeat(rarity, self._per_text)

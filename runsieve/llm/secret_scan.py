@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -93,11 +94,39 @@ def bootstrap_tagger(
     return fit_tagger(examples)
 
 
-def tagged_spans(tagger: RandomField, texts: Sequence[str]) -> list[list[Span]]:
-    """The spans that Viterbi decoding of all tokens finds in each text."""
+def tagged_spans(
+    tagger: RandomField, texts: Sequence[str], piece_chars: int = _TEXT_BYTES_AT_ONCE
+) -> list[list[Span]]:
+    """The spans that Viterbi decoding of all tokens finds in each text.
+
+    A text over ``piece_chars`` is decoded in pieces of whole lines. That gives the same spans, and
+    only one piece's features are in memory at a time.
+    """
+    decoded = _decode(tagger, [text if len(text) <= piece_chars else "" for text in texts])
+    return [
+        spans if len(text) <= piece_chars else _decode_in_pieces(tagger, text, piece_chars)
+        for text, spans in zip(texts, decoded)
+    ]
+
+
+def _decode_in_pieces(tagger: RandomField, text: str, piece_chars: int) -> list[Span]:
+    cuts = [0]
+    while cuts[-1] < len(text):
+        cuts.append(text.find("\n", cuts[-1] + piece_chars) + 1 or len(text))
+    tallies = sum(Tokens([text[start:end]]).tallies() for start, end in pairwise(cuts))
+    return [
+        Span(TAGGED, start + span.start, start + span.end)
+        for start, end in pairwise(cuts)
+        for span in _decode(tagger, [text[start:end]], tallies)[0]
+    ]
+
+
+def _decode(
+    tagger: RandomField, texts: Sequence[str], tallies: np.ndarray | None = None
+) -> list[list[Span]]:
     tokens, spans = Tokens(texts), [[] for _ in texts]
     if len(tokens.starts):
-        tags = tagger.decode(tokens.features(), tokens.line_lengths)
+        tags = tagger.decode(tokens.features(tallies), tokens.line_lengths)
         starts = tokens.starts[tags == BEGIN]
         ends = tokens.ends[(tags != OUTSIDE) & (np.append(tags[1:], OUTSIDE) != INSIDE)]
         owners = tokens.text_starts.searchsorted(starts, side="right") - 1

@@ -1,12 +1,14 @@
 """All credentials in this file are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from runsieve.llm import crf
 from runsieve.llm.secret_examples import with_planted_values
+from runsieve.llm.secret_features import Tokens
 from runsieve.llm.secret_scan import (
     bootstrap_tagger,
     find_secrets,
@@ -68,6 +70,30 @@ def test_neighbouring_words_decide_about_a_short_value(tagger):
     assert [len(spans) for spans in tagged_spans(tagger, texts)] == [1, 0]
 
 
+def test_a_piece_has_the_features_that_it_has_within_its_file():
+    pieces = [f"{prose(1, 300)}\n", "a = b;\nc: d\n"]
+    tallies = sum(Tokens([piece]).tallies() for piece in pieces)
+    apart = np.hstack([Tokens([piece]).features(tallies) for piece in pieces])
+    assert np.array_equal(apart, Tokens(["".join(pieces)]).features())
+
+
+def test_decoding_in_pieces_finds_the_same_spans_in_less_memory(tagger):
+    rng = random.Random(7)
+    parts = [with_planted_values(prose(n), 2, rng).text for n in range(300)]
+    texts = ["", "\n".join([*parts, " é🙂", "\n" * 20_000, parts[0]]), parts[1]]
+
+    def measured(piece_chars: int) -> tuple[list, int]:
+        tracemalloc.start()
+        try:
+            return tagged_spans(tagger, texts, piece_chars), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (whole, whole_peak), (pieced, pieced_peak) = measured(10**9), measured(5000)
+    assert len(whole[1]) > 100 and pieced == whole
+    assert pieced_peak < whole_peak / 5
+
+
 def test_findings_and_redactions_reach_the_end_of_long_texts(spark, tagger):
     lead = prose(3, 200_000) + " é🙂 "
     leaks = [
