@@ -26,6 +26,9 @@ TABLE_OPTIONS = {"header": "true", "quote": "", "recursiveFileLookup": "true"}
 # By default a stream passes over files a week older than the newest, such as restored ones.
 _ANY_FILE_AGE = "365000d"
 
+# Tells apart the pieces of a scan that open a file, and is 0 in every other piece.
+_OPENING = "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening"
+
 
 class LineCount(NamedTuple):
     """The data lines of a folder, and whether Spark's CSV source would find the same ones."""
@@ -77,17 +80,31 @@ def read_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     if copy := current_copy(spark, folder):
         return read_csv(spark, copy, CSV_SCHEMA).toDF(*RUN_COLUMNS)
-    return split_lines(_read_lines(spark, folder).where("NOT is_first")).select(run_columns())
+    lines = _mark_first_lines(_read_text(spark, folder))
+    return split_lines(lines.where("NOT is_first")).select(run_columns())
 
 
 def count_lines(spark: SparkSession, folder: str) -> LineCount:
-    """Count the runs in a folder of raw files, without parsing them."""
-    text, is_first = without_carriage_return(F.col("line_text")), F.col("is_first")
-    is_data = ~is_first & ~is_blank(text)
-    is_invisible = (is_first | is_data) & text.rlike(r"\A[\x00-\x20]*\z")
-    misread = is_invisible | text.contains("\r") | text.contains("\0")
-    counts = _read_lines(spark, folder).agg(F.count_if(is_data), F.count_if(misread) == 0)
-    return LineCount(*counts.first())
+    """Count the runs in a folder of raw files, without parsing them.
+
+    All lines are counted and each file's first is taken off again, so only a row per file is
+    shuffled and no line leaves the JVM.
+    """
+    text = without_carriage_return(F.col("value"))
+    lines = _read_text(spark, folder).select(
+        F.expr(_OPENING),
+        F.monotonically_increasing_id().alias("place"),
+        (~is_blank(text)).alias("filled"),
+        text.rlike(r"\A[\x00-\x20]*\z").alias("invisible"),
+        (text.contains("\r") | text.contains("\0")).alias("broken"),
+    )
+    pieces = lines.groupBy("opening").agg(
+        F.expr("count_if(filled) - int(opening != 0 AND min_by(filled, place)) AS data_lines"),
+        F.expr("bool_or(broken OR (filled AND invisible)) AS odd_line"),
+        F.expr("opening != 0 AND min_by(invisible, place) AS odd_header"),
+    )
+    counts = "coalesce(sum(data_lines), 0)", "count_if(odd_line OR odd_header) = 0"
+    return LineCount(*pieces.selectExpr(*counts).first())
 
 
 def landing_reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
@@ -106,9 +123,9 @@ def stream_run_files(spark: SparkSession, folder: str, max_batch_bytes: int) ->
     return split_lines(lines.where("NOT is_first")).select("file_path", run_columns())
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _read_text(spark: SparkSession, folder: str) -> DataFrame:
     files.require(spark, folder, "the folder of run files")
-    return _mark_first_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
 
 
 def _mark_first_lines(text: DataFrame, *keep: str) -> DataFrame:
@@ -126,6 +143,5 @@ def _mark_first_lines(text: DataFrame, *keep: str) -> DataFrame:
             is_first, previous = (openings[1:] != openings[:-1]) & (openings[1:] != 0), openings[-1]
             yield batch.drop_columns("opening").append_column("is_first", pa.array(is_first))
 
-    opening = F.expr("IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
-    lines = text.select(F.col("value").alias("line_text"), *keep, opening.alias("opening"))
+    lines = text.select(F.col("value").alias("line_text"), *keep, F.expr(_OPENING))
     return lines.mapInArrow(mark, f"{lines.drop('opening').schema.toDDL()}, is_first boolean")
