@@ -3,36 +3,51 @@
 Hidden Markov models and linear-chain random fields share them. A path through a sequence weighs
 ``initial[first state]`` times each ``transition[state, next state]`` times each position's
 ``potentials[position, state]``.
+
+A long sequence is cut into pieces that run side by side. One matrix sums up all paths through a
+piece, and these matrices tell exactly what enters and leaves each piece, so no result changes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 
 from runsieve.llm.batches import starts_of
 
+# The most steps that a recursion takes. Each has a fixed cost, however few positions it covers.
+PIECE_LENGTH = 512
+
 
 class Chains:
-    """Non-empty sequences rearranged step by step: all first positions, all second ones, and so on.
+    """Non-empty sequences rearranged step by step: all pieces' first positions, then their second.
 
     ``order`` lists the original positions in that arrangement, which the methods take and return,
-    and ``sequence`` says whose they are. Each step of a recursion is then one array operation.
+    ``sequence`` says whose they are, and ``first`` where the sequences begin. Each step of a
+    recursion is then one array operation, in which a piece always has the same lane.
     """
 
-    def __init__(self, lengths: np.ndarray):
-        widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    def __init__(self, lengths: np.ndarray, piece_length: int = PIECE_LENGTH):
+        counts = -(-lengths // piece_length)
+        owners = np.repeat(np.arange(len(lengths)), counts)
+        skipped = (np.arange(len(owners)) - starts_of(counts)[owners]) * piece_length
+        sizes = np.minimum(lengths[owners] - skipped, piece_length)
+        longest_first = np.argsort(-sizes, kind="stable")
+        lanes = np.argsort(longest_first)
+
+        widths = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
         bounds = starts_of(widths)
         step = np.repeat(np.arange(len(widths)), widths)
-        self.sequence = np.argsort(-lengths, kind="stable")[np.arange(len(step)) - bounds[step]]
-        self.order = starts_of(lengths)[self.sequence] + step
-        self.first = slice(0, len(lengths))
+        pieces = longest_first[np.arange(len(step)) - bounds[step]]
+        self.order, self.sequence = starts_of(sizes)[pieces] + step, owners[pieces]
+        self.first = lanes[skipped == 0]
+        self._lanes = len(sizes)
         self._steps = np.stack([bounds[:-1], bounds[1:], widths[1:]])
 
-    def _moves(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
-        """For each step after the first, its positions' predecessors and those positions."""
-        for before, now, width in zip(*self._steps[:, :: -1 if backwards else 1].tolist()):
-            yield slice(before, before + width), slice(now, now + width)
+        # For each cut: the lanes before and after it, and the last position before it.
+        resumed = np.flatnonzero(skipped)
+        self._cuts = np.column_stack([lanes[resumed - 1], lanes[resumed]])
+        self._cut_ends = bounds[-1] + self._cuts[:, 0]
 
     def forward(
         self, initial: np.ndarray, transition: np.ndarray, potentials: np.ndarray
@@ -41,37 +56,111 @@ class Chains:
 
         The product of a sequence's scales is the total weight of all its paths.
         """
-        alpha, scales = potentials.copy(), np.empty(len(potentials), potentials.dtype)
-        ones = np.ones(len(initial), potentials.dtype)
-        for before, now in chain([(None, self.first)], self._moves()):
-            weights = alpha[now]
-            weights *= initial if before is None else alpha[before] @ transition
-            scales[now] = total = weights @ ones
-            weights /= total[:, None]
-        return alpha, scales
+        through = self._summed_paths(transition, potentials)
+        return self._forward(initial, transition, potentials, through)
 
     def expectations(
         self, initial: np.ndarray, transition: np.ndarray, potentials: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each position's state probabilities, the expected transition counts, and the scales."""
-        states, scales = self.forward(initial, transition, potentials)
+        through = self._summed_paths(transition, potentials)
+        states, scales = self._forward(initial, transition, potentials, through)
         ahead, moves = potentials / scales[:, None], np.zeros(transition.shape)
+
+        leaving, at_cuts = np.ones((self._lanes, len(initial))), states[self._cut_ends]
+        for (earlier, later), alpha in zip(self._cuts[::-1].tolist(), at_cuts[::-1]):
+            beta = transition @ (through[later] @ leaving[later])
+            leaving[earlier] = beta / (alpha @ beta)
+        ahead[self._cut_ends] *= leaving[self._cuts[:, 0]]
+        states[self._cut_ends] *= leaving[self._cuts[:, 0]]
+
         for before, now in self._moves(backwards=True):
             moves += states[before].T @ ahead[now]
             beta = ahead[now] @ transition.T
             ahead[before] *= beta
             states[before] *= beta
+        moves += at_cuts.T @ ahead[self._cuts[:, 1]]
         return states, moves * transition, scales
 
     def viterbi(
         self, initial: np.ndarray, transition: np.ndarray, scores: np.ndarray
     ) -> np.ndarray:
         """The states of each sequence's heaviest path. The arguments are logarithms of weights."""
+        entering, leaving = self._best_crossings(initial, transition, scores)
         # In single precision, the total of a long sequence would swallow the differences.
         best = scores.T.astype(np.float64, order="C")
-        best[:, self.first] += initial[:, None]
+        best[:, : self._lanes] += entering.T
+        best[:, self._cut_ends] += leaving[self._cuts[:, 0]].T
         for before, now in self._moves():
             best[:, now] += (best[:, None, before] + transition[:, :, None]).max(axis=0)
         for before, now in self._moves(backwards=True):
             best[:, before] += transition[:, best[:, now].argmax(axis=0)]
         return best.argmax(axis=0)
+
+    def _moves(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For each step after the first, its positions' predecessors and those positions."""
+        for before, now, width in zip(*self._steps[:, :: -1 if backwards else 1].tolist()):
+            yield slice(before, before + width), slice(now, now + width)
+
+    def _forward(
+        self, initial: np.ndarray, transition: np.ndarray, potentials: np.ndarray, through: dict
+    ) -> tuple[np.ndarray, np.ndarray]:
+        entering = np.tile(initial, (self._lanes, 1))
+        for earlier, later in self._cuts.tolist():
+            reached = entering[earlier] @ through[earlier]
+            entering[later] = reached / reached.sum() @ transition
+
+        alpha, scales = potentials.copy(), np.empty(len(potentials), potentials.dtype)
+        ones = np.ones(len(initial), potentials.dtype)
+        for before, now in chain([(None, slice(self._lanes))], self._moves()):
+            weights = alpha[now]
+            weights *= entering if before is None else alpha[before] @ transition
+            scales[now] = total = weights @ ones
+            weights /= total[:, None]
+        return alpha, scales
+
+    def _summed_paths(self, transition: np.ndarray, potentials: np.ndarray) -> dict:
+        """``_through_pieces`` for the sum of all paths, up to a factor for each piece."""
+
+        def weigh(paths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            return paths * (weights / paths.sum(axis=(0, 1)))
+
+        def move(paths: np.ndarray) -> np.ndarray:
+            return transition.T @ paths
+
+        return self._through_pieces(np.eye(len(transition)), move, weigh, potentials)
+
+    def _best_crossings(
+        self, initial: np.ndarray, transition: np.ndarray, scores: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each lane's scores for its first and last state, which hold it to the heaviest path."""
+
+        def move(paths: np.ndarray) -> np.ndarray:
+            return (paths[:, :, None] + transition[:, :, None]).max(axis=1)
+
+        only = np.where(np.eye(len(initial)), 0, -np.inf)
+        through = self._through_pieces(only, move, np.add, scores)
+        leaving = np.zeros((self._lanes, len(initial)))
+        entering = leaving + initial
+        for earlier, later in self._cuts.tolist():
+            reached = (entering[earlier, :, None] + through[earlier]).max(axis=0)
+            entering[later] = (reached[:, None] + transition).max(axis=0)
+        # The state after a cut is fixed, or its two sides might settle a tie differently.
+        for earlier, later in self._cuts[::-1].tolist():
+            state = (entering[later] + (through[later] + leaving[later]).max(axis=1)).argmax()
+            entering[later], leaving[earlier] = only[state], transition[:, state]
+        return entering, leaving
+
+    def _through_pieces(
+        self, unit: np.ndarray, move: Callable, weigh: Callable, values: np.ndarray
+    ) -> dict[int, np.ndarray]:
+        """For each lane beside a cut, what the paths from each first to each last state weigh."""
+        lanes = np.unique(self._cuts)
+        if not len(lanes):
+            return {}
+        paths = weigh(unit[:, :, None], values[lanes].T.copy())
+        for _, now in self._moves():
+            running = lanes.searchsorted(now.stop - now.start)
+            own = values.take(now.start + lanes[:running], axis=0).T.copy()
+            paths[:, :, :running] = weigh(move(paths[:, :, :running]), own)
+        return dict(zip(lanes.tolist(), paths.transpose(2, 0, 1)))
