@@ -15,7 +15,9 @@ import numpy as np
 
 from runsieve.llm.batches import starts_of
 
-# The most steps that a recursion takes. Each has a fixed cost, however few positions it covers.
+# A step has a fixed cost, however few positions it covers, and cutting doubles a position's cost.
+# It pays for sequences so long that only a few dozen fit into a batch.
+LONGEST_UNCUT = 8192
 PIECE_LENGTH = 512
 
 
@@ -27,11 +29,17 @@ class Chains:
     recursion is then one array operation, in which a piece always has the same lane.
     """
 
-    def __init__(self, lengths: np.ndarray, piece_length: int = PIECE_LENGTH):
-        counts = -(-lengths // piece_length)
+    def __init__(
+        self,
+        lengths: np.ndarray,
+        longest_uncut: int = LONGEST_UNCUT,
+        piece_length: int = PIECE_LENGTH,
+    ):
+        limits = np.where(lengths > longest_uncut, piece_length, lengths)
+        counts = -(-lengths // limits)
         owners = np.repeat(np.arange(len(lengths)), counts)
-        skipped = (np.arange(len(owners)) - starts_of(counts)[owners]) * piece_length
-        sizes = np.minimum(lengths[owners] - skipped, piece_length)
+        skipped = (np.arange(len(owners)) - starts_of(counts)[owners]) * limits[owners]
+        sizes = np.minimum(lengths[owners] - skipped, limits[owners])
         longest_first = np.argsort(-sizes, kind="stable")
         lanes = np.argsort(longest_first)
 
@@ -47,7 +55,7 @@ class Chains:
         # For each cut: the lanes before and after it, and the last position before it.
         resumed = np.flatnonzero(skipped)
         self._cuts = np.column_stack([lanes[resumed - 1], lanes[resumed]])
-        self._cut_ends = bounds[-1] + self._cuts[:, 0]
+        self._cut_ends = bounds[sizes[resumed - 1] - 1] + lanes[resumed - 1]
 
     def forward(
         self, initial: np.ndarray, transition: np.ndarray, potentials: np.ndarray
