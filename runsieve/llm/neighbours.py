@@ -157,13 +157,29 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can be among a query's ``k`` nearest with another id.
+
+    Of equal vectors, these have the ``k + 1`` smallest ids. No error bound tells copies apart, so
+    every query near a large group of them would otherwise measure them all.
+    """
+    packed = to_binary(vectors.ravel(), np.full(len(ids), vectors.shape[1]))
+    groups = packed.dictionary_encode().indices.to_numpy()
+    order = np.lexsort([ids, groups])
+    opens_group = np.diff(groups[order], prepend=-1) != 0
+    ranks = np.cumsum(opens_group | (np.diff(ids[order], prepend=0) != 0))
+    return order[ranks - np.maximum.accumulate(ranks * opens_group) <= k]
+
+
 def _search_tile(
     quantizer: Quantizer, block: pa.Table, shard: pa.Table, k: int, error_width: float
 ) -> pa.Table:
     if not len(block) or not len(shard):
         return _FOUND.empty_table()
-    dimensions, ids = len(quantizer.centre), shard["vec_id"].to_numpy()
-    vectors, queries = _matrix(shard["vector"], dimensions), _matrix(block["vector"], dimensions)
+    dimensions = len(quantizer.centre)
+    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimensions)
+    kept, queries = contenders(ids, vectors, k), _matrix(block["vector"], dimensions)
+    shard, ids, vectors = shard.take(kept), ids[kept], vectors[kept]
     words = from_binary(shard["code"].combine_chunks(), "<u8")[0].reshape(len(shard), -1)
     codes = Codes(words, shard["radius"].to_numpy(), shard["alignment"].to_numpy())
 

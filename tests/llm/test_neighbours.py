@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from runsieve.llm.neighbours import Quantizer, build_index, nearest_neighbours
+from runsieve.llm.neighbours import Quantizer, build_index, contenders, nearest_neighbours
 from runsieve.sources.tables import small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows
@@ -44,6 +44,12 @@ def test_recall_over_several_tiles_against_brute_force(spark):
     assert hits / 6000 >= 0.99
 
 
+def test_of_many_copies_only_those_that_can_win_a_tie_are_searched():
+    ids = np.array([*range(1000, 0, -1), 1, 1, 2000, -3])
+    vectors = np.array([[1.0, 2.0]] * 1002 + [[2.0, 1.0]] * 2)
+    assert sorted(ids[contenders(ids, vectors, k=2)]) == [-3, 1, 1, 1, 2, 3, 2000]
+
+
 def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0]]
     rows = [
