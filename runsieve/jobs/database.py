@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runsieve.jobs.threads import side_by_side
 from runsieve.schema import RUN_SCHEMA, RUNS_TABLE
 from runsieve.sources import catalog, files, landing, line_format, published, quoted_csv
 from runsieve.sources.tables import small_table
@@ -101,14 +103,17 @@ def explore_database(
             chosen.setdefault(name, label)
         else:
             log.info("no %s table in %s", label, database)
-    rows = []
-    for (name,) in catalog.list_tables(spark, database).collect():
+
+    def describe(name: str) -> tuple:
         table = catalog.qualified_name(database, name)
         previewed = None
         if name in chosen:
             preview = catalog.preview_table(spark, table, preview_rows).collect()
             log.info("%s:\n%s", table, "\n".join(map(str, preview)))
             previewed = len(preview)
-        rows.append((name, chosen.get(name), spark.table(table).count(), previewed))
+        return name, chosen.get(name), spark.table(table).count(), previewed
+
+    listed = catalog.list_tables(spark, database).collect()
+    rows = side_by_side(spark, [partial(describe, name) for (name,) in listed])
     schema = "table_name string, chosen_as string, row_count bigint, preview_rows int"
     return small_table(spark, rows, schema)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from runsieve.analyses.calibration import SEED, plant_anomalies
+from runsieve.jobs.threads import side_by_side
 from runsieve.operators.frames import sort_rows
 from runsieve.operators.planting import outlier_manifest
 from runsieve.schema import CSV_HEADER, CSV_SCHEMA, RUN_COLUMNS
@@ -36,11 +37,11 @@ def publish_runs(runs: DataFrame, target: str) -> Publication:
     with new_version(spark, published.copies_root(target)) as folder:
         write_csv(sort_rows(runs.select(*RUN_COLUMNS), "run_id").toDF(*CSV_HEADER), folder)
         arrived = read_csv(spark, folder, CSV_SCHEMA)
+        sent, found = side_by_side(spark, [runs.count, arrived.count])
         publication = Publication(
-            folder, len(arrived.inputFiles()), files.size_in_bytes(spark, folder), arrived.count()
+            folder, len(arrived.inputFiles()), files.size_in_bytes(spark, folder), found
         )
-        sent = runs.count()
-        if not publication.file_count or publication.row_count != sent:
+        if not publication.file_count or found != sent:
             raise RuntimeError(f"sent {sent} rows, but found {publication}")
         published.record_row_count(spark, folder, sent)
     log.info("published %s", publication)

@@ -5,19 +5,18 @@ import re
 import threading
 import time
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from functools import cache, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from runsieve.analyses import reports
 from runsieve.analyses.runs import MEASURES
 from runsieve.jobs.database import set_up_runs_table
+from runsieve.jobs.threads import side_by_side
 from runsieve.jobs.time_limit import time_limit
 from runsieve.sources.landing import read_run_files
-from runsieve.sources.scratch import materialize
+from runsieve.sources.scratch import materialize, scratch_scope
 from runsieve.sources.stored import StoredTable
 from runsieve.sources.tables import small_table
 
@@ -30,6 +29,8 @@ TimeLimits = Mapping[str, float | None]
 
 RUN_LOG = "run_log"
 
+_ANALYSES_AT_ONCE = 6
+
 _OUTCOME_SCHEMA = """
     report string, status string, timed_out boolean, row_count bigint, seconds double, reason string
 """
@@ -123,13 +124,10 @@ def run_analyses(
     """
     if RUN_LOG in analyses:
         raise ValueError(f"the name {RUN_LOG} is taken by the record of the outcomes")
-    attempt = partial(_attempt, spark, output, time_limits or {})
-    with ThreadPoolExecutor(at_once or (1 if time_limits else 3)) as pool:
-        attempts = [
-            pool.submit(inheritable_thread_target(spark)(attempt), *named)
-            for named in analyses.items()
-        ]
-    record = small_table(spark, [attempt.result() for attempt in attempts], _OUTCOME_SCHEMA)
+    limits = time_limits or {}
+    attempts = [partial(_attempt, spark, output, limits, *named) for named in analyses.items()]
+    outcomes = side_by_side(spark, attempts, at_once or (1 if limits else _ANALYSES_AT_ONCE))
+    record = small_table(spark, outcomes, _OUTCOME_SCHEMA)
     return report_table(spark, output, RUN_LOG).replace(record.coalesce(1))
 
 
@@ -140,8 +138,9 @@ def report_on_files(spark: SparkSession, folder: str, database: str, output: str
     stop the job is simply started again.
     """
     set_up_runs_table(spark, database, folder)
-    runs = columnar_copy(read_run_files(spark, folder))
-    outcomes = run_analyses(spark, standard_analyses(runs), output)
+    with scratch_scope(spark):
+        runs = columnar_copy(read_run_files(spark, folder))
+        outcomes = run_analyses(spark, standard_analyses(runs), output)
     if failure := outcomes.where("report = 'combined_outliers' AND status = 'FAILED'").first():
         raise RuntimeError(f"the combined report failed: {failure.reason}")
     return report_table(spark, output, "combined_outliers").read()

@@ -1,12 +1,14 @@
 """Looking for outliers in a whole database, without being told which columns matter."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from runsieve.jobs.database import open_database
+from runsieve.jobs.threads import side_by_side
 from runsieve.operators.baseline import MetricStats, fit_baseline
 from runsieve.operators.detectors import Z_THRESHOLD
 from runsieve.operators.frames import finite_only
@@ -30,11 +32,10 @@ def screen_database(spark: SparkSession, database: str) -> DataFrame:
     Fields of structs count as columns, with a dotted name. A table without any is passed over.
     """
     open_database(spark, database)
-    rows = [
-        (name, *findings)
-        for (name,) in catalog.list_tables(spark, database).collect()
-        for findings in _screen_table(spark.table(catalog.qualified_name(database, name)))
-    ]
+    names = [name for (name,) in catalog.list_tables(spark, database).collect()]
+    tables = [spark.table(catalog.qualified_name(database, name)) for name in names]
+    screened = side_by_side(spark, [partial(_screen_table, table) for table in tables])
+    rows = [(name, *findings) for name, columns in zip(names, screened) for findings in columns]
     return small_table(spark, rows, _SCHEMA)
 
 
