@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runsieve.analyses.runs import MEASURES, RUN_SCORECARD, distinct_runs
 from runsieve.functions.times import UNKNOWN_MONTH, month_of
 from runsieve.operators.baseline import QUARTILES, attach_group_baseline
-from runsieve.sources.scratch import materialize
+from runsieve.sources.scratch import materialize, scratch_scope
 from runsieve.sources.stored import StoredTable
 from runsieve.sources.tables import small_table
 
@@ -50,6 +50,16 @@ class MonthlyReports:
 
     def build(self, months: Sequence[str]) -> None:
         """Build or rebuild these months in one pass, without touching any other."""
+        load_id = uuid.uuid4().hex
+        with scratch_scope(self._spark):
+            report = self._alerts_of(months).withColumn("load_id", F.lit(load_id))
+            self._reports.append(report.hint("rebalance", "run_month"))
+        entries = [(month, load_id) for month in months]
+        self._ledger.append(
+            small_table(self._spark, entries, "run_month string, load_id string").coalesce(1)
+        )
+
+    def _alerts_of(self, months: Sequence[str]) -> DataFrame:
         chosen = self._runs.where(F.col("run_month").isin(list(months)))
         if months and UNKNOWN_MONTH not in months:
             # Unlike the derived month, a range of the stored text lets the scan skip row groups.
@@ -58,15 +68,8 @@ class MonthlyReports:
         rows, baseline = attach_group_baseline(
             distinct, ["run_month"], RUN_SCORECARD.metrics, QUARTILES
         )
-        load_id = uuid.uuid4().hex
-        report = RUN_SCORECARD.alerts(rows, baseline).select(
-            "run_month", "run_id", "model_name", "outlier_score", F.lit(load_id).alias("load_id")
-        )
-        self._reports.append(report.hint("rebalance", "run_month"))
-        entries = [(month, load_id) for month in months]
-        self._ledger.append(
-            small_table(self._spark, entries, "run_month string, load_id string").coalesce(1)
-        )
+        alerts = RUN_SCORECARD.alerts(rows, baseline)
+        return alerts.select("run_month", "run_id", "model_name", "outlier_score")
 
     def read(self) -> DataFrame:
         """All finished reports together."""

@@ -39,7 +39,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the block's own scratch tables when it ends, so a stream does not pile them up."""
+    """Remove the block's own scratch tables when it ends, so that jobs do not pile them up."""
     parent = _application_folder(shared_folder(spark))
     with files.new_folder(spark, parent, "scope-", keep=False) as folder:
         token = _scope_folder.set(folder)
