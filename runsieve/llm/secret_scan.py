@@ -47,10 +47,13 @@ class Span(NamedTuple):
     end: int
 
 
-def rule_spans(text: str) -> list[Span]:
-    """The matches of each of the ``RULES``, leftmost and not overlapping within a kind."""
+def rule_spans(text: str, values_only: bool = False) -> list[Span]:
+    """The matches of each of the ``RULES``, leftmost and not overlapping within a kind.
+
+    An assignment's span begins at its name, or with ``values_only`` at its value.
+    """
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(1 if values_only else 0))
         for kind, (pattern, shortest) in RULES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest
@@ -89,7 +92,8 @@ def bootstrap_tagger(
     for carrier in [*carriers, *[""] * 200]:
         planted, spans = with_planted_values(carrier, rng.randint(1, 5 if carrier else 14), rng)
         starts = {start for start, _ in spans}
-        matched = [(start, end) for _, start, end in rule_spans(planted) if start not in starts]
+        values = rule_spans(planted, values_only=True)
+        matched = [(start, end) for _, start, end in values if start not in starts]
         examples.append(Example(planted, [*spans, *matched]))
     return fit_tagger(examples)
 
@@ -141,8 +145,9 @@ def find_secrets(
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, an array of ``kind, start, end``.
 
-    All matches of the ``RULES`` are listed, and every span of the tagger that they do not cover,
-    by start and then in the order of the kinds. Without a ``tagger``, one is bootstrapped.
+    All matches of the ``RULES`` are listed whole, an assignment from its name to the end of its
+    value, and every span of the tagger that they do not cover, by start and then in the order of
+    the kinds. Without a ``tagger``, one is bootstrapped.
 
     A null or empty text has no spans. Texts of any length are read whole. Each row is scanned on
     its own, so null and repeated ids are passed on. An empty table gives an empty result; other
@@ -158,23 +163,29 @@ def find_secrets(
 def redact_secrets(
     documents: DataFrame, tagger: RandomField | None = None, text: str = "text"
 ) -> DataFrame:
-    """All rows and columns, with ``PLACEHOLDER`` for every span of ``find_secrets``.
+    """All rows and columns, with ``PLACEHOLDER`` for every secret of ``find_secrets``.
 
-    Overlapping spans become one placeholder. Texts without secrets, also null ones, are unchanged.
+    An assignment loses its value and keeps its name. Overlapping secrets become one placeholder.
+    Texts without secrets, also null ones, are unchanged.
     """
     tagger = tagger or bootstrap_tagger(documents, text)
-    return documents.withColumn(text, _scanner(tagger, _redacted, pa.string(), "string")(text))
+    redacted = _scanner(tagger, _redacted, pa.string(), "string", values_only=True)
+    return documents.withColumn(text, redacted(text))
 
 
 def _scanner(
-    tagger: RandomField, result: Callable, arrow_type: pa.DataType, spark_type: str
+    tagger: RandomField,
+    result: Callable,
+    arrow_type: pa.DataType,
+    spark_type: str,
+    values_only: bool = False,
 ) -> Callable[[str], Column]:
     """A column function that gives ``result(text, spans)`` for each text."""
 
     @F.arrow_udf(spark_type)
     def scan(texts: pa.Array) -> pa.Array:
         pieces = [
-            pa.array([result(*scanned) for scanned in _scan(tagger, texts[lot])], arrow_type)
+            pa.array([result(*row) for row in _scan(tagger, texts[lot], values_only)], arrow_type)
             for lot in lots(byte_lengths(texts), _TEXT_BYTES_AT_ONCE)
         ]
         return pa.chunked_array(pieces, arrow_type).combine_chunks()
@@ -182,12 +193,14 @@ def _scanner(
     return scan
 
 
-def _scan(tagger: RandomField, column: pa.Array) -> Iterator[tuple[str | None, list[Span]]]:
+def _scan(
+    tagger: RandomField, column: pa.Array, values_only: bool
+) -> Iterator[tuple[str | None, list[Span]]]:
     texts, may_match = column.to_pylist(), pc.match_substring_regex(column, _ANY_RULE).to_pylist()
     tagged = tagged_spans(tagger, [text or "" for text in texts])
     for text, spans, matches in zip(texts, tagged, may_match):
         if matches:
-            matched, covered = rule_spans(text), np.zeros(len(text), bool)
+            matched, covered = rule_spans(text, values_only), np.zeros(len(text), bool)
             for span in matched:
                 covered[span.start : span.end] = True
             added = [span for span in spans if not covered[span.start : span.end].all()]

@@ -78,7 +78,7 @@ def test_digests_of_secrets_and_token_ids(spark, tmp_path, plain_ids):
     documents(spark, [(n, text, "en", "web") for n, text in enumerate(texts)]).write.parquet(
         f"{tmp_path}/documents.parquet"
     )
-    spans = ["assign:8:40,hex:8:40", ""]
+    spans = ["assign:0:40,hex:8:40", ""]
     digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in spans]
     findings = [(0, 1, 0, 1, digests[0], spans[0]), (1, 0, 0, 0, digests[1], "")]
     assert_same_rows(queries.secret_findings(spark, str(tmp_path)), findings)

@@ -1,5 +1,6 @@
 """All credentials in this file are made up for the tests."""
 
+import hashlib
 import random
 import tracemalloc
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from runsieve.llm import crf
+from runsieve.llm.queries import secret_findings
 from runsieve.llm.secret_examples import with_planted_values
 from runsieve.llm.secret_features import Tokens
 from runsieve.llm.secret_scan import (
@@ -32,12 +34,12 @@ def tagger(spark) -> crf.RandomField:
 @pytest.mark.parametrize(
     "text, spans",
     [
-        ("🙂 API_Key' = 'abcd.-=_'", [("assign", 14, 22)]),
+        ("🙂 API_Key' = 'abcd.-=_'", [("assign", 2, 22)]),
         ("password=1234567", []),
         ("token=token:abcdefgh", []),
         ("token\t= abcdefgh", []),
         ("ſecret=abcdefgh", []),
-        (f"secret:{HEX}", [("assign", 7, 39), ("hex", 7, 39)]),
+        (f"secret:{HEX}", [("assign", 0, 39), ("hex", 7, 39)]),
         (f"x{HEX[1:]} {HEX.upper()}", []),
         (f"{ACCESS[:15]} {ACCESS[:16]}", [("access", 16, 32)]),
     ],
@@ -103,7 +105,7 @@ def test_findings_and_redactions_reach_the_end_of_long_texts(spark, tagger):
     table = documents(spark, [*leaks, *ODD_ROWS])
     start = len(lead) + 9
     spans = [
-        (1, [("assign", start, start + 32), ("hex", start, start + 32)]),
+        (1, [("assign", len(lead), start + 32), ("hex", start, start + 32)]),
         (2, [("crf", 22, 50), ("access", 55, 75)]),
     ]
     found = [(key, list(map(tuple, own))) for key, own in find_secrets(table, tagger).collect()]
@@ -113,3 +115,16 @@ def test_findings_and_redactions_reach_the_end_of_long_texts(spark, tagger):
     texts = [(1, f'{lead}token = "[SECRET]"'), (2, "Authorization: Bearer [SECRET]\nand [SECRET].")]
     assert redacted.columns == table.columns
     assert_same_rows(redacted.select("doc_id", "text"), [*texts, *(row[:2] for row in ODD_ROWS)])
+
+
+def test_the_digest_lists_whole_matches(spark, tmp_path):
+    leak = (1, f"🙂 Token: '{HEX}' {ACCESS} passwd=short", "en", "web")
+    documents(spark, [leak, (2, None, "en", "web")]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = b"assign:2:42,hex:10:42,access:44:64"
+    assert_same_rows(
+        secret_findings(spark, str(tmp_path)).drop("spans"),
+        [
+            (1, 1, 1, 1, hashlib.sha256(listed).hexdigest()),
+            (2, 0, 0, 0, hashlib.sha256(b"").hexdigest()),
+        ],
+    )
