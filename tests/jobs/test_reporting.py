@@ -1,14 +1,17 @@
 import time
+from contextlib import ExitStack
 
+import pytest
 from pyspark.sql import functions as F
 
 from runsieve.jobs import reporting
 from runsieve.jobs.database import set_up_runs_table
 from runsieve.jobs.previews import preview_reports
+from runsieve.jobs.time_limit import time_limit
 from runsieve.plans.registry import equivalent_sql
 from runsieve.sources.catalog import scratch_database
 from runsieve.sources.tables import read_runs
-from tests.support import assert_same_rows, duck, run, runs_frame
+from tests.support import assert_same_rows, duck, run, runs_frame, settings
 
 
 def test_the_standard_reports_are_stored_whole(spark, awkward_dir, tmp_path):
@@ -89,6 +92,31 @@ def test_an_endless_analysis_is_cancelled_and_the_others_finish(spark, tmp_path)
         time.sleep(0.1)
 
 
+def test_a_cancelled_union_gives_its_cores_back(spark, tmp_path):
+    numbers = spark.range(10**15, numPartitions=1).union(spark.range(3))
+    analyses = {"endless": lambda: numbers.agg(F.max(F.xxhash64("id")).alias("largest"))}
+    outcomes = reporting.run_analyses(spark, analyses, str(tmp_path), time_limits={"endless": 3})
+    assert outcomes.first()[:4] == ("endless", "FAILED", True, None)
+
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos
+    deadline = time.monotonic() + 30
+    while any(executor.numRunningTasks() for executor in executors()):
+        assert time.monotonic() < deadline, "the cancelled tasks are still running"
+        time.sleep(0.1)
+
+
+@pytest.mark.parametrize("own", [{}, {"spark.sql.codegen.wholeStage": "true"}])
+def test_the_last_of_overlapping_limits_restores_the_settings(spark, own):
+    with settings(spark, own):
+        before = spark.conf.getAll
+        with ExitStack() as second:
+            with time_limit(spark):
+                second.enter_context(time_limit(spark))
+            assert spark.conf.get("spark.sql.codegen.wholeStage") == "false"
+        spark.sparkContext.setLocalProperty("spark.job.interruptOnCancel", None)
+        assert spark.conf.getAll == before
+
+
 def test_previews_have_all_columns_and_pass_over_empty_and_failed_reports(spark, tmp_path, caplog):
     runs = runs_frame(spark, [run(n, cost_usd=100.0 if n > 2 else 2000.0 + n) for n in range(20)])
     analyses = reporting.standard_analyses(runs) | {"profile_median": lambda: runs.select("oops")}
