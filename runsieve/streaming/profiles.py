@@ -6,18 +6,31 @@ from pyspark.sql import functions as F
 from runsieve.analyses.runs import RUN_SCORECARD, with_likely_cause
 from runsieve.functions.logic import count_holding
 from runsieve.functions.times import parse_time
-from runsieve.operators.baseline import attach_statistics
+from runsieve.operators.baseline import MetricStats
 from runsieve.operators.detectors import Z_THRESHOLD
+from runsieve.operators.joins import has_hot_key, salted_join
 from runsieve.operators.profile import profile
-from runsieve.operators.summaries import accumulate_profiles
+from runsieve.operators.wide_profiles import (
+    merge_profiles,
+    row_per_metric,
+    wide_moments,
+    with_earlier_profile,
+)
 from runsieve.schema import KEY_METRICS
 from runsieve.sources.scratch import materialize
 from runsieve.streaming.base import TableUpdatingJob
 from runsieve.streaming.shelves import DAY, periods_of, shelf_of
 
 _MODEL_METRIC = ("model_name", "metric")
+_MODEL_DAY = ("model_name", "run_day")
 _PERIOD = ("length", "period")
 
+# The columns of a day's baseline, and the metric of each.
+_BASELINE = {f"earlier_{m}_{name}": m for m in KEY_METRICS for name in ("cnt", "mean", "stddev")}
+
+# Profiles are many times wider than the runs they come from, so their tasks are sized by rows.
+_RUNS_PER_TASK = 100_000
+
 
 class RunningProfile(TableUpdatingJob):
     """A live profile of each model's key metrics. The state is a few numbers per model."""
@@ -53,7 +66,7 @@ class AdaptiveScoring(TableUpdatingJob):
         super().__init__(spark, output)
         self._min_history = min_history
         self._scores = self._shelved_table("scores")
-        self._profiles = self._shelved_table("profiles", key=[*_MODEL_METRIC, *_PERIOD])
+        self._profiles = self._shelved_table("profiles", key=["model_name", *_PERIOD])
 
     def _prepare(self, runs: DataFrame) -> DataFrame:
         day = parse_time("run_timestamp").cast("date").cast("string")
@@ -69,23 +82,45 @@ class AdaptiveScoring(TableUpdatingJob):
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
         runs = self._scores.unseen(batch, "run_id", batch_no)
-        periods = runs.dropna(subset="run_day").drop("shelf").select("*", periods_of("run_day"))
-        sound = {metric: F.when(F.col("rule_score") == 0, F.col(metric)) for metric in KEY_METRICS}
-        parts = profile(periods.withColumns(sound), KEY_METRICS, ["model_name", *_PERIOD, "shelf"])
-        parts = parts.withColumn("is_new", F.lit(True))
+        profiles = materialize(_with_baselines(self._learn(runs, batch_no)).where("is_new"))
+        self._scores.append(materialize(self._score(runs, profiles)), batch_no)
+        self._profiles.append(profiles.drop("is_new", *_BASELINE), batch_no)
+
+    def _learn(self, runs: DataFrame, batch_no: int) -> DataFrame:
+        """Each model's profiles on the shelves that its runs touch, ``is_new`` if they gain any.
+
+        Most days hold a run or two, which are smaller than their profile, so small models' runs are
+        shuffled as they are. Large models are first reduced to days, which the calendar bounds.
+        """
+        sound = [F.when(F.col("rule_score") == 0, F.col(m)).alias(m) for m in KEY_METRICS]
+        dated = runs.select("model_name", F.col("run_day").alias("part"), *sound)
+        dated = dated.dropna(subset="part")
+        is_large, tasks = has_hot_key(dated, ["model_name"]), 1 + dated.count() // _RUNS_PER_TASK
+        small = _day_profiles(dated.where(~is_large).repartition(tasks, "model_name"))
+        others = _day_profiles(dated.where(is_large))
         if batch_no > 0:
-            known = self._profiles.matching(periods.select("model_name", "shelf"), batch_no)
-            parts = parts.unionByName(known.withColumn("is_new", F.lit(False)))
-        keys = [*_MODEL_METRIC, *_PERIOD, "shelf"]
-        is_latest = F.col("is_new") == F.max("is_new").over(Window.partitionBy(*keys))
-        merged = accumulate_profiles(parts, keys, "is_new").withColumn("is_latest", is_latest)
-        profiles = materialize(merged.where("is_latest").drop("is_latest"))
-        self._scores.append(materialize(self._score(runs, _days_before(profiles))), batch_no)
-        self._profiles.append(profiles.where("is_new").drop("is_new"), batch_no)
-
-    def _score(self, runs: DataFrame, baselines: DataFrame) -> DataFrame:
-        trusted = baselines.where(F.col("cnt") >= self._min_history)
-        rows, baseline = attach_statistics(runs, trusted, ["model_name", "run_day"], KEY_METRICS)
+            wanted = dated.select("model_name", periods_of("part")).drop(*_PERIOD)
+            known = self._profiles.maybe_matching(wanted, batch_no)
+            known = known.withColumns({"part": F.col("period"), "is_new": F.lit(False)})
+            others = others.union(known.select(others.columns))
+        parts = small.union(others.repartition(tasks, "model_name"))
+        # A new day adds to its month and year too. What is stored already counts there.
+        periods = parts.select("*", periods_of("part"))
+        periods = periods.where("is_new OR length = length(part)")
+        shelf = Window.partitionBy("model_name", "shelf").orderBy(*_PERIOD)
+        shelf = shelf.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        touched = periods.withColumn("is_touched", F.max("is_new").over(shelf)).where("is_touched")
+        keys = ["model_name", "shelf", *_PERIOD]
+        return merge_profiles(touched, KEY_METRICS, keys, F.max("is_new").alias("is_new"))
+
+    def _score(self, runs: DataFrame, profiles: DataFrame) -> DataFrame:
+        trusted = [
+            F.when(F.col(f"earlier_{metric}_cnt") >= self._min_history, F.col(name)).alias(name)
+            for name, metric in _BASELINE.items()
+        ]
+        days = profiles.select("model_name", F.col("period").alias("run_day"), *trusted)
+        rows = salted_join(runs, days.dropna("all", subset=list(_BASELINE)), _MODEL_DAY, "left")
+        baseline = {m: MetricStats.in_columns(prefix=f"earlier_{m}_") for m in KEY_METRICS}
         zscores = [F.abs(stats.zscore(F.col(metric))) for metric, stats in baseline.items()]
         score = F.col("rule_score") + count_holding(z > Z_THRESHOLD for z in zscores)
         return rows.select(
@@ -104,20 +139,22 @@ class AdaptiveScoring(TableUpdatingJob):
 
     def baselines(self) -> DataFrame:
         """What has been learned so far, per model, metric and ``period``: day, month or year."""
-        return self._profiles.read().drop("length")
+        learned = self._profiles.read().select("model_name", "period", row_per_metric(KEY_METRICS))
+        keys = [*_MODEL_METRIC, "period"]
+        return learned.select(*keys, *learned.drop(*keys).columns)
+
+
+def _day_profiles(runs: DataFrame) -> DataFrame:
+    days = runs.groupBy("model_name", "part").agg(*wide_moments(KEY_METRICS))
+    return days.withColumn("is_new", F.lit(True))
 
 
-def _days_before(profiles: DataFrame) -> DataFrame:
-    """For each model's day with new runs, the profile of all its earlier days.
+def _with_baselines(profiles: DataFrame) -> DataFrame:
+    """Give each model's day the ``_BASELINE`` of all its earlier days.
 
-    A month or year with new runs has its days or months in ``profiles`` too, and is left out. What
-    remains covers the model's whole history exactly once.
+    A month or year with new runs has its days or months in ``profiles`` too, and is not counted.
+    What remains covers the model's whole history exactly once.
     """
-    disjoint = profiles.where(f"length = {DAY} OR NOT is_new")
-    placed = disjoint.withColumn("place", F.struct("period", "is_new"))
-    so_far = accumulate_profiles(placed, _MODEL_METRIC, "place")
-    along = Window.partitionBy(*_MODEL_METRIC).orderBy("place")
-    statistics = so_far.drop("place", *_MODEL_METRIC).columns
-    before = so_far.withColumns({name: F.lag(name).over(along) for name in statistics})
-    day = F.col("place.period").alias("run_day")
-    return before.where("place.is_new").select(*_MODEL_METRIC, day, *statistics)
+    is_day, along = F.col("length") == DAY, Window.partitionBy("model_name").orderBy("period")
+    rows = with_earlier_profile(profiles, KEY_METRICS, along, is_day | ~F.col("is_new"))
+    return rows.withColumns({name: F.when(is_day, F.col(name)) for name in _BASELINE})

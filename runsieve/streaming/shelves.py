@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsieve.operators.joins import Lookup
+from runsieve.operators.joins import Lookup, maybe_among, without_hot_copies
 from runsieve.settings import SHUFFLE_PARTITIONS
 from runsieve.sources.scratch import materialize
 from runsieve.sources.stored import StoredTable
@@ -26,6 +26,9 @@ _UNDATED = "undated"
 _SHELVES_PER_TASK = 16
 _ROWS_PER_TASK = 1_000_000
 
+# Up to so many shelves, a file for each from every task is cheaper than a shuffle.
+_FEW_SHELVES = 48
+
 
 def shelf_of(time: Column | str, length: int = DAY) -> Column:
     """The ``shelf`` of the day, month or year of a time, which may be text."""
@@ -66,21 +69,33 @@ class ShelvedTable:
         One of these is ``shelf``. The shelves' names, which the calendar bounds, are collected.
         """
         keys = Lookup(wanted.distinct(), wanted.columns)
-        shelves = keys.rows.agg(F.collect_set("shelf")).first()[0]
-        return keys.join(self._table.read_partitions(shelves, before=batch_no), "left_semi")
+        return keys.join(self.on_shelves(keys.rows, batch_no), "left_semi")
+
+    def maybe_matching(self, wanted: DataFrame, batch_no: int) -> DataFrame:
+        """``matching`` without a shuffle, which may let other rows of the same shelves through."""
+        return maybe_among(self.on_shelves(wanted, batch_no), wanted)
+
+    def on_shelves(self, wanted: DataFrame, batch_no: int) -> DataFrame:
+        """All that earlier batches stored on a ``shelf`` that ``wanted`` names."""
+        shelves = wanted.agg(F.collect_set("shelf")).first()[0]
+        return self._table.read_partitions(shelves, before=batch_no)
 
     def unseen(self, batch: DataFrame, key: str, batch_no: int) -> DataFrame:
         """The batch's distinct rows whose ``key`` is not on their shelf yet, computed once."""
-        rows = batch.distinct()
+        rows, on = batch, [key, "shelf"]
         if batch_no > 0:
-            seen = self.matching(batch.select(key, "shelf"), batch_no)
-            rows = rows.join(seen.select(key), key, "left_anti")
-        return materialize(rows)
+            # The join brings copies together, so dropping them takes no second shuffle.
+            seen = self.maybe_matching(batch.select(on), batch_no).select(on)
+            rows = without_hot_copies(batch, on).join(seen, on, "left_anti")
+        return materialize(rows.select(batch.columns).distinct())
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        """Add rows that are cheap to read, in about one file per shelf and even tasks."""
+        """Add rows that are cheap to read, in few files per shelf and even tasks."""
         count, shelves = rows.agg(F.count("*"), F.size(F.collect_set("shelf"))).first()
         tasks = 1 + max(shelves // _SHELVES_PER_TASK, count // _ROWS_PER_TASK)
-        tasks = min(tasks, SHUFFLE_PARTITIONS.get(rows.sparkSession))
-        laid_out = rows.repartitionByRange(tasks, "shelf", F.hash(*rows.columns))
+        if shelves <= _FEW_SHELVES:
+            laid_out = rows.coalesce(tasks)
+        else:
+            tasks = min(tasks, SHUFFLE_PARTITIONS.get(rows.sparkSession))
+            laid_out = rows.repartitionByRange(tasks, "shelf", F.hash(*rows.columns))
         self._table.append(laid_out, batch_no)

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import csv
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -132,6 +133,31 @@ def largest_partition_share(df: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+@contextmanager
+def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """How many rows the block's tasks have ``shuffled`` and ``written``, once it has ended."""
+    jvm, context, moved = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    conf = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        conf.set(f"spark.eventLog.{feature}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["written"] += task["Output Metrics"]["Records Written"]
+
+
 def write_run_file(path: Path, runs: Iterable[Mapping]) -> None:
     """Write runs the way a sender uploads them."""
     path.parent.mkdir(parents=True, exist_ok=True)
