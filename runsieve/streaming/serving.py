@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from runsieve.functions.logic import holds
 from runsieve.functions.numeric import finite, is_finite
 from runsieve.functions.times import parse_time
-from runsieve.operators.joins import salted_join
+from runsieve.operators.joins import maybe_among, salted_join
 from runsieve.sources.scratch import materialize
 from runsieve.streaming.base import TableUpdatingJob, merge_arrivals
 from runsieve.streaming.shelves import MONTH, shelf_of
@@ -98,11 +98,16 @@ class ServingGapAlerts(TableUpdatingJob):
         self._history.append(events.where("is_new").drop("is_new"), batch_no)
 
     def _related(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Stored rows that may be a partner or a copy of one in the batch."""
-        farthest = f"IF(eval_id IS NULL, at + {self._fresh}, at - {self._fresh})"
-        days = F.explode(F.expr(f"sequence(date(at), date({farthest}))")).alias("day")
-        in_reach = batch.select("run_id", days).select("run_id", shelf_of("day"))
-        return self._history.matching(in_reach, batch_no)
+        """Stored rows that include every partner and every copy of one in the batch.
+
+        The days in reach and the run ids are looked up apart, as their pairs would be many times
+        the batch.
+        """
+        days = batch.selectExpr("date(at) AS day", "eval_id IS NULL AS is_run").distinct()
+        farthest = f"IF(is_run, day + {self._fresh}, day - {self._fresh})"
+        in_reach = days.select(F.explode(F.expr(f"sequence(day, {farthest})")).alias("day"))
+        stored = self._history.on_shelves(in_reach.select(shelf_of("day")), batch_no)
+        return maybe_among(stored, batch.select("run_id"))
 
     def _new_alerts(self, events: DataFrame) -> DataFrame:
         trained = events.where("eval_id IS NULL").select(

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from runsieve.streaming.base import StreamJob
 from runsieve.streaming.profiles import AdaptiveScoring
+from runsieve.streaming.serving import ServingGapAlerts
 from tests.streaming.test_jobs import deliver
 from tests.support import rows_moved, run, settings
 
@@ -26,3 +27,7 @@ def rows_moved_per_run(job: StreamJob, **others: list[dict]) -> float:
 
 def test_adaptive_scoring_moves_no_row_per_metric(spark, tmp_path):
     assert 1 <= rows_moved_per_run(AdaptiveScoring(spark, str(tmp_path))) < 25
+
+
+def test_serving_gaps_move_no_row_per_day_in_reach(spark, tmp_path):
+    assert 1 <= rows_moved_per_run(ServingGapAlerts(spark, str(tmp_path)), model_metrics=[]) < 8
