@@ -20,7 +20,7 @@ from runsieve.analyses.runs import (
 from runsieve.functions.logic import yes_no
 from runsieve.operators import detectors, drift
 from runsieve.operators.baseline import Baseline, fit_baseline
-from runsieve.operators.frames import sort_findings, top_rows
+from runsieve.operators.frames import sort_findings, sort_rows, top_rows
 from runsieve.schema import KEY_METRICS
 from runsieve.sources.scratch import materialize
 from runsieve.sources.tables import small_table
@@ -77,7 +77,7 @@ def _zscore_rows(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame
 
 def zscore_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame:
     """Rows over three deviations from the mean on a key metric, the most unusual cost first."""
-    return sort_findings(_zscore_rows(runs, baseline), F.desc_nulls_last("cost_zscore"), "run_id")
+    return sort_rows(_zscore_rows(runs, baseline), F.desc_nulls_last("cost_zscore"), "run_id")
 
 
 def _flags(metrics: Sequence[str], suffix: str) -> list[Column]:
@@ -89,20 +89,20 @@ def fence_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame
     flags = _flags(FENCED_METRICS, "outlier")
     outliers = detectors.iqr_outliers(runs, FENCED_METRICS, baseline=baseline)
     report = outliers.select(*_IDENTITY, *FENCED_METRICS, *flags)
-    return sort_findings(report, F.desc_nulls_last("cost_usd"), "run_id")
+    return sort_rows(report, F.desc_nulls_last("cost_usd"), "run_id")
 
 
 def tail_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame:
     """Rows in the lowest or highest one percent of a key metric, by run id."""
     flags = _flags(KEY_METRICS, "extreme")
     outliers = detectors.percentile_outliers(runs, KEY_METRICS, baseline=baseline)
-    return sort_findings(outliers.select(*_IDENTITY, *KEY_METRICS, *flags), "run_id")
+    return sort_rows(outliers.select(*_IDENTITY, *KEY_METRICS, *flags), "run_id")
 
 
 def combined_report(runs: DataFrame, baseline: Baseline | None = None) -> DataFrame:
     """Rows with at least two signals and their likely cause, the highest score first."""
     alerts = RUN_SCORECARD.alerts(runs.select(*_IDENTITY, *MEASURES), baseline)
-    return sort_findings(alerts, F.desc("outlier_score"), "run_id")
+    return sort_rows(alerts, F.desc("outlier_score"), "run_id")
 
 
 def drift_history_report(runs: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from runsieve.analyses.calibration import SEED, plant_anomalies
-from runsieve.jobs.threads import side_by_side
-from runsieve.operators.frames import sort_rows
+from runsieve.operators.frames import sort_distinct_rows, sort_rows
 from runsieve.operators.planting import outlier_manifest
 from runsieve.schema import CSV_HEADER, CSV_SCHEMA, RUN_COLUMNS
 from runsieve.sources import files, published
@@ -27,17 +27,22 @@ class Publication:
     row_count: int
 
 
-def publish_runs(runs: DataFrame, target: str) -> Publication:
+def publish_runs(runs: DataFrame, target: str, distinct: bool = False) -> Publication:
     """Write the runs in id order as CSV files, and make them the current copy under ``target``.
 
     The new copy takes the place of the previous one only after its rows have been counted. Given
     ``target``, ``read_run_files`` reads the current copy and ``set_up_runs_table`` registers it.
+
+    ``distinct`` leaves out repeated rows, within the shuffle that sorts them.
     """
-    spark = runs.sparkSession
+    spark, rows, writing = runs.sparkSession, runs.select(*RUN_COLUMNS), Observation()
+    ordered = sort_distinct_rows(rows, "run_id") if distinct else sort_rows(rows, "run_id")
+    # Counted on their way to the files, the runs need not be computed a second time.
+    counted = ordered.observe(writing, F.count("*").alias("sent"))
     with new_version(spark, published.copies_root(target)) as folder:
-        write_csv(sort_rows(runs.select(*RUN_COLUMNS), "run_id").toDF(*CSV_HEADER), folder)
+        write_csv(counted.toDF(*CSV_HEADER), folder)
         arrived = read_csv(spark, folder, CSV_SCHEMA)
-        sent, found = side_by_side(spark, [runs.count, arrived.count])
+        sent, found = writing.get["sent"], arrived.count()
         publication = Publication(
             folder, len(arrived.inputFiles()), files.size_in_bytes(spark, folder), found
         )

@@ -41,7 +41,7 @@ _PLANNING = threading.Lock()
 
 def columnar_copy(runs: DataFrame) -> DataFrame:
     """The columns that the standard reports read, stored once so that text is parsed only once."""
-    return materialize(runs.select("run_id", "run_timestamp", "model_name", *MEASURES))
+    return materialize(runs.select("run_id", "run_timestamp", "model_name", *MEASURES), "zstd")
 
 
 def standard_analyses(runs: DataFrame) -> dict[str, Analysis]:

@@ -8,7 +8,7 @@ from runsieve.jobs.reporting import report_on_files
 from runsieve.schema import CSV_HEADER, CSV_SCHEMA
 from runsieve.sources.catalog import scratch_database
 from runsieve.sources.landing import read_run_files
-from tests.support import run, runs_frame, settings
+from tests.support import rows_moved, run, runs_frame, settings
 
 NAMES = [
     " padded ",
@@ -66,3 +66,18 @@ def test_a_new_copy_replaces_the_previous_one_for_every_reader(spark, tmp_path):
     for recursive in (False, True):
         plain = spark.read.csv(target, CSV_SCHEMA, header=True, recursiveFileLookup=recursive)
         assert plain.where("run_id != 'run-00003'").isEmpty()
+
+
+def test_distinct_runs_are_published_in_order_with_one_shuffle(spark, tmp_path):
+    runs = [run(number) for number in range(2000)]
+    repeated = runs_frame(spark, [*reversed(runs), *runs[:100], *[runs[7]] * 60_000])
+    with (
+        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        rows_moved(spark, tmp_path) as moved,
+    ):
+        publication = publish_runs(repeated, str(tmp_path), distinct=True)
+    paths = sorted(Path(publication.folder).glob("*.csv"))
+    lines = [line for path in paths for line in path.read_text().splitlines()[1:]]
+    assert [line.split(",")[0] for line in lines] == [r["run_id"] for r in runs]
+    assert len(paths) > 1 and publication.row_count == 2000
+    assert 2000 <= moved["shuffled"] < 2200

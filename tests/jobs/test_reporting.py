@@ -11,7 +11,7 @@ from runsieve.jobs.time_limit import time_limit
 from runsieve.plans.registry import equivalent_sql
 from runsieve.sources.catalog import scratch_database
 from runsieve.sources.tables import read_runs
-from tests.support import assert_same_rows, duck, run, runs_frame, settings
+from tests.support import assert_same_rows, duck, rows_moved, run, runs_frame, settings
 
 
 def test_the_standard_reports_are_stored_whole(spark, awkward_dir, tmp_path):
@@ -126,3 +126,11 @@ def test_previews_have_all_columns_and_pass_over_empty_and_failed_reports(spark,
     fenced = previews["iqr_outliers"].select("row_no", "run_id", "cost_outlier", "total_rows")
     assert_same_rows(fenced, [(1, "run-00002", "YES", 3), (2, "run-00001", "YES", 3)])
     assert "profile_median failed" in caplog.text and "drift_alerts is empty" in caplog.text
+
+
+def test_an_outlier_report_shuffles_its_rows_once(spark, tmp_path):
+    runs = runs_frame(spark, [run(n, cost_usd=2000.0, dataset_size=5) for n in range(100)])
+    report = reporting.standard_analyses(reporting.columnar_copy(runs))["combined_outliers"]()
+    with rows_moved(spark, tmp_path) as moved:
+        reporting.report_table(spark, str(tmp_path), "combined_outliers").replace(report)
+    assert moved == {"shuffled": 100, "written": 100}
