@@ -32,33 +32,48 @@ class DriftAlerts(TableUpdatingJob):
         return runs.withColumn("accuracy", finite("accuracy")).select("model_name", *_RUN)
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        runs = merge_arrivals(batch, self._surroundings(batch, batch_no) if batch_no > 0 else None)
+        ends, surroundings = None, None
+        if batch_no > 0:
+            ends = self._stored_ends(batch, batch_no)
+            surroundings = self._surroundings(batch, ends, batch_no)
+        runs = merge_arrivals(batch, surroundings)
         arrivals = runs.where("is_new").select(*batch.columns, shelf_of("run_timestamp"))
         self._alerts.append(_verdicts(runs), batch_no)
-        self._ends.append(materialize(_period_ends(runs)), batch_no)
+        self._ends.append(materialize(_period_ends(batch, ends)), batch_no)
         self._history.append(arrivals, batch_no)
 
-    def _surroundings(self, batch: DataFrame, batch_no: int) -> DataFrame:
+    def _stored_ends(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Stored ends that include those of the batch's periods and of all on the same shelves."""
+        periods = batch.select("model_name", periods_of("run_timestamp"))
+        wanted = periods.select("model_name", "shelf")
+        return materialize(self._ends.maybe_matching(wanted, batch_no))
+
+    def _surroundings(self, batch: DataFrame, ends: DataFrame, batch_no: int) -> DataFrame:
         """Stored runs that include every neighbour of the batch's runs."""
         days = batch.select("model_name", shelf_of("run_timestamp"))
-        periods = batch.select("model_name", periods_of("run_timestamp"))
-        ends = self._ends.matching(periods.select("model_name", "shelf"), batch_no)
-        nearby = self._history.matching(days, batch_no).drop("shelf")
+        nearby = self._history.maybe_matching(days, batch_no).drop("shelf")
         return nearby.unionByName(ends.select("model_name", F.inline("ends")))
 
     def result(self) -> DataFrame:
         return self._alerts.read().dropna(subset="accuracy_delta")
 
 
-def _period_ends(runs: DataFrame) -> DataFrame:
-    """The first and last run of each model's day, month and year that has a new run."""
-    run, order = F.struct(*_RUN), F.struct(*SERIES_ORDER)
-    periods = runs.select("*", periods_of("run_timestamp")).groupBy(*_MODEL_PERIOD, "shelf")
-    ends = periods.agg(
-        F.array_distinct(F.array(F.min_by(run, order), F.max_by(run, order))).alias("ends"),
-        F.max("is_new").alias("is_touched"),
+def _period_ends(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The first and last run of each model's day, month and year that has a run in the batch.
+
+    Each is in the batch or is a ``stored`` end of that very period, so no other run is looked at.
+    """
+    runs = batch.select("*", periods_of("run_timestamp"), F.lit(True).alias("is_touched"))
+    if stored is not None:
+        known = stored.select(*_MODEL_PERIOD, "shelf", F.inline("ends"))
+        runs = runs.unionByName(known.withColumn("is_touched", F.lit(False)))
+    in_order = F.struct(*SERIES_ORDER, "accuracy")
+    periods = runs.groupBy(*_MODEL_PERIOD, "shelf").agg(
+        F.array_distinct(F.array(F.min(in_order), F.max(in_order))).alias("ends"),
+        F.max("is_touched").alias("is_touched"),
     )
-    return ends.where("is_touched").drop("is_touched")
+    ends = F.transform("ends", lambda end: F.struct(*[end[name].alias(name) for name in _RUN]))
+    return periods.where("is_touched").drop("is_touched").withColumn("ends", ends)
 
 
 def _verdicts(runs: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from statistics import mean, stdev
 
 import pytest
 
+from runsieve.analyses.reports import drift_alert_report
 from runsieve.operators import joins
 from runsieve.streaming import profiles
+from runsieve.streaming.drift import DriftAlerts
 from tests.streaming.test_jobs import adaptive_scores, dated, deliver
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, runs_frame
 
 pytestmark = pytest.mark.usefixtures("split_everything")
 
@@ -46,3 +48,14 @@ def test_adaptive_scores_count_each_earlier_run_once(spark, tmp_path, monkeypatc
                 score = (len(costs), zscore, int(zscore > 3))
             scores.setdefault(run["run_id"], score)
     assert_same_rows(adaptive_scores(job), scores.values(), ordered=True)
+
+
+def test_drift_alerts_equal_the_batch_report(spark, tmp_path, deliveries):
+    job, arrived = DriftAlerts(spark, str(tmp_path)), []
+    for runs in deliveries:
+        varied = [run | {"accuracy": round(run["cost_usd"] / 200, 4)} for run in runs]
+        deliver(job, training_runs=varied)
+        arrived += varied
+    shared = job.result().drop("prev_run_id")
+    expected = drift_alert_report(runs_frame(spark, arrived)).select(shared.columns)
+    assert_same_rows(shared, rows_of(expected))

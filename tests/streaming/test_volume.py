@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from runsieve.streaming.base import StreamJob
+from runsieve.streaming.drift import DriftAlerts
 from runsieve.streaming.profiles import AdaptiveScoring
 from runsieve.streaming.serving import ServingGapAlerts
 from tests.streaming.test_jobs import deliver
@@ -31,3 +32,7 @@ def test_adaptive_scoring_moves_no_row_per_metric(spark, tmp_path):
 
 def test_serving_gaps_move_no_row_per_day_in_reach(spark, tmp_path):
     assert 1 <= rows_moved_per_run(ServingGapAlerts(spark, str(tmp_path)), model_metrics=[]) < 8
+
+
+def test_drift_alerts_find_neighbours_without_shuffling_the_history(spark, tmp_path):
+    assert 1 <= rows_moved_per_run(DriftAlerts(spark, str(tmp_path))) < 30
