@@ -6,6 +6,7 @@ numeral systems" (2013), and Giesen, "Interleaved entropy coders" (2014).
 """
 
 import math
+from functools import cached_property
 
 import numpy as np
 
@@ -38,7 +39,12 @@ class Coder:
     def __init__(self, frequencies: np.ndarray):
         self._frequencies = frequencies.astype(np.uint64)
         self._starts = starts_of(frequencies).astype(np.uint64)
-        self._symbol_at = np.repeat(np.arange(len(frequencies), dtype="<u4"), frequencies)
+
+    @cached_property
+    def _symbol_at(self) -> np.ndarray:
+        # Decoding jumps about in this table, so the narrower it is, the more of it stays cached.
+        count = len(self._frequencies)
+        return np.arange(count, dtype=np.min_scalar_type(count)).repeat(self._frequencies.view(int))
 
     def encode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lanes' final states, from which decoding starts, and the stream of words."""
@@ -46,26 +52,30 @@ class Coder:
         states, words = np.full(lanes, _LOWEST_STATE, "<u8"), []
         for first in reversed(range(0, len(symbols), lanes)):
             step = symbols[first : first + lanes].astype(np.intp)
-            state, frequency = states[: len(step)], self._frequencies[step]
-            if not frequency.all():
+            state, frequency = states[: len(step)], self._frequencies.take(step)
+            if np.count_nonzero(frequency) < len(step):
                 raise ValueError("a symbol is missing from the frequency table")
-            full = np.flatnonzero(state >> (63 - PRECISION) >= frequency)
-            words.append(state[full].astype("<u4"))
-            state[full] >>= _WORD_BITS
-            quotient, remainder = np.divmod(state, frequency)
-            state[:] = (quotient << PRECISION) + remainder + self._starts[step]
+            (full,) = (state >> (63 - PRECISION) >= frequency).nonzero()
+            overflowing = state.take(full)
+            words.append(overflowing.astype("<u4"))
+            state[full] = overflowing >> _WORD_BITS
+            # The same as (quotient << PRECISION) + remainder + start, with one division.
+            state += state // frequency * (2**PRECISION - frequency) + self._starts.take(step)
         return states, np.concatenate(words[::-1])
 
     def decode(self, states: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` symbols that ``encode`` turned into these states and words."""
         states, symbols, used = states.copy(), np.empty(count, "<u4"), 0
+        words = words.astype(np.uint64)
         for first in range(0, count, len(states)):
             state = states[: count - first]
             slot = state & (2**PRECISION - 1)
-            symbols[first : first + len(state)] = step = self._symbol_at[slot.view(np.int64)]
+            symbols[first : first + len(state)] = step = self._symbol_at.take(slot.view(np.int64))
             step = step.astype(np.intp)
-            state[:] = self._frequencies[step] * (state >> PRECISION) + slot - self._starts[step]
-            low = np.flatnonzero(state < _LOWEST_STATE)
-            state[low] = state[low] << _WORD_BITS | words[used : used + len(low)]
+            state >>= PRECISION
+            state *= self._frequencies.take(step)
+            state += slot - self._starts.take(step)
+            (low,) = (state < _LOWEST_STATE).nonzero()
+            state[low] = state.take(low) << _WORD_BITS | words[used : used + len(low)]
             used += len(low)
         return symbols

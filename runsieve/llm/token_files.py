@@ -39,6 +39,11 @@ _MAGIC = b"RANS"
 _HEADER = "<4s5I"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
+# A row holds either a document with its ids, or an id with its count in one task.
+_TOKENIZED = pa.schema(
+    {"doc_id": pa.int64(), "ids": pa.binary(), "id": pa.int64(), "n": pa.int64()}
+)
+
 _CHECKPOINTS = pa.schema(
     {
         "task": pa.int32(),
@@ -115,14 +120,8 @@ def _write_folder(
     texts: DataFrame, folder: str, encoder: TextEncoder, block_tokens: int
 ) -> DataFrame:
     narrow = np.dtype("<u2" if encoder.id_count <= 2**16 else ID_TYPE)
-
-    def tokenize(batches: Batches) -> Batches:
-        for doc_ids, ids, lengths in encoder.encode(batches):
-            packed = to_binary(ids.astype(narrow), lengths)
-            yield pa.record_batch({"doc_id": doc_ids, "ids": packed})
-
-    tokenized = materialize_bulk(texts.mapInArrow(tokenize, "doc_id bigint, ids binary"))
-    frequencies = scaled_frequencies(_count_ids(tokenized, narrow, encoder.id_count))
+    tokenized, counts = _tokenize_and_count(texts, encoder, narrow)
+    frequencies = scaled_frequencies(counts)
     with create(f"{folder}/frequencies.bin") as table:
         table.write(_sealed(frequencies.tobytes()))
 
@@ -169,18 +168,27 @@ def _unsealed(sealed: bytes) -> bytes:
     return data
 
 
-def _count_ids(tokenized: DataFrame, dtype: np.dtype, id_count: int) -> np.ndarray:
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(id_count, np.int64)
-        for batch in small_batches(batches, "ids", BLOCK_TOKENS):
-            counts += np.bincount(from_binary(batch["ids"], dtype)[0], minlength=id_count)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+def _tokenize_and_count(
+    texts: DataFrame, encoder: TextEncoder, dtype: np.dtype
+) -> tuple[DataFrame, np.ndarray]:
+    """The stored ``doc_id, ids`` of all documents and how often each id occurs, in one pass."""
+
+    def rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        nulls = pa.nulls(max(map(len, columns.values())))
+        return pa.record_batch(dict.fromkeys(_TOKENIZED.names, nulls) | columns).cast(_TOKENIZED)
+
+    def tokenize(batches: Batches) -> Batches:
+        counts = np.zeros(encoder.id_count, np.int64)
+        for doc_ids, ids, lengths in encoder.encode(batches):
+            counts += np.bincount(ids, minlength=len(counts))
+            yield rows(doc_id=doc_ids, ids=to_binary(ids.astype(dtype), lengths))
+        yield rows(id=np.flatnonzero(counts), n=counts[counts > 0])
 
-    partial = tokenized.select("ids").mapInArrow(count, "id bigint, n bigint")
-    summed = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(id_count, np.int64)
+    stored = materialize_bulk(texts.mapInArrow(tokenize, from_arrow_schema(_TOKENIZED)))
+    summed = stored.where("n IS NOT NULL").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(encoder.id_count, np.int64)
     totals[summed["id"].to_numpy()] = summed["n"].to_numpy()
-    return totals
+    return stored.where("n IS NULL").select("doc_id", "ids"), totals
 
 
 def _write_file(

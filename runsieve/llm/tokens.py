@@ -14,19 +14,21 @@ from tokenizers import Tokenizer
 
 from runsieve.llm.batches import Batches, from_binary, small_batches, starts_of, to_binary
 from runsieve.llm.shared_files import open_file
+from runsieve.llm.word_cache import WordCache, Words
 
 # Token ids are passed around as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
 _TEXT_BYTES_AT_ONCE = 2 * 1024**2
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 32
 
 # The small letters of Latin-1.
 _SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.islower, map(chr, range(223, 256))))
 
 # A tokenizer that may be applied word by word gives the same ids for this text either way.
-_PROBE = f"It's  MIXED\tCase,\r\nnaïve (x2y) ... don't-stop! 3.14 ΟΔΟΣ 漢字 {_SMALL_LETTERS} "
+_PROBE = (
+    f"It's  MIXED\tCase,\r\nnaïve (x2y) ... don't-stop! 3.14 ΟΔΟΣ 漢字 {_SMALL_LETTERS} "
+    f"ÉTÉ, Þú2 café's {string.ascii_lowercase} "
+)
 
 
 class TextEncoder:
@@ -69,7 +71,7 @@ class _Worker:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = WordCache(self._encode_words)
         self._model = self.tokenizer.model
         self._spellings = {ord(letter): self._spelling(letter) for letter in _SMALL_LETTERS}
 
@@ -83,31 +85,19 @@ class _Worker:
     def encode_by_word(self, texts: pa.Array) -> pa.Array:
         whole = pc.match_substring_regex(texts, self._needs_whole_text)
         words, word_counts = _split_words(pc.if_else(whole, "", texts))
-        numbered = words.dictionary_encode()
-        found = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, per_word = from_binary(pa.array(found, pa.binary()).take(numbered.indices), ID_TYPE)
-        ends = np.append(0, np.cumsum(per_word))[np.cumsum(word_counts)]
-        encoded = to_binary(ids, np.diff(ends, prepend=0))
+        encoded = _joined(self._known.look_up(words), word_counts)
         return pc.replace_with_mask(encoded, whole, self.encode_whole(texts.filter(whole)))
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words met last are the rarest.
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
-        for number in [number for number, ids in enumerate(found) if ids is None]:
-            found[number] = self._word_ids(word := words[number])
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._known[word] = found[number]
-        return found
-
-    def _word_ids(self, word: str) -> bytes:
-        if word.strip(_SMALL_LETTERS):
-            return self._text_ids(word)
-        # Small letters need neither normalizing nor splitting, which take half of the time.
-        tokens = self._model.tokenize(word.translate(self._spellings))
-        return array("I", [token.id for token in tokens]).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        # Small letters need neither normalizing nor splitting, which take most of the time.
+        other = pc.match_substring_regex(words, f"[^{_SMALL_LETTERS}]")
+        tokenize, ids, ends = self._model.tokenize, [], [0]
+        for word in pc.if_else(other, "", words).to_numpy(zero_copy_only=False).tolist():
+            for token in tokenize(word if word.isascii() else word.translate(self._spellings)):
+                ids.append(token.id)
+            ends.append(len(ids))
+        encoded = to_binary(np.frombuffer(array("I", ids), ID_TYPE), np.diff(ends))
+        return pc.replace_with_mask(encoded, other, self.encode_whole(words.filter(other)))
 
     def _text_ids(self, text: str) -> bytes:
         (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -120,17 +110,26 @@ class _Worker:
         return "".join(part for part, _ in splitter.pre_tokenize_str(letter))
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words with A to Z lower-cased and cut from following marks, and their number by text."""
-    data, sizes = from_binary(pc.ascii_lower(texts), "u1")
+def _split_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """All words with Latin-1 lower-cased and cut from following marks, and their number by text."""
+    data, sizes = from_binary(texts, "u1")
+    # A capital lacks one bit of its small letter.
+    small = data | 0x20
+    letter = (small >= ord("a")) & (small <= ord("z"))
+    # That also holds for the byte after 0xC3, but for the pairs × ÷ and ß ÿ.
+    letter[1:] |= (data[:-1] == 0xC3) & (small[1:] != 0xB7) & (small[1:] != 0xBF)
+    data = data | letter.view("u1") * np.uint8(0x20)
     visible = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    letter = (data >= ord("a")) & (data <= ord("z"))
-    begins = np.zeros(len(data), bool)
-    begins[1:] = ~visible[:-1] | (letter[:-1] & ~letter[1:] & (data[1:] < 128))
-    begins[starts_of(sizes)[sizes > 0]] = True
-    begins &= visible
-
-    word_counts = np.diff(np.flatnonzero(begins).searchsorted(np.cumsum(sizes)), prepend=0)
-    kept = data[visible]
-    lengths = np.diff(np.flatnonzero(begins[visible]), append=len(kept))
-    return to_binary(kept, lengths).view(pa.string()), word_counts
+
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = (visible[:-1] != visible[1:]) | (letter[:-1] & ~letter[1:] & (data[1:] < 128))
+    cuts[starts_of(sizes)] = True
+    starts, ends = np.flatnonzero(cuts[:-1] & visible), np.flatnonzero(cuts[1:] & visible) + 1
+    return Words(data, starts, ends), np.diff(starts.searchsorted(np.cumsum(sizes)), prepend=0)
+
+
+def _joined(values: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Each run of ``counts`` consecutive binary values as one value, without copying them."""
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int32)[values.offset + np.append(0, np.cumsum(counts))]
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(edges), data])

@@ -1,4 +1,5 @@
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -59,3 +60,16 @@ def test_documents_come_back_in_id_order_from_many_files_and_blocks(spark, tmp_p
     starts = accumulate((len(ids) // 4 for _, ids in wanted), initial=0)
     placed = [(key, start, ids) for (key, ids), start in zip(wanted, starts)]
     assert_same_rows(read_token_files(spark, str(tmp_path)), placed)
+
+
+def test_ids_are_counted_exactly_without_a_pass_of_their_own(spark, tmp_path, plain_ids):
+    rows = [*ODD_ROWS, *ordinary_rows(20)]
+    table, encoder = documents(spark, rows), word_encoder(spark, 2)
+    frame = type(table)
+    with patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as passes:
+        write_token_files(table, str(tmp_path), encoder)
+    ids = np.concatenate([[*plain_ids(row[1]), 2] for row in rows])
+    wanted = scaled_frequencies(np.bincount(ids, minlength=encoder.id_count))
+    assert (tmp_path / "frequencies.bin").read_bytes()[4:] == wanted.tobytes()
+    # One pass tokenizes and one writes.
+    assert passes.call_count == 2

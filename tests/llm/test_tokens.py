@@ -1,4 +1,5 @@
 import os
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from runsieve.llm.presets import word_encoder
-from runsieve.llm.tokens import TextEncoder
+from runsieve.llm.presets import VOCABULARY_FILE, word_encoder
+from runsieve.llm.tokens import TextEncoder, _Worker
 
 TRICKY = [*"aJzIİΣß'sd.!<|>7 \t\n\x1c\x85\xa0̸̌", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join)
@@ -31,6 +32,23 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, plain_ids, te
     assert encoded(encoder, texts) == [[*plain_ids(text), 2] for text in texts]
 
 
+def test_any_two_latin_characters_give_the_ids_of_the_whole_text(encoder, plain_ids):
+    characters = list(map(chr, range(256)))
+    texts = [" ".join(f"{a}{b} x{a}{b}s" for b in characters) for a in characters]
+    assert encoded(encoder, texts) == [[*plain_ids(text), 2] for text in texts]
+
+
+def test_a_known_word_is_not_tokenized_again_for_its_case_or_punctuation(plain_ids):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as file:
+        worker = _Worker(file.read().decode())
+    worker.encode_by_word(pa.array(["été über internationalization , . !"]))
+    worker.tokenizer, worker._model = Mock(wraps=worker.tokenizer), Mock(wraps=worker._model)
+    text = "Été, ÉTÉ. Über été! Internationalization."
+    (ids,) = worker.encode_by_word(pa.array([text])).to_pylist()
+    assert np.frombuffer(ids, "<u4").tolist() == plain_ids(text)
+    assert worker.tokenizer.mock_calls == worker._model.mock_calls == []
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with pytest.raises(ValueError, match="word by word"):
